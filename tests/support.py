@@ -1,13 +1,17 @@
 """Helpers that the tests share."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tonemill.sources.tables import SCHEMAS
 
@@ -19,6 +23,31 @@ def at(seconds: float = 0, **later: float) -> datetime:
     return EPOCH + timedelta(seconds=seconds, **later)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def arrow_table(records: Iterable[tuple], schema: str) -> pa.Table:
+    """Tuples as a table with a Spark schema."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, record, strict=True)) for record in records]
+    return pa.Table.from_pylist(named, to_arrow_schema(struct))
+
+
+def stored(folder: str | Path, name: str) -> list[dict]:
+    """The rows of one of a folder's tables."""
+    return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
+
+
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL on a folder's tables."""
     with duckdb.connect() as connection:

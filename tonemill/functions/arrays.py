@@ -2,7 +2,7 @@
 
 import json
 import zlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,11 +17,9 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _run_at(words: Column, start: Column, length: int) -> Column:
-    parts = [F.get(words, start)]
-    for offset in range(1, length):
-        parts += [F.lit(" "), F.get(words, start + offset)]
-    return F.concat(*parts)
+def join_words(words: Sequence[Column]) -> Column:
+    """The words with single spaces between them, or null if any of them is null."""
+    return F.concat(words[0], *[part for word in words[1:] for part in (F.lit(" "), word)])
 
 
 def ngrams(words: Column, order: int, shortest: int = 1, last_start: int | None = None) -> Column:
@@ -37,13 +35,17 @@ def ngrams(words: Column, order: int, shortest: int = 1, last_start: int | None
     lengths = range(max(shortest, 2), order + 1)
 
     def expand(bound: Column) -> Column:
-        starts = F.slice(bound, lengths[0], F.size(bound) if last_start is None else last_start + 1)
+        def runs_from(last: Column, start: Column) -> list[Column]:
+            """The runs at one start, given the last word of the shortest."""
+            run = [F.get(bound, start + offset if offset else start) for offset in range(order)]
+            run[lengths[0] - 1] = last
+            return [join_words(run[:length]) for length in lengths]
+
+        lasts = F.slice(bound, lengths[0], F.size(bound) if last_start is None else last_start + 1)
         if len(lengths) == 1:
-            runs = F.transform(starts, lambda _, at: _run_at(bound, at, order))
+            runs = F.transform(lasts, lambda last, start: runs_from(last, start)[0])
         else:
-            by_start = F.transform(
-                starts, lambda _, at: F.array(*[_run_at(bound, at, n) for n in lengths])
-            )
+            by_start = F.transform(lasts, lambda last, start: F.array(*runs_from(last, start)))
             runs = F.array_compact(F.flatten(by_start))
         return F.concat(bound, runs) if shortest == 1 else runs
 
@@ -82,13 +84,10 @@ def dictionary(entries: Mapping[str, object], value_type: str) -> Callable[[Colu
 
     Spark searches a map literal entry by entry, so the entries are spread over many tiny maps.
     """
-    shelves: list[dict[str, object]] = [{} for _ in range(len(entries) + 1)]
+    mask = (1 << (2 * len(entries)).bit_length()) - 1
+    shelves: list[dict[str, object] | None] = [None] * (mask + 1)
     for key, value in entries.items():
-        shelves[zlib.crc32(key.encode()) % len(shelves)][key] = value
+        at = zlib.crc32(key.encode()) & mask
+        shelves[at] = {**(shelves[at] or {}), key: value}
     literal = F.from_json(F.lit(json.dumps(shelves)), f"array<map<string, {value_type}>>")
-
-    def look_up(key: Column) -> Column:
-        shelf = F.get(literal, (F.crc32(key.cast("binary")) % len(shelves)).cast("int"))
-        return F.try_element_at(shelf, key)
-
-    return look_up
+    return lambda key: literal[F.crc32(key.cast("binary")).bitwiseAND(mask)][key]

@@ -6,58 +6,66 @@ from pyspark.sql import functions as F
 from tonemill.functions.arrays import bind, dictionary
 from tonemill.functions.text import BREAK
 
-OPEN, NOUN, VERB, ADJECTIVE = ROLES = (0, 1, 2, 3)
+# A word is OPEN where its neighbours do not tell, and LEADING where it starts a clause before
+# another content word, as verbs and adjectives do.
+OPEN, LEADING, NOUN, VERB, ADJECTIVE = ROLES = range(5)
 
-# The marks that end a clause. No cue reaches across one.
-CLAUSE_MARKS = ".!?,;:…"
+# The marks that end a clause, as part of a character class. No cue reaches across one.
+CLAUSE_MARKS = r".!?,;:…\-"
+
+_CONTENT, _BREAK, _DETERMINER, _PREPOSITION, _BEFORE_VERB, _DEGREE, _OTHER = range(7)
 
 # Closed word classes, by what they say about the word that follows.
 _CUES = {
-    "determiner": "a an the my your his her its our their this that these those every each some no",
-    "preposition": "of in on at for from with by about near into",
-    "before_verb": (
-        "i we you they he she it who people to just never already keep keeps kept stop stops stopped"
-        " start starts started will would can could should must can't won't don't doesn't didn't"
-        " i've we've you've they've i'm we're you're they're"
-    ),
-    "degree": (
-        "so very too quite pretty rather super kinda fairly extremely more most less"
-        " feel feels look looks seem seems got gets"
-    ),
-    "function": "and or but not is are was were be been has have had when since after before again",
-    "break": BREAK,
+    _BREAK: BREAK,
+    _DETERMINER: "a an the my your his her its our their this that these those every each some no",
+    _PREPOSITION: "of in on at for from with by about near into",
+    _BEFORE_VERB: """
+        i we you they he she it who people to just never already
+        keep keeps kept stop stops stopped start starts started
+        will would can could should must can't won't don't doesn't didn't
+        i've we've you've they've i'm we're you're they're""",
+    _DEGREE: """
+        so very too quite pretty rather super kinda fairly extremely more most less
+        feel feels look looks seem seems got gets""",
+    _OTHER: """
+        and or but not when since after before again
+        is are was were be been has have had it's that's there's""",
 }
 
 
 def roles(tokens: Column) -> Column:
-    """The role of each token, or ``OPEN`` where the neighbours do not tell."""
-    cue_of = dictionary({word: cue for cue, words in _CUES.items() for word in words.split()}, "string")
+    """The role of each token of ``tokens_with_breaks``."""
+    cue_of = dictionary({word: cue for cue, text in _CUES.items() for word in text.split()}, "int")
 
     def cue(token: Column) -> Column:
         # A number or a possessive introduces a noun just as a determiner does.
         introduces = token.endswith("'s") | token.between("0", ":")
-        return F.coalesce(cue_of(token), F.when(introduces, "determiner").otherwise("content"))
+        return F.coalesce(cue_of(token), F.when(introduces, _DETERMINER).otherwise(_CONTENT))
 
     return bind(
-        F.transform(tokens, cue), lambda cues: F.transform(cues, lambda _, at: _role(cues, at))
+        F.transform(tokens, cue),
+        lambda cues: F.transform(cues, lambda own, at: _role(own, cues, at)),
     )
 
 
-def _role(cues: Column, at: Column) -> Column:
+def _role(own: Column, cues: Column, at: Column) -> Column:
     def cue(step: int) -> Column:
         return F.get(cues, at + step)
 
     # As 'meeting' does in 'at the team meeting.'
     ends_noun_phrase = (
-        (cue(-3) == "preposition")
-        & (cue(-2) == "determiner")
-        & (cue(-1) == "content")
-        & (cue(1) == "break")
+        (cue(1) == _BREAK)
+        & (cue(-1) == _CONTENT)
+        & (cue(-2) == _DETERMINER)
+        & (cue(-3) == _PREPOSITION)
     )
     return (
-        F.when(cue(-1) == "determiner", NOUN)
-        .when((cue(-1) == "before_verb") | (cue(1) == "determiner"), VERB)
-        .when(cue(-1) == "degree", ADJECTIVE)
-        .when((cue(-1) == "preposition") | ends_noun_phrase, NOUN)
+        F.when(own.isin(_BREAK, _DETERMINER, _PREPOSITION, _OTHER), OPEN)
+        .when(cue(-1) == _DETERMINER, NOUN)
+        .when((cue(-1) == _BEFORE_VERB) | (cue(1) == _DETERMINER), VERB)
+        .when(cue(-1) == _DEGREE, ADJECTIVE)
+        .when((cue(-1) == _PREPOSITION) | ends_noun_phrase, NOUN)
+        .when(((at == 0) | (cue(-1) == _BREAK)) & (cue(1) == _CONTENT), LEADING)
         .otherwise(OPEN)
     )

@@ -26,9 +26,6 @@ SENTENCE_MARKS = ".!?"
 # Stands between the tokens of two sentences. No text can produce it as a token.
 BREAK = "¶"
 
-# Every address and link contains this, and finding it costs a fraction of matching them.
-_ADDRESS_HINT = r"[.:][^\s.]\S"
-
 
 def lower(text: Column) -> Column:
     """Lower-case by Unicode rules. Spark's plain ``lower`` follows the locale of each machine."""
@@ -66,10 +63,12 @@ def strip_punctuation(text: Column) -> Column:
 
 
 def _stripped(text: Column) -> Column:
-    # Addresses go before links: the link pattern would take their domain and leave the name.
     lowered = lower(text)
+    # Most posts have no address or link, and ruling one out costs a fraction of searching for it.
+    may_have_address = text.contains("://") | text.rlike(r"\.\p{L}{2}")
+    # Addresses go before links: the link pattern would take their domain and leave the name.
     return strip_punctuation(
-        F.when(~text.rlike(_ADDRESS_HINT), lowered)
+        F.when(~may_have_address, lowered)
         .when(~text.contains("@"), strip_links(lowered))
         .otherwise(strip_links(strip_emails(lowered)))
     )
@@ -95,7 +94,13 @@ def remove_stop_words(words: Column, stop_words: Collection[str]) -> Column:
     """Drop the listed words, keeping the order and the repeats of all others."""
     if not stop_words:
         return words
-    return F.filter(words, lambda word: ~word.isin(*stop_words))
+    # As SQL, the list reaches Spark in one call instead of several for each word.
+    listed = ", ".join(map(_sql_string, stop_words))
+    return F.call_function("filter", words, F.expr(f"word -> word NOT IN ({listed})"))
+
+
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def sentences(text: Column, marks: str = SENTENCE_MARKS) -> Column:

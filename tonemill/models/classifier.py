@@ -36,20 +36,18 @@ class ScoreRule:
     A class that had no examples has no bias, and is never predicted.
     """
 
-    bias: Sequence[float | None]
-    per_term: Sequence[float] = (0.0, 0.0, 0.0)
+    bias: Sequence[float | Column | None]
+    per_term: Sequence[float | Column] = (0.0, 0.0, 0.0)
 
     @property
     def labels(self) -> list[int]:
         return [label for label in LABELS if self.bias[label] is not None]
 
-    def scores(self, sums: Column, model: int = 0) -> list[Column]:
-        """The class scores, from the sums of a weight table that may hold several models."""
-        n_terms = F.element_at(sums, -1)
-        first = model * len(LABELS)
+    def scores(self, sums: Sequence[Column], n_terms: Column) -> list[Column]:
+        """The class scores of a text, from each class's summed weights."""
         return [
-            sums[first + label] + n_terms * self.per_term[label] + F.lit(self.bias[label])
-            for label in LABELS
+            total + n_terms * per_term + F.lit(bias)
+            for total, per_term, bias in zip(sums, self.per_term, self.bias, strict=True)
         ]
 
 
@@ -73,7 +71,8 @@ class Classifier:
     def predict(self, rows: DataFrame, features: Column) -> DataFrame:
         """Like ``score``, but from ready features and keeping all rows; nulls without classes."""
         summed = self.weights.sum_over(rows, features, "_scores")
-        scored = summed.withColumn("_scores", F.array(*self.rule.scores(F.col("_scores"))))
+        sums, n_terms = self.weights.unpack("_scores")
+        scored = summed.withColumn("_scores", F.array(*self.rule.scores(sums, n_terms)))
         scores = [F.col("_scores")[label] for label in LABELS]
         results = {"prediction": most_likely(scores), **dict(zip(PROBABILITIES, probabilities(scores)))}
         return scored.withColumns(results).drop("_scores")

@@ -13,10 +13,11 @@ def unseen_terms_by_day(model: Classifier, posts: DataFrame) -> DataFrame:
     """Per day: the term occurrences that the model does not know, and the posts it is blind to."""
     # With a weight of 1 for every known feature, a row's sum is its number of known occurrences.
     ones = model.table.withColumn("weights", F.array(F.lit(1.0)))
-    summed = WeightTable(ones, 1, model.weights.size).sum_over(
-        with_text(posts).select("created_at", "text"), model.featurizer.features(F.col("text")), "sums"
-    )
-    n_known, n_terms = (F.col("sums")[at].cast("bigint") for at in (0, 1))
+    weights = WeightTable(ones, 1, model.weights.size)
+    rows = with_text(posts).select("created_at", "text")
+    summed = weights.sum_over(rows, model.featurizer.features(F.col("text")), "sums")
+    [known], terms = weights.unpack("sums")
+    n_known, n_terms = known.cast("bigint"), terms.cast("bigint")
     n_unseen = F.sum(n_terms - n_known)
     return summed.groupBy(utc_day(F.col("created_at")).alias("day")).agg(
         F.count("*").alias("n_rows"),

@@ -23,6 +23,7 @@ class Featurizer:
             corpus. Without it, every term is a feature of its own.
         last_start: Let n-grams begin only up to this position.
         presplit: The text already consists of clean words between spaces, such as base forms.
+        binary: Count a feature once per text, however often it occurs.
     """
 
     stop_words: tuple[str, ...] = ()
@@ -30,6 +31,7 @@ class Featurizer:
     buckets: int | None = None
     last_start: int | None = None
     presplit: bool = False
+    binary: bool = False
 
     def __post_init__(self):
         if self.order < 1 or (self.buckets is not None and self.buckets < 1):
@@ -48,14 +50,12 @@ class Featurizer:
         """The tokens, followed by their n-grams."""
         return ngrams(self.tokens(text), self.order, last_start=self.last_start)
 
-    def feature_of(self, term: Column) -> Column:
-        """The feature that a term counts for: its bucket, or the term itself."""
-        return hash_bucket(term, self.buckets) if self.buckets else term
-
     def features(self, text: Column) -> Column:
-        """One feature for each occurrence of a term."""
+        """The feature that each term counts for: its bucket, or the term itself."""
         terms = self.terms(text)
-        return F.transform(terms, self.feature_of) if self.buckets else terms
+        if self.buckets:
+            terms = F.transform(terms, lambda term: hash_bucket(term, self.buckets))
+        return F.array_distinct(terms) if self.binary else terms
 
     def sparse_counts(self, text: Column) -> Column:
         """A struct of the distinct features (``items``), ascending, and their ``counts``."""

@@ -21,17 +21,17 @@ _DEFAULT_BUCKETS = 1 << 16
 
 
 def fit_logistic(
-    examples: DataFrame, featurizer: Featurizer, penalty: float = 5.0, max_steps: int = 30
+    examples: DataFrame, featurizer: Featurizer, penalty: float = 2.0, max_steps: int = 12
 ) -> Classifier:
-    """Fit on hashed term counts. The result scores, saves and loads like any other classifier.
+    """Fit on the presence of hashed terms. The result scores, saves and loads like any classifier.
 
     ``penalty`` weighs the squared coefficients against the summed loss, so it matters less the more
-    examples there are.
+    examples there are. Each step is a pass over the examples, and accuracy levels off early.
     """
-    featurizer = replace(featurizer, buckets=featurizer.buckets or _DEFAULT_BUCKETS)
-    tallied = examples.select("label", featurizer.sparse_counts(F.col("text")).alias("tallied"))
-    features = sparse_vector(featurizer.buckets, F.col("tallied.items"), F.col("tallied.counts"))
-    vectors = materialize(tallied.select("label", features.alias("features")))
+    featurizer = replace(featurizer, buckets=featurizer.buckets or _DEFAULT_BUCKETS, binary=True)
+    present = examples.select("label", F.sort_array(featurizer.features(F.col("text"))).alias("at"))
+    vector = sparse_vector(featurizer.buckets, F.col("at"), F.array_repeat(F.lit(1), F.size("at")))
+    vectors = materialize(present.select("label", vector.alias("features")))
     class_sizes = dict(sorted(vectors.groupBy("label").count().collect()))
     labels = list(class_sizes)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tonemill.functions.arrays import dictionary
 from tonemill.functions.labels import LABELS, most_likely
 from tonemill.functions.text import folder_name
-from tonemill.models.classifier import Classifier
+from tonemill.models.classifier import Classifier, ScoreRule
 from tonemill.models.features import Featurizer
 from tonemill.models.naive_bayes import NaiveBayes, Recipe, count_features
 from tonemill.models.weights import TableSize, WeightTable
@@ -57,12 +57,13 @@ class TopicModels:
         )
         keyed = self._table.withColumn("feature", within_topic(F.col("feature")))
         features = F.transform(self._featurizer.features(F.col("text")), within_topic)
-        summed = WeightTable(keyed, len(LABELS), size).sum_over(rows, features, output)
-        sums = F.col(output)
-        bias = self._per_class(lambda totals: totals.rule.bias)
-        per_term = self._per_class(lambda totals: totals.rule.per_term)
-        scores = [sums[at] + F.element_at(sums, -1) * per_term[at] + bias[at] for at in LABELS]
-        return summed.withColumn(output, most_likely(scores))
+        weights = WeightTable(keyed, len(LABELS), size)
+        rule = ScoreRule(
+            self._per_class(lambda totals: totals.rule.bias),
+            self._per_class(lambda totals: totals.rule.per_term),
+        )
+        prediction = most_likely(rule.scores(*weights.unpack(output)))
+        return weights.sum_over(rows, features, output).withColumn(output, prediction)
 
     def compare(self, general: Classifier, test_examples: DataFrame) -> DataFrame:
         """For each topic, how many of its test examples its own and a general model get right."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import batched, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,15 +44,19 @@ def run_trials(
     test: DataFrame,
     features: Column,
     tested_by: Column | None = None,
+    features_per_term: int = 1,
 ) -> list[Trial]:
     """Test the model of each recipe on all test rows, or on those whose ``tested_by`` names it."""
     size, all_totals = summarize(counts, recipes)
     weights = [w for r, totals in zip(recipes, all_totals) for w in r.weights(totals.denominators)]
     table = WeightTable(counts.withColumn("weights", F.array(*weights)), len(weights), size)
+    sums, n_features = table.unpack("sums")
+    sums_by_recipe = list(batched(sums, len(LABELS)))
 
     def results(index: int, totals: Totals) -> Column:
         tested = F.lit(True) if tested_by is None else tested_by == index
-        correct = most_likely(totals.rule.scores(F.col("sums"), index)) == F.col("label")
+        scores = totals.rule.scores(sums_by_recipe[index], n_features / features_per_term)
+        correct = most_likely(scores) == F.col("label")
         return F.struct(F.count_if(tested), F.count_if(tested & correct))
 
     summed = table.sum_over(test, features, "sums")
@@ -166,7 +170,8 @@ def sweep_hash_widths(
         for at, width in enumerate(widths)
     ]
     features = F.flatten(F.transform(featurizer.terms(F.col("text")), slots))
-    trials = run_trials(counts, recipes, test.select("label", "text"), features)
+    test = test.select("label", "text")
+    trials = run_trials(counts, recipes, test, features, features_per_term=len(widths))
 
     n_terms = by_term.where(feature.isNotNull()).count()
     rows = [

@@ -64,6 +64,10 @@ class WeightTable:
         listed = rows.withColumn(output, F.explode(F.array(features)))
         return listed.withColumn(output, _summing_function(self._broadcast)(output))
 
+    def unpack(self, output: str) -> tuple[list[Column], Column]:
+        """The sums and the number of features in a column that ``sum_over`` has added."""
+        return [F.col(output)[at] for at in range(self.width)], F.col(output)[self.width]
+
     @cached_property
     def _broadcast(self) -> Broadcast:
         table = self.table.toArrow()

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions.times import MICROS
+from tonemill.operators.frames import union_all
 
 DEFAULT_SECONDS = 90
 
@@ -54,7 +55,7 @@ class Captures:
         caught = self._caught(posts, time)
         instants = caught.select(*_SLOT, "_at").distinct()
         starts = self._parts().groupBy(*_SLOT, "_carried", "_at").agg(F.min("capture_id").alias("_id"))
-        timeline = instants.unionByName(starts, allowMissingColumns=True)
+        timeline = union_all(instants, starts)
 
         # The earliest capture is the carried one that ends next, or else the slot's first own.
         carried = F.col("_carried")
@@ -96,7 +97,7 @@ class Captures:
         ).where(at.isNotNull())
 
         starts = self._captures.select(*_SLOT, "_at")
-        marks = row_marks.unionByName(post_marks, True).unionByName(starts, True)
+        marks = union_all(row_marks, post_marks, starts)
         return self._captures.join(_sweep(marks), [*_SLOT, "_at"]).select(
             "capture_id", "author_id", "n_rows", "n_posts", "first_at", "last_at"
         )

@@ -16,7 +16,18 @@ from pyspark.sql import functions as F
 
 from tonemill.functions import text
 from tonemill.functions.arrays import dictionary
-from tonemill.functions.roles import ADJECTIVE, CLAUSE_MARKS, NOUN, OPEN, VERB, roles
+from tonemill.functions.roles import (
+    ADJECTIVE,
+    CLAUSE_MARKS,
+    LEADING,
+    NOUN,
+    OPEN,
+    ROLES,
+    VERB,
+    roles,
+)
+from tonemill.operators.frames import union_all
+from tonemill.operators.lemmas import Lemmatizer
 from tonemill.operators.lookups import WordMap
 from tonemill.sources.scratch import materialize
 
@@ -30,10 +41,10 @@ _RULES = (
     (_PLURAL, r"(\w+[sz]|\w+o)es", "$1"),
     (_PARTICIPLE, r"(\w{2,})ied", "$1y"),
     (_PARTICIPLE, r"(\w+[aeiou]([bdgmnprt]))\2(?:ed|ing)", "$1"),
-    (_PARTICIPLE, r"(\w+(?:[^aeiou]at|[bcdfgkptz]l|iz|c|[dr]g|[lr]v))(?:ed|ing)", "$1e"),
+    (_PARTICIPLE, r"(\w+(?:[^aeiou]at|[bcdfgkptz]l|iz|c|[dr]g|[lr]v|[aeiou]s))(?:ed|ing)", "$1e"),
     (_PARTICIPLE, r"(?=[^aeiouy]*+\w{3})(\w{2,}[^e])ed", "$1"),
     (_PARTICIPLE, r"(?=[^aeiouy]*+\w{4})(\w{2,})ing", "$1"),
-    (_PARTICIPLE, r"(?=[^aeiouy]*+\w{3})(\w{2,}e)d", "$1"),
+    (_PARTICIPLE, r"(?=[^aeiouy]*+\w{3})(\w+[^e]e)d", "$1"),
     (_PARTICIPLE, r"(?=[^aeiouy]*+\w{4})(\w{2,})ing", "$1e"),
     (_DEGREE, r"(\w{2,})i(?:er|est)", "$1y"),
     (_DEGREE, r"(\w+[aeiou]([bdgmnpt]))\2(?:er|est)", "$1"),
@@ -41,12 +52,21 @@ _RULES = (
     (_DEGREE, r"(\w{2,}e)(?:r|st)", "$1"),
 )
 
+_QUOTATION_MARK = r"'(?:(?<!\w')|(?!\w))"
+
 # Words that only look inflected.
 _INVARIANT = """
     always besides news perhaps series sometimes species towards
     anything during evening everything morning nothing something
 """.split()
 
+# Common adjectives, whose comparatives are recognized even if the corpus lacks their plain form.
+_GRADABLE = """
+    big bright cheap cold dark deep easy fast few great happy hard heavy high hot large late long
+    loud low new nice old quick quiet safe sharp short slim slow small smart soft strong thick thin
+    ugly warm weak wide
+""".split()
+
 # Irregular verb forms that are also words of their own, with the lemma they have as such.
 _HOMOGRAPHS = {"leaves": "leaf", "lives": "life", "shelves": "shelf"} | {
     word: word
@@ -54,40 +74,40 @@ _HOMOGRAPHS = {"leaves": "leaf", "lives": "life", "shelves": "shelf"} | {
 }
 
 
-def lemmatize_in_context(
-    rows: DataFrame, forms: DataFrame, stop_words: Collection[str] = ()
-) -> DataFrame:
-    """Replace ``text`` by ``lemmas``: its base forms without stop words, joined by single spaces."""
-    tokens = text.tokens_with_breaks(F.coalesce("text", F.lit("")), CLAUSE_MARKS)
-    tagged = rows.withColumn("_tokens", tokens).drop("text")
-    tagged = materialize(tagged.withColumn("_roles", roles(F.col("_tokens"))))
+class ContextLemmatizer(Lemmatizer):
+    """A lemmatizer that learns from the very rows it is given, which must be a table."""
 
-    vocabulary = materialize(_vocabulary(tagged, forms))
-    lexicon = WordMap(materialize(_lexicon(vocabulary, stop_words)))
-    choices = lexicon.translate(tagged, F.col("_tokens"), "lemmas")
-    lemmas = F.transform(
-        "lemmas", lambda by_role, at: F.coalesce(by_role[F.col("_roles")[at]], F.col("_tokens")[at])
-    )
-    kept = text.remove_stop_words(lemmas, ["", text.BREAK, *stop_words])
-    return choices.withColumn("lemmas", F.array_join(kept, " ")).drop("_tokens", "_roles")
+    def with_lemmas(self, rows: DataFrame) -> DataFrame:
+        unquoted = F.regexp_replace(F.coalesce("text", F.lit("")), _QUOTATION_MARK, "")
+        tokens = text.tokens_with_breaks(unquoted, CLAUSE_MARKS)
+        split = rows.withColumn("_tokens", tokens)
+        tagged = materialize(split.withColumn("_roles", roles(F.col("_tokens"))))
+
+        vocabulary = materialize(_vocabulary(tagged, self._forms))
+        lexicon = WordMap(materialize(_lexicon(vocabulary, self._dropped)))
+        choices = lexicon.translate(tagged, F.col("_tokens"), "lemmas")
+
+        def choose(by_role: Column, at: Column) -> Column:
+            return F.coalesce(by_role[F.col("_roles")[at]], F.col("_tokens")[at])
+
+        kept = text.remove_stop_words(F.transform("lemmas", choose), [text.BREAK, *self._dropped])
+        return choices.withColumn("lemmas", F.array_join(kept, " ")).drop("_tokens", "_roles")
 
 
 def _vocabulary(tagged: DataFrame, forms: DataFrame) -> DataFrame:
     """Each ``word`` of the corpus or dictionary, its ``usual`` role, ``listed`` lemma, ``is_base``."""
     uses = tagged.select(F.inline(F.arrays_zip("_tokens", "_roles")).alias("word", "role"))
-    lemma = text.lower(F.col("lemma"))
-    evidence = uses.unionByName(
-        forms.select(F.col("form").alias("word"), lemma.alias("listed")), allowMissingColumns=True
-    ).unionByName(
-        forms.select(lemma.alias("word"), F.lit(True).alias("is_base")), allowMissingColumns=True
-    )
+    listings = forms.select(F.col("form").alias("word"), F.col("lemma").alias("listed"))
+    bases = forms.select(F.col("lemma").alias("word"), F.lit(True).alias("is_base"))
+    evidence = union_all(uses, listings, bases)
     noun, verb, adjective = (F.count_if(F.col("role") == role) for role in (NOUN, VERB, ADJECTIVE))
-    # Adjectives follow determiners too, so a modest share of their own cues is enough.
     usual = (
-        F.when(5 * adjective > noun + verb, ADJECTIVE)
+        # A few stray cues say nothing about a word that mostly stands without any.
+        F.when(4 * (noun + verb + adjective) <= F.count("role"), OPEN)
+        # Adjectives follow determiners too, so a modest share of their own cues is enough.
+        .when(5 * adjective > noun + verb, ADJECTIVE)
         .when(noun > verb, NOUN)
-        .when(verb > 0, VERB)
-        .otherwise(OPEN)
+        .otherwise(VERB)
     )
     return evidence.groupBy("word").agg(
         usual.alias("usual"),
@@ -115,14 +135,17 @@ def _guesses(vocabulary: DataFrame) -> DataFrame:
     """For each unknown word that looks inflected, its best ``base`` and whether it is ``backed``."""
     word = F.col("word")
     unknown = vocabulary.where(F.col("listed").isNull() & ~F.col("is_base") & ~word.isin(_INVARIANT))
+    # A word with a plural of its own, like 'lens' beside 'lenses', is a base form itself.
+    singulars = vocabulary.where(word.endswith("ses")).select(F.left(word, F.length(word) - 2))
+    unknown = unknown.join(singulars.toDF("word"), "word", "left_anti")
     proposed = unknown.select("word", F.posexplode(_proposals(word))).select("word", "pos", "col.*")
     # A base has only as many proposers as there are spelling rules, so these groups are tiny.
     proposed = proposed.withColumn("relatives", F.count("*").over(Window.partitionBy("base")) - 1)
     bases = vocabulary.select(word.alias("base"), "is_base", F.col("usual").alias("base_role"))
-    rated = proposed.join(bases, "base", "left").where(
-        (F.col("inflection") != _DEGREE) | (F.col("base_role") == ADJECTIVE)
-    )
-    attested = F.col("base_role").isNotNull()
+    gradable = (F.col("base_role") == ADJECTIVE) | F.col("base").isin(_GRADABLE)
+    is_degree = F.col("inflection") == _DEGREE
+    rated = proposed.join(bases, "base", "left").where(~is_degree | gradable)
+    attested = is_degree | F.col("base_role").isNotNull()
     merit = F.struct(F.coalesce("is_base", F.lit(False)), attested, "relatives", -F.col("pos"))
     guess = F.struct("base", "inflection", (attested | (F.col("relatives") > 0)).alias("backed"))
     return rated.groupBy("word").agg(F.max_by(guess, merit).alias("guess")).select("word", "guess.*")
@@ -133,26 +156,35 @@ def _lexicon(vocabulary: DataFrame, stop_words: Collection[str]) -> DataFrame:
     word, listed, backed, inflection = map(F.col, ("word", "listed", "backed", "inflection"))
     # 'status' and 'analysis' end like plurals, so these endings need evidence.
     plural = (inflection == _PLURAL) & (backed | ~word.rlike(r"[iu]s\z"))
-    owner = F.when(word.rlike(r"\w'\z|\w's\z"), F.regexp_replace(word, r"'s?\z", ""))
-    fixed = F.when(word.isin(*stop_words), word) if stop_words else F.lit(None)
+    owner = F.when(word.endswith("'s"), F.left(word, F.length(word) - 2))
+    unchanged = F.when(word.isin(*stop_words), word)
 
     def reduced(accepted: Column) -> Column:
-        return F.coalesce(listed, fixed, owner, F.when(accepted, F.col("base")), word)
+        return F.coalesce(listed, F.col("fixed"), F.when(accepted, F.col("base")), word)
 
     own_lemma = F.coalesce(
         dictionary(_HOMOGRAPHS, "string")(word), F.when(word.rlike(r"(?:ing|ed)\z"), word)
     )
     graded = inflection == _DEGREE
+    noun, verb, adjective, usual = map(F.col, ("noun", "verb", "adjective", "usual"))
+    entries = (
+        vocabulary.join(_guesses(vocabulary), "word", "left")
+        .withColumn("fixed", F.coalesce(unchanged, owner))
+        .withColumn("noun", F.coalesce(own_lemma, reduced(plural | graded)))
+        .withColumn("verb", reduced(plural | graded | (inflection == _PARTICIPLE)))
+        .withColumn("adjective", F.coalesce(own_lemma, reduced(graded | (plural & backed))))
+    )
     by_role = {
-        OPEN: reduced(plural | backed),
-        NOUN: F.coalesce(own_lemma, reduced(plural | graded)),
-        VERB: reduced(plural | graded | (inflection == _PARTICIPLE)),
-        ADJECTIVE: F.coalesce(own_lemma, reduced(graded | (plural & backed))),
+        NOUN: noun,
+        VERB: verb,
+        ADJECTIVE: adjective,
+        LEADING: F.when(usual == ADJECTIVE, adjective)
+        .when(word.endswith("ing") | (usual != NOUN), verb)
+        .otherwise(noun),
+        OPEN: F.when(usual == ADJECTIVE, adjective)
+        .when(usual == VERB, verb)
+        .when(usual == NOUN, noun)
+        .otherwise(reduced(plural | backed)),
     }
-    entries = vocabulary.join(_guesses(vocabulary), "word", "left").withColumn(
-        "value", F.array(*[by_role[role] for role in sorted(by_role)])
-    )
-    value = F.col("value")
-    settled = F.array(*[value[F.col("usual") if role == OPEN else role] for role in sorted(by_role)])
-    changed = F.exists("value", lambda lemma: lemma != word)
-    return entries.select("word", settled.alias("value")).where(changed)
+    lemmas = entries.select("word", F.array(*[by_role[role] for role in ROLES]).alias("value"))
+    return lemmas.where(F.exists("value", lambda lemma: lemma != word))

@@ -1,6 +1,7 @@
 """Relational building blocks that stay balanced when one key holds much of a table."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +22,11 @@ def explode_items(rows: DataFrame, items: Column, name: str, keep: Sequence[str]
     return arrays.select(*keep, F.explode_outer(name).alias(name)).where(F.col(name).isNotNull())
 
 
+def union_all(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, with nulls in the columns that a table lacks."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     """The first rows in ascending ``order``, with a ``rank`` from 1. No task passes on more."""
     first = rows.orderBy(*order).limit(limit)

@@ -1,6 +1,7 @@
 """Reducing text to base forms by a dictionary."""
 
 from collections.abc import Collection
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,26 +17,32 @@ class Lemmatizer:
     """
 
     def __init__(self, forms: DataFrame, stop_words: Collection[str] = ()):
-        lemma = text.lower(F.col("lemma")).alias("value")
-        self._lemmas = WordMap(forms.select(F.col("form").alias("word"), lemma))
+        self._forms = forms.select("form", text.lower(F.col("lemma")).alias("lemma"))
         self._dropped = sorted({"", *stop_words} - {text.BREAK})
 
-    def _joined_lemmas(self, rows: DataFrame, tokens: Column, output: str) -> DataFrame:
-        rows = self._lemmas.translate(rows, tokens, output, lambda word, lemma: F.coalesce(lemma, word))
-        kept = text.remove_stop_words(F.col(output), self._dropped)
-        return rows.withColumn(output, F.array_join(kept, " "))
+    @cached_property
+    def _dictionary(self) -> WordMap:
+        return WordMap(self._forms.toDF("word", "value"))
+
+    def _replace_tokens(self, rows: DataFrame, tokens: Column) -> DataFrame:
+        replaced = self._dictionary.translate(
+            rows, tokens, "lemmas", lambda word, lemma: F.coalesce(lemma, word)
+        )
+        kept = text.remove_stop_words(F.col("lemmas"), self._dropped)
+        return replaced.withColumn("lemmas", F.array_join(kept, " "))
 
     def with_lemmas(self, rows: DataFrame) -> DataFrame:
         """Add ``lemmas``: the base forms of the cleaned ``text``, joined by single spaces."""
-        return self._joined_lemmas(rows, text.tokens(F.col("text")), "lemmas")
+        return self._replace_tokens(rows, text.tokens(F.col("text")))
 
     def with_words(self, rows: DataFrame) -> DataFrame:
         """Add ``words``: the list that phrases are made of. Here apostrophes separate words."""
-        joined = self._joined_lemmas(rows, text.tokens(F.col("text")), "words")
-        return joined.withColumn("words", text.matches(F.col("words"), text.WORD))
+        words = text.matches(F.col("lemmas"), text.WORD)
+        return self.with_lemmas(rows).withColumn("words", words).drop("lemmas")
 
     def with_sentence_words(self, rows: DataFrame) -> DataFrame:
-        """Like ``with_words``, with a null after each sentence so that no n-gram runs past it."""
-        joined = self._joined_lemmas(rows, text.tokens_with_breaks(F.col("text")), "words")
-        pieces = text.matches(F.col("words"), f"{text.WORD}|{text.BREAK}")
-        return joined.withColumn("words", F.transform(pieces, lambda x: F.when(x != text.BREAK, x)))
+        """Add ``words`` by the dictionary, with a null after each sentence that no n-gram crosses."""
+        replaced = self._replace_tokens(rows, text.tokens_with_breaks(F.col("text")))
+        pieces = text.matches(F.col("lemmas"), f"{text.WORD}|{text.BREAK}")
+        words = F.transform(pieces, lambda piece: F.when(piece != text.BREAK, piece))
+        return replaced.withColumn("words", words).drop("lemmas")

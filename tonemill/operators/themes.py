@@ -1,7 +1,9 @@
 """Discovering themes: groups of posts that share their wording, found without any keyword list."""
 
 import math
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,10 @@ from tonemill.operators.phrases import phrase_occurrences
 from tonemill.sources.scratch import materialize
 
 _UNCLUSTERED = -1
+# Asked for just the themes, k-means often splits one subject and joins two others. It is asked for
+# more clusters instead, which are then merged.
+_CLUSTERS_PER_THEME = 3
+_PASSES = 10
 
 
 def discover_themes(
@@ -66,13 +72,36 @@ def _cluster(texts: DataFrame, weights: dict[str, float], n_themes: int, seed: i
     usable = vectors.where(F.col("known").isNotNull())
     if weights:
         k_means = KMeans(
-            k=n_themes, seed=seed, distanceMeasure="cosine", featuresCol="known", predictionCol="cluster"
-        )
-        usable = k_means.fit(usable).transform(usable)
+            k=_CLUSTERS_PER_THEME * n_themes,
+            seed=seed,
+            maxIter=_PASSES,
+            distanceMeasure="cosine",
+            featuresCol="known",
+            predictionCol="cluster",
+        ).fit(usable)
+        merged = _merge_clusters(k_means.clusterCenters(), k_means.summary.clusterSizes, n_themes)
+        usable = k_means.transform(usable).withColumn("cluster", F.lit(merged)[F.col("cluster")])
     rest = vectors.where(F.col("known").isNull()).withColumn("cluster", F.lit(_UNCLUSTERED))
     return rest.unionByName(usable, allowMissingColumns=True).drop("known")
 
 
+def _merge_clusters(centres: Sequence[np.ndarray], sizes: Sequence[int], wanted: int) -> list[int]:
+    """Each centre's group, after joining the two groups that lose least until few enough remain."""
+    sums = np.array(centres) * np.array(sizes)[: len(centres), None]
+    groups = np.arange(len(centres))
+    while len(sums) > wanted:
+        products = sums @ sums.T
+        squares = np.diag(products)
+        apart = np.add.outer(np.sqrt(squares), np.sqrt(squares))
+        loss = apart - np.sqrt(np.add.outer(squares, squares) + 2 * products)
+        np.fill_diagonal(loss, np.inf)
+        kept, joined = sorted(np.unravel_index(loss.argmin(), loss.shape))
+        sums[kept] += sums[joined]
+        sums = np.delete(sums, joined, axis=0)
+        groups = np.where(groups == joined, kept, groups - (groups > joined))
+    return groups.tolist()
+
+
 def _typical_phrases(clustered: DataFrame, n_themes: int, n_phrases: int) -> DataFrame:
     """The word pairs that are both frequent in a cluster and rare outside it."""
     found = phrase_occurrences(clustered, ["cluster"], shortest=2)

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill import schemas
@@ -17,6 +17,13 @@ _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 _POST_FIELDS = ("post_id", "author_id", "created_at", "lang", "lat", "lon", "text")
 
 
+def read_feed_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The text files that are in a folder or arrive there, as a stream of ``line``."""
+    files = spark.readStream.text(path)
+    received_at = F.col("_metadata.file_modification_time").alias("received_at")
+    return files.select(received_at, F.col("value").alias("line"))
+
+
 def _with_message(lines: DataFrame) -> DataFrame:
     """Add ``_message``, which is null unless the whole line is exactly one JSON value.
 

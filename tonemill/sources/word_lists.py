@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill import schemas
+from tonemill.operators.frames import small_table
 from tonemill.operators.lookups import INLINE_ENTRIES, collect_if_small
 
 # The default stop list: English function words. Negations are left out, as they turn a polarity.
@@ -20,6 +21,51 @@ FUNCTION_WORDS = tuple(
     """.split()
 )
 
+# The default dictionary: common irregular English forms, each line starting with their base form.
+_IRREGULAR_FORMS = """
+    bad worse worst
+    be am is are was were been being
+    break broke broken
+    buy bought
+    child children
+    come came
+    die dying
+    do does did done doing
+    feel felt
+    find found
+    freeze froze frozen
+    get got gotten
+    give gave given
+    go goes went gone going
+    good better best
+    have has had
+    keep kept
+    know knew known
+    leave left
+    lose lost
+    make made
+    not don't doesn't didn't isn't aren't wasn't won't can't couldn't
+    pay paid
+    run ran
+    say said
+    see saw seen
+    sell sold
+    send sent
+    take took taken
+    tell told
+    think thought
+    use used using
+    win won
+    write wrote written
+"""
+
+
+def irregular_forms(spark: SparkSession) -> DataFrame:
+    """The default dictionary as a table of ``form`` and ``lemma``."""
+    entries = map(str.split, _IRREGULAR_FORMS.strip().splitlines())
+    rows = [(form, lemma) for lemma, *forms in entries for form in forms]
+    return small_table(spark, rows, schemas.LEMMA_FORMS)
+
 
 def read_word_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A word list. Paths ending in .txt or .csv hold one comma-separated entry per line."""
@@ -40,4 +86,4 @@ def collect_stop_words(table: DataFrame) -> tuple[str, ...]:
 def keyword_table(spark: SparkSession, keywords: Iterable[str]) -> DataFrame:
     """A keyword table in which every keyword is its own topic."""
     rows = [(keyword, keyword.strip().lower()) for keyword in keywords]
-    return spark.createDataFrame(rows, schemas.KEYWORDS)
+    return small_table(spark, rows, schemas.KEYWORDS)
