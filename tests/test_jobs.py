@@ -10,6 +10,7 @@ from tests.support import arrow_table, at, rows
 from tonemill import schemas
 from tonemill.cli import main
 from tonemill.jobs.opinions import summarize_archive
+from tonemill.models.naive_bayes import NaiveBayes
 from tonemill.sources.archive import read_archive
 from tonemill.sources.files import read_batches
 from tonemill.sources.versions import RunningTable
@@ -123,7 +124,10 @@ def test_a_second_backfill_changes_nothing(spark, tonemill, folder):
 
 def test_rescoring_changes_only_labels(spark, tonemill, folder):
     tonemill("rescore --model @saved --archive @old --output @new")
-    expected = [(row[0], label, *row[2:]) for row, label in zip(ARCHIVED, (1.0, 1.0, 1.0, 0.0))]
+    expected = [
+        (key, new_label, *unchanged, old_label)
+        for (key, old_label, *unchanged), new_label in zip(ARCHIVED, (1.0, 1.0, 1.0, 0.0))
+    ]
     assert rows(spark.read.parquet(str(folder / "new"))) == expected
     assert rows(read_archive(spark, str(folder / "old"))) == ARCHIVED
 
@@ -175,9 +179,11 @@ def test_model_versions_from_batches_and_streams_reach_the_scorer(spark, tonemil
     assert rows(archived.select("model_version", "label")) == [(2, 2.0)] * 3
 
 
-def test_a_ready_made_query_is_written(spark, tonemill, tables, tmp_path):
-    tonemill(f"query --name top_phrases --tables {tables} --output @out")
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 20
+def test_a_ready_made_query_keeps_its_result_and_its_model(spark, tonemill, tables, tmp_path):
+    tonemill(f"query --name tune_ngram_smoothing --tables {tables} --output @out")
+    [best] = spark.read.parquet(str(tmp_path / "out/result")).where("is_best").collect()
+    saved = NaiveBayes.load(spark, str(tmp_path / "out/best-model"))
+    assert (saved.featurizer.order, saved.totals.smoothing, saved.totals.n_features) == best[:3]
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,7 @@
 """The command line. Each command reads its options and calls one job."""
 
 import argparse
+import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
@@ -277,11 +278,13 @@ def _learn(o: _Options) -> StreamingQuery:
 
 @_command("query", "name tables", "output")
 def _query(o: _Options) -> DataFrame | None:
-    """Run a ready-made query, and show its first rows or write it as Parquet."""
-    result = QUERIES[o.name](o.spark, o.tables)
+    """Run a ready-made query. Show its first rows, or keep its result and all that it saves."""
+    query = QUERIES[o.name]
+    saving = {"output": o.output} if "output" in inspect.signature(query).parameters else {}
+    result = query(o.spark, o.tables, **saving)
     if not o.output:
         return result
-    result.write.parquet(o.output)
+    result.write.parquet(f"{o.output}/result")
     return None
 
 

@@ -17,7 +17,6 @@ from tonemill.operators.topics import Topics
 from tonemill.sources.archive import full_records, read_archive
 from tonemill.sources.files import Location, publishing
 from tonemill.sources.parquet import spread
-from tonemill.sources.scratch import materialize
 
 
 def backfill_archive(
@@ -30,23 +29,23 @@ def backfill_archive(
     """
     spark = posts.sparkSession
     model = Classifier.load(spark, model_path)
+    stored = read_archive(spark, source)
+    archived_ids = stored.select("post_id", F.lit("updated").alias("outcome")).distinct()
+    # Choosing the first deliveries has already partitioned the posts for this join.
+    incoming = first_deliveries(topics.tracked_posts(posts)).join(archived_ids, "post_id", "left")
     with publishing(Location(spark, target)) as draft:
-        stored = read_archive(spark, source)
-        incoming = materialize(full_records(model.score(first_deliveries(topics.tracked_posts(posts)))))
-
-        replaced = incoming.select("post_id", F.lit("updated").alias("outcome"))
-        kept = join_lookup(stored, replaced, "post_id", "left").where(F.col("outcome").isNull())
-        archived = stored.select("post_id", F.lit("updated").alias("outcome")).distinct()
-        added = incoming.join(archived, "post_id", "left")
-        merged = kept.fillna({"outcome": "kept"}).unionByName(added.fillna({"outcome": "inserted"}))
-        merged.write.parquet(draft.path)
-    return spark.read.schema(merged.schema).parquet(target)
+        added = full_records(model.score(incoming.fillna({"outcome": "inserted"})), "outcome")
+        added.write.parquet(draft.path)
+        added_ids = spark.read.schema("post_id bigint").parquet(draft.path)
+        kept = join_lookup(stored, added_ids, ["post_id"], "left_anti")
+        kept.withColumn("outcome", F.lit("kept")).write.mode("append").parquet(draft.path)
+    return spark.read.schema(added.schema).parquet(target)
 
 
 def rescore_archive(spark: SparkSession, model_path: str, source: str, target: str) -> DataFrame:
     """Relabel an archive with a model, and return how many rows moved between each two labels.
 
-    A row with an empty text keeps its label.
+    A row with an empty text keeps its label. The extra column ``old_label`` records the change.
     """
     model = Classifier.load(spark, model_path)
     with publishing(Location(spark, target)) as draft:
@@ -54,10 +53,11 @@ def rescore_archive(spark: SparkSession, model_path: str, source: str, target: s
         text = F.col("text")
         new_label = F.coalesce(F.when(is_filled(text), F.col("prediction").cast("double")), "label")
         scored = model.predict(stored, model.featurizer.features(text))
-        relabeled = materialize(scored.select(*stored.columns, new_label.alias("new_label")))
-        relabeled.withColumn("label", F.col("new_label")).drop("new_label").write.parquet(draft.path)
+        relabeled = scored.withColumns({"old_label": F.col("label"), "label": new_label})
+        relabeled.select(*stored.columns, "old_label").write.parquet(draft.path)
 
-    moves = relabeled.groupBy(F.col("label").alias("old_label"), "new_label").agg(F.count("*").alias("n"))
+    labels = spark.read.schema("old_label double, label double").parquet(target)
+    moves = labels.groupBy("old_label", F.col("label").alias("new_label")).agg(F.count("*").alias("n"))
     return moves.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("old_label")))
 
 

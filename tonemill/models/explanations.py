@@ -64,7 +64,7 @@ def explain_predictions(model: NaiveBayes, rows: DataFrame, key: str, limit: int
     scored = model.score(rows.select(key, "text"))
     used = explode_items(scored, terms, "term", [key, "prediction"])
     size = model.weights.size.bytes_with(8 * len(COUNTS) + ROW_OVERHEAD_BYTES)
-    known = join_lookup(used, _term_counts(model), "term", size=size)
+    known = join_lookup(used, _term_counts(model), ["term"], size=size)
     rated = _with_factor(known, model, F.col("prediction"))
     ranked = top_rows_by(rated, [key], [F.desc("_exact"), "term"], limit)
     return ranked.select(key, "rank", "prediction", "term", "factor")

@@ -83,7 +83,7 @@ class WeightTable:
         occurrences = explode_items(numbered, F.col("_features"), "feature", ["_row"])
         size = self.size.bytes_with(8 * self.width + ROW_OVERHEAD_BYTES)
         sums = (
-            join_lookup(occurrences, self.table, "feature", size=size)
+            join_lookup(occurrences, self.table, ["feature"], size=size)
             .groupBy("_row")
             .agg(F.array(*[F.sum(F.col("weights")[at]) for at in range(self.width)]).alias("_found"))
         )

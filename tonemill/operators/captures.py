@@ -6,11 +6,15 @@ beginning of the next, and every question becomes a sweep over the distinct inst
 slot.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions.times import MICROS
 from tonemill.operators.frames import union_all
+from tonemill.operators.lookups import ROW_OVERHEAD_BYTES, join_lookup
+from tonemill.sources.scratch import materialize
 
 DEFAULT_SECONDS = 90
 
@@ -38,12 +42,18 @@ class Captures:
         shift = F.when(F.col("_carried"), self._length).otherwise(0)
         return parts.withColumn("_slot", F.col("_slot") + shift)
 
-    def _caught(self, posts: DataFrame, time: str) -> DataFrame:
+    @cached_property
+    def _coverage(self) -> tuple[DataFrame, int]:
+        """One row per watched slot, which is covered ``_until`` and ``_from``; and their size."""
         carried, at = F.col("_carried"), F.col("_at")
-        coverage = self._parts().groupBy(*_SLOT).agg(
-            F.max(F.when(carried, at)).alias("_until"), F.min(F.when(~carried, at)).alias("_from")
-        )
-        joined = self._timed(posts, time).join(coverage, _SLOT)
+        bounds = F.max(F.when(carried, at)).alias("_until"), F.min(F.when(~carried, at)).alias("_from")
+        coverage = self._parts().groupBy(*_SLOT).agg(*bounds)
+        return coverage, 2 * self._captures.count() * (8 * len(coverage.columns) + ROW_OVERHEAD_BYTES)
+
+    def _caught(self, posts: DataFrame, time: str) -> DataFrame:
+        coverage, size = self._coverage
+        joined = join_lookup(self._timed(posts, time), coverage, _SLOT, size=size)
+        at = F.col("_at")
         return joined.where((at < F.col("_until")) | (at >= F.col("_from"))).drop("_until", "_from")
 
     def caught(self, posts: DataFrame, time: str = "created_at") -> DataFrame:
@@ -52,9 +62,14 @@ class Captures:
 
     def with_first_capture(self, posts: DataFrame, time: str = "created_at") -> DataFrame:
         """The caught rows with the ``capture_id`` that started first, the smallest on a tie."""
-        caught = self._caught(posts, time)
+        caught = materialize(self._caught(posts, time))
         instants = caught.select(*_SLOT, "_at").distinct()
-        starts = self._parts().groupBy(*_SLOT, "_carried", "_at").agg(F.min("capture_id").alias("_id"))
+        starts = (
+            self._parts()
+            .groupBy(*_SLOT, "_carried", "_at")
+            .agg(F.min("capture_id").alias("_id"))
+            .join(caught.select(*_SLOT).distinct(), _SLOT)
+        )
         timeline = union_all(instants, starts)
 
         # The earliest capture is the carried one that ends next, or else the slot's first own.
@@ -67,13 +82,13 @@ class Captures:
             F.last(F.when(~carried, F.col("_id")), ignorenulls=True).over(whole),
         )
         owners = timeline.withColumn("capture_id", first).where(carried.isNull())
-        owners = owners.select(*_SLOT, "_at", "capture_id")
-        return caught.join(owners, [*_SLOT, "_at"]).select("capture_id", *posts.columns)
+        owners = materialize(owners.select(*_SLOT, "_at", "capture_id"))
+        return join_lookup(caught, owners, [*_SLOT, "_at"]).select("capture_id", *posts.columns)
 
     def summarize(self, posts: DataFrame) -> DataFrame:
         """For each capture: ``n_rows`` and distinct ``n_posts`` caught, ``first_at``, ``last_at``."""
         at, is_next = F.col("_at"), F.col("_next")
-        deliveries = (
+        deliveries = materialize(
             self._caught(posts.select("post_id", "author_id", "created_at"), "created_at")
             .groupBy(*_SLOT, "_at", "post_id", "created_at")
             .agg(F.count("*").alias("n"))

@@ -22,6 +22,19 @@ def explode_items(rows: DataFrame, items: Column, name: str, keep: Sequence[str]
     return arrays.select(*keep, F.explode_outer(name).alias(name)).where(F.col(name).isNotNull())
 
 
+def word_positions(
+    rows: DataFrame, words: Column, length: int, keep: Sequence[str] = ()
+) -> tuple[DataFrame, list[Column]]:
+    """One row per word, and the columns of that word and the next ones; null past the text's end."""
+    listed = F.col("_words")
+    shifted = [F.slice(listed, start + 1, F.size(listed)) for start in range(length)]
+    names = [f"_word_{offset}" for offset in range(length)]
+    positions = rows.select(*keep, words.alias("_words")).select(
+        *keep, F.inline(F.arrays_zip(*shifted)).alias(*names)
+    )
+    return positions, [F.col(name) for name in names]
+
+
 def union_all(*tables: DataFrame) -> DataFrame:
     """The rows of all tables, with nulls in the columns that a table lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

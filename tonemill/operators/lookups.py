@@ -5,7 +5,7 @@ data to a few tasks. A table is broadcast if its measured size allows it. Otherw
 of the hottest words are broadcast, and the evenly spread rest is joined through a shuffle.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ INLINE_ENTRIES, DEFAULT_INLINE_ENTRIES = "spark.tonemill.inlineEntries", 50_000
 
 # What a row costs in a join's hash table beside its values.
 ROW_OVERHEAD_BYTES = 64
-# A key counts as hot if it fills one in this many rows.
-_HOT_ONE_IN = 10_000
+# A key counts as hot if it fills one in this many rows. At most twice as many keys are found hot.
+_HOT_ONE_IN = 5_000
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
@@ -44,20 +44,29 @@ def measure(table: DataFrame) -> int:
 
 
 def join_lookup(
-    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", size: int | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
 ) -> DataFrame:
-    """Join facts with a table that has one row per key; ``how`` is 'inner' or 'left'.
+    """Join facts with a table that has one row per key; ``how`` is inner, left or left_anti.
 
     Both sides may be read more than once, so they should be cheap to compute. Pass the table's
     ``size`` in bytes if it is known.
     """
+    keys = list(keys)
     if fits_broadcast(facts.sparkSession, measure(table) if size is None else size):
-        return facts.join(F.broadcast(table), key, how)
-    hot_keys = F.broadcast(materialize(frequent_items(facts, key, _HOT_ONE_IN).select(key)))
-    hot_entries = F.broadcast(materialize(table.join(hot_keys, key, "left_semi")))
-    hot = facts.join(hot_keys, key, "left_semi").join(hot_entries, key, how)
-    cold = facts.join(hot_keys, key, "left_anti").join(table.hint("merge"), key, how)
-    return hot.unionByName(cold)
+        return facts.join(F.broadcast(table), keys, how)
+
+    # The hash only decides which way a row takes, so a collision cannot change the result.
+    route = f"xxhash64({', '.join(keys)})"
+    frequent = frequent_items(facts.selectExpr(f"{route} AS route"), "route", _HOT_ONE_IN).collect()
+    if not frequent:
+        return facts.join(table.hint("merge"), keys, how)
+    is_hot = F.expr(f"{route} IN ({', '.join(f'{row.route}L' for row in frequent)})")
+    hot = facts.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
+    return hot.unionByName(facts.where(~is_hot).join(table.hint("merge"), keys, how))
 
 
 def with_row_numbers(rows: DataFrame) -> DataFrame:
@@ -100,7 +109,7 @@ class WordMap:
         entry = F.struct("at", result(F.col("word"), F.col("value")).alias("result"))
         # A group is one row's array, so it is no larger than the text it came from.
         lists = (
-            join_lookup(elements, self._table, "word", "left")
+            join_lookup(elements, self._table, ["word"], "left")
             .groupBy("_row")
             .agg(F.sort_array(F.collect_list(entry))["result"].alias(output))
         )

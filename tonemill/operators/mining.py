@@ -5,11 +5,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonemill.functions.arrays import ngrams
+from tonemill.functions.arrays import join_words, ngrams
 from tonemill.functions.labels import COUNTS, count_by_label, label_heading
 from tonemill.functions.text import count_words
 from tonemill.functions.times import utc_day
-from tonemill.operators.frames import explode_items, top_rows_by
+from tonemill.operators.frames import explode_items, top_rows_by, word_positions
 from tonemill.operators.lookups import join_lookup, measure
 from tonemill.operators.phrases import (
     DEFAULT_LIMIT,
@@ -17,6 +17,7 @@ from tonemill.operators.phrases import (
     count_phrases,
     leading_phrases,
     phrase_occurrences,
+    phrases_at,
 )
 from tonemill.sources.scratch import materialize
 
@@ -85,7 +86,8 @@ def collocations(rows: DataFrame, min_count: int = 5) -> DataFrame:
     size = measure(words)
     found = pairs.where(F.col("n") >= min_count)
     for word, column in ((first, "n_first"), (second, "n_second")):
-        found = join_lookup(found.withColumn("word", word), words.select("word", column), "word", size=size)
+        found = found.withColumn("word", word)
+        found = join_lookup(found, words.select("word", column), ["word"], size=size)
     total = words.agg(F.sum("n_first").cast("double")).scalar()
     lift = F.col("n") * total / (F.col("n_first").cast("double") * F.col("n_second"))
     return found.select("phrase", "n", "n_first", "n_second", lift.alias("lift"))
@@ -102,17 +104,18 @@ def grow_phrases(
     rows_per_post = materialize(rows.groupBy("post_id").agg(F.count("*").alias("n_rows")))
     threshold = max(min_posts, math.ceil(rows_per_post.count() / one_in))
     texts = materialize(_with_repeaters(rows, rows_per_post.where(F.col("n_rows") > 1)))
-    ahead = F.transform("words", lambda _, at: F.slice("words", at + 1, longest))
-    starts = explode_items(texts, ahead, "ahead", ["repeater"])
+    starts, words = word_positions(texts, F.col("words"), longest, ["repeater"])
 
     frequent, reached = None, 1
     while reached < longest:
         lengths = range(reached + 1, min(2 * reached, longest) + 1)
-        starts = starts.where(F.size("ahead") > reached)
+        starts = starts.where(words[reached].isNotNull())
         if frequent is not None:
             beginnings = frequent.where(count_words(F.col("phrase")) == reached).select("phrase")
-            starts = join_lookup(starts.withColumn("phrase", _beginning(reached)), beginnings, "phrase")
-        found = materialize(_count_posts(starts, lengths).where(F.col("n_posts") >= threshold))
+            starts = starts.withColumn("phrase", join_words(words[:reached]))
+            starts = join_lookup(starts, beginnings, ["phrase"])
+        counts = _count_posts(phrases_at(starts, words, lengths, ["repeater"]))
+        found = materialize(counts.where(F.col("n_posts") >= threshold))
         frequent = found if frequent is None else frequent.unionByName(found)
         reached = lengths[-1]
     return _mark_maximal(frequent)
@@ -123,18 +126,13 @@ def _with_repeaters(rows: DataFrame, repeated_posts: DataFrame) -> DataFrame:
 
     For all other rows, counting occurrences counts posts, and that combines before the shuffle.
     """
-    joined = join_lookup(rows.select("post_id", "words"), repeated_posts, "post_id", "left")
+    joined = join_lookup(rows.select("post_id", "words"), repeated_posts, ["post_id"], "left")
     pairs = F.array_distinct(ngrams(F.col("words"), 2, 2))
     may_repeat = F.col("n_rows").isNotNull() | (F.size(pairs) < F.size("words") - 1)
     return joined.select("words", F.when(may_repeat, F.col("post_id")).alias("repeater"))
 
 
-def _beginning(length: int) -> Column:
-    return F.when(F.size("ahead") >= length, F.concat_ws(" ", F.slice("ahead", 1, length)))
-
-
-def _count_posts(starts: DataFrame, lengths: range) -> DataFrame:
-    found = explode_items(starts, F.array(*map(_beginning, lengths)), "phrase", ["repeater"])
+def _count_posts(found: DataFrame) -> DataFrame:
     posts = F.when(F.col("repeater").isNull(), F.col("count")).otherwise(1)
     per_repeater = found.groupBy("phrase", "repeater").count()
     return per_repeater.groupBy("phrase").agg(F.sum(posts).alias("n_posts"))

@@ -9,9 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonemill.functions.arrays import ngrams, tally
+from tonemill.functions.arrays import join_words, ngrams, tally
 from tonemill.functions.text import count_words
-from tonemill.operators.frames import explode_items, small_table, top_rows, top_rows_by, with_slices
+from tonemill.operators.frames import (
+    small_table,
+    top_rows,
+    top_rows_by,
+    with_slices,
+    word_positions,
+)
 from tonemill.sources.scratch import materialize
 
 DEFAULT_LIMIT = 20
@@ -21,7 +27,16 @@ def phrase_occurrences(
     rows: DataFrame, keep: Sequence[str] = (), order: int = 2, shortest: int = 1
 ) -> DataFrame:
     """One row for each occurrence of a ``phrase`` of ``shortest`` to ``order`` words."""
-    return explode_items(rows, ngrams(F.col("words"), order, shortest), "phrase", keep)
+    positions, words = word_positions(rows, F.col("words"), order, keep)
+    return phrases_at(positions, words, range(shortest, order + 1), keep)
+
+
+def phrases_at(
+    positions: DataFrame, words: Sequence[Column], lengths: range, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row for each ``phrase`` of these lengths that begins at one of ``word_positions``."""
+    phrases = F.array(*[join_words(words[:length]) for length in lengths])
+    return positions.select(*keep, F.explode(phrases).alias("phrase")).dropna(subset="phrase")
 
 
 def _n_words() -> Column:

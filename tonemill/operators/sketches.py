@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.functions.arrays import ngrams
-from tonemill.functions.text import count_words
-from tonemill.operators.frames import explode_items
+from tonemill.operators.frames import word_positions
 
 # 2**14 registers give a standard error of 0.8 percent, so 5 percent is six of them.
 _DISTINCT_PRECISION = 14
@@ -70,15 +68,19 @@ def quantiles(
 
 def vocabulary_size(rows: DataFrame, words: Column, order: int) -> DataFrame:
     """For each length ``n_words`` up to ``order``: ``n_occurrences`` and about ``n_distinct``."""
-    grams = _in_merge_groups(explode_items(rows, ngrams(words, order), "gram"))
-    partial = grams.groupBy("_group", count_words(F.col("gram")).alias("n_words")).agg(
-        F.count("*").alias("n"),
-        F.hll_sketch_agg(F.xxhash64("gram"), _DISTINCT_PRECISION).alias("sketch"),
-    )
-    found = partial.groupBy("n_words").agg(
-        F.sum("n").alias("n_occurrences"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"),
-    )
-    lengths = rows.sparkSession.range(1, order + 1, numPartitions=1)
-    lengths = lengths.select(F.col("id").cast("int").alias("n_words"))
-    return lengths.join(found, "n_words", "left").fillna(0)
+    positions, run = word_positions(rows, words, order)
+    partial, merged = [], []
+    for length in range(1, order + 1):
+        gram = F.when(run[length - 1].isNotNull(), F.xxhash64(*run[:length]))
+        count, sketch = f"count_{length}", f"sketch_{length}"
+        partial.append(F.count(run[length - 1]).alias(count))
+        partial.append(F.hll_sketch_agg(gram, _DISTINCT_PRECISION).alias(sketch))
+        merged.append(
+            F.struct(
+                F.lit(length).alias("n_words"),
+                F.zeroifnull(F.sum(count)).alias("n_occurrences"),
+                F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias("n_distinct"),
+            )
+        )
+    groups = _in_merge_groups(positions).groupBy("_group").agg(*partial)
+    return groups.agg(F.array(*merged).alias("lengths")).select(F.inline("lengths"))

@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of tables.
 
-Every query is a function ``(spark, folder) -> DataFrame``. Whatever it writes on the way (models,
-archives, reports) goes to the session's scratch folder. Beside each module, a ``*_sql`` module
-states the same results in plain DuckDB SQL, which the tests compare them with.
+Every query is a function ``(spark, folder) -> DataFrame``. One that writes models, archives or
+reports on the way takes an ``output`` folder to keep them in; without it they are scratch. Beside
+each module, a ``*_sql`` module states the same results in plain DuckDB SQL, for the tests.
 """

@@ -9,23 +9,23 @@ from tonemill.operators import polarity
 from tonemill.plans.inputs import Inputs
 
 
-def archive_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def archive_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A copy of the archive, backfilled with the tracked ones of the stored posts."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     source, target = inputs.path("scored_archive"), inputs.output("archive")
     return upkeep.backfill_archive(inputs.texts("posts"), inputs.topics, inputs.saved_model(), source, target)
 
 
-def archive_rescore(spark: SparkSession, folder: str) -> DataFrame:
+def archive_rescore(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Relabel a copy of the archive with a new model, and show how the labels moved."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     source, target = inputs.path("scored_archive"), inputs.output("archive")
     return upkeep.rescore_archive(spark, inputs.saved_model(), source, target)
 
 
-def archive_compact(spark: SparkSession, folder: str) -> DataFrame:
+def archive_compact(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A copy of the archive with one row per post, divided by day."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     return upkeep.compact_archive(spark, inputs.path("scored_archive"), inputs.output("archive"))
 
 

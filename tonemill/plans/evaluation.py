@@ -82,9 +82,9 @@ def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.cross_validate(inputs.train_examples, inputs.featurizer(), F.col("row_id"))
 
 
-def tune_ngram_smoothing(spark: SparkSession, folder: str) -> DataFrame:
+def tune_ngram_smoothing(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Holdout accuracy by n-gram order and smoothing. The best model is saved."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     results, best = tuning.tune(inputs.train_examples, inputs.test_examples, inputs.stop_words)
     best.save(inputs.output("best-model"))
     return results

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.models.features import Featurizer
 from tonemill.models.naive_bayes import NaiveBayes
@@ -19,6 +19,10 @@ from tonemill.streaming.runs import Run
 class Inputs(Tables):
     """A folder's tables, the word lists and the model made from them, and places for output."""
 
+    def __init__(self, spark: SparkSession, folder: str, output: str | None = None):
+        super().__init__(spark, folder)
+        self._output = output
+
     def featurizer(self, **settings) -> Featurizer:
         """Words and word pairs without the folder's stop words, unless ``settings`` differ."""
         return Featurizer(self.stop_words, **settings)
@@ -64,8 +68,8 @@ class Inputs(Tables):
         return path
 
     def output(self, purpose: str) -> str:
-        """A new path in the scratch folder."""
-        return scratch_path(self.spark, purpose)
+        """A path in the output folder or, if none was given, a new one in the scratch folder."""
+        return f"{self._output}/{purpose}" if self._output else scratch_path(self.spark, purpose)
 
     def run_to_end(self) -> Run:
         """Settings for a new stream that stops when it has read its table."""

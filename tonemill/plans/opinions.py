@@ -61,9 +61,9 @@ def group_opinions(spark: SparkSession, folder: str) -> DataFrame:
     return opinions.summarize_opinions(inputs.archive_words, inputs.model)
 
 
-def sink_opinion_text(spark: SparkSession, folder: str) -> DataFrame:
+def sink_opinion_text(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the archive's opinion summary as text, and read its lines back."""
-    report = Inputs(spark, folder).output("opinions")
+    report = Inputs(spark, folder, output).output("opinions")
     write_opinion_report(group_opinions(spark, folder), report)
     return spark.read.text(report).toDF("line")
 
@@ -77,9 +77,9 @@ def opinion_summary_lemma_model(spark: SparkSession, folder: str) -> DataFrame:
     return opinions.summarize_opinions(inputs.archive_words, model).select("polarity", "phrases")
 
 
-def opinions_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+def opinions_by_topic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The opinion summary of every tracked topic, each also written as a text report."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     archive, report = inputs.path("scored_archive"), inputs.output("opinions")
     return summarize_archive(
         spark, archive, inputs.saved_model(), report, inputs.lemmatizer, inputs.topics

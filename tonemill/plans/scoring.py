@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.labels import PROBABILITIES, confidence
+from tonemill.functions.text import is_filled
 from tonemill.functions.times import utc_day
 from tonemill.models import drift
 from tonemill.models.classifier import Classifier
 from tonemill.models.features import DEFAULT_BUCKETS
 from tonemill.operators import sketches
 from tonemill.operators.polarity import author_profiles, flag_mixed_posts
-from tonemill.operators.posts import first_deliveries, in_language, split_sentences
+from tonemill.operators.posts import ENGLISH, first_deliveries, in_language, split_sentences
 from tonemill.operators.topics import per_topic
 from tonemill.plans.inputs import Inputs
 from tonemill.sources import reports
@@ -48,17 +49,17 @@ def project_scored_record(spark: SparkSession, folder: str) -> DataFrame:
     return full_records(_scored_posts(Inputs(spark, folder)))
 
 
-def sink_scored_batch(spark: SparkSession, folder: str) -> DataFrame:
+def sink_scored_batch(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Append all scored posts to a new archive, and read it back."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     archive = inputs.output("archive")
     append_batch(short_records(_scored_posts(inputs)), archive)
     return read_archive(spark, archive).select("post_id", "label", "text")
 
 
-def score_posts_hashed(spark: SparkSession, folder: str) -> DataFrame:
+def score_posts_hashed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score the English posts with a saved model on hashed terms, whose size is fixed."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     model = Classifier.load(spark, inputs.saved_model(buckets=DEFAULT_BUCKETS))
     return model.score(inputs.english_posts).select("post_id", "text", "prediction", *PROBABILITIES)
 
@@ -66,7 +67,11 @@ def score_posts_hashed(spark: SparkSession, folder: str) -> DataFrame:
 def author_polarity(spark: SparkSession, folder: str) -> DataFrame:
     """Each author's English posts by polarity, their latest mood, and how often it swings."""
     inputs = Inputs(spark, folder)
-    return author_profiles(inputs.model.score(in_language(first_deliveries(inputs.read("posts")))))
+    counts = F.col("lang").isin(*ENGLISH) & is_filled(F.col("text"))
+    features = inputs.model.featurizer.features(F.when(counts, F.col("text")))
+    # Scoring before the first deliveries are chosen keeps the texts out of that shuffle.
+    scored = inputs.model.predict(inputs.texts("posts"), features).withColumn("counts", counts)
+    return author_profiles(first_deliveries(scored).where("counts"))
 
 
 def sentence_polarity(spark: SparkSession, folder: str) -> DataFrame:

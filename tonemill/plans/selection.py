@@ -9,9 +9,9 @@ from tonemill.sources.archive import read_archive
 from tonemill.sources.corpus import screen_corpus
 
 
-def scan_labeled_csv(spark: SparkSession, folder: str) -> DataFrame:
+def scan_labeled_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every corpus line's label and text, or why it was rejected and quarantined."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     screened = screen_corpus(inputs.texts("corpus_lines"), inputs.output("quarantine"))
     return screened.select("line_id", "file_name", "status", "label", "text")
 

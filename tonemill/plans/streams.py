@@ -13,25 +13,25 @@ from tonemill.streaming import aggregates, ingest, opinions, scoring, training
 from tonemill.streaming.runs import append_to, through
 
 
-def scan_post_stream(spark: SparkSession, folder: str) -> DataFrame:
+def scan_post_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Read the posts as a stream and land them, unchanged, in a Parquet table."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     table = inputs.output("posts")
     inputs.run_to_end().start(inputs.stream("posts"), append_to(table)).awaitTermination()
     return read_batches(spark, table, schemas.POSTS)
 
 
-def scan_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+def scan_feed_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Decode the raw feed into typed posts, ignoring notices and setting broken lines aside."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     table, quarantine = inputs.output("posts"), inputs.output("quarantine")
     ingest.store_feed(inputs.stream("feed_lines"), table, quarantine, inputs.run_to_end()).awaitTermination()
     return read_batches(spark, table, f"line_id bigint, {schemas.POSTS}")
 
 
-def stream_features(spark: SparkSession, folder: str) -> DataFrame:
+def stream_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The term counts of the English posts, with time and place, for any model downstream."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     table = inputs.output("features")
     ingest.store_features(
         inputs.stream("posts"), inputs.featurizer(), table, inputs.run_to_end()
@@ -39,9 +39,9 @@ def stream_features(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def stream_score(spark: SparkSession, folder: str) -> DataFrame:
+def stream_score(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every streamed post's prediction and probabilities, with its time and place."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     table = inputs.output("scores")
     columns = ("post_id", "created_at", "lat", "lon", "prediction", *PROBABILITIES)
     output = through(inputs.model.score, append_to(table, lambda scored: scored.select(*columns)))
@@ -49,18 +49,18 @@ def stream_score(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, table)
 
 
-def sink_scored_stream(spark: SparkSession, folder: str) -> DataFrame:
+def sink_scored_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Append every streamed post to a new archive, whatever its language and topic."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     archive = inputs.output("archive")
     output = through(inputs.model.score, append_to(archive, full_records))
     inputs.run_to_end().start(inputs.stream("posts"), output).awaitTermination()
     return read_archive(spark, archive)
 
 
-def stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
+def stream_fanout(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Send the scored keyword stream to both an archive and a report, and return the report."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     archive, report = inputs.output("archive"), inputs.output("report")
     scoring.score_keyword_stream(
         inputs.stream("posts"), inputs.topics, inputs.saved_model(), archive, inputs.run_to_end(), report
@@ -68,9 +68,9 @@ def stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, report)
 
 
-def stream_author_capture(spark: SparkSession, folder: str) -> DataFrame:
+def stream_author_capture(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The scored posts that arrived during a capture, each with the capture that heard it first."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     archive = inputs.output("archive")
     scoring.score_captured_stream(
         inputs.stream("posts"), inputs.captures, inputs.saved_model(), archive, inputs.run_to_end()
@@ -78,9 +78,9 @@ def stream_author_capture(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, archive)
 
 
-def stream_score_once(spark: SparkSession, folder: str) -> DataFrame:
+def stream_score_once(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The keyword stream's archive with each post once, however often it was delivered."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     archive = inputs.output("archive")
     scoring.score_each_post_once(
         inputs.stream("posts"), inputs.topics, inputs.saved_model(), archive, inputs.run_to_end()
@@ -88,9 +88,9 @@ def stream_score_once(spark: SparkSession, folder: str) -> DataFrame:
     return read_archive(spark, archive).select("post_id", "dtm", "text", "label")
 
 
-def stream_sliding_polarity(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sliding_polarity(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Polarity counts per topic over one hour, for windows that start every quarter of an hour."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     table = inputs.output("windows")
     aggregates.track_topic_windows(
         inputs.stream("posts"), inputs.topics, inputs.saved_model(), table, inputs.run_to_end()
@@ -98,9 +98,9 @@ def stream_sliding_polarity(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.read_topic_windows(spark, table)
 
 
-def stream_author_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_author_sessions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each author's bursts of English posts, with the polarity counts of each burst."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     table = inputs.output("sessions")
     aggregates.track_sessions(
         inputs.stream("posts"), inputs.saved_model(), table, inputs.run_to_end()
@@ -108,9 +108,9 @@ def stream_author_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.read_sessions(spark, table)
 
 
-def stream_opinion_summary(spark: SparkSession, folder: str) -> DataFrame:
+def stream_opinion_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The keyword stream's 20 leading phrases with their polarity."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     model, report = inputs.saved_model(), inputs.output("opinions")
     opinions.track_opinions(
         inputs.stream("posts"), inputs.topics, inputs.lemmatizer, model, report, inputs.run_to_end()
@@ -118,9 +118,9 @@ def stream_opinion_summary(spark: SparkSession, folder: str) -> DataFrame:
     return opinions.read_opinions(spark, report)
 
 
-def stream_train(spark: SparkSession, folder: str) -> DataFrame:
+def stream_train(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The model after a stream of labelled posts: each class's weights for the terms it has seen."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     models, rejected = inputs.output("models"), inputs.output("rejected")
     training.learn_from_stream(
         inputs.stream("train_posts"), inputs.featurizer(), models, rejected, inputs.run_to_end()

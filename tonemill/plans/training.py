@@ -26,9 +26,9 @@ def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.featurizer().term_frequencies(with_text(inputs.texts("posts")), ["post_id"])
 
 
-def labeled_features(spark: SparkSession, folder: str) -> DataFrame:
+def labeled_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The term counts of all training and test examples. Rejected rows are reported aside."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     stored = union_sources(inputs.read("train_posts"), inputs.read("test_posts"))
     append_batch(rejected_examples(stored), inputs.output("rejected"))
     both = examples(union_sources(inputs.texts("train_posts"), inputs.texts("test_posts")))
@@ -50,37 +50,37 @@ def hashed_features(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def train_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
+def train_naive_bayes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fit and save the model, and list its priors and term weights."""
-    return NaiveBayes.load(spark, Inputs(spark, folder).saved_model()).parameters()
+    return NaiveBayes.load(spark, Inputs(spark, folder, output).saved_model()).parameters()
 
 
-def model_save(spark: SparkSession, folder: str) -> DataFrame:
+def model_save(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Save a model, and total what its folder holds for each class."""
-    stored = NaiveBayes.load(spark, Inputs(spark, folder).saved_model()).parameters()
+    stored = NaiveBayes.load(spark, Inputs(spark, folder, output).saved_model()).parameters()
     return stored.groupBy("label", "log_prior").agg(
         F.count_if(F.col("n") > 0).alias("n_terms"), F.sum("n").alias("n_occurrences")
     )
 
 
-def model_load(spark: SparkSession, folder: str) -> DataFrame:
+def model_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Restore a model from nothing but its folder, and label the archived texts with it."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     model = Classifier.load(spark, inputs.saved_model())
     return model.score(inputs.texts("scored_archive")).select("post_id", "prediction")
 
 
-def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
+def model_save_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score the test posts with a restored trigram model, whose text settings came with it."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     model = Classifier.load(spark, inputs.saved_model(order=3))
     scored = model.score(inputs.texts("test_posts"))
     return scored.select("row_id", "prediction", confidence().alias("confidence"))
 
 
-def retrain_gate(spark: SparkSession, folder: str, thresholds: tuple[int, ...] = (80, 95)) -> DataFrame:
+def retrain_gate(spark: SparkSession, folder: str, output: str | None = None, thresholds: tuple[int, ...] = (80, 95)) -> DataFrame:
     """For each accuracy threshold, keep the model or refit it with the test set, and save it."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     gate = RetrainGate(inputs.model, inputs.test_examples)
     rows = []
     for threshold in thresholds:
@@ -96,9 +96,9 @@ def retrain_gate(spark: SparkSession, folder: str, thresholds: tuple[int, ...] =
     return small_table(spark, rows, schema)
 
 
-def update_model(spark: SparkSession, folder: str) -> DataFrame:
+def update_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the test posts into a saved model as a new version, and list that version's weights."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     root = inputs.output("models")
     models = ModelStore(spark, root)
     models.learn(inputs.train_examples, Change("train_posts"), start=inputs.featurizer())
@@ -106,25 +106,25 @@ def update_model(spark: SparkSession, folder: str) -> DataFrame:
     return NaiveBayes.load(spark, root).parameters()
 
 
-def train_per_topic(spark: SparkSession, folder: str) -> DataFrame:
+def train_per_topic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fit and save a model for each tracked topic, and compare it with the general model."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     models = TopicModels(inputs.topics.by_topic(inputs.train_examples), inputs.featurizer())
     models.save(inputs.output("topic-models"))
     return models.compare(inputs.model, inputs.topics.by_topic(inputs.test_examples))
 
 
-def adapt_model_unlabeled(spark: SparkSession, folder: str) -> DataFrame:
+def adapt_model_unlabeled(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Adapt the model to the English posts, save it, and score the test posts with it."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     model = adapt(inputs.model, inputs.english_posts)
     model.save(inputs.output("adapted-model"))
     return model.score(inputs.texts("test_posts")).select("row_id", "prediction", *PROBABILITIES)
 
 
-def train_challenger(spark: SparkSession, folder: str) -> DataFrame:
+def train_challenger(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each test example's label by a saved logistic regression, next to that by naive Bayes."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     path = inputs.output("challenger")
     fit_logistic(inputs.train_examples, inputs.featurizer()).save(path)
     baseline = inputs.model.score(inputs.test_examples).withColumnRenamed("prediction", "baseline")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill import schemas
+from tonemill.sources.parquet import batch_limit
 
 POST, IGNORED, BROKEN = "post", "ignored", "broken"
 
@@ -19,7 +20,7 @@ _POST_FIELDS = ("post_id", "author_id", "created_at", "lang", "lat", "lon", "tex
 
 def read_feed_stream(spark: SparkSession, path: str) -> DataFrame:
     """The text files that are in a folder or arrive there, as a stream of ``line``."""
-    files = spark.readStream.text(path)
+    files = spark.readStream.options(**batch_limit(spark)).text(path)
     received_at = F.col("_metadata.file_modification_time").alias("received_at")
     return files.select(received_at, F.col("value").alias("line"))
 

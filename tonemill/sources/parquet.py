@@ -9,15 +9,21 @@ from tonemill.sources.files import Location
 # Text work on this many stored bytes is worth a task. Spark's own smallest split is much larger.
 _BYTES_PER_TASK = 128 << 10
 _SMALLEST_SPLIT = 4 << 20
+_BATCH_BYTES_PER_CORE = 256 << 20
+
+
+def batch_limit(spark: SparkSession, files: int | None = None) -> dict[str, int]:
+    """Stream options that cut a backlog into batches, by default as large as suits the cluster."""
+    if files:
+        return {"maxFilesPerTrigger": files}
+    return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE}
 
 
 def read_parquet_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files that are in a folder or arrive there, or one single file, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(**batch_limit(spark, files_per_batch))
     source = Location(spark, path)
     if source.file_system.isFile(source.hadoop_path):
         # Spark streams only from folders and patterns, so the name is written as a pattern.

@@ -135,10 +135,12 @@ class RunningTable:
         latest = self._versions.latest()
         if latest.contains(change):
             return
-        rows = materialize(rows)
-        touched = rows.select(day).distinct().collect() if latest.days else []
-        known = {f"{_DAY}{date}" for (date,) in touched} & latest.days.keys()
-        merged = combine(self._with_stored(rows, [self._day_path(latest, name) for name in known]))
+        stored = []
+        if latest.days:
+            rows = materialize(rows)
+            touched = {f"{_DAY}{date}" for (date,) in rows.select(day).distinct().collect()}
+            stored = [self._day_path(latest, name) for name in touched & latest.days.keys()]
+        merged = combine(self._with_stored(rows, stored))
         with self._versions.publishing(latest, change) as draft:
             by_day = merged.withColumn("day", day).hint("rebalance", "day")
             by_day.write.partitionBy("day").parquet(draft.path)

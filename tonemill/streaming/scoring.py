@@ -1,4 +1,8 @@
-"""Streams that score posts and archive them. A late post is scored like any other."""
+"""Streams that score posts and archive them. A late post is scored like any other.
+
+Scoring happens inside each batch, where a model of any size can be joined. The language is chosen
+on the stream already, because only there does a filter reach the scan.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +12,10 @@ from tonemill.models.classifier import Classifier
 from tonemill.models.store import ModelStore
 from tonemill.operators.captures import Captures
 from tonemill.operators.frames import first_row_by
+from tonemill.operators.posts import in_language
 from tonemill.operators.topics import Topics
 from tonemill.sources.archive import DailyArchive, full_records, short_records
 from tonemill.sources.reports import prediction_report
-from tonemill.sources.scratch import materialize
 from tonemill.sources.versions import Change
 from tonemill.streaming.ingest import from_feed
 from tonemill.streaming.runs import Output, Run, append_to, through
@@ -41,7 +45,7 @@ def score_keyword_stream(
     """Score the English posts on tracked keywords and archive them with time and place."""
     model = Classifier.load(posts.sparkSession, model_path)
     outputs = archive_and_report(archive_path, report_path)
-    return run.start(posts, keyword_scorer(topics, model, *outputs))
+    return run.start(in_language(posts), keyword_scorer(topics, model, *outputs))
 
 
 def score_feed(
@@ -73,7 +77,7 @@ def score_with_latest_model(
         scored = model.score(topics.tracked_posts(batch))
         return full_records(scored, "received_at").withColumn("model_version", F.lit(version))
 
-    return run.start(posts, append_to(archive_path, score))
+    return run.start(in_language(posts), append_to(archive_path, score))
 
 
 def score_captured_stream(
@@ -104,8 +108,8 @@ def score_each_post_once(
 
     def append_new(batch: DataFrame, _: Change) -> None:
         tracked = topics.tracked_posts(batch).select(*identity, "received_at", "lat", "lon")
-        distinct = materialize(first_row_by(tracked, identity, ["received_at"]))
-        known = archive.read_days_of(distinct, "created_at").withColumnRenamed("dtm", "created_at")
+        distinct = first_row_by(tracked, identity, ["received_at"])
+        known = archive.read_days_of(batch, "created_at").withColumnRenamed("dtm", "created_at")
         archive.append(full_records(model.score(distinct.join(known, identity, "left_anti"))))
 
-    return run.start(posts, append_new)
+    return run.start(in_language(posts), append_new)
