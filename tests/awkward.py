@@ -52,7 +52,18 @@ def _labeled() -> list[tuple]:
 
 def _archive() -> list[tuple]:
     labels = [0.0, 1.0, 2.0, 4.0, 0.5, -1.0, float("nan")]
-    places = ["", None, "0,0", "-0.2,180", "90.1,0", "1e1,-1E+1", "1, 2", "1,2\n", "NaN,1", "1e999,1"]
+    places = [
+        "",
+        None,
+        "0,0",
+        "-0.2,180",
+        "90.1,0",
+        "1e1,-1E+1",
+        "1, 2",
+        "1,2\n",
+        "NaN,1",
+        "1e999,1",
+    ]
     return [
         (n % 17, labels[n % 7], text, at(hours=n - 9) if n % 4 else None, places[n % 10])
         for n, text in enumerate(TEXTS * 4)
@@ -61,7 +72,13 @@ def _archive() -> list[tuple]:
 
 ROWS = {
     "posts": _posts(),
-    "author_captures": [(1, 1, at(0)), (2, 1, at(0)), (3, 1, at(0.5)), (4, 1, at(460)), (5, 9, at(0))],
+    "author_captures": [
+        (1, 1, at(0)),
+        (2, 1, at(0)),
+        (3, 1, at(0.5)),
+        (4, 1, at(460)),
+        (5, 9, at(0)),
+    ],
     "train_posts": _labeled(),
     "test_posts": _labeled()[3:],
     "scored_archive": _archive(),
@@ -75,7 +92,12 @@ ROWS = {
         (1, at(0), '{"id":1,"user":{"id":-2},"created_at":"2024-02-29T23:59:59Z"}'),
         (2, at(0), '{"id":1,"user":{"id":2},"created_at":"2024-03-04T10:00:00Z"} trailing'),
     ],
-    "tracked_keywords": [(" ZORB", "Zörb / 1"), ("zorb", ""), ("two words", "never"), ("#x", "never")],
+    "tracked_keywords": [
+        (" ZORB", "Zörb / 1"),
+        ("zorb", ""),
+        ("two words", "never"),
+        ("#x", "never"),
+    ],
     "stop_words": [("GREAT",), ("it's \\",), ("shouted",)],
     "lemma_forms": [
         ("icecreams", "Ice_Cream cone"),

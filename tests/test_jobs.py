@@ -84,7 +84,12 @@ def test_train_then_score_the_feed_then_summarize(spark, tonemill, tmp_path, cap
     assert rows(read_batches(spark, str(tmp_path / "broken")).select("line")) == [("{cut",)]
 
     tonemill("summarize --archive @archive --model @model --report @out --keywords Zorb --limit 2")
-    assert report_lines(tmp_path / "out") == ["Negative", "dead battery", "Positive", "bright screen"]
+    assert report_lines(tmp_path / "out") == [
+        "Negative",
+        "dead battery",
+        "Positive",
+        "bright screen",
+    ]
 
 
 def test_each_run_for_an_author_appends(spark, tonemill, folder, capsys):
@@ -117,7 +122,11 @@ def test_a_second_backfill_changes_nothing(spark, tonemill, folder):
             f"backfill --posts @posts --model @saved --archive @{source} --output @{target}"
             " --keywords zorb"
         )
-        merged = [(1, 0.0, "Zorb is bad", at(0), ""), (2, 2.0, "Zorb box", at(90), ""), *ARCHIVED[2:]]
+        merged = [
+            (1, 0.0, "Zorb is bad", at(0), ""),
+            (2, 2.0, "Zorb box", at(90), ""),
+            *ARCHIVED[2:],
+        ]
         assert rows(read_archive(spark, str(folder / target))) == merged
     assert rows(read_archive(spark, str(folder / "old"))) == ARCHIVED
 
@@ -141,7 +150,9 @@ def test_compacting_again_changes_nothing(spark, tonemill, folder):
 
 def test_phrase_counts_grow_by_instalment(spark, tonemill, folder):
     for part in (1, 0, 1):
-        tonemill(f"count-phrases --archive @old/{part}.parquet --output @counts --change part{part}")
+        tonemill(
+            f"count-phrases --archive @old/{part}.parquet --output @counts --change part{part}"
+        )
     counts = RunningTable(spark, str(folder / "counts")).read().where("n_words = 2")
     assert rows(counts) == [
         ("bad batteries", 2, 1, at(days=1), at(days=1)),
@@ -170,7 +181,9 @@ def test_model_versions_from_batches_and_streams_reach_the_scorer(spark, tonemil
     labeled = arrow_table([(1, 2, None, None, None, None, "box")], schemas.LABELED_POSTS)
     pq.write_table(labeled, folder / "new.parquet")
     tonemill("update-model --examples @new.parquet --model @models --change first")
-    tonemill("learn --source @new.parquet --model @models --quarantine @q --checkpoint @a --until-done")
+    tonemill(
+        "learn --source @new.parquet --model @models --quarantine @q --checkpoint @a --until-done"
+    )
     tonemill(
         "score-latest --source @posts --model @models --archive @out --checkpoint @b"
         " --keywords zorb --until-done"

@@ -16,7 +16,9 @@ def test_a_words_role_picks_its_lemma(spark, table):
         "We're meeting at the team meeting.": "we're meet at the team meeting",
         "It broke my broken screen": "it break my broken screen",
         "So confusing, very tired": "so confusing very tired",
-        "The batteries, the boxes and the lenses; a lens": "the battery the box and the lens a lens",
+        "The batteries, the boxes and the lenses; a lens": (
+            "the battery the box and the lens a lens"
+        ),
         "They stopped charging": "they stop charge",
         "He tried, it rattled": "he try it rattle",
         "We hoped for hope": "we hope for hope",
@@ -49,7 +51,9 @@ def test_themes_recover_planted_subjects_despite_a_mass_repost(table):
     ]
     posts += [posts[0]] * 300 + [(None, []), (1, ["unique"])]
     themes = discover_themes(table(posts, "label int, words array<string>"), n_themes=3)
-    found = rows(themes.select("theme", "n_posts", "n_negative", "n_positive", "n_neutral", "phrases"))
+    found = rows(
+        themes.select("theme", "n_posts", "n_negative", "n_positive", "n_neutral", "phrases")
+    )
     assert [row[:5] for row in found] == [
         (None, 2, 0, 1, 0),
         (1, 400, 400, 0, 0),

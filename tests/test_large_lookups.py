@@ -48,7 +48,7 @@ def test_a_hot_key_is_not_sent_to_one_task(spark, many_partitions):
     facts = spark.range(0, 240_000, 1, 8).select(F.expr("if(id % 3 = 0, 0, id)").alias("key"))
     known = spark.range(120_000).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
     with settings(spark, NO_BROADCAST):
-        joined = join_lookup(facts, known, "key", "left")
+        joined = join_lookup(facts, known, ["key"], "left")
         tasks = rows(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("value")))
     assert sum(n for _, n, _ in tasks) == 240_000
     assert sum(matched for *_, matched in tasks) == 160_000

@@ -64,7 +64,9 @@ def test_a_class_without_examples_is_never_predicted(table, score):
         pytest.approx((1, 0.0, 4 / 7, 3 / 7)),
         pytest.approx((2, 0.0, 0.4, 0.6)),
     ]
-    assert_rows(indicative_terms(model, min_count=1), [(1, 1, "up", 1, 2.0), (2, 1, "flat", 1, 2.0)])
+    assert_rows(
+        indicative_terms(model, min_count=1), [(1, 1, "up", 1, 2.0), (2, 1, "flat", 1, 2.0)]
+    )
 
 
 def test_a_model_without_terms_gives_its_priors(table, score):
@@ -87,7 +89,9 @@ def test_scoring_with_a_small_model_needs_no_shuffle(spark, tables, model, capsy
 @pytest.mark.parametrize("buckets", [None, 64])
 def test_a_restored_model_scores_the_same(spark, table, score, tmp_path, buckets):
     featurizer = Featurizer(("so",), order=3, buckets=buckets, last_start=3)
-    model = NaiveBayes.fit(table([(0, "not so very good"), (1, "very good")], LABELED), featurizer, 0.5)
+    model = NaiveBayes.fit(
+        table([(0, "not so very good"), (1, "very good")], LABELED), featurizer, 0.5
+    )
     model.save(str(tmp_path / "model"))
     shutil.copytree(tmp_path / "model", tmp_path / "elsewhere")
     restored = Classifier.load(spark, str(tmp_path / "elsewhere"))
@@ -126,7 +130,8 @@ def test_updates_equal_one_fit_and_count_once(spark, table, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("right", "wrong", "accuracy", "n_examples"), [(4, 1, 80.0, 5), (3, 2, 60.0, 10), (0, 0, None, 5)]
+    ("right", "wrong", "accuracy", "n_examples"),
+    [(4, 1, 80.0, 5), (3, 2, 60.0, 10), (0, 0, None, 5)],
 )
 def test_the_gate_refits_only_below_its_threshold(table, model, right, wrong, accuracy, n_examples):
     test = table([(1, "good")] * right + [(2, "novel")] * wrong, LABELED)
@@ -147,8 +152,9 @@ def test_logistic_regression_learns_any_set_of_classes(spark, table, score, tmp_
 
 def test_each_topics_model_loads_on_its_own(spark, table, score, tmp_path):
     examples = {"tea": [(1, "hot cup"), (0, "cold")], "ice": [(0, "hot"), (2, "cold cube")]}
-    labeled = [(topic, *example) for topic, own in examples.items() for example in own]
-    TopicModels(table(labeled, f"topic string, {LABELED}"), Featurizer()).save(str(tmp_path / "all"))
+    labeled = [([topic], *example) for topic, own in examples.items() for example in own]
+    models = TopicModels(table(labeled, f"topics array<string>, {LABELED}"), Featurizer())
+    models.save(str(tmp_path / "all"))
     for topic, own in examples.items():
         restored = NaiveBayes.load(spark, str(tmp_path / "all" / f"topic={topic}"))
         alone = NaiveBayes.fit(table(own, LABELED), Featurizer())

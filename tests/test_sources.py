@@ -68,7 +68,14 @@ def test_feed_lines_are_posts_notices_or_broken(table):
             message(str(-(2**63))),
             message(more=',"limit":1,"geo":null,"other":[{}]'),
         ],
-        "ignored": [None, "", " \t", '{"delete":{"id":1}}', '{"warning":null}', '{"limit":3,"a":1}'],
+        "ignored": [
+            None,
+            "",
+            " \t",
+            '{"delete":{"id":1}}',
+            '{"warning":null}',
+            '{"limit":3,"a":1}',
+        ],
         "broken": [
             *[message(key) for key in ('"1"', "1.0", "1e3", "01", "null", "true", str(2**63))],
             *[message(user=user) for user in ("2", "null", '{"id":"2"}', '[{"id":2}]')],
@@ -101,7 +108,8 @@ def test_feed_fields_are_decoded(table):
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_dir, capsys):
-    in_language(Tables(spark, str(data_dir / "sf0.1")).texts("posts")).select("text").explain("formatted")
+    posts = Tables(spark, str(data_dir / "sf0.1")).texts("posts")
+    in_language(posts).select("text").explain("formatted")
     plan = capsys.readouterr().out
     assert "EqualTo(lang,en)" in plan
     assert "ReadSchema: struct<lang:string,text:string>" in plan

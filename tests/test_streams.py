@@ -60,32 +60,30 @@ def deliver_roughly(inputs, inbox, run):
     The crash comes at the worst time: the batch is written, but Spark has not yet noted that.
     """
 
-    def deliver(name: str, start: Callable) -> None:
+    def deliver(name: str, job: Callable, *arguments) -> None:
         whole = pq.read_table(inputs.path(name))
         order = random.Random(2).sample(range(len(whole)), len(whole))
         stream = read_parquet_stream(inputs.spark, str(inbox), SCHEMAS[name], files_per_batch=1)
         for part in (0, 1):
             pq.write_table(whole.take(order[part::3]), inbox / f"{part}.parquet")
-        start(stream).awaitTermination()
+        job(stream, *arguments).awaitTermination()
         for note in ("1", ".1.crc"):
             Path(run.checkpoint, "commits", note).unlink()
         pq.write_table(whole.take(order[2::3]), inbox / "2.parquet")
-        start(stream).awaitTermination()
+        job(stream, *arguments).awaitTermination()
 
     return deliver
 
 
 def test_keyword_stream(spark, inputs, saved, deliver_roughly, run, out):
     report = f"{out}-report"
-    deliver_roughly(
-        "posts", lambda posts: scoring.score_keyword_stream(posts, inputs.topics, saved, out, run, report)
-    )
+    deliver_roughly("posts", scoring.score_keyword_stream, inputs.topics, saved, out, run, report)
     assert_matches_sql(read_archive(spark, out), jobs_sql.JOB_SCORE_STREAM, inputs.folder)
     assert_matches_sql(read_batches(spark, report), streams_sql.STREAM_FANOUT, inputs.folder)
 
 
 def test_feed(spark, inputs, deliver_roughly, run, out):
-    deliver_roughly("feed_lines", lambda lines: ingest.store_feed(lines, out, f"{out}-broken", run))
+    deliver_roughly("feed_lines", ingest.store_feed, out, f"{out}-broken", run)
     posts = read_batches(spark, out, f"line_id bigint, {schemas.POSTS}")
     assert_matches_sql(posts, streams_sql.SCAN_FEED_STREAM, inputs.folder)
     broken = rows(broken_lines(decode_feed(inputs.read("feed_lines"))))
@@ -93,45 +91,40 @@ def test_feed(spark, inputs, deliver_roughly, run, out):
 
 
 def test_features(spark, inputs, deliver_roughly, run, out):
-    deliver_roughly("posts", lambda posts: ingest.store_features(posts, inputs.featurizer(), out, run))
+    deliver_roughly("posts", ingest.store_features, inputs.featurizer(), out, run)
     assert_matches_sql(spark.read.parquet(out), streams_sql.STREAM_FEATURES, inputs.folder)
 
 
 def test_captures(spark, inputs, saved, deliver_roughly, run, out):
-    deliver_roughly(
-        "posts", lambda posts: scoring.score_captured_stream(posts, inputs.captures, saved, out, run)
-    )
+    deliver_roughly("posts", scoring.score_captured_stream, inputs.captures, saved, out, run)
     assert_matches_sql(read_batches(spark, out), streams_sql.STREAM_AUTHOR_CAPTURE, inputs.folder)
 
 
 def test_each_post_once_even_with_a_new_checkpoint(spark, inputs, saved, deliver_roughly, run, out):
-    deliver_roughly(
-        "posts", lambda posts: scoring.score_each_post_once(posts, inputs.topics, saved, out, run)
-    )
+    deliver_roughly("posts", scoring.score_each_post_once, inputs.topics, saved, out, run)
     afresh = inputs.run_to_end()
-    scoring.score_each_post_once(inputs.stream("posts"), inputs.topics, saved, out, afresh).awaitTermination()
+    scoring.score_each_post_once(
+        inputs.stream("posts"), inputs.topics, saved, out, afresh
+    ).awaitTermination()
     archived = read_archive(spark, out).select("post_id", "dtm", "text", "label")
     assert_matches_sql(archived, streams_sql.STREAM_SCORE_ONCE, inputs.folder)
 
 
 def test_topic_windows(spark, inputs, saved, deliver_roughly, run, out):
-    deliver_roughly(
-        "posts", lambda posts: aggregates.track_topic_windows(posts, inputs.topics, saved, out, run)
-    )
+    deliver_roughly("posts", aggregates.track_topic_windows, inputs.topics, saved, out, run)
     windows = aggregates.read_topic_windows(spark, out)
     assert_matches_sql(windows, streams_sql.STREAM_SLIDING_POLARITY, inputs.folder)
 
 
 def test_sessions(spark, inputs, saved, deliver_roughly, run, out):
-    deliver_roughly("posts", lambda posts: aggregates.track_sessions(posts, saved, out, run))
+    deliver_roughly("posts", aggregates.track_sessions, saved, out, run)
     sessions = aggregates.read_sessions(spark, out)
     assert_matches_sql(sessions, streams_sql.STREAM_AUTHOR_SESSIONS, inputs.folder)
 
 
 def test_opinions(spark, inputs, saved, deliver_roughly, run, out):
     deliver_roughly(
-        "posts",
-        lambda posts: opinions.track_opinions(posts, inputs.topics, inputs.lemmatizer, saved, out, run),
+        "posts", opinions.track_opinions, inputs.topics, inputs.lemmatizer, saved, out, run
     )
     leaders = opinions.read_opinions(spark, out)
     assert_matches_sql(leaders, streams_sql.STREAM_OPINION_SUMMARY, inputs.folder)
@@ -140,9 +133,7 @@ def test_opinions(spark, inputs, saved, deliver_roughly, run, out):
 
 def test_learning(spark, inputs, deliver_roughly, run, out):
     aside = f"{out}-rejected"
-    deliver_roughly(
-        "train_posts", lambda posts: training.learn_from_stream(posts, inputs.featurizer(), out, aside, run)
-    )
+    deliver_roughly("train_posts", training.learn_from_stream, inputs.featurizer(), out, aside, run)
     sizes = [NaiveBayes.load(spark, f"{out}/version={n}").totals.n_examples for n in (1, 2, 3)]
     assert sizes == sorted(set(sizes))
     weights = NaiveBayes.load(spark, out).parameters().where(F.col("n") > 0)
@@ -163,12 +154,17 @@ def test_two_outputs_catch_up_after_a_failure_between_them(spark, inputs, model,
     post(inbox, 1)
     stream = read_parquet_stream(spark, str(inbox), schemas.POSTS)
     archive, report = scoring.archive_and_report(out, f"{out}-report")
+    failing = scoring.keyword_scorer(inputs.topics, model, archive, fail)
     with pytest.raises(StreamingQueryException, match="made-up outage"):
-        run.start(stream, scoring.keyword_scorer(inputs.topics, model, archive, fail)).awaitTermination()
+        run.start(stream, failing).awaitTermination()
     assert read_archive(spark, out).count() == 1
-    run.start(stream, scoring.keyword_scorer(inputs.topics, model, archive, report)).awaitTermination()
+
+    healthy = scoring.keyword_scorer(inputs.topics, model, archive, report)
+    run.start(stream, healthy).awaitTermination()
     assert rows(read_archive(spark, out)) == [(1, 1.0, "zorb good", at(0), "")]
-    assert rows(read_batches(spark, f"{out}-report")) == [(1, "zorb good", "positive", 0.18, 0.65, 0.16)]
+    assert rows(read_batches(spark, f"{out}-report")) == [
+        (1, "zorb good", "positive", 0.18, 0.65, 0.16)
+    ]
 
 
 def test_a_running_stream_takes_up_a_new_model(spark, inputs, table, model, inbox, run, out):

@@ -52,7 +52,9 @@ def test_cleaning_equals_the_plain_patterns(table, step):
 
 def test_sentences_equal_the_plain_split(table):
     texts = random_texts(5000)
-    found = apply(table, lambda value: F.transform(text.sentences(value), lambda s: text.trim(s)), texts)
+    found = apply(
+        table, lambda value: F.transform(text.sentences(value), lambda s: text.trim(s)), texts
+    )
     assert found == list(map(plain.sentences, texts))
 
 
@@ -61,7 +63,9 @@ def test_null_text_stays_null(table):
 
 
 def test_leading_ngrams_start_only_at_the_opening(table):
-    [found] = apply(table, lambda v: arrays.ngrams(v, 3, last_start=3), [[*"pqrstu"]], "array<string>")
+    [found] = apply(
+        table, lambda v: arrays.ngrams(v, 3, last_start=3), [[*"pqrstu"]], "array<string>"
+    )
     assert found == [*"pqrstu", "p q", "p q r", "q r", "q r s", "r s", "r s t", "s t", "s t u"]
 
 
@@ -69,7 +73,9 @@ def test_leading_ngrams_start_only_at_the_opening(table):
 @given(lists=WORD_LISTS, shortest=st.integers(1, 3), extra=st.integers(0, 2))
 def test_ngrams_list_every_run_by_start_and_length(table, lists, shortest, extra):
     order = shortest + extra
-    found = apply(table, lambda value: arrays.ngrams(value, order, shortest), lists, "array<string>")
+    found = apply(
+        table, lambda value: arrays.ngrams(value, order, shortest), lists, "array<string>"
+    )
     for words, grams in zip(lists, found, strict=True):
         longer = [
             " ".join(words[start : start + length])

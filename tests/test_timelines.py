@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, rows
+from tests.support import assert_rows, at
 from tonemill import schemas
 from tonemill.operators import sessions
 from tonemill.operators.captures import Captures
@@ -21,7 +21,9 @@ POSTS = "post_id bigint, author_id bigint, created_at timestamp"
 SCORED = f"{POSTS}, prediction int"
 
 
-@pytest.mark.parametrize(("n_posts", "n_captures", "step"), [(600, 200, 15), (60, 400, 0.25), (300, 9, 45)])
+@pytest.mark.parametrize(
+    ("n_posts", "n_captures", "step"), [(600, 200, 15), (60, 400, 0.25), (300, 9, 45)]
+)
 def test_captures_equal_a_comparison_of_all_pairs(table, n_posts, n_captures, step):
     chance = random.Random(n_posts)
 
@@ -62,7 +64,12 @@ def scored_posts(count: int, span: int, step: int) -> list[tuple]:
     chance = random.Random(count)
     authors = [1] * 10 + list(range(2, 12))
     return [
-        (key, chance.choice(authors), at(chance.randint(-span, span) * step), chance.choice([0, 1, 2, 2]))
+        (
+            key,
+            chance.choice(authors),
+            at(chance.randint(-span, span) * step),
+            chance.choice([0, 1, 2, 2]),
+        )
         for key in range(count)
     ]
 
@@ -98,15 +105,19 @@ def test_sessions_do_not_depend_on_how_posts_are_divided(table, gap, step):
             labels = [prediction for _, prediction in burst]
             expected.append((author, burst[0][0], burst[-1][0], *map(labels.count, range(3))))
 
-    early, late = (sessions.stretches(table(part, SCORED), gap) for part in (posts[:350], posts[350:]))
+    early, late = (
+        sessions.stretches(table(part, SCORED), gap) for part in (posts[:350], posts[350:])
+    )
     merged = sessions.merge_within_days(sessions.merge_within_days(early, gap).union(late), gap)
     assert_rows(sessions.merge_across_days(merged, gap), expected)
 
 
 def test_phrase_ranks_run_through_all_slices(table):
     chance = random.Random(1)
-    counts = [(f"p{key}", chance.randint(1, 3), chance.choice([1, 1, 1, 2, 9])) for key in range(900)]
+    counts = [
+        (f"p{key}", chance.randint(1, 3), chance.choice([1, 1, 1, 2, 9])) for key in range(900)
+    ]
     by_count = sorted(counts, key=lambda row: (-row[2], row[0]))
     by_length = sorted(by_count, key=lambda row: -row[1])
     expected = [(*row, by_count.index(row) + 1, by_length.index(row) + 1) for row in counts]
-    assert rows(rank_phrases(table(counts, "phrase string, n_words int, n bigint"))) == sorted(expected)
+    assert_rows(rank_phrases(table(counts, "phrase string, n_words int, n bigint")), expected)

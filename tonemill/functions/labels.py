@@ -18,7 +18,8 @@ TIE_MARGIN = 1e-9
 
 
 def _translate(value: Column, table: Mapping[object, object]) -> Column:
-    return F.try_element_at(F.create_map(*[F.lit(x) for item in table.items() for x in item]), value)
+    keys_and_values = [F.lit(part) for entry in table.items() for part in entry]
+    return F.try_element_at(F.create_map(*keys_and_values), value)
 
 
 def decode_label(code: Column, codes: Mapping[object, int] = LABEL_CODES) -> Column:

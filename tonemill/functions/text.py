@@ -113,9 +113,8 @@ def sentences(text: Column, marks: str = SENTENCE_MARKS) -> Column:
 
 def tokens_with_breaks(text: Column, marks: str = SENTENCE_MARKS) -> Column:
     """The tokens of the text, with a ``BREAK`` after each sentence."""
-    return F.flatten(
-        F.transform(sentences(text, marks), lambda sentence: F.array_append(tokens(sentence), BREAK))
-    )
+    pieces = sentences(text, marks)
+    return F.flatten(F.transform(pieces, lambda piece: F.array_append(tokens(piece), BREAK)))
 
 
 def tags(text: Column) -> Column:

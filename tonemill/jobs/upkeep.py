@@ -57,7 +57,7 @@ def rescore_archive(spark: SparkSession, model_path: str, source: str, target: s
         relabeled.select(*stored.columns, "old_label").write.parquet(draft.path)
 
     labels = spark.read.schema("old_label double, label double").parquet(target)
-    moves = labels.groupBy("old_label", F.col("label").alias("new_label")).agg(F.count("*").alias("n"))
+    moves = labels.groupBy("old_label", "label").count().toDF("old_label", "new_label", "n")
     return moves.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("old_label")))
 
 

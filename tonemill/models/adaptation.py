@@ -21,8 +21,7 @@ def adapt(model: NaiveBayes, unlabeled: DataFrame, passes: int = 5) -> NaiveBaye
     """
     if not model.rule.labels:
         return model
-    features = model.featurizer.features(F.col("text")).alias("features")
-    rows = materialize(with_text(unlabeled).select(features))
+    rows = materialize(model.featurizer.apply(with_text(unlabeled).select("text")))
     labeled = model.counts.withColumn("known", F.lit(True))
     # A hashed model has no unknown terms: every bucket belongs to its vocabulary.
     always_known = F.lit(bool(model.featurizer.buckets))
@@ -30,8 +29,7 @@ def adapt(model: NaiveBayes, unlabeled: DataFrame, passes: int = 5) -> NaiveBaye
     current = model
     for _ in range(passes):
         scored = current.predict(rows, F.col("features"))
-        soft = occurrences(scored, F.col("features"), PROBABILITIES)
-        soft = soft.withColumnsRenamed(dict(zip(PROBABILITIES, COUNTS)))
+        soft = occurrences(scored, PROBABILITIES).toDF(*COUNTS, "feature")
         merged = (
             labeled.unionByName(soft.withColumn("known", always_known))
             .groupBy("feature")

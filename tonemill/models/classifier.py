@@ -74,7 +74,10 @@ class Classifier:
         sums, n_terms = self.weights.unpack("_scores")
         scored = summed.withColumn("_scores", F.array(*self.rule.scores(sums, n_terms)))
         scores = [F.col("_scores")[label] for label in LABELS]
-        results = {"prediction": most_likely(scores), **dict(zip(PROBABILITIES, probabilities(scores)))}
+        results = {
+            "prediction": most_likely(scores),
+            **dict(zip(PROBABILITIES, probabilities(scores))),
+        }
         return scored.withColumns(results).drop("_scores")
 
     def save(self, path: str) -> None:

@@ -59,10 +59,10 @@ def indicative_terms(model: NaiveBayes, min_count: int = 5, limit: int = 50) ->
 
 
 def explain_predictions(model: NaiveBayes, rows: DataFrame, key: str, limit: int = 3) -> DataFrame:
-    """For each row, named by its unique ``key``, the known terms that most favour its prediction."""
-    terms = F.array_distinct(model.featurizer.terms(F.col("text")))
-    scored = model.score(rows.select(key, "text"))
-    used = explode_items(scored, terms, "term", [key, "prediction"])
+    """For each row, named by its unique ``key``, the terms that most favour its prediction."""
+    terms = F.col("features")
+    scored = model.predict(model.featurizer.apply(rows.select(key, "text")), terms)
+    used = explode_items(scored, F.array_distinct(terms), "term", [key, "prediction"])
     size = model.weights.size.bytes_with(8 * len(COUNTS) + ROW_OVERHEAD_BYTES)
     known = join_lookup(used, _term_counts(model), ["term"], size=size)
     rated = _with_factor(known, model, F.col("prediction"))

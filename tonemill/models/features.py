@@ -57,6 +57,10 @@ class Featurizer:
             terms = F.transform(terms, lambda term: hash_bucket(term, self.buckets))
         return F.array_distinct(terms) if self.binary else terms
 
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Replace the column ``text`` by its ``features``."""
+        return rows.withColumn("features", self.features(F.col("text"))).drop("text")
+
     def sparse_counts(self, text: Column) -> Column:
         """A struct of the distinct features (``items``), ascending, and their ``counts``."""
         return tally(self.features(text))

@@ -24,15 +24,14 @@ from tonemill.sources.scratch import materialize
 DEFAULT_SMOOTHING = 1.0
 
 
-def occurrences(rows: DataFrame, features: Column, keep: Sequence[str]) -> DataFrame:
-    """One row per occurrence of a ``feature``, and one with a null feature for the row itself."""
-    lists = rows.select(*keep, F.array_append(features, None).alias("feature"))
-    return lists.select(*keep, F.explode_outer("feature").alias("feature"))
+def occurrences(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per ``feature`` in ``features``, and one with a null feature for the row itself."""
+    return rows.select(*keep, F.explode(F.array_append("features", None)).alias("feature"))
 
 
-def count_features(examples: DataFrame, featurizer: Featurizer, by: Sequence[str] = ()) -> DataFrame:
-    """The count table of rows with ``label`` and ``text``, or one for each group of them."""
-    found = occurrences(examples, featurizer.features(F.col("text")), [*by, "label"])
+def count_features(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The count table of rows with ``label`` and ``features``, or one for each group of them."""
+    found = occurrences(examples, [*by, "label"])
     return found.groupBy(*by, "feature").agg(*count_by_label(F.col("label")))
 
 
@@ -129,7 +128,8 @@ class NaiveBayes(Classifier):
         cls, examples: DataFrame, featurizer: Featurizer, smoothing: float = DEFAULT_SMOOTHING
     ) -> NaiveBayes:
         """Learn from rows with a ``label`` of 0, 1 or 2 and a ``text``."""
-        return cls.from_counts(count_features(examples, featurizer), featurizer, smoothing)
+        counts = count_features(featurizer.apply(examples))
+        return cls.from_counts(counts, featurizer, smoothing)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, featurizer: Featurizer, smoothing: float) -> NaiveBayes:
@@ -146,7 +146,7 @@ class NaiveBayes(Classifier):
 
     def updated(self, examples: DataFrame) -> NaiveBayes:
         """The model that a fit on this model's examples and the new ones together would give."""
-        both = self.counts.unionByName(count_features(examples, self.featurizer))
+        both = self.counts.unionByName(count_features(self.featurizer.apply(examples)))
         merged = both.groupBy("feature").agg(*sum_counts())
         return self.from_counts(merged, self.featurizer, self.totals.smoothing)
 

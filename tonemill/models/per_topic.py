@@ -12,12 +12,13 @@ from tonemill.models.naive_bayes import NaiveBayes, Recipe, count_features
 from tonemill.models.weights import TableSize, WeightTable
 from tonemill.operators.frames import small_table
 from tonemill.operators.lookups import INLINE_ENTRIES, collect_if_small
+from tonemill.operators.topics import per_topic
 from tonemill.sources.files import Location, publishing
 from tonemill.sources.scratch import materialize
 
 
 class TopicModels:
-    """The models of examples that have a ``topic``, each with its own classes and vocabulary.
+    """The models of examples that have ``topics``, each with its own classes and vocabulary.
 
     Counts are spread by topic and term, so a topic with most of the examples is no bottleneck.
     """
@@ -25,7 +26,7 @@ class TopicModels:
     def __init__(self, examples: DataFrame, featurizer: Featurizer):
         self._featurizer = featurizer
         recipe = Recipe(buckets=featurizer.buckets)
-        counts = materialize(count_features(examples, featurizer, by=["topic"]))
+        counts = materialize(count_features(per_topic(featurizer.apply(examples)), ["topic"]))
         summary = counts.groupBy("topic", folder_name(F.col("topic")).alias("folder")).agg(
             TableSize.aggregate().alias("size"), recipe.aggregate().alias("totals")
         )
@@ -45,7 +46,7 @@ class TopicModels:
         return [values[label] for label in LABELS]
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
-        """Add the label that the model of each row's ``topic`` gives its ``text``, or null."""
+        """Add the label that the model of each row's ``topic`` gives its ``features``, or null."""
 
         def within_topic(feature: Column) -> Column:
             # No feature contains a tab, so different pairs cannot give the same key.
@@ -56,7 +57,7 @@ class TopicModels:
             sum(size.bytes_with(len(topic.encode()) + 1) for topic, size in self._sizes.items()),
         )
         keyed = self._table.withColumn("feature", within_topic(F.col("feature")))
-        features = F.transform(self._featurizer.features(F.col("text")), within_topic)
+        features = F.transform("features", within_topic)
         weights = WeightTable(keyed, len(LABELS), size)
         rule = ScoreRule(
             self._per_class(lambda totals: totals.rule.bias),
@@ -67,17 +68,18 @@ class TopicModels:
 
     def compare(self, general: Classifier, test_examples: DataFrame) -> DataFrame:
         """For each topic, how many of its test examples its own and a general model get right."""
-        scored = self.predict(general.score(test_examples.select("topic", "label", "text")), "own")
+        if general.featurizer != self._featurizer:
+            raise ValueError("The general model must have the same text settings")
+        split = self._featurizer.apply(test_examples.select("topics", "label", "text"))
+        scored = self.predict(per_topic(general.predict(split, F.col("features"))), "own")
         results = scored.groupBy("topic").agg(
             F.count("*").alias("n_test"),
             F.count_if(F.col("own") == F.col("label")).alias("topic_correct"),
             F.count_if(F.col("prediction") == F.col("label")).alias("general_correct"),
         )
-        sizes = small_table(
-            scored.sparkSession,
-            [(topic, totals.n_examples, totals.n_features) for topic, totals in self._totals.items()],
-            "topic string, n_train bigint, n_terms bigint",
-        )
+        fitted = [(topic, own.n_examples, own.n_features) for topic, own in self._totals.items()]
+        schema = "topic string, n_train bigint, n_terms bigint"
+        sizes = small_table(scored.sparkSession, fitted, schema)
         columns = ("topic", "n_train", "n_test", "n_terms", "topic_correct", "general_correct")
         return sizes.join(results, "topic", "left").fillna(0).select(*columns)
 

@@ -35,7 +35,9 @@ class Trial:
     @property
     def accuracy(self) -> float | None:
         """In percent, or None if there was nothing to learn from or to test on."""
-        return 100 * self.n_correct / self.n_test if self.n_test and self.totals.n_examples else None
+        if not (self.n_test and self.totals.n_examples):
+            return None
+        return 100 * self.n_correct / self.n_test
 
 
 def run_trials(
@@ -78,7 +80,7 @@ def cross_validate(
     The texts are counted once, by fold and class. Each model's counts are sums of those columns.
     """
     examples = examples.select("label", "text", F.pmod(key, F.lit(folds)).cast("int").alias("fold"))
-    found = occurrences(examples, featurizer.features(F.col("text")), ["label", "fold"])
+    found = occurrences(featurizer.apply(examples), ["label", "fold"])
     cells = [
         F.count_if((F.col("fold") == fold) & (F.col("label") == label)).alias(f"n_{fold}_{label}")
         for fold, label in product(range(folds), LABELS)
@@ -91,7 +93,8 @@ def cross_validate(
         return Recipe(buckets=featurizer.buckets, counts=sums)
 
     recipes = [without(fold) for fold in range(folds)]
-    trials = run_trials(counts, recipes, examples, featurizer.features(F.col("text")), F.col("fold"))
+    features = featurizer.features(F.col("text"))
+    trials = run_trials(counts, recipes, examples, features, tested_by=F.col("fold"))
     rows = [
         (fold, trial.totals.n_examples, trial.n_test, trial.totals.n_features, trial.accuracy)
         for fold, trial in enumerate(trials)
@@ -113,8 +116,8 @@ def tune(
     Ties go to the smaller order, then to the smaller smoothing.
     """
     longest = Featurizer(stop_words, max(orders))
-    counts = count_features(train, longest).withColumn("n_words", count_words(F.col("feature")))
-    counts = materialize(counts)
+    counts = count_features(longest.apply(train))
+    counts = materialize(counts.withColumn("n_words", count_words(F.col("feature"))))
     grid = list(product(sorted(orders), sorted(smoothings)))
     up_to = {order: _keeping(F.col("n_words") <= order) for order in orders}
     recipes = [Recipe(smoothing, counts=up_to[order]) for order, smoothing in grid]
@@ -139,7 +142,7 @@ def sweep_min_counts(
     min_counts: Sequence[int] = (1, 2, 5, 20),
 ) -> DataFrame:
     """The size and accuracy of models that leave out the terms seen fewer than so many times."""
-    counts = materialize(count_features(train, featurizer))
+    counts = materialize(count_features(featurizer.apply(train)))
     seen = sum(F.col(name) for name in COUNTS)
     recipes = [Recipe(buckets=featurizer.buckets, counts=_keeping(seen >= n)) for n in min_counts]
     features = featurizer.features(F.col("text"))
@@ -162,8 +165,9 @@ def sweep_hash_widths(
         return F.array(*[bucket * len(widths) + at for at, bucket in enumerate(buckets)])
 
     feature = F.col("feature")
-    by_term = materialize(count_features(train, replace(featurizer, buckets=None)))
-    by_slot = by_term.withColumn("feature", F.explode_outer(F.when(feature.isNotNull(), slots(feature))))
+    by_term = materialize(count_features(replace(featurizer, buckets=None).apply(train)))
+    slots_of_terms = F.when(feature.isNotNull(), slots(feature))
+    by_slot = by_term.withColumn("feature", F.explode_outer(slots_of_terms))
     counts = materialize(by_slot.groupBy("feature").agg(*sum_counts()))
     recipes = [
         Recipe(buckets=width, counts=_keeping(feature % len(widths) == at))

@@ -82,11 +82,9 @@ class WeightTable:
         numbered = with_row_numbers(rows.withColumn("_features", features))
         occurrences = explode_items(numbered, F.col("_features"), "feature", ["_row"])
         size = self.size.bytes_with(8 * self.width + ROW_OVERHEAD_BYTES)
-        sums = (
-            join_lookup(occurrences, self.table, ["feature"], size=size)
-            .groupBy("_row")
-            .agg(F.array(*[F.sum(F.col("weights")[at]) for at in range(self.width)]).alias("_found"))
-        )
+        known = join_lookup(occurrences, self.table, ["feature"], size=size)
+        totals = F.array(*[F.sum(F.col("weights")[at]) for at in range(self.width)])
+        sums = known.groupBy("_row").agg(totals.alias("_found"))
         found = F.coalesce("_found", F.array_repeat(F.lit(0.0), self.width))
         count = F.coalesce(F.array_size("_features"), F.lit(0)).cast("double")
         return (

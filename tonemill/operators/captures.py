@@ -1,14 +1,14 @@
 """Matching posts with captures: requests to follow an author for a fixed number of seconds.
 
 One author may have much of both tables, so posts are never paired with captures. Time is cut into
-slots as long as a capture. A capture then covers the rest of the slot in which it starts and the
-beginning of the next, and every question becomes a sweep over the distinct instants of one author's
-slot.
+slots as long as a capture. A capture then covers the rest of the slot in which it starts, and is
+carried into the next slot up to the same offset. Every question becomes a lookup of a slot, or a
+sweep over the distinct instants of one author's slot.
 """
 
-from functools import cached_property
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions.times import MICROS
@@ -19,42 +19,26 @@ from tonemill.sources.scratch import materialize
 DEFAULT_SECONDS = 90
 
 _SLOT = ["author_id", "_slot"]
+_INSTANT = [*_SLOT, "_at"]
 
 
 class Captures:
     """Rows of ``capture_id``, ``author_id`` and ``started_at``. A period excludes its end."""
 
     def __init__(self, captures: DataFrame, seconds: int = DEFAULT_SECONDS):
+        if seconds < 1:
+            raise ValueError("A capture must last at least one second")
+        self._seconds = seconds
         self._length = seconds * MICROS
-        self._captures = self._timed(
-            captures.select("capture_id", "author_id", "started_at"), "started_at"
-        )
+        requests = captures.select("capture_id", "author_id", "started_at")
+        self._captures = self._timed(requests, "started_at")
 
-    def _timed(self, rows: DataFrame, time: str) -> DataFrame:
-        """Add the ``_slot`` of a time and its offset ``_at`` in that slot, in microseconds."""
+    def during(self, posts: DataFrame, time: str) -> Captures:
+        """The captures that overlap the posts' time span. For a stream's batch, these are few."""
         micros = F.unix_micros(time)
-        offset = F.pmod(micros, F.lit(self._length))
-        return rows.withColumns({"_slot": micros - offset, "_at": offset})
-
-    def _parts(self) -> DataFrame:
-        """Each capture twice: in its own slot from ``_at`` on, and ``_carried`` into the next."""
-        parts = self._captures.withColumn("_carried", F.explode(F.lit([False, True])))
-        shift = F.when(F.col("_carried"), self._length).otherwise(0)
-        return parts.withColumn("_slot", F.col("_slot") + shift)
-
-    @cached_property
-    def _coverage(self) -> tuple[DataFrame, int]:
-        """One row per watched slot, which is covered ``_until`` and ``_from``; and their size."""
-        carried, at = F.col("_carried"), F.col("_at")
-        bounds = F.max(F.when(carried, at)).alias("_until"), F.min(F.when(~carried, at)).alias("_from")
-        coverage = self._parts().groupBy(*_SLOT).agg(*bounds)
-        return coverage, 2 * self._captures.count() * (8 * len(coverage.columns) + ROW_OVERHEAD_BYTES)
-
-    def _caught(self, posts: DataFrame, time: str) -> DataFrame:
-        coverage, size = self._coverage
-        joined = join_lookup(self._timed(posts, time), coverage, _SLOT, size=size)
-        at = F.col("_at")
-        return joined.where((at < F.col("_until")) | (at >= F.col("_from"))).drop("_until", "_from")
+        first, last = posts.agg(F.min(micros) - self._length, F.max(micros)).first()
+        span = (F.timestamp_micros(F.lit(bound)) for bound in (first, last))
+        return Captures(self._captures.where(F.col("started_at").between(*span)), self._seconds)
 
     def caught(self, posts: DataFrame, time: str = "created_at") -> DataFrame:
         """The rows of ``posts`` that any capture catches. Overlapping captures repeat none."""
@@ -63,60 +47,72 @@ class Captures:
     def with_first_capture(self, posts: DataFrame, time: str = "created_at") -> DataFrame:
         """The caught rows with the ``capture_id`` that started first, the smallest on a tie."""
         caught = materialize(self._caught(posts, time))
-        instants = caught.select(*_SLOT, "_at").distinct()
-        starts = (
-            self._parts()
-            .groupBy(*_SLOT, "_carried", "_at")
-            .agg(F.min("capture_id").alias("_id"))
-            .join(caught.select(*_SLOT).distinct(), _SLOT)
-        )
-        timeline = union_all(instants, starts)
+        starts = self._parts().groupBy(*_INSTANT, "_carried").agg(F.min("capture_id").alias("_id"))
+        timeline = union_all(caught.select(*_INSTANT).distinct(), starts)
 
         # The earliest capture is the carried one that ends next, or else the slot's first own.
         carried = F.col("_carried")
-        slot = Window.partitionBy(*_SLOT).orderBy(F.desc("_at"), carried.asc_nulls_first())
-        later = slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        first = F.coalesce(
+        backwards = Window.partitionBy(*_SLOT).orderBy(F.desc("_at"), carried.asc_nulls_first())
+        later = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        earliest = F.coalesce(
             F.last(F.when(carried, F.col("_id")), ignorenulls=True).over(later),
             F.last(F.when(~carried, F.col("_id")), ignorenulls=True).over(whole),
         )
-        owners = timeline.withColumn("capture_id", first).where(carried.isNull())
-        owners = materialize(owners.select(*_SLOT, "_at", "capture_id"))
-        return join_lookup(caught, owners, [*_SLOT, "_at"]).select("capture_id", *posts.columns)
+        owners = timeline.withColumn("capture_id", earliest).where(carried.isNull())
+        owners = materialize(owners.select(*_INSTANT, "capture_id"))
+        return join_lookup(caught, owners, _INSTANT).select("capture_id", *posts.columns)
 
     def summarize(self, posts: DataFrame) -> DataFrame:
-        """For each capture: ``n_rows`` and distinct ``n_posts`` caught, ``first_at``, ``last_at``."""
-        at, is_next = F.col("_at"), F.col("_next")
-        deliveries = materialize(
-            self._caught(posts.select("post_id", "author_id", "created_at"), "created_at")
-            .groupBy(*_SLOT, "_at", "post_id", "created_at")
-            .agg(F.count("*").alias("n"))
-        )
+        """For each capture: ``n_rows``, distinct ``n_posts``, ``first_at`` and ``last_at``."""
+        caught = self._caught(posts.select("post_id", "author_id", "created_at"), "created_at")
         # Seen from the captures that start in a slot, a row of that slot is caught by the starts up
         # to its offset, and a row of the next slot by the starts after its offset.
-        seen = deliveries.withColumn("_next", F.explode(F.lit([False, True]))).withColumn(
-            "_slot", F.col("_slot") - F.when(is_next, self._length).otherwise(0)
-        )
-        row_marks = seen.select(*_SLOT, "_at", "_next", "created_at", F.col("n").alias("n_rows"))
-
-        # A post with rows in both slots must count once, so its second range starts after its first.
-        ranges = seen.groupBy(*_SLOT, "post_id").agg(
-            F.max(F.when(~is_next, at)).alias("up_to"), F.min(F.when(is_next, at)).alias("after")
-        )
-        after = F.when(F.col("after").isNotNull(), F.greatest("after", "up_to"))
-        post_marks = ranges.select(
-            *_SLOT,
-            F.explode(F.create_map(F.lit(False), "up_to", F.lit(True), after)).alias("_next", "_at"),
-            F.lit(1).alias("n_posts"),
-        ).where(at.isNotNull())
-
-        starts = self._captures.select(*_SLOT, "_at")
-        marks = union_all(row_marks, post_marks, starts)
-        return self._captures.join(_sweep(marks), [*_SLOT, "_at"]).select(
+        seen = self._also_in_neighbour(materialize(caught), "_next", step=-1)
+        row_marks = seen.select(*_INSTANT, "_next", "created_at", F.lit(1).alias("n_rows"))
+        marks = union_all(row_marks, _post_marks(seen), self._captures.select(*_INSTANT))
+        return self._captures.join(_sweep(marks), _INSTANT).select(
             "capture_id", "author_id", "n_rows", "n_posts", "first_at", "last_at"
         )
 
+    def _timed(self, rows: DataFrame, time: str) -> DataFrame:
+        """Add the ``_slot`` of a time and its offset ``_at`` in that slot, in microseconds."""
+        micros = F.unix_micros(time)
+        offset = F.pmod(micros, F.lit(self._length))
+        return rows.withColumns({"_slot": micros - offset, "_at": offset})
+
+    def _also_in_neighbour(self, rows: DataFrame, flag: str, step: int) -> DataFrame:
+        """Each row in its own slot and, with ``flag`` set, in the slot ``step`` further on."""
+        twice = rows.withColumn(flag, F.explode(F.lit([False, True])))
+        shift = F.when(F.col(flag), step * self._length).otherwise(0)
+        return twice.withColumn("_slot", F.col("_slot") + shift)
+
+    def _parts(self) -> DataFrame:
+        return self._also_in_neighbour(self._captures, "_carried", step=1)
+
+    def _caught(self, posts: DataFrame, time: str) -> DataFrame:
+        # However many captures touch a slot, together they cover one beginning and one end of it.
+        carried, at = F.col("_carried"), F.col("_at")
+        until, since = F.max(F.when(carried, at)), F.min(F.when(~carried, at))
+        coverage = self._parts().groupBy(*_SLOT).agg(until.alias("_until"), since.alias("_since"))
+        most_rows = 2 * self._captures.count()
+        size = most_rows * (8 * len(coverage.columns) + ROW_OVERHEAD_BYTES)
+        joined = join_lookup(self._timed(posts, time), coverage, _SLOT, size=size)
+        covered = (at < F.col("_until")) | (at >= F.col("_since"))
+        return joined.where(covered).drop("_until", "_since")
+
+
+def _post_marks(seen: DataFrame) -> DataFrame:
+    """Marks that count a post once, even for a capture that catches it in both slots."""
+    at, is_next = F.col("_at"), F.col("_next")
+    ranges = seen.groupBy(*_SLOT, "post_id").agg(
+        F.max(F.when(~is_next, at)).alias("up_to"), F.min(F.when(is_next, at)).alias("after")
+    )
+    beyond_first_range = F.when(F.col("after").isNotNull(), F.greatest("after", "up_to"))
+    offsets = F.create_map(F.lit(False), "up_to", F.lit(True), beyond_first_range)
+    marks = ranges.select(*_SLOT, F.explode(offsets).alias("_next", "_at"))
+    return marks.where(at.isNotNull()).withColumn("n_posts", F.lit(1))
+
 
 def _sweep(marks: DataFrame) -> DataFrame:
     """At each offset, combine this slot's marks from there on with the next slot's before it."""
@@ -127,19 +123,18 @@ def _sweep(marks: DataFrame) -> DataFrame:
         "last_at": (F.max, "created_at"),
     }
     slot = Window.partitionBy(*_SLOT)
-    sides = {
-        "own": (~F.col("_next"), slot.orderBy(F.desc("_at")).rowsBetween(Window.unboundedPreceding, 0)),
-        "next": (F.col("_next"), slot.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)),
-    }
-    at_offset, running = [], {}
+    from_here_on = slot.orderBy(F.desc("_at")).rowsBetween(Window.unboundedPreceding, 0)
+    before_here = slot.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    sides = {"own": (~F.col("_next"), from_here_on), "next": (F.col("_next"), before_here)}
+
+    at_instant, running = [], {}
     for side, (belongs, frame) in sides.items():
         for name, (combine, source) in measures.items():
-            at_offset.append(combine(F.when(belongs, F.col(source))).alias(f"{side}_{name}"))
+            at_instant.append(combine(F.when(belongs, F.col(source))).alias(f"{side}_{name}"))
             running[f"{side}_{name}"] = combine(f"{side}_{name}").over(frame)
-    swept = marks.groupBy(*_SLOT, "_at").agg(*at_offset).withColumns(running)
+    swept = marks.groupBy(*_INSTANT).agg(*at_instant).withColumns(running)
     return swept.select(
-        *_SLOT,
-        "_at",
+        *_INSTANT,
         (F.zeroifnull("own_n_rows") + F.zeroifnull("next_n_rows")).alias("n_rows"),
         (F.zeroifnull("own_n_posts") + F.zeroifnull("next_n_posts")).alias("n_posts"),
         F.least("own_first_at", "next_first_at").alias("first_at"),

@@ -26,7 +26,6 @@ from tonemill.functions.roles import (
     VERB,
     roles,
 )
-from tonemill.operators.frames import union_all
 from tonemill.operators.lemmas import Lemmatizer
 from tonemill.operators.lookups import WordMap
 from tonemill.sources.scratch import materialize
@@ -34,6 +33,7 @@ from tonemill.sources.scratch import materialize
 _PLURAL, _PARTICIPLE, _DEGREE = "plural", "participle", "degree"
 
 # English spelling rules as (inflection, pattern, base). Without other evidence the first one wins.
+# The look-aheads demand a vowel before the ending, which spares words like 'bring' and 'shed'.
 _RULES = (
     (_PLURAL, r"(\w{2,})ies", "$1y"),
     (_PLURAL, r"(\w+(?:ss|sh|ch|x|zz))es", "$1"),
@@ -95,11 +95,8 @@ class ContextLemmatizer(Lemmatizer):
 
 
 def _vocabulary(tagged: DataFrame, forms: DataFrame) -> DataFrame:
-    """Each ``word`` of the corpus or dictionary, its ``usual`` role, ``listed`` lemma, ``is_base``."""
+    """Each known ``word`` with its ``usual`` role, its ``listed`` lemma and ``is_base``."""
     uses = tagged.select(F.inline(F.arrays_zip("_tokens", "_roles")).alias("word", "role"))
-    listings = forms.select(F.col("form").alias("word"), F.col("lemma").alias("listed"))
-    bases = forms.select(F.col("lemma").alias("word"), F.lit(True).alias("is_base"))
-    evidence = union_all(uses, listings, bases)
     noun, verb, adjective = (F.count_if(F.col("role") == role) for role in (NOUN, VERB, ADJECTIVE))
     usual = (
         # A few stray cues say nothing about a word that mostly stands without any.
@@ -109,10 +106,13 @@ def _vocabulary(tagged: DataFrame, forms: DataFrame) -> DataFrame:
         .when(noun > verb, NOUN)
         .otherwise(VERB)
     )
-    return evidence.groupBy("word").agg(
-        usual.alias("usual"),
-        F.try_element_at(F.collect_list("listed"), F.lit(1)).alias("listed"),
-        (F.count("is_base") > 0).alias("is_base"),
+    listings = forms.select(F.col("form").alias("word"), F.col("lemma").alias("listed"))
+    bases = forms.select(F.col("lemma").alias("word"), F.lit(True).alias("is_base")).distinct()
+    return (
+        uses.groupBy("word")
+        .agg(usual.alias("usual"))
+        .join(listings.join(bases, "word", "full"), "word", "full")
+        .fillna({"usual": OPEN, "is_base": False})
     )
 
 
@@ -132,9 +132,11 @@ def _proposals(word: Column) -> Column:
 
 
 def _guesses(vocabulary: DataFrame) -> DataFrame:
-    """For each unknown word that looks inflected, its best ``base`` and whether it is ``backed``."""
+    """Each unlisted inflected word's best ``base``, and whether it is ``backed`` by evidence."""
     word = F.col("word")
-    unknown = vocabulary.where(F.col("listed").isNull() & ~F.col("is_base") & ~word.isin(_INVARIANT))
+    unknown = vocabulary.where(
+        F.col("listed").isNull() & ~F.col("is_base") & ~word.isin(_INVARIANT)
+    )
     # A word with a plural of its own, like 'lens' beside 'lenses', is a base form itself.
     singulars = vocabulary.where(word.endswith("ses")).select(F.left(word, F.length(word) - 2))
     unknown = unknown.join(singulars.toDF("word"), "word", "left_anti")
@@ -148,7 +150,8 @@ def _guesses(vocabulary: DataFrame) -> DataFrame:
     attested = is_degree | F.col("base_role").isNotNull()
     merit = F.struct(F.coalesce("is_base", F.lit(False)), attested, "relatives", -F.col("pos"))
     guess = F.struct("base", "inflection", (attested | (F.col("relatives") > 0)).alias("backed"))
-    return rated.groupBy("word").agg(F.max_by(guess, merit).alias("guess")).select("word", "guess.*")
+    best = rated.groupBy("word").agg(F.max_by(guess, merit).alias("guess"))
+    return best.select("word", "guess.*")
 
 
 def _lexicon(vocabulary: DataFrame, stop_words: Collection[str]) -> DataFrame:

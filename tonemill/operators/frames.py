@@ -25,7 +25,7 @@ def explode_items(rows: DataFrame, items: Column, name: str, keep: Sequence[str]
 def word_positions(
     rows: DataFrame, words: Column, length: int, keep: Sequence[str] = ()
 ) -> tuple[DataFrame, list[Column]]:
-    """One row per word, and the columns of that word and the next ones; null past the text's end."""
+    """One row per word, and the columns of that word and the next ones; null past the end."""
     listed = F.col("_words")
     shifted = [F.slice(listed, start + 1, F.size(listed)) for start in range(length)]
     names = [f"_word_{offset}" for offset in range(length)]

@@ -41,7 +41,7 @@ class Lemmatizer:
         return self.with_lemmas(rows).withColumn("words", words).drop("lemmas")
 
     def with_sentence_words(self, rows: DataFrame) -> DataFrame:
-        """Add ``words`` by the dictionary, with a null after each sentence that no n-gram crosses."""
+        """Add ``words`` by the dictionary, with a null after each sentence to end n-grams."""
         replaced = self._replace_tokens(rows, text.tokens_with_breaks(F.col("text")))
         pieces = text.matches(F.col("lemmas"), f"{text.WORD}|{text.BREAK}")
         words = F.transform(pieces, lambda piece: F.when(piece != text.BREAK, piece))

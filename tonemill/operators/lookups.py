@@ -70,7 +70,7 @@ def join_lookup(
 
 
 def with_row_numbers(rows: DataFrame) -> DataFrame:
-    """Add a unique ``_row`` and write the rows down, so that a retried task cannot renumber them."""
+    """Add a unique ``_row`` and write the rows down, so that no retry can renumber them."""
     if rows.isStreaming:
         raise ValueError(
             "A lookup table of this size can be applied to a stream only batch by batch; "

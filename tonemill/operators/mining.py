@@ -2,14 +2,14 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions.arrays import join_words, ngrams
 from tonemill.functions.labels import COUNTS, count_by_label, label_heading
 from tonemill.functions.text import count_words
 from tonemill.functions.times import utc_day
-from tonemill.operators.frames import explode_items, top_rows_by, word_positions
+from tonemill.operators.frames import explode_items, top_rows_by, union_all, word_positions
 from tonemill.operators.lookups import join_lookup, measure
 from tonemill.operators.phrases import (
     DEFAULT_LIMIT,
@@ -42,27 +42,40 @@ def phrases_by_label(rows: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
 
 
 def example_posts(rows: DataFrame, limit: int = DEFAULT_LIMIT, per_phrase: int = 3) -> DataFrame:
-    """The most recent posts that use each leading phrase, and ``n_posts`` that use it in all."""
+    """The most recent posts that use each leading phrase, and ``n_posts`` that use it in all.
+
+    The posts are chosen by id and time alone. Only the texts of the chosen few are then fetched.
+    """
     leaders = [row.phrase for row in leading_phrases(count_phrases(rows), limit).collect()]
-    used = F.array_distinct(F.filter(ngrams(F.col("words"), 2), lambda x: x.isin(leaders)))
-    posts = materialize(
-        explode_items(rows, used, "phrase", ["post_id", "dtm", "text"])
-        .groupBy("phrase", "post_id")
-        .agg(F.max("dtm").alias("dtm"), F.min("text").alias("text"))
-    )
-    recent = top_rows_by(posts, ["phrase"], [F.desc_nulls_last("dtm"), F.desc("post_id")], per_phrase)
+    used = F.array_distinct(F.filter(ngrams(F.col("words"), 2), lambda gram: gram.isin(leaders)))
+
+    def uses(among: DataFrame, column: str) -> GroupedData:
+        found = explode_items(among, used, "phrase", ["post_id", column])
+        return found.groupBy("phrase", "post_id")
+
+    posts = materialize(uses(rows, "dtm").agg(F.max("dtm").alias("dtm")))
+    recent_first = [F.desc_nulls_last("dtm"), F.desc("post_id")]
     reach = posts.groupBy("phrase").agg(F.count("*").alias("n_posts"))
-    return recent.join(reach, "phrase").select("phrase", "rank", "post_id", "dtm", "text", "n_posts")
+    chosen = top_rows_by(posts, ["phrase"], recent_first, per_phrase).join(reach, "phrase")
+    chosen = materialize(chosen)
+
+    ids = [row.post_id for row in chosen.select("post_id").collect()]
+    texts = uses(rows.where(F.col("post_id").isin(ids)), "text").agg(F.min("text").alias("text"))
+    examples = chosen.join(texts, ["phrase", "post_id"])
+    return examples.select("phrase", "rank", "post_id", "dtm", "text", "n_posts")
 
 
-def trending_phrases(rows: DataFrame, days_before: int = 7, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def trending_phrases(
+    rows: DataFrame, days_before: int = 7, limit: int = DEFAULT_LIMIT
+) -> DataFrame:
     """Each day's word pairs that grew most against their daily mean of the days before.
 
     The mean is raised by one, so that a first single mention does not outrank a real surge.
     """
     dated = rows.where(F.col("dtm").isNotNull()).withColumn("day", utc_day(F.col("dtm")))
     # A phrase has one row per day here, however often it is used.
-    earlier = Window.partitionBy("phrase").orderBy(F.unix_date("day")).rangeBetween(-days_before, -1)
+    by_day = Window.partitionBy("phrase").orderBy(F.unix_date("day"))
+    earlier = by_day.rangeBetween(-days_before, -1)
     growing = (
         count_phrases(dated, ["day"], shortest=2)
         .withColumn("n_before", F.zeroifnull(F.sum("n").over(earlier)))
@@ -141,10 +154,13 @@ def _count_posts(found: DataFrame) -> DataFrame:
 def _mark_maximal(frequent: DataFrame) -> DataFrame:
     """Add ``is_maximal``: no frequent phrase extends this one by a word at either end."""
     shorter = count_words(F.col("phrase")) - 1
-    parts = [F.call_function("substring_index", F.col("phrase"), F.lit(" "), n) for n in (shorter, -shorter)]
+    parts = [
+        F.call_function("substring_index", F.col("phrase"), F.lit(" "), n)
+        for n in (shorter, -shorter)
+    ]
     extended = frequent.select(F.explode(F.array(*parts)).alias("phrase"))
     return (
-        frequent.unionByName(extended, allowMissingColumns=True)
+        union_all(frequent, extended)
         .groupBy("phrase")
         .agg(
             count_words(F.col("phrase")).alias("n_words"),

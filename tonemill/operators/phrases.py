@@ -46,7 +46,7 @@ def _n_words() -> Column:
 def count_phrases(
     rows: DataFrame, by: Sequence[str] = (), order: int = 2, shortest: int = 1
 ) -> DataFrame:
-    """Each ``phrase`` with ``n_words`` and its number of occurrences ``n``, overall or per group."""
+    """Each ``phrase`` with ``n_words`` and its occurrences ``n``, overall or per group."""
     found = phrase_occurrences(rows, by, order, shortest)
     return found.groupBy(*by, "phrase").agg(_n_words(), F.count("*").alias("n"))
 
@@ -77,7 +77,9 @@ def count_document_phrases(documents: DataFrame, order: int, shortest: int = 1)
     Each document is tallied within its own row, which spares a shuffle of (phrase, document) pairs.
     """
     tallied = documents.select(tally(ngrams(F.col("words"), order, shortest)).alias("tallied"))
-    found = tallied.select(F.inline(F.arrays_zip("tallied.items", "tallied.counts")).alias("phrase", "n"))
+    found = tallied.select(
+        F.inline(F.arrays_zip("tallied.items", "tallied.counts")).alias("phrase", "n")
+    )
     return found.groupBy("phrase").agg(
         _n_words(), F.sum("n").alias("n"), F.count("*").alias("n_docs")
     )
@@ -116,15 +118,7 @@ def rank_phrases(counts: DataFrame) -> DataFrame:
     within a slice of that order, plus the number of phrases that the ranking puts before the slice.
     """
     sliced = materialize(with_slices(counts, by_count()))
-    # One row per slice and phrase length, however many phrases there are.
-    sizes = sliced.groupBy("slice", "n_words").count().collect()
-    before_slice = _offsets([((size.slice,), size["count"]) for size in sizes])
-    before_length = _offsets([((-size.n_words, size.slice), size["count"]) for size in sizes])
-    offsets = small_table(
-        counts.sparkSession,
-        [(s.slice, s.n_words, before_slice[(s.slice,)], before_length[-s.n_words, s.slice]) for s in sizes],
-        "slice int, n_words int, before_slice bigint, before_length bigint",
-    )
+    offsets = _slice_offsets(sliced)
 
     def position(*within: str) -> Column:
         return F.row_number().over(Window.partitionBy(*within).orderBy(*by_count()))
@@ -136,10 +130,16 @@ def rank_phrases(counts: DataFrame) -> DataFrame:
     )
 
 
-def _offsets(sizes: list[tuple[tuple, int]]) -> dict[tuple, int]:
-    """For each key, the summed sizes of all smaller keys."""
-    offsets, total = {}, 0
-    for key, size in sorted(sizes):
-        offsets.setdefault(key, total)
-        total += size
-    return offsets
+def _slice_offsets(sliced: DataFrame) -> DataFrame:
+    """How many phrases precede each slice, and each length in it. It has a few rows per slice."""
+    sizes = sliced.groupBy("slice", "n_words").agg(F.count("*").alias("n")).collect()
+    before_slice, total = {}, 0
+    for size in sorted(sizes):
+        before_slice.setdefault(size.slice, total)
+        total += size.n
+    offsets, total = [], 0
+    for size in sorted(sizes, key=lambda size: (-size.n_words, size.slice)):
+        offsets.append((size.slice, size.n_words, before_slice[size.slice], total))
+        total += size.n
+    schema = "slice int, n_words int, before_slice bigint, before_length bigint"
+    return small_table(sliced.sparkSession, offsets, schema)

@@ -34,7 +34,8 @@ def stretches(scored: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
 
 def _merge(rows: DataFrame, gap: int, scope: Column) -> DataFrame:
     in_order = Window.partitionBy("author_id", "scope").orderBy("first_at")
-    reached = F.max(F.unix_micros("last_at")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(F.unix_micros("last_at")).over(earlier)
     return (
         rows.withColumn("scope", scope)
         .withColumn("after_pause", F.unix_micros("first_at") - reached > gap * MICROS)

@@ -65,24 +65,29 @@ def _cluster(texts: DataFrame, weights: dict[str, float], n_themes: int, seed: i
     entry_of = dictionary(entries, "struct<at: int, weight: double>")
     known = F.sort_array(F.array_compact(F.transform(F.array_distinct("words"), entry_of)))
     vector = sparse_vector(len(weights), F.col("known.at"), F.col("known.weight"))
-    vectors = texts.withColumn("known", known).withColumn("known", F.when(F.size("known") > 0, vector))
+    vectors = texts.withColumn("known", known).select(
+        *texts.columns, F.when(F.size("known") > 0, vector).alias("features")
+    )
     # A fixed row order makes the seeded choice of the first centres repeatable.
     vectors = materialize(vectors.sortWithinPartitions("words"))
 
-    usable = vectors.where(F.col("known").isNotNull())
+    has_features = F.col("features").isNotNull()
+    clustered = vectors.where(~has_features).withColumn("cluster", F.lit(_UNCLUSTERED))
     if weights:
-        k_means = KMeans(
-            k=_CLUSTERS_PER_THEME * n_themes,
-            seed=seed,
-            maxIter=_PASSES,
-            distanceMeasure="cosine",
-            featuresCol="known",
-            predictionCol="cluster",
-        ).fit(usable)
-        merged = _merge_clusters(k_means.clusterCenters(), k_means.summary.clusterSizes, n_themes)
-        usable = k_means.transform(usable).withColumn("cluster", F.lit(merged)[F.col("cluster")])
-    rest = vectors.where(F.col("known").isNull()).withColumn("cluster", F.lit(_UNCLUSTERED))
-    return rest.unionByName(usable, allowMissingColumns=True).drop("known")
+        clustered = clustered.unionByName(_k_means(vectors.where(has_features), n_themes, seed))
+    return clustered.drop("features")
+
+
+def _k_means(vectors: DataFrame, n_themes: int, seed: int) -> DataFrame:
+    fitted = KMeans(
+        k=_CLUSTERS_PER_THEME * n_themes,
+        seed=seed,
+        maxIter=_PASSES,
+        distanceMeasure="cosine",
+        predictionCol="cluster",
+    ).fit(vectors)
+    merged = _merge_clusters(fitted.clusterCenters(), fitted.summary.clusterSizes, n_themes)
+    return fitted.transform(vectors).withColumn("cluster", F.lit(merged)[F.col("cluster")])
 
 
 def _merge_clusters(centres: Sequence[np.ndarray], sizes: Sequence[int], wanted: int) -> list[int]:

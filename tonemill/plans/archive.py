@@ -13,7 +13,9 @@ def archive_upsert(spark: SparkSession, folder: str, output: str | None = None)
     """A copy of the archive, backfilled with the tracked ones of the stored posts."""
     inputs = Inputs(spark, folder, output)
     source, target = inputs.path("scored_archive"), inputs.output("archive")
-    return upkeep.backfill_archive(inputs.texts("posts"), inputs.topics, inputs.saved_model(), source, target)
+    return upkeep.backfill_archive(
+        inputs.texts("posts"), inputs.topics, inputs.saved_model(), source, target
+    )
 
 
 def archive_rescore(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

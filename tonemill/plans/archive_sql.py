@@ -20,7 +20,8 @@ ARCHIVE_RESCORE = sql.query(
 
 ARCHIVE_COMPACT = f"""
     SELECT *, {sql.utc_day("dtm")} AS day FROM scored_archive
-    QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY dtm NULLS LAST, label, text, loc NULLS LAST) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY post_id
+        ORDER BY dtm NULLS LAST, label, text, loc NULLS LAST) = 1"""
 
 LABEL_NAMES = """
     SELECT post_id, label,
@@ -45,7 +46,8 @@ NEGATIVE_SPIKES = f"""
 _NUMBER = r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
 POLARITY_BY_PLACE = f"""
-    SELECT floor(lat)::INT AS lat_cell, floor(lon)::INT AS lon_cell, {sql.counts_by("label")}, {sql.NET}
+    SELECT floor(lat)::INT AS lat_cell, floor(lon)::INT AS lon_cell, {sql.counts_by("label")},
+           {sql.NET}
     FROM (SELECT label, TRY_CAST(split_part(loc, ',', 1) AS DOUBLE) AS lat,
                  TRY_CAST(split_part(loc, ',', 2) AS DOUBLE) AS lon
           FROM {sql.LABELED_ARCHIVE} WHERE regexp_full_match(loc, '{_NUMBER},{_NUMBER}'))

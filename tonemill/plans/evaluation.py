@@ -93,7 +93,9 @@ def tune_ngram_smoothing(spark: SparkSession, folder: str, output: str | None =
 def hash_width_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How few hash buckets the model can have before its accuracy suffers."""
     inputs = Inputs(spark, folder)
-    return tuning.sweep_hash_widths(inputs.train_examples, inputs.test_examples, inputs.featurizer())
+    return tuning.sweep_hash_widths(
+        inputs.train_examples, inputs.test_examples, inputs.featurizer()
+    )
 
 
 def prune_vocabulary(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ SCORE_HOLDOUT = sql.query(
 
 SAMPLE_PREDICTIONS = sql.query(
     sql.HOLDOUT,
-    f"""SELECT row_id, {_TEXT}, {sql.name("label")} AS actual, {sql.name("prediction")} AS predicted,
+    f"""SELECT row_id, {_TEXT}, {sql.name("label")} AS actual,
+               {sql.name("prediction")} AS predicted,
                {sql.SHOWN_PROBABILITIES}
         FROM scored ORDER BY row_id LIMIT 10""",
 )
@@ -21,7 +22,8 @@ ACCURACY = sql.query(sql.HOLDOUT, f"SELECT {_TALLY} FROM scored")
 
 ACCURACY_BY_SEARCH_TERM = sql.query(
     sql.HOLDOUT,
-    f"""SELECT coalesce(nullif(lower(trim(search_term, ' ')), ''), 'no_query') AS search_term, {_TALLY},
+    f"""SELECT coalesce(nullif(lower(trim(search_term, ' ')), ''), 'no_query') AS search_term,
+               {_TALLY},
                (SELECT {sql.ACCURACY} FROM scored) AS overall_accuracy
         FROM scored GROUP BY 1""",
 )
@@ -69,13 +71,15 @@ ROC_AUC_BY_CLASS = sql.query(
 )
 
 _FACTORS = """factors AS (
-    SELECT own.label, term, own.n, min((own.n + 1) * other.total / (own.total * (other.n + 1))) AS factor
+    SELECT own.label, term, own.n,
+           min((own.n + 1) * other.total / (own.total * (other.n + 1))) AS factor
     FROM model own JOIN model other USING (term) WHERE own.label <> other.label GROUP BY ALL)"""
 
 EXPLAIN_PREDICTIONS = sql.query(
     sql.scored("(SELECT row_id, text FROM test_posts WHERE text <> '')"),
     _FACTORS,
-    """SELECT row_id, (row_number() OVER (PARTITION BY row_id ORDER BY factor DESC, term))::INT AS rank,
+    """SELECT row_id, (row_number() OVER (PARTITION BY row_id ORDER BY factor DESC, term))::INT
+              AS rank,
               label AS prediction, term, factor
        FROM (SELECT DISTINCT row_id, prediction AS label, unnest(terms) AS term FROM scored)
        JOIN factors USING (label, term) QUALIFY rank <= 3""",
@@ -84,7 +88,8 @@ EXPLAIN_PREDICTIONS = sql.query(
 INDICATIVE_TERMS = sql.query(
     sql.MODEL,
     _FACTORS,
-    """SELECT label, (row_number() OVER (PARTITION BY label ORDER BY factor DESC, term))::INT AS rank,
+    """SELECT label, (row_number() OVER (PARTITION BY label ORDER BY factor DESC, term))::INT
+              AS rank,
               term, n, factor
        FROM factors WHERE n >= 5 QUALIFY rank <= 50""",
 )
@@ -97,8 +102,10 @@ CROSS_VALIDATE = sql.query(
     "folded AS (SELECT *, ((row_id % 5 + 5) % 5)::INT AS fold FROM train)",
     sql.model("model", "(FROM folded, range(5) r(held) WHERE fold <> held)", part="held"),
     sql.scores("scored", "folded", part="fold"),
-    f"""SELECT part AS fold, (SELECT count(*) FROM train) - n_test AS n_train, n_test, {_N_TERMS}, accuracy
-        FROM (SELECT part, count(*) AS n_test, {sql.ACCURACY} AS accuracy FROM scored GROUP BY part) grid""",
+    f"""SELECT part AS fold, (SELECT count(*) FROM train) - n_test AS n_train, n_test, {_N_TERMS},
+               accuracy
+        FROM (SELECT part, count(*) AS n_test, {sql.ACCURACY} AS accuracy FROM scored
+            GROUP BY part) grid""",
 )
 
 

@@ -9,7 +9,8 @@ JOB_SCORE_AUTHOR = sql.query(
     sql.scored(sql.POSTS),
     """SELECT post_id, prediction::DOUBLE AS label, text FROM scored s
        WHERE EXISTS (FROM author_captures c WHERE c.author_id = s.author_id
-                     AND started_at <= created_at AND created_at < started_at + INTERVAL 90 SECONDS)""",
+                     AND started_at <= created_at
+                         AND created_at < started_at + INTERVAL 90 SECONDS)""",
 )
 
 JOB_SCORE_STREAM = sql.query(sql.TRACKED_SCORES, f"SELECT {sql.ARCHIVE_ROW} FROM scored")

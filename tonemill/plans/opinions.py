@@ -69,7 +69,7 @@ def sink_opinion_text(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def opinion_summary_lemma_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The opinion summary by a model of base forms, which knows the words that phrases are made of."""
+    """The opinion summary by a model of base forms, which knows the words of mined phrases."""
     inputs = Inputs(spark, folder)
     words = inputs.lemmatizer.with_words(inputs.train_examples)
     examples = words.select("label", F.array_join("words", " ").alias("text"))
@@ -122,7 +122,8 @@ def sentence_phrase_counts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The word pairs that make up at least one in 2000 of those in English posts, from a sketch."""
     inputs = Inputs(spark, folder)
-    pairs = phrases.phrase_occurrences(inputs.lemmatizer.with_words(inputs.english_posts), shortest=2)
+    words = inputs.lemmatizer.with_words(inputs.english_posts)
+    pairs = phrases.phrase_occurrences(words, shortest=2)
     return sketches.frequent_items(pairs, "phrase", one_in=2000)
 
 

@@ -65,8 +65,8 @@ PHRASE_EXAMPLE_POSTS = sql.query(
         SELECT phrase, post_id, max(dtm) AS dtm, min(text) AS text
         FROM {sql.leaders("archive")} JOIN archive ON list_contains(terms, phrase) GROUP BY ALL)""",
     """SELECT phrase,
-              (row_number() OVER (PARTITION BY phrase ORDER BY dtm DESC NULLS LAST, post_id DESC))::INT
-                  AS rank,
+              (row_number() OVER (PARTITION BY phrase
+                  ORDER BY dtm DESC NULLS LAST, post_id DESC))::INT AS rank,
               post_id, dtm, text, count(*) OVER (PARTITION BY phrase) AS n_posts
        FROM users QUALIFY rank <= 3""",
 )
@@ -79,7 +79,8 @@ TRENDING_PHRASES = sql.query(
                7 * d.n / (n_before + 7) AS growth
         FROM daily d LEFT JOIN daily e ON e.phrase = d.phrase AND d.day - e.day BETWEEN 1 AND 7
         GROUP BY d.day, d.phrase, d.n)""",
-    """SELECT day, (row_number() OVER (PARTITION BY day ORDER BY growth DESC, n DESC, phrase))::INT AS rank,
+    """SELECT day, (row_number() OVER (PARTITION BY day ORDER BY growth DESC, n DESC, phrase))::INT
+              AS rank,
               phrase, n, n_before, growth
        FROM growing QUALIFY rank <= 20""",
 )
@@ -95,18 +96,23 @@ PHRASE_COLLOCATIONS = sql.query(
 GROW_FREQUENT_PHRASES = sql.query(
     sql.phrases_of("archive", "scored_archive", order=8),
     """frequent AS MATERIALIZED (
-        SELECT phrase, len(string_split(phrase, ' '))::INT AS n_words, count(DISTINCT post_id) AS n_posts
-        FROM (SELECT post_id, unnest(terms) AS phrase FROM archive) WHERE n_words >= 2 GROUP BY phrase
+        SELECT phrase, len(string_split(phrase, ' '))::INT AS n_words,
+               count(DISTINCT post_id) AS n_posts
+        FROM (SELECT post_id, unnest(terms) AS phrase FROM archive) WHERE n_words >= 2
+            GROUP BY phrase
         HAVING n_posts >= 3 AND 2000 * n_posts >= (SELECT count(DISTINCT post_id) FROM archive))""",
     """SELECT *, NOT EXISTS (
            FROM frequent longer WHERE longer.n_words = f.n_words + 1
-           AND (starts_with(longer.phrase, f.phrase || ' ') OR ends_with(longer.phrase, ' ' || f.phrase))
+           AND (starts_with(longer.phrase, f.phrase || ' ')
+               OR ends_with(longer.phrase, ' ' || f.phrase))
        ) AS is_maximal
        FROM frequent f""",
 )
 
 SENTENCE_PHRASE_COUNTS = sql.query(
-    sql.phrases_of("split", sql.sentences("(FROM documents WHERE lang = 'en')", "doc_id"), "sentence", 3),
+    sql.phrases_of(
+        "split", sql.sentences("(FROM documents WHERE lang = 'en')", "doc_id"), "sentence", 3
+    ),
     """SELECT phrase, len(string_split(phrase, ' '))::INT AS n_words, count(*) AS n,
               count(DISTINCT doc_id) AS n_docs
        FROM (SELECT doc_id, unnest(terms) AS phrase FROM split)

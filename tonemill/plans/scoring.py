@@ -101,4 +101,5 @@ def approx_confidence_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Quantiles of the model's confidence on English posts, per day and predicted class."""
     inputs = Inputs(spark, folder)
     groups = [utc_day(F.col("created_at")).alias("day"), "prediction"]
-    return sketches.quantiles(inputs.model.score(inputs.english_posts), groups, confidence(), (10, 50, 90))
+    scored = inputs.model.score(inputs.english_posts)
+    return sketches.quantiles(scored, groups, confidence(), (10, 50, 90))

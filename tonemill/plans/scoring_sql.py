@@ -47,7 +47,8 @@ UNSEEN_TERMS_BY_DAY = sql.query(
     """known AS (
         SELECT row_no, count(*) AS n_known FROM (SELECT row_no, unnest(terms) AS term FROM live)
         WHERE term IN (SELECT unnest(terms) FROM train) GROUP BY row_no)""",
-    f"""SELECT {sql.utc_day("created_at")} AS day, count(*) AS n_rows, sum(len(terms))::BIGINT AS n_terms,
+    f"""SELECT {sql.utc_day("created_at")} AS day, count(*) AS n_rows,
+               sum(len(terms))::BIGINT AS n_terms,
                sum(len(terms) - coalesce(n_known, 0))::BIGINT AS n_unseen,
                n_unseen / nullif(n_terms, 0) AS unseen_share,
                count(*) FILTER (n_known IS NULL) AS n_blind

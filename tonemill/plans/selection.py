@@ -18,7 +18,8 @@ def scan_labeled_csv(spark: SparkSession, folder: str, output: str | None = None
 
 def scan_scored_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's texts, which are all that opinion mining reads of it."""
-    return read_archive(spark, Inputs(spark, folder).path("scored_archive")).select("post_id", "text")
+    archive = read_archive(spark, Inputs(spark, folder).path("scored_archive"))
+    return archive.select("post_id", "text")
 
 
 def filter_language(spark: SparkSession, folder: str) -> DataFrame:

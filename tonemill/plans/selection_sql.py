@@ -11,7 +11,8 @@ SCAN_LABELED_CSV = f"""
                 WHEN quoted = '' THEN 'empty_text'
                 ELSE 'ok' END AS status,
            CASE status WHEN 'ok' THEN if(code = '4', '1', code)::INT END AS label,
-           CASE status WHEN 'ok' THEN lower(trim(replace(quoted, '""', '"'), ' ' || chr(9))) END AS text
+           CASE status WHEN 'ok' THEN lower(trim(replace(quoted, '""', '"'), ' ' || chr(9))) END
+               AS text
     FROM (SELECT *, trim(regexp_extract(line, '{_RECORD}', 1), ' ') AS code,
                  regexp_extract(line, '{_RECORD}', 6) AS quoted
           FROM corpus_lines)"""

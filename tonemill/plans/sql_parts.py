@@ -77,7 +77,8 @@ def mentions(source: str) -> str:
     """The rows that mention any topic, with ``topics``."""
     return f"""(SELECT * EXCLUDE (raw_words, entries), list_sort(list_distinct(
                     [e.topic FOR e IN entries IF list_contains(raw_words, e.word)])) AS topics
-                FROM (SELECT *, regexp_extract_all(lower(text), '[a-z0-9_]+') AS raw_words FROM {source}),
+                FROM (SELECT *, regexp_extract_all(lower(text), '[a-z0-9_]+') AS raw_words
+                    FROM {source}),
                      (SELECT list({{'word': lower(trim(keyword, ' ')), 'topic': topic}}) AS entries
                       FROM tracked_keywords)
                 WHERE len(topics) > 0)"""
@@ -88,10 +89,12 @@ def by_topic(source: str) -> str:
 
 
 def sentences(source: str, key: str) -> str:
-    cut = r"regexp_split_to_array(regexp_replace(text, '([.!?])[ \t]', '\1' || chr(10), 'g'), '[\r\n]')"
+    lines = r"regexp_replace(text, '([.!?])[ \t]', '\1' || chr(10), 'g')"
+    cut = rf"regexp_split_to_array({lines}, '[\r\n]')"
     return f"""(SELECT {key}, generate_subscripts(pieces, 1)::INT AS sentence_no,
                        unnest(pieces) AS sentence
-                FROM (SELECT {key}, [trim(p, {BLANKS}) FOR p IN {cut} IF trim(p, {BLANKS}) <> ''] AS pieces
+                FROM (SELECT {key},
+                    [trim(p, {BLANKS}) FOR p IN {cut} IF trim(p, {BLANKS}) <> ''] AS pieces
                       FROM {source}))"""
 
 
@@ -99,7 +102,8 @@ def terms_of(table: str, source: str, text: str = "text", order: int = 2) -> str
     """The source with its tokens as ``words``, and its ``terms``."""
     return f"""{table} AS MATERIALIZED (
         SELECT *, {grams(order)} AS terms FROM (
-            SELECT * EXCLUDE (stops), [w FOR w IN {tokens(text)} IF NOT list_contains(stops, w)] AS words
+            SELECT * EXCLUDE (stops),
+                   [w FOR w IN {tokens(text)} IF NOT list_contains(stops, w)] AS words
             FROM {source}, stop_list))"""
 
 
@@ -128,7 +132,9 @@ def leaders(source: str, topic: bool = False) -> str:
                 FROM {phrase_counts(source, "topic," if topic else "")} QUALIFY rank <= 20)"""
 
 
-def model(table: str, source: str, part: str = "0", smoothing: str = "1", min_count: str = "1") -> str:
+def model(
+    table: str, source: str, part: str = "0", smoothing: str = "1", min_count: str = "1"
+) -> str:
     """Naive Bayes on rows of ``label`` and ``terms``, fitted separately for each value of ``part``.
 
     ``smoothing`` and ``min_count`` may refer to the column ``part``.
@@ -190,7 +196,9 @@ MODEL = f"{TRAIN}, {model('model', 'train')}"
 REFIT = f"{TEST}, {model('refit', '(FROM train UNION ALL FROM test)')}"
 HOLDOUT = f"{MODEL}, {TEST}, {scores('scored', 'test')}"
 ARCHIVE_PHRASES = phrases_of("archive", "scored_archive")
-TRACKED_SCORES = f"{MODEL}, {terms_of('tracked_terms', TRACKED)}, {scores('scored', 'tracked_terms')}"
+TRACKED_SCORES = ", ".join(
+    [MODEL, terms_of("tracked_terms", TRACKED), scores("scored", "tracked_terms")]
+)
 
 
 def scored(source: str, text: str = "text") -> str:

@@ -25,7 +25,8 @@ def scan_feed_stream(spark: SparkSession, folder: str, output: str | None = None
     """Decode the raw feed into typed posts, ignoring notices and setting broken lines aside."""
     inputs = Inputs(spark, folder, output)
     table, quarantine = inputs.output("posts"), inputs.output("quarantine")
-    ingest.store_feed(inputs.stream("feed_lines"), table, quarantine, inputs.run_to_end()).awaitTermination()
+    lines = inputs.stream("feed_lines")
+    ingest.store_feed(lines, table, quarantine, inputs.run_to_end()).awaitTermination()
     return read_batches(spark, table, f"line_id bigint, {schemas.POSTS}")
 
 
@@ -33,9 +34,8 @@ def stream_features(spark: SparkSession, folder: str, output: str | None = None)
     """The term counts of the English posts, with time and place, for any model downstream."""
     inputs = Inputs(spark, folder, output)
     table = inputs.output("features")
-    ingest.store_features(
-        inputs.stream("posts"), inputs.featurizer(), table, inputs.run_to_end()
-    ).awaitTermination()
+    posts = inputs.stream("posts")
+    ingest.store_features(posts, inputs.featurizer(), table, inputs.run_to_end()).awaitTermination()
     return spark.read.parquet(table)
 
 
@@ -62,9 +62,9 @@ def stream_fanout(spark: SparkSession, folder: str, output: str | None = None) -
     """Send the scored keyword stream to both an archive and a report, and return the report."""
     inputs = Inputs(spark, folder, output)
     archive, report = inputs.output("archive"), inputs.output("report")
-    scoring.score_keyword_stream(
-        inputs.stream("posts"), inputs.topics, inputs.saved_model(), archive, inputs.run_to_end(), report
-    ).awaitTermination()
+    posts, model, run = inputs.stream("posts"), inputs.saved_model(), inputs.run_to_end()
+    query = scoring.score_keyword_stream(posts, inputs.topics, model, archive, run, report)
+    query.awaitTermination()
     return read_batches(spark, report)
 
 
@@ -72,9 +72,8 @@ def stream_author_capture(spark: SparkSession, folder: str, output: str | None =
     """The scored posts that arrived during a capture, each with the capture that heard it first."""
     inputs = Inputs(spark, folder, output)
     archive = inputs.output("archive")
-    scoring.score_captured_stream(
-        inputs.stream("posts"), inputs.captures, inputs.saved_model(), archive, inputs.run_to_end()
-    ).awaitTermination()
+    posts, model, run = inputs.stream("posts"), inputs.saved_model(), inputs.run_to_end()
+    scoring.score_captured_stream(posts, inputs.captures, model, archive, run).awaitTermination()
     return read_batches(spark, archive)
 
 
@@ -82,33 +81,36 @@ def stream_score_once(spark: SparkSession, folder: str, output: str | None = Non
     """The keyword stream's archive with each post once, however often it was delivered."""
     inputs = Inputs(spark, folder, output)
     archive = inputs.output("archive")
-    scoring.score_each_post_once(
-        inputs.stream("posts"), inputs.topics, inputs.saved_model(), archive, inputs.run_to_end()
-    ).awaitTermination()
+    posts, model, run = inputs.stream("posts"), inputs.saved_model(), inputs.run_to_end()
+    scoring.score_each_post_once(posts, inputs.topics, model, archive, run).awaitTermination()
     return read_archive(spark, archive).select("post_id", "dtm", "text", "label")
 
 
-def stream_sliding_polarity(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_sliding_polarity(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Polarity counts per topic over one hour, for windows that start every quarter of an hour."""
     inputs = Inputs(spark, folder, output)
     table = inputs.output("windows")
-    aggregates.track_topic_windows(
-        inputs.stream("posts"), inputs.topics, inputs.saved_model(), table, inputs.run_to_end()
-    ).awaitTermination()
+    posts, model, run = inputs.stream("posts"), inputs.saved_model(), inputs.run_to_end()
+    aggregates.track_topic_windows(posts, inputs.topics, model, table, run).awaitTermination()
     return aggregates.read_topic_windows(spark, table)
 
 
-def stream_author_sessions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_author_sessions(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Each author's bursts of English posts, with the polarity counts of each burst."""
     inputs = Inputs(spark, folder, output)
     table = inputs.output("sessions")
-    aggregates.track_sessions(
-        inputs.stream("posts"), inputs.saved_model(), table, inputs.run_to_end()
-    ).awaitTermination()
+    posts, model, run = inputs.stream("posts"), inputs.saved_model(), inputs.run_to_end()
+    aggregates.track_sessions(posts, model, table, run).awaitTermination()
     return aggregates.read_sessions(spark, table)
 
 
-def stream_opinion_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_opinion_summary(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The keyword stream's 20 leading phrases with their polarity."""
     inputs = Inputs(spark, folder, output)
     model, report = inputs.saved_model(), inputs.output("opinions")
@@ -119,7 +121,7 @@ def stream_opinion_summary(spark: SparkSession, folder: str, output: str | None
 
 
 def stream_train(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The model after a stream of labelled posts: each class's weights for the terms it has seen."""
+    """The model after a stream of labelled posts: each class's weights for its own terms."""
     inputs = Inputs(spark, folder, output)
     models, rejected = inputs.output("models"), inputs.output("rejected")
     training.learn_from_stream(

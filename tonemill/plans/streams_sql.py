@@ -7,18 +7,21 @@ SCAN_POST_STREAM = "SELECT * FROM posts"
 SCAN_FEED_STREAM = r"""
     SELECT line_id, TRY_CAST(message ->> '$.id' AS BIGINT) AS post_id,
            TRY_CAST(message ->> '$.user.id' AS BIGINT) AS author_id,
-           try_strptime(message ->> '$.created_at', '%Y-%m-%dT%H:%M:%SZ') AT TIME ZONE 'UTC' AS created_at,
+           try_strptime(message ->> '$.created_at', '%Y-%m-%dT%H:%M:%SZ')
+               AT TIME ZONE 'UTC' AS created_at,
            received_at, message ->> '$.lang' AS lang,
            TRY_CAST(message ->> '$.geo.lat' AS DOUBLE) AS lat,
            TRY_CAST(message ->> '$.geo.lon' AS DOUBLE) AS lon, message ->> '$.text' AS text
     FROM (SELECT *, CASE WHEN json_valid(line) THEN line END AS message FROM feed_lines)
-    WHERE json_type(message, '$.id') LIKE '%BIGINT' AND json_type(message, '$.user.id') LIKE '%BIGINT'
+    WHERE json_type(message, '$.id') LIKE '%BIGINT'
+        AND json_type(message, '$.user.id') LIKE '%BIGINT'
       AND regexp_full_match(message ->> '$.created_at', '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ')
       AND post_id IS NOT NULL AND author_id IS NOT NULL AND created_at IS NOT NULL"""
 
 STREAM_FEATURES = sql.query(
     sql.terms_of("split", sql.ENGLISH),
-    """SELECT post_id, created_at, lat, lon, map_keys(tally) AS terms, map_values(tally)::INT[] AS counts
+    """SELECT post_id, created_at, lat, lon, map_keys(tally) AS terms,
+              map_values(tally)::INT[] AS counts
        FROM (SELECT *, coalesce(list_histogram(terms), MAP {}) AS tally FROM split)""",
 )
 
@@ -31,7 +34,8 @@ SINK_SCORED_STREAM = sql.query(sql.scored(sql.POSTS), f"SELECT {sql.ARCHIVE_ROW}
 
 STREAM_FANOUT = sql.query(
     sql.TRACKED_SCORES,
-    f"SELECT post_id, text, {sql.name('prediction')} AS polarity, {sql.SHOWN_PROBABILITIES} FROM scored",
+    f"""SELECT post_id, text, {sql.name("prediction")} AS polarity, {sql.SHOWN_PROBABILITIES}
+        FROM scored""",
 )
 
 STREAM_AUTHOR_CAPTURE = sql.query(
@@ -65,7 +69,8 @@ STREAM_AUTHOR_SESSIONS = sql.query(
         FROM scored)""",
     f"""SELECT author_id, min(created_at) AS first_at, max(created_at) AS last_at,
                {sql.counts_by("prediction")}
-        FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY author_id ORDER BY created_at) AS session
+        FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY author_id
+            ORDER BY created_at) AS session
               FROM marked)
         GROUP BY author_id, session""",
 )
@@ -76,4 +81,6 @@ STREAM_OPINION_SUMMARY = sql.query(
     f"SELECT rank, phrase, n, {sql.heading('prediction')} AS polarity FROM scored",
 )
 
-STREAM_TRAIN = sql.query(sql.MODEL, "SELECT label, term, n, log_weight, log_prior FROM model WHERE n > 0")
+STREAM_TRAIN = sql.query(
+    sql.MODEL, "SELECT label, term, n, log_weight, log_prior FROM model WHERE n > 0"
+)

@@ -78,7 +78,12 @@ def model_save_load(spark: SparkSession, folder: str, output: str | None = None)
     return scored.select("row_id", "prediction", confidence().alias("confidence"))
 
 
-def retrain_gate(spark: SparkSession, folder: str, output: str | None = None, thresholds: tuple[int, ...] = (80, 95)) -> DataFrame:
+def retrain_gate(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    thresholds: tuple[int, ...] = (80, 95),
+) -> DataFrame:
     """For each accuracy threshold, keep the model or refit it with the test set, and save it."""
     inputs = Inputs(spark, folder, output)
     gate = RetrainGate(inputs.model, inputs.test_examples)
@@ -109,9 +114,9 @@ def update_model(spark: SparkSession, folder: str, output: str | None = None) ->
 def train_per_topic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fit and save a model for each tracked topic, and compare it with the general model."""
     inputs = Inputs(spark, folder, output)
-    models = TopicModels(inputs.topics.by_topic(inputs.train_examples), inputs.featurizer())
+    models = TopicModels(inputs.topics.mentioning(inputs.train_examples), inputs.featurizer())
     models.save(inputs.output("topic-models"))
-    return models.compare(inputs.model, inputs.topics.by_topic(inputs.test_examples))
+    return models.compare(inputs.model, inputs.topics.mentioning(inputs.test_examples))
 
 
 def adapt_model_unlabeled(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -129,4 +134,6 @@ def train_challenger(spark: SparkSession, folder: str, output: str | None = None
     fit_logistic(inputs.train_examples, inputs.featurizer()).save(path)
     baseline = inputs.model.score(inputs.test_examples).withColumnRenamed("prediction", "baseline")
     scored = Classifier.load(spark, path).score(baseline)
-    return scored.select("row_id", "label", "baseline", "prediction", confidence().alias("confidence"))
+    return scored.select(
+        "row_id", "label", "baseline", "prediction", confidence().alias("confidence")
+    )

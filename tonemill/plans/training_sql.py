@@ -1,4 +1,4 @@
-"""The results of ``plans.training``, stated in DuckDB SQL where no hash or optimizer decides them."""
+"""The exact results of ``plans.training``, stated in DuckDB SQL."""
 
 from tonemill.plans import sql_parts as sql
 from tonemill.plans.selection_sql import UNION_EXAMPLES
@@ -12,13 +12,16 @@ def _term_counts(source: str, columns: str) -> str:
         sql.terms_of("split", f"(SELECT *, row_number() OVER () AS row_no FROM {source})"),
         f"""SELECT * EXCLUDE (row_no) FROM (
                 SELECT row_no, {columns}, count(*) FILTER (term <> '') AS tf
-                FROM (SELECT *, unnest(if(terms = [], [''], terms)) AS term FROM split) GROUP BY ALL)""",
+                FROM (SELECT *, unnest(if(terms = [], [''], terms)) AS term FROM split)
+                    GROUP BY ALL)""",
     )
 
 
 TERM_FREQUENCIES = _term_counts(sql.POSTS, "post_id, term")
 
-LABELED_FEATURES = _term_counts(f"({UNION_EXAMPLES})", "source, row_id, term, label::DOUBLE AS label")
+LABELED_FEATURES = _term_counts(
+    f"({UNION_EXAMPLES})", "source, row_id, term, label::DOUBLE AS label"
+)
 
 TRAIN_NAIVE_BAYES = sql.query(sql.MODEL, f"{_PARAMETERS} FROM model")
 
@@ -46,12 +49,15 @@ RETRAIN_GATE = sql.query(
     sql.REFIT,
     sql.scores("scored", "test"),
     sql.scores("rescored", "test", "refit"),
-    f"""SELECT threshold, holdout_accuracy, coalesce(holdout_accuracy < threshold, false) AS retrained,
+    f"""SELECT threshold, holdout_accuracy,
+               coalesce(holdout_accuracy < threshold, false) AS retrained,
                CASE WHEN retrained THEN (SELECT {sql.ACCURACY} FROM rescored) END AS refit_accuracy,
-               (SELECT count(*) FROM train) + if(retrained, (SELECT count(*) FROM test), 0) AS n_examples,
+               (SELECT count(*) FROM train)
+                   + if(retrained, (SELECT count(*) FROM test), 0) AS n_examples,
                if(retrained, (SELECT count(DISTINCT term) FROM refit),
                   (SELECT count(DISTINCT term) FROM model)) AS n_terms
-        FROM (VALUES (80), (95)) t(threshold), (SELECT {sql.ACCURACY} AS holdout_accuracy FROM scored)""",
+        FROM (VALUES (80), (95)) t(threshold),
+            (SELECT {sql.ACCURACY} AS holdout_accuracy FROM scored)""",
 )
 
 UPDATE_MODEL = sql.query(sql.TRAIN, sql.REFIT, f"{_PARAMETERS} FROM refit")
@@ -78,7 +84,8 @@ TRAIN_PER_TOPIC = sql.query(
 def _adaptation_pass(table: str, previous: str) -> str:
     return f"""{sql.scores(f"{table}_scored", "unlabeled", previous)},
     {table}_soft AS MATERIALIZED (
-        SELECT terms, label, [{sql.PROBABILITIES}][label + 1] AS p FROM {table}_scored, model_classes),
+        SELECT terms, label, [{sql.PROBABILITIES}][label + 1] AS p
+               FROM {table}_scored, model_classes),
     {table}_classes AS MATERIALIZED (
         SELECT part, label, n_examples + coalesce(added, 0) + 1 AS smoothed,
                ln(smoothed / sum(smoothed) OVER ()) AS log_prior

@@ -46,7 +46,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the block's intermediate results at its end, so that a stream does not pile them up."""
+    """Remove the block's intermediate results at its end, so that no stream piles them up."""
     folder = Location(spark, scratch_path(spark, "scope"))
     token = _scope.set(folder.path)
     try:

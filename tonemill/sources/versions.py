@@ -34,7 +34,7 @@ class Change:
 
 @dataclass(frozen=True)
 class Version:
-    """A version's number, the last change of each sender in it, and the version holding each day."""
+    """A version's number, each sender's last change in it, and the version that holds each day."""
 
     number: int = 0
     applied: dict[str, int] = field(default_factory=dict)

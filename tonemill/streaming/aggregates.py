@@ -38,10 +38,11 @@ def track_topic_windows(
         return windows.groupBy("topic", "window_start").agg(*sum_counts())
 
     def merge(batch: DataFrame, change: Change) -> None:
-        windows = sliding_polarity(per_topic(model.score(topics.tracked_posts(batch))), length, step)
+        scored = model.score(topics.tracked_posts(batch))
+        windows = sliding_polarity(per_topic(scored), length, step)
         table.merge_days(change, windows, add_up, utc_day(F.col("window_start")))
 
-    return run.start(posts.select("created_at", "lang", "text"), merge)
+    return run.start(in_language(posts).select("created_at", "lang", "text"), merge)
 
 
 def read_topic_windows(spark: SparkSession, table_path: str) -> DataFrame:
@@ -64,6 +65,8 @@ def track_sessions(
     return run.start(in_language(posts).select("author_id", "created_at", "text"), merge)
 
 
-def read_sessions(spark: SparkSession, table_path: str, gap: int = sessions.DEFAULT_GAP) -> DataFrame:
+def read_sessions(
+    spark: SparkSession, table_path: str, gap: int = sessions.DEFAULT_GAP
+) -> DataFrame:
     """The current result of ``track_sessions``, open sessions included."""
     return sessions.merge_across_days(RunningTable(spark, table_path).read(), gap)

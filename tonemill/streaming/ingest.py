@@ -24,8 +24,8 @@ def store_feed(lines: DataFrame, posts_path: str, quarantine_path: str, run: Run
 
 def store_features(posts: DataFrame, featurizer: Featurizer, path: str, run: Run) -> StreamingQuery:
     """Append the distinct ``terms`` of English posts and their ``counts`` to a Parquet table."""
-    tallied = with_text(in_language(posts)).withColumn("tallied", featurizer.sparse_counts(F.col("text")))
-    features = tallied.select(
-        "post_id", "created_at", "lat", "lon", F.col("tallied.items").alias("terms"), "tallied.counts"
-    )
+    english = with_text(in_language(posts))
+    tallied = english.withColumn("tally", featurizer.sparse_counts(F.col("text")))
+    terms = F.col("tally.items").alias("terms")
+    features = tallied.select("post_id", "created_at", "lat", "lon", terms, "tally.counts")
     return run.writer(features).format("parquet").start(path)

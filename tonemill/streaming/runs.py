@@ -1,7 +1,7 @@
 """Running a stream batch by batch.
 
-Spark repeats a batch that was interrupted. Every batch therefore comes with a ``Change`` that is the
-same on each attempt, and every output skips a change that it already has. That makes delivery
+Spark repeats a batch that was interrupted. Every batch therefore comes with a ``Change`` that is
+the same on each attempt, and every output skips a change that it already has. That makes delivery
 exactly-once, also to several outputs.
 """
 
@@ -52,7 +52,7 @@ class Run:
         return self.writer(stream).outputMode(mode).foreachBatch(deliver).start()
 
     def _sender(self, spark: SparkSession) -> str:
-        """A name that lives as long as the checkpoint. A new checkpoint counts from batch 0 again."""
+        """A name that lives as long as the checkpoint. A new one counts from batch 0 again."""
         folder = Location(spark, self.checkpoint) / "sender"
         if not folder.exists():
             with publishing(folder) as draft:

@@ -87,7 +87,7 @@ def score_captured_stream(
     model = Classifier.load(posts.sparkSession, model_path)
 
     def score(batch: DataFrame) -> DataFrame:
-        heard = captures.with_first_capture(batch, "received_at")
+        heard = captures.during(batch, "received_at").with_first_capture(batch, "received_at")
         return short_records(model.score(heard), "capture_id")
 
     needed = posts.select("post_id", "author_id", "received_at", "text")
