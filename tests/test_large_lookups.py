@@ -38,6 +38,19 @@ def test_joined_lookups_give_the_same_rows(spark, tables, query, statement, inli
         assert_matches_sql(query(spark, tables), statement, tables)
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (scoring.score_posts, scoring_sql.SCORE_POSTS),
+        (evaluation.cross_validate, evaluation_sql.CROSS_VALIDATE),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_partly_broadcast_model_gives_the_same_rows(spark, tables, query, statement):
+    with settings(spark, {BROADCAST_BYTES: 400_000}):
+        assert_matches_sql(query(spark, tables), statement, tables)
+
+
 def test_a_joined_hashed_model_gives_the_same_rows(spark, tables):
     expected = rows(scoring.score_posts_hashed(spark, tables))
     with settings(spark, NO_BROADCAST):

@@ -7,7 +7,7 @@ from pyspark.ml import Pipeline, classification, feature
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, settings
 from tonemill.functions.fractions import exact_product, fraction_sort_key
 from tonemill.functions.labels import PROBABILITIES
 from tonemill.models.classifier import Classifier, ModelFolderError
@@ -58,6 +58,13 @@ def test_scores_equal_those_of_spark_ml(spark, tables):
     assert_rows(ours.select("row_id", F.array(*PROBABILITIES)), expected)
 
 
+def test_scores_do_not_depend_on_the_size_of_arrow_batches(spark, tables):
+    inputs = Inputs(spark, tables)
+    expected = rows(inputs.model.score(inputs.read("posts")))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert rows(inputs.model.score(inputs.read("posts"))) == expected
+
+
 def test_a_class_without_examples_is_never_predicted(table, score):
     model = NaiveBayes.fit(table([(1, "up"), (2, "flat"), (2, "...")], LABELED), Featurizer())
     assert score(model, "up", "other") == [

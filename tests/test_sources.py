@@ -1,5 +1,7 @@
 """Reading raw corpus and feed lines. The broken lines here are made up for the tests."""
 
+import random
+
 from tests.support import assert_rows, at, rows
 from tonemill.operators.posts import in_language
 from tonemill.sources.corpus import parse_corpus, read_corpus_lines, screen_corpus
@@ -37,6 +39,13 @@ def test_corpus_lines_get_the_first_status_that_applies(table):
     assert_rows(parsed.select("line", "status", "label", "text"), expected)
 
 
+def test_any_well_formed_text_is_read_back_exactly(table):
+    chance, pieces = random.Random(1), [*"a ,\"\t\\#\x00😀'", '","', '\\"']
+    texts = ["a" + "".join(chance.choices(pieces, k=6)) + "a" for _ in range(3000)]
+    lines = table([(record("0", text.replace('"', '""')),) for text in texts], "line string")
+    assert_rows(parse_corpus(lines).select("text"), [(text,) for text in texts])
+
+
 def test_corpus_files_are_screened_into_a_quarantine(spark, tmp_path):
     lines = [record("4", "Good"), "broken", "", record("9", "x"), record("4", "Good")]
     (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode())
@@ -107,6 +116,11 @@ def test_feed_fields_are_decoded(table):
     assert rows(posts) == [(1, 2, at(5), None, 3.0, -15.0, "😀\n/")]
 
 
+def test_choosing_posts_parses_each_line_once(spark, tables, capsys):
+    feed_posts(decode_feed(Tables(spark, tables).read("feed_lines"))).explain()
+    assert capsys.readouterr().out.count("parseJson") == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir, capsys):
     posts = Tables(spark, str(data_dir / "sf0.1")).texts("posts")
     in_language(posts).select("text").explain("formatted")

@@ -47,10 +47,15 @@ def sum_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in COUNTS]
 
 
+def total_count() -> Column:
+    """The three count columns added together."""
+    negative, positive, neutral = map(F.col, COUNTS)
+    return negative + positive + neutral
+
+
 def net_polarity() -> Column:
     """Positive minus negative rows as a share of all rows, from the three count columns."""
-    negative, positive, neutral = map(F.col, COUNTS)
-    return F.try_divide(positive - negative, negative + positive + neutral)
+    return F.try_divide(F.col(COUNTS[POSITIVE]) - F.col(COUNTS[NEGATIVE]), total_count())
 
 
 def most_likely(scores: Sequence[Column]) -> Column:

@@ -52,7 +52,9 @@ def fit_logistic(
     used = np.flatnonzero(weights.any(axis=1)).astype("int32")
     columns = {"feature": used} | {f"w{label}": weights[used, label] for label in LABELS}
     table = examples.sparkSession.createDataFrame(pa.table(columns)).select(
-        "feature", F.array(*[f"w{label}" for label in LABELS]).alias("weights")
+        "feature",
+        F.array(*[f"w{label}" for label in LABELS]).alias("weights"),
+        F.lit(1).alias("seen"),
     )
     rule = ScoreRule([bias.get(label) for label in LABELS])
     return Classifier(featurizer, table, TableSize(len(used), used.nbytes), rule)

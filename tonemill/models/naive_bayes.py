@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tonemill.functions.labels import COUNTS, LABELS, count_by_label, sum_counts
+from tonemill.functions.labels import COUNTS, LABELS, count_by_label, sum_counts, total_count
 from tonemill.models.classifier import Classifier, ScoreRule
 from tonemill.models.features import Featurizer
 from tonemill.models.weights import TableSize
@@ -110,6 +110,11 @@ class Recipe:
         ]
 
 
+def with_weights(counts: DataFrame, weights: Sequence[Column]) -> DataFrame:
+    """Add the ``weights`` and ``seen`` of a weight table to a count table."""
+    return counts.withColumns({"weights": F.array(*weights), "seen": total_count()})
+
+
 def summarize(counts: DataFrame, recipes: Sequence[Recipe]) -> tuple[TableSize, list[Totals]]:
     """The size of a count table and the totals of each recipe, from one pass over it."""
     size, *found = counts.agg(TableSize.aggregate(), *[r.aggregate() for r in recipes]).first()
@@ -137,7 +142,7 @@ class NaiveBayes(Classifier):
         counts = materialize(counts)
         recipe = Recipe(smoothing, featurizer.buckets)
         size, (totals,) = summarize(counts, [recipe])
-        table = counts.withColumn("weights", F.array(*recipe.weights(totals.denominators)))
+        table = with_weights(counts, recipe.weights(totals.denominators))
         return cls(featurizer, table, size, totals)
 
     @property

@@ -8,7 +8,7 @@ from tonemill.functions.labels import LABELS, most_likely
 from tonemill.functions.text import folder_name
 from tonemill.models.classifier import Classifier, ScoreRule
 from tonemill.models.features import Featurizer
-from tonemill.models.naive_bayes import NaiveBayes, Recipe, count_features
+from tonemill.models.naive_bayes import NaiveBayes, Recipe, count_features, with_weights
 from tonemill.models.weights import TableSize, WeightTable
 from tonemill.operators.frames import small_table
 from tonemill.operators.lookups import INLINE_ENTRIES, collect_if_small
@@ -37,7 +37,7 @@ class TopicModels:
         self._sizes = {row.topic: TableSize(*row.size) for row in rows}
         self._totals = {row.topic: recipe.totals(row.totals) for row in rows}
         denominators = self._per_class(lambda totals: totals.denominators)
-        self._table = counts.withColumn("weights", F.array(*recipe.weights(denominators)))
+        self._table = with_weights(counts, recipe.weights(denominators))
 
     def _per_class(self, values_of) -> list[Column]:
         """Three numbers from the totals of each row's topic."""

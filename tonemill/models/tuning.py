@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.arrays import hash_bucket
-from tonemill.functions.labels import COUNTS, LABELS, most_likely, sum_counts
+from tonemill.functions.labels import (
+    COUNTS,
+    LABELS,
+    count_by_label,
+    most_likely,
+    sum_counts,
+    total_count,
+)
 from tonemill.functions.text import count_words
 from tonemill.models.features import Featurizer
 from tonemill.models.naive_bayes import (
@@ -18,6 +25,7 @@ from tonemill.models.naive_bayes import (
     count_features,
     occurrences,
     summarize,
+    with_weights,
 )
 from tonemill.models.weights import WeightTable
 from tonemill.operators.frames import small_table
@@ -51,7 +59,7 @@ def run_trials(
     """Test the model of each recipe on all test rows, or on those whose ``tested_by`` names it."""
     size, all_totals = summarize(counts, recipes)
     weights = [w for r, totals in zip(recipes, all_totals) for w in r.weights(totals.denominators)]
-    table = WeightTable(counts.withColumn("weights", F.array(*weights)), len(weights), size)
+    table = WeightTable(with_weights(counts, weights), len(weights), size)
     sums, n_features = table.unpack("sums")
     sums_by_recipe = list(batched(sums, len(LABELS)))
 
@@ -77,7 +85,7 @@ def cross_validate(
 ) -> DataFrame:
     """Test each fold on a model of the other folds. A row's fold is its ``key`` modulo ``folds``.
 
-    The texts are counted once, by fold and class. Each model's counts are sums of those columns.
+    The texts are counted once, by fold and class. Each model has all counts less one fold's.
     """
     examples = examples.select("label", "text", F.pmod(key, F.lit(folds)).cast("int").alias("fold"))
     found = occurrences(featurizer.apply(examples), ["label", "fold"])
@@ -85,12 +93,11 @@ def cross_validate(
         F.count_if((F.col("fold") == fold) & (F.col("label") == label)).alias(f"n_{fold}_{label}")
         for fold, label in product(range(folds), LABELS)
     ]
-    counts = materialize(found.groupBy("feature").agg(*cells))
+    counts = materialize(found.groupBy("feature").agg(*count_by_label(F.col("label")), *cells))
 
     def without(held_out: int) -> Recipe:
-        others = [fold for fold in range(folds) if fold != held_out]
-        sums = [sum((F.col(f"n_{fold}_{label}") for fold in others), F.lit(0)) for label in LABELS]
-        return Recipe(buckets=featurizer.buckets, counts=sums)
+        rest = [F.col(COUNTS[label]) - F.col(f"n_{held_out}_{label}") for label in LABELS]
+        return Recipe(buckets=featurizer.buckets, counts=rest)
 
     recipes = [without(fold) for fold in range(folds)]
     features = featurizer.features(F.col("text"))
@@ -143,7 +150,7 @@ def sweep_min_counts(
 ) -> DataFrame:
     """The size and accuracy of models that leave out the terms seen fewer than so many times."""
     counts = materialize(count_features(featurizer.apply(train)))
-    seen = sum(F.col(name) for name in COUNTS)
+    seen = total_count()
     recipes = [Recipe(buckets=featurizer.buckets, counts=_keeping(seen >= n)) for n in min_counts]
     features = featurizer.features(F.col("text"))
     trials = run_trials(counts, recipes, test.select("label", "text"), features)

@@ -1,39 +1,52 @@
-"""Adding up the weights of each row's features, which is the heavy part of all scoring."""
+"""Adding up the weights of each row's features, which is the heavy part of all scoring.
 
+In SQL this takes a join on every term and a shuffle to bring each row together again. A weight
+table that may be broadcast is therefore applied in place, by one small Arrow function. Of a larger
+table only the commonest features are, and just the rare remainder of each row is joined.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.operators.frames import explode_items
+from tonemill.operators.frames import compute_once, explode_items
 from tonemill.operators.lookups import (
     ROW_OVERHEAD_BYTES,
-    fits_broadcast,
+    broadcast_limit,
     join_lookup,
     with_row_numbers,
 )
 
-# What a key costs in a Python worker beside its characters: its object and its slot in the index.
-_INDEX_OVERHEAD_BYTES = 96
+# Each Python worker holds its own copy, so a whole table gets only a share of the broadcast limit.
+# A part of a table gets less, because its next features are too rare to be worth their memory.
+_WHOLE_SHARE, _PART_SHARE = 1 / 4, 1 / 16
+# What a feature costs there beside its key and weights: an offset, and its result in a search.
+_FEATURE_OVERHEAD_BYTES = 8
 
 
 @dataclass(frozen=True)
 class TableSize:
     """How many features a table has, and how many bytes their keys take together."""
 
-    features: int
-    key_bytes: int
+    features: int = 0
+    key_bytes: int = 0
 
     @staticmethod
     def aggregate() -> Column:
         """An aggregate over a ``feature`` column that yields both fields."""
         key_bytes = F.sum(F.octet_length(F.col("feature").cast("string")))
-        return F.struct(F.count("feature"), F.coalesce(key_bytes, F.lit(0)))
+        return F.struct(F.count("feature"), F.zeroifnull(key_bytes))
+
+    def __add__(self, other: TableSize) -> TableSize:
+        return TableSize(self.features + other.features, self.key_bytes + other.key_bytes)
 
     def bytes_with(self, bytes_per_feature: int) -> int:
         return self.key_bytes + self.features * bytes_per_feature
@@ -42,70 +55,103 @@ class TableSize:
 class WeightTable:
     """A table with ``width`` numbers in ``weights`` for each ``feature``.
 
-    If its size allows a broadcast, rows are summed where they are, without a shuffle, and they may
-    be a stream. A larger table is joined and never leaves the executors.
+    Its column ``seen`` tells how common a feature is. That steers the plan, never the result.
     """
 
     def __init__(self, table: DataFrame, width: int, size: TableSize):
-        self.table = table.where(F.col("feature").isNotNull()).select("feature", "weights")
+        self.table = table.where(F.col("feature").isNotNull()).select("feature", "weights", "seen")
         self.width = width
         self.size = size
 
     def sum_over(self, rows: DataFrame, features: Column, output: str) -> DataFrame:
-        """Add an array of the ``width`` sums, followed by the number of features in the row.
+        """Add a column for ``unpack``. A feature that the table lacks adds nothing to the sums.
 
-        A feature that the table lacks adds nothing to the sums.
+        The rows may be a stream if the whole table can be broadcast.
         """
-        in_worker = self.size.bytes_with(8 * self.width + _INDEX_OVERHEAD_BYTES)
-        if not fits_broadcast(rows.sparkSession, in_worker):
-            return self._sum_by_join(rows, features, output)
-        # Spark cannot plan a Python function whose argument has nested lambdas. Exploding a list of
-        # one makes the argument a plain column.
-        listed = rows.withColumn(output, F.explode(F.array(features)))
-        return listed.withColumn(output, _summing_function(self._broadcast)(output))
+        sum_in_place, rare = self._parts
+        # Spark cannot plan a Python function whose argument still has nested lambdas in it.
+        summed = compute_once(rows, output, features).withColumn(output, sum_in_place(output))
+        sums, left_over = F.col(output)["sums"], F.col(output)["left_over"]
+        if rare is None:
+            return summed.withColumn(output, sums)
+
+        numbered = with_row_numbers(summed)
+        occurrences = explode_items(numbered, left_over, "feature", ["_row"])
+        size = self.size.bytes_with(8 * self.width + ROW_OVERHEAD_BYTES)
+        found = join_lookup(occurrences, rare, ["feature"], size=size)
+        more = F.array(*[F.sum(F.col("weights")[at]) for at in range(self.width)])
+        joined = numbered.join(found.groupBy("_row").agg(more.alias("_more")), "_row", "left")
+        totals = F.transform(sums, lambda value, at: value + F.zeroifnull(F.get("_more", at)))
+        return joined.withColumn(output, totals).drop("_row", "_more")
 
     def unpack(self, output: str) -> tuple[list[Column], Column]:
-        """The sums and the number of features in a column that ``sum_over`` has added."""
+        """The ``width`` sums and the row's number of features, from the column of ``sum_over``."""
         return [F.col(output)[at] for at in range(self.width)], F.col(output)[self.width]
 
     @cached_property
-    def _broadcast(self) -> Broadcast:
-        table = self.table.toArrow()
-        keys = pd.Index(table["feature"].to_numpy())
-        # A last column of zeros serves the unknown features, which the index reports as -1.
-        weights = np.zeros((self.width, len(keys) + 1))
-        flat = table["weights"].combine_chunks().flatten().to_numpy()
-        weights[:, :-1] = flat.reshape(-1, self.width).T
-        return self.table.sparkSession.sparkContext.broadcast((keys, weights))
-
-    def _sum_by_join(self, rows: DataFrame, features: Column, output: str) -> DataFrame:
-        numbered = with_row_numbers(rows.withColumn("_features", features))
-        occurrences = explode_items(numbered, F.col("_features"), "feature", ["_row"])
-        size = self.size.bytes_with(8 * self.width + ROW_OVERHEAD_BYTES)
-        known = join_lookup(occurrences, self.table, ["feature"], size=size)
-        totals = F.array(*[F.sum(F.col("weights")[at]) for at in range(self.width)])
-        sums = known.groupBy("_row").agg(totals.alias("_found"))
-        found = F.coalesce("_found", F.array_repeat(F.lit(0.0), self.width))
-        count = F.coalesce(F.array_size("_features"), F.lit(0)).cast("double")
-        return (
-            numbered.join(sums, "_row", "left")
-            .withColumn(output, F.array_append(found, count))
-            .drop("_row", "_features", "_found")
-        )
-
-
-def _summing_function(broadcast: Broadcast):
-    # The function refers to nothing in this package, so executors need not have it installed.
-    def sum_weights(lists: pa.Array) -> pa.Array:
+    def _parts(self):
+        """The function that sums the broadcast features, and the table of all others, if any."""
+        limit = broadcast_limit(self.table.sparkSession)
+        per_feature = 8 * self.width + _FEATURE_OVERHEAD_BYTES
+        if self.size.bytes_with(per_feature) <= limit * _WHOLE_SHARE:
+            return _summing_function(self.table, self.width, is_whole=True), None
+        band = F.floor(F.log2(F.col("seen") + 1))
+        bands = self.table.groupBy(band).agg(TableSize.aggregate()).collect()
+        total, common = TableSize(), []
+        for number, size in sorted(bands, reverse=True):
+            total += TableSize(*size)
+            if total.bytes_with(per_feature) <= limit * _PART_SHARE:
+                common.append(number)
+        is_common = band.isin(common)
+        function = _summing_function(self.table.where(is_common), self.width, is_whole=False)
+        return function, self.table.where(~is_common).drop("seen")
+
+
+def _summing_function(table: DataFrame, width: int, is_whole: bool):
+    """Broadcast a table of checked size, and return a function that applies it to feature lists."""
+    collected = table.select("feature", "weights").toArrow()
+    matrix = collected["weights"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    context = table.sparkSession.sparkContext
+    broadcast = context.broadcast((collected["feature"].combine_chunks(), matrix))
+
+    # These refer to nothing in the package, so executors need not have it installed.
+    def sum_weights(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """Gather batches until their features outweigh the cost of one pass over the keys."""
+        keys, _ = broadcast.value
+        pending, n_features = [], 0
+        for lists in batches:
+            pending.append(lists)
+            n_features += len(lists) + len(lists.values)
+            if 4 * n_features >= len(keys):
+                yield sum_batch(pa.concat_arrays(pending))
+                pending, n_features = [], 0
+        if pending:
+            yield sum_batch(pa.concat_arrays(pending))
+
+    def sum_batch(lists: pa.Array) -> pa.Array:
         keys, weights = broadcast.value
-        encoded = lists.flatten().dictionary_encode()
-        distinct = keys.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))
-        positions = distinct[encoded.indices.to_numpy()]
+        features = lists.flatten()
+        encoded = features.dictionary_encode()
+        # The keys are searched for in the batch, not the reverse, so a worker keeps no index.
+        in_batch = pc.index_in(keys, value_set=encoded.dictionary)
+        key_of = np.full(len(encoded.dictionary), -1)
+        key_of[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid()).to_numpy()
+        positions = key_of[encoded.indices.to_numpy()]
+
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         owners = np.repeat(np.arange(len(lists)), lengths)
-        sums = [np.bincount(owners, column[positions], len(lists)) for column in weights]
-        values = np.column_stack([*sums, lengths]).astype("float64").ravel()
-        offsets = np.arange(0, values.size + 1, len(weights) + 1, dtype="int32")
-        return pa.ListArray.from_arrays(offsets, values)
-
-    return F.arrow_udf(sum_weights, "array<double>")
+        known = positions >= 0
+        rows, found = owners[known], weights[positions[known]]
+        sums = [np.bincount(rows, column, len(lists)) for column in found.T]
+        values = np.column_stack([*sums, lengths]).astype("float64")
+
+        missed = np.flatnonzero(~known & (not is_whole))
+        bounds = np.arange(len(lists) + 1)
+        results = [
+            pa.ListArray.from_arrays(bounds * values.shape[1], values.ravel()),
+            pa.ListArray.from_arrays(owners[missed].searchsorted(bounds), features.take(missed)),
+        ]
+        return pa.StructArray.from_arrays(results, ["sums", "left_over"])
+
+    feature_type = table.schema["feature"].dataType.simpleString()
+    return F.arrow_udf(sum_weights, f"sums array<double>, left_over array<{feature_type}>")

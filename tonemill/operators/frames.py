@@ -12,6 +12,15 @@ from pyspark.sql.types import StructType
 Key = Column | str
 
 
+def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a costly value that later steps must see as a plain column.
+
+    Spark copies a column's expression into every filter and function that uses it, but it does not
+    look through an explode.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def explode_items(rows: DataFrame, items: Column, name: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row with the columns ``keep`` and ``name`` for each non-null element of an array.
 

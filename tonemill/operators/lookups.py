@@ -16,7 +16,7 @@ from tonemill.sources.scratch import materialize
 
 # Session settings: the most memory that a broadcast table may take, and the most entries that a
 # word list may have to become part of an expression.
-BROADCAST_BYTES, DEFAULT_BROADCAST_BYTES = "spark.tonemill.broadcastBytes", 256 << 20
+BROADCAST_BYTES = "spark.tonemill.broadcastBytes"
 INLINE_ENTRIES, DEFAULT_INLINE_ENTRIES = "spark.tonemill.inlineEntries", 50_000
 
 # What a row costs in a join's hash table beside its values.
@@ -25,9 +25,16 @@ ROW_OVERHEAD_BYTES = 64
 _HOT_ONE_IN = 5_000
 
 
-def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether that many bytes may be sent to every executor."""
-    return size <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that a broadcast may take: by default 1/16 of the smallest heap, at most 1 GiB."""
+    configured = spark.conf.get(BROADCAST_BYTES, None)
+    if configured is not None:
+        return int(configured)
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    context = spark._jsc.sc()
+    if not context.isLocal():
+        heap = min(heap, context.executorMemory() << 20)
+    return min(heap // 16, 1 << 30)
 
 
 def collect_if_small(table: DataFrame) -> list[Row] | None:
@@ -55,18 +62,22 @@ def join_lookup(
     Both sides may be read more than once, so they should be cheap to compute. Pass the table's
     ``size`` in bytes if it is known.
     """
-    keys = list(keys)
-    if fits_broadcast(facts.sparkSession, measure(table) if size is None else size):
+    spark, keys = facts.sparkSession, list(keys)
+    size, limit = measure(table) if size is None else size, broadcast_limit(spark)
+    if size <= limit:
         return facts.join(F.broadcast(table), keys, how)
+    # Hashing spares the sort of the facts, but only a sort can spill.
+    per_task = size / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffled = table.hint("shuffle_hash" if per_task <= limit / 4 else "merge")
 
     # The hash only decides which way a row takes, so a collision cannot change the result.
     route = f"xxhash64({', '.join(keys)})"
     frequent = frequent_items(facts.selectExpr(f"{route} AS route"), "route", _HOT_ONE_IN).collect()
     if not frequent:
-        return facts.join(table.hint("merge"), keys, how)
+        return facts.join(shuffled, keys, how)
     is_hot = F.expr(f"{route} IN ({', '.join(f'{row.route}L' for row in frequent)})")
     hot = facts.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
-    return hot.unionByName(facts.where(~is_hot).join(table.hint("merge"), keys, how))
+    return hot.unionByName(facts.where(~is_hot).join(shuffled, keys, how))
 
 
 def with_row_numbers(rows: DataFrame) -> DataFrame:

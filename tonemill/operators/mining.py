@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions.arrays import join_words, ngrams
-from tonemill.functions.labels import COUNTS, count_by_label, label_heading
+from tonemill.functions.labels import COUNTS, count_by_label, label_heading, total_count
 from tonemill.functions.text import count_words
 from tonemill.functions.times import utc_day
 from tonemill.operators.frames import explode_items, top_rows_by, union_all, word_positions
@@ -28,7 +28,7 @@ def phrases_by_label(rows: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     counts = found.groupBy("phrase").agg(*count_by_label(F.col("label")))
     per_label = counts.select(
         "phrase",
-        sum(F.col(name) for name in COUNTS).alias("total"),
+        total_count().alias("total"),
         F.posexplode(F.array(*COUNTS)).alias("label", "n"),
     )
     ranked = top_rows_by(per_label.where(F.col("n") > 0), ["label"], by_count(), limit)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions import text
+from tonemill.operators.frames import compute_once
 from tonemill.operators.lookups import WordMap
 from tonemill.operators.posts import ENGLISH, in_language
 
@@ -26,9 +27,7 @@ class Topics:
         words = text.matches(text.lower(F.col("text")), text.WORD)
         per_word = self._topics.translate(rows, words, "topics")
         topics = F.sort_array(F.array_distinct(F.flatten(F.array_compact("topics"))))
-        # As a plain filter, the condition would be pushed down and split each text a second time.
-        if_any = F.filter(F.array(topics), lambda found: F.size(found) > 0)
-        return per_word.withColumn("topics", F.explode(if_any))
+        return compute_once(per_word, "topics", topics).where(F.size("topics") > 0)
 
     def by_topic(self, rows: DataFrame) -> DataFrame:
         """Each row once for every ``topic`` that it mentions."""

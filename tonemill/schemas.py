@@ -15,7 +15,9 @@ LABELED_POSTS = (
     "author string, text string"
 )
 CORPUS_LINES = "line_id bigint, file_name string, line string"
-CORPUS_FIELDS = ("label", "post_id", "posted", "search_term", "author", "text")
+CORPUS_RECORD = (
+    "label string, post_id string, posted string, search_term string, author string, text string"
+)
 ARCHIVE = "post_id bigint, label double, text string, dtm timestamp, loc string"
 DOCUMENTS = "doc_id bigint, text string, lang string"
 KEYWORDS = "keyword string, topic string"

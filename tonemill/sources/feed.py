@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill import schemas
+from tonemill.operators.frames import compute_once
 from tonemill.sources.parquet import batch_limit
 
 POST, IGNORED, BROKEN = "post", "ignored", "broken"
@@ -35,9 +36,8 @@ def _with_message(lines: DataFrame) -> DataFrame:
     checksum = F.xxhash64(line)
     wrapped = F.concat(F.lit("["), line, F.lit(","), checksum.cast("string"), F.lit("]"))
     complete = F.try_variant_get("_message", "$[1]", "bigint") == checksum
-    return lines.withColumn("_message", F.try_parse_json(wrapped)).withColumn(
-        "_message", F.when(complete, _part("[0]"))
-    )
+    parsed = lines.withColumn("_message", F.try_parse_json(wrapped))
+    return compute_once(parsed, "_message", F.when(complete, _part("[0]")))
 
 
 def _part(path: str) -> Column:
@@ -56,20 +56,17 @@ def decode_feed(lines: DataFrame) -> DataFrame:
     """
     typed = F.col("_typed")
     created_at = typed["created_at"]
-    fields = (
-        _with_message(lines)
-        .withColumn("_typed", F.try_variant_get("_message", "$", schemas.FEED_MESSAGE))
-        .withColumns(
-            {
-                "post_id": typed["id"],
-                "author_id": typed["user"]["id"],
-                "created_at": F.when(created_at.rlike(_INSTANT), created_at.try_cast("timestamp")),
-                "lang": typed["lang"],
-                "lat": typed["geo"]["lat"],
-                "lon": typed["geo"]["lon"],
-                "text": typed["text"],
-            }
-        )
+    message = F.try_variant_get("_message", "$", schemas.FEED_MESSAGE)
+    fields = compute_once(_with_message(lines), "_typed", message).withColumns(
+        {
+            "post_id": typed["id"],
+            "author_id": typed["user"]["id"],
+            "created_at": F.when(created_at.rlike(_INSTANT), created_at.try_cast("timestamp")),
+            "lang": typed["lang"],
+            "lat": typed["geo"]["lat"],
+            "lon": typed["geo"]["lon"],
+            "text": typed["text"],
+        }
     )
     is_post = F.col("created_at").isNotNull() & _is_integer(".id") & _is_integer(".user.id")
     is_blank = F.col("line").isNull() | ~F.col("line").rlike(r"\S")
