@@ -10,11 +10,15 @@ from tests import plain
 from tests.support import assert_rows, rows, run_sql, stored
 from tonemill.functions.arrays import hash_bucket
 from tonemill.models.features import DEFAULT_BUCKETS
+from tonemill.operators.context_lemmas import ContextLemmatizer
+from tonemill.operators.themes import discover_themes
 from tonemill.plans import evaluation, jobs, opinions, scoring, text, training
 from tonemill.plans import sql_parts as sql
 from tonemill.plans.evaluation_sql import SCORE_HOLDOUT
+from tonemill.plans.inputs import Inputs
 from tonemill.plans.selection_sql import SCAN_LABELED_CSV
 from tonemill.plans.text_sql import LEMMATIZE
+from tonemill.sources.word_lists import irregular_forms
 
 
 @pytest.fixture(scope="module")
@@ -150,11 +154,31 @@ def test_confidence_quantiles_are_within_one_percent_in_rank(spark, larger):
 
 
 def test_themes_account_for_every_archived_post(spark, tables):
-    labels = Counter(row["label"] for row in stored(tables, "scored_archive"))
-    found = opinions.opinion_themes(spark, tables).toArrow().to_pydict()
-    assert sum(found["n_posts"]) == labels.total()
-    mix = [sum(found[name]) for name in ("n_negative", "n_positive", "n_neutral")]
-    assert mix == [labels[0], labels[1] + labels[4], labels[2]]
+    lemmas = {row["form"]: row["lemma"] for row in stored(tables, "lemma_forms")}
+    archive = Inputs(spark, tables).archive_words
+    themes = rows(discover_themes(archive.repartition(7), n_shown=400).select("theme", "phrases"))
+    theme_of = {phrase: theme for theme, listed in themes if theme for phrase in listed.split(", ")}
+    stop, mixes = stop_list(tables), defaultdict(Counter)
+    for post in stored(tables, "scored_archive"):
+        pairs = plain.runs(plain.phrase_words(post["text"], lemmas, stop), 2)
+        for theme in {theme_of[pair] for pair in pairs if pair in theme_of} or {None}:
+            mixes[theme][post["label"]] += 1
+    expected = [(theme, n.total(), n[0], n[1] + n[4], n[2]) for theme, n in mixes.items()]
+    assert len(expected) > 5
+    assert_rows(opinions.opinion_themes(spark, tables).drop("phrases", "net"), expected)
+
+
+def test_context_lemmas_recover_a_withheld_dictionary(spark, larger):
+    withheld = {row["form"]: row["lemma"] for row in stored(larger, "lemma_forms")}
+    texts = Inputs(spark, larger).read("scored_archive").select("text")
+    found = rows(ContextLemmatizer(irregular_forms(spark)).with_lemmas(texts))
+    hits = [
+        withheld[token] in lemmas.split()
+        for written, lemmas in found
+        for token in plain.tokens(written)
+        if token in withheld
+    ]
+    assert sum(hits) / len(hits) > 0.9
 
 
 def test_context_lemmas_keep_every_post_and_mostly_agree_with_the_dictionary(spark, tables):

@@ -206,6 +206,7 @@ def test_a_ready_made_query_keeps_its_result_and_its_model(spark, tonemill, tabl
         ("score-authors --posts @posts --model @saved", "required: --archive"),
         ("score-authors --posts @posts --model @saved --archive @a", "Give --captures"),
         ("summarize --archive @old --model @none --report @out", "No model was found"),
+        ("compact --archive @none --output @out", "Path does not exist"),
         ("compact --archive @old --output @old", "already exists"),
     ],
 )

@@ -21,6 +21,7 @@ def test_a_words_role_picks_its_lemma(spark, table):
         ),
         "They stopped charging": "they stop charge",
         "He tried, it rattled": "he try it rattle",
+        "Comparing prices. Update announced for May": "compare price update announce for may",
         "We hoped for hope": "we hope for hope",
         "A larger charger got bigger": "a large charger get big",
         "The news always has nothing on the status": "the news always have nothing on the status",
@@ -50,7 +51,7 @@ def test_themes_recover_planted_subjects_despite_a_mass_repost(table):
         for _ in range(100 + label)
     ]
     posts += [posts[0]] * 300 + [(None, []), (1, ["unique"])]
-    themes = discover_themes(table(posts, "label int, words array<string>"), n_themes=3)
+    themes = discover_themes(table(posts, "label int, words array<string>"))
     found = rows(
         themes.select("theme", "n_posts", "n_negative", "n_positive", "n_neutral", "phrases")
     )

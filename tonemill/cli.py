@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -289,11 +290,11 @@ def _query(o: _Options) -> DataFrame | None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. A mistake in its options or folders ends it with a one-line message."""
+    """Run one command. A mistake in its options or folders ends it with a message."""
     options = _parser.parse_args(arguments, _Options())
     try:
         result = options.action(options)
-    except (ValueError, FileExistsError) as error:
+    except (ValueError, FileExistsError, AnalysisException) as error:
         sys.exit(f"tonemill: {error}")
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -32,6 +32,12 @@ from tonemill.sources.scratch import materialize
 
 _PLURAL, _PARTICIPLE, _DEGREE = "plural", "participle", "degree"
 
+# Stem endings that have lost a silent e, as in charging, rattled, saving, comparing and making.
+_BEFORE_SILENT_E = (
+    r"\w[dr]g|\w[bcdfgkptz]l|\w[aeiou][sz]|\w\w[cuv]"
+    r"|[^aeiou](?:a[dgkmprt]|i[bdklnpr]|o[dkt]|u[dlmrt])"
+)
+
 # English spelling rules as (inflection, pattern, base). Without other evidence the first one wins.
 # The look-aheads demand a vowel before the ending, which spares words like 'bring' and 'shed'.
 _RULES = (
@@ -41,7 +47,7 @@ _RULES = (
     (_PLURAL, r"(\w+[sz]|\w+o)es", "$1"),
     (_PARTICIPLE, r"(\w{2,})ied", "$1y"),
     (_PARTICIPLE, r"(\w+[aeiou]([bdgmnprt]))\2(?:ed|ing)", "$1"),
-    (_PARTICIPLE, r"(\w+(?:[^aeiou]at|[bcdfgkptz]l|iz|c|[dr]g|[lr]v|[aeiou]s))(?:ed|ing)", "$1e"),
+    (_PARTICIPLE, rf"(\w*(?:{_BEFORE_SILENT_E}))(?:ed|ing)", "$1e"),
     (_PARTICIPLE, r"(?=[^aeiouy]*+\w{3})(\w{2,}[^e])ed", "$1"),
     (_PARTICIPLE, r"(?=[^aeiouy]*+\w{4})(\w{2,})ing", "$1"),
     (_PARTICIPLE, r"(?=[^aeiouy]*+\w{3})(\w+[^e]e)d", "$1"),
@@ -187,7 +193,7 @@ def _lexicon(vocabulary: DataFrame, stop_words: Collection[str]) -> DataFrame:
         OPEN: F.when(usual == ADJECTIVE, adjective)
         .when(usual == VERB, verb)
         .when(usual == NOUN, noun)
-        .otherwise(reduced(plural | backed)),
+        .otherwise(reduced(plural | backed | word.endswith("ed"))),
     }
     lemmas = entries.select("word", F.array(*[by_role[role] for role in ROLES]).alias("value"))
     return lemmas.where(F.exists("value", lambda lemma: lemma != word))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.labels import confidence, label_heading
@@ -19,15 +19,11 @@ def classify_phrases(phrases: DataFrame, model: Classifier) -> DataFrame:
     )
 
 
-def list_phrases() -> Column:
-    """An aggregate that joins a group's few ranked phrases in the order of their ``rank``."""
-    ordered = F.sort_array(F.collect_list(F.struct("rank", "phrase")))
-    return F.array_join(ordered["phrase"], ", ").alias("phrases")
-
-
 def group_opinions(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per polarity with its leading ``phrases`` and their summed count ``n``."""
-    return classified.groupBy(*by, "polarity").agg(list_phrases(), F.sum("n").alias("n"))
+    """One row per polarity with its few leading ``phrases`` by rank, and their total ``n``."""
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "phrase")))
+    phrases = F.array_join(ranked["phrase"], ", ").alias("phrases")
+    return classified.groupBy(*by, "polarity").agg(phrases, F.sum("n").alias("n"))
 
 
 def summarize_opinions(

@@ -1,119 +1,96 @@
-"""Discovering themes: groups of posts that share their wording, found without any keyword list."""
+"""Discovering what posts talk about, without any keyword list.
+
+A short post often touches several subjects, so clusters of whole posts come out blurred. A theme is
+a group of set phrases instead that are used in similar surroundings, such as 'keep die' and 'keep
+crash'. A post counts for every theme of which it has a phrase.
+"""
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.functions.arrays import dictionary
+from tonemill.functions.arrays import dictionary, join_words, ngrams
 from tonemill.functions.labels import COUNTS, count_by_label, net_polarity, sum_counts
-from tonemill.functions.vectors import sparse_vector
-from tonemill.operators.frames import explode_items, top_rows, top_rows_by
-from tonemill.operators.opinions import list_phrases
-from tonemill.operators.phrases import phrase_occurrences
+from tonemill.operators.frames import top_rows, word_positions
+from tonemill.operators.mining import collocations
 from tonemill.sources.scratch import materialize
 
-_UNCLUSTERED = -1
-# Asked for just the themes, k-means often splits one subject and joins two others. It is asked for
-# more clusters instead, which are then merged.
-_CLUSTERS_PER_THEME = 3
-_PASSES = 10
+# A phrase's surroundings reach this many words to either side.
+_REACH = 2
+_MIN_USES = 3
 
 
 def discover_themes(
-    rows: DataFrame, n_themes: int = 16, n_phrases: int = 8, n_words: int = 2000, seed: int = 1
+    rows: DataFrame, n_phrases: int = 400, similarity: float = 0.2, n_shown: int = 8
 ) -> DataFrame:
-    """Cluster rows of ``words`` and ``label``, and describe each cluster.
+    """The themes in rows of ``words`` and ``label``, numbered from 1 by their ``n_posts``.
 
-    Texts are compared by the cosine of their ``n_words`` most common words, weighted by rarity.
-    Copies of a text shape the themes once, so a mass repost cannot bend them, but all of them count
-    in ``n_posts`` and in the polarity mix. Themes are numbered from 1 by size. Rows that have none
-    of those words are reported under a null theme, so the sizes add up to the input.
+    Themes are formed from the ``n_phrases`` strongest set phrases; a higher ``similarity`` gives
+    more and narrower ones. Each lists its ``n_shown`` leading phrases and its polarity mix. Copies
+    of a text shape the themes once, so a mass repost cannot bend them, but they all count in the
+    mix. The rows that touch no theme are reported under a null one.
     """
     texts = materialize(
         rows.groupBy("words").agg(F.count("*").alias("n_posts"), *count_by_label(F.col("label")))
     )
-    clustered = materialize(_cluster(texts, _word_weights(texts, n_words), n_themes, seed))
-    sizes = clustered.groupBy("cluster").agg(F.sum("n_posts").alias("n_posts"), *sum_counts())
-    described = sizes.join(_typical_phrases(clustered, n_themes, n_phrases), "cluster", "left")
-
-    unclustered = F.col("cluster") == _UNCLUSTERED
-    ranked = top_rows(described, [unclustered, -F.col("n_posts"), F.col("phrases")], n_themes + 1)
-    return ranked.select(
-        F.when(~unclustered, F.col("rank")).alias("theme"),
-        "phrases",
-        "n_posts",
-        *COUNTS,
-        net_polarity().alias("net"),
-    )
-
-
-def _word_weights(texts: DataFrame, n_words: int) -> dict[str, float]:
-    """The inverse document frequency of the commonest words that can tell texts apart."""
-    n_texts = texts.count()
-    counts = explode_items(texts, F.array_distinct("words"), "word").groupBy("word").count()
-    telling = counts.where(F.col("count").between(2, n_texts - 1) & F.col("word").rlike("[a-z]{2}"))
-    commonest = telling.orderBy(F.desc("count"), "word").limit(n_words).collect()
-    return {word: math.log(n_texts / count) for word, count in commonest}
-
-
-def _cluster(texts: DataFrame, weights: dict[str, float], n_themes: int, seed: int) -> DataFrame:
-    entries = {word: {"at": at, "weight": weights[word]} for at, word in enumerate(weights)}
-    entry_of = dictionary(entries, "struct<at: int, weight: double>")
-    known = F.sort_array(F.array_compact(F.transform(F.array_distinct("words"), entry_of)))
-    vector = sparse_vector(len(weights), F.col("known.at"), F.col("known.weight"))
-    vectors = texts.withColumn("known", known).select(
-        *texts.columns, F.when(F.size("known") > 0, vector).alias("features")
-    )
-    # A fixed row order makes the seeded choice of the first centres repeatable.
-    vectors = materialize(vectors.sortWithinPartitions("words"))
-
-    has_features = F.col("features").isNotNull()
-    clustered = vectors.where(~has_features).withColumn("cluster", F.lit(_UNCLUSTERED))
-    if weights:
-        clustered = clustered.unionByName(_k_means(vectors.where(has_features), n_themes, seed))
-    return clustered.drop("features")
-
-
-def _k_means(vectors: DataFrame, n_themes: int, seed: int) -> DataFrame:
-    fitted = KMeans(
-        k=_CLUSTERS_PER_THEME * n_themes,
-        seed=seed,
-        maxIter=_PASSES,
-        distanceMeasure="cosine",
-        predictionCol="cluster",
-    ).fit(vectors)
-    merged = _merge_clusters(fitted.clusterCenters(), fitted.summary.clusterSizes, n_themes)
-    return fitted.transform(vectors).withColumn("cluster", F.lit(merged)[F.col("cluster")])
-
-
-def _merge_clusters(centres: Sequence[np.ndarray], sizes: Sequence[int], wanted: int) -> list[int]:
-    """Each centre's group, after joining the two groups that lose least until few enough remain."""
-    sums = np.array(centres) * np.array(sizes)[: len(centres), None]
-    groups = np.arange(len(centres))
-    while len(sums) > wanted:
-        products = sums @ sums.T
-        squares = np.diag(products)
-        apart = np.add.outer(np.sqrt(squares), np.sqrt(squares))
-        loss = apart - np.sqrt(np.add.outer(squares, squares) + 2 * products)
-        np.fill_diagonal(loss, np.inf)
-        kept, joined = sorted(np.unravel_index(loss.argmin(), loss.shape))
-        sums[kept] += sums[joined]
-        sums = np.delete(sums, joined, axis=0)
-        groups = np.where(groups == joined, kept, groups - (groups > joined))
-    return groups.tolist()
-
-
-def _typical_phrases(clustered: DataFrame, n_themes: int, n_phrases: int) -> DataFrame:
-    """The word pairs that are both frequent in a cluster and rare outside it."""
-    found = phrase_occurrences(clustered, ["cluster"], shortest=2)
-    inside = F.array(*[F.count_if(F.col("cluster") == cluster) for cluster in range(n_themes)])
-    counts = found.groupBy("phrase").agg(inside.alias("inside"), F.count("*").alias("total"))
-    per_cluster = counts.select("phrase", "total", F.posexplode("inside").alias("cluster", "n"))
-    typicality = F.col("n") * (F.col("n") / F.col("total"))
-    order = [F.desc(typicality), "phrase"]
-    ranked = top_rows_by(per_cluster.where(F.col("n") > 0), ["cluster"], order, n_phrases)
-    return ranked.groupBy("cluster").agg(list_phrases())
+    phrases = _set_phrases(texts, n_phrases)
+    groups = _link(_surroundings(texts, phrases), similarity)
+    titles = {
+        phrases[member]: ", ".join(phrases[leader] for leader in group[:n_shown])
+        for group in groups
+        for member in group
+    }
+
+    per_pair = F.transform(ngrams(F.col("words"), 2, 2), dictionary(titles, "string"))
+    touched = F.array_distinct(F.array_compact(per_pair))
+    members = texts.withColumn("phrases", F.explode_outer(touched))
+    sizes = members.groupBy("phrases").agg(F.sum("n_posts").alias("n_posts"), *sum_counts())
+    title = F.col("phrases")
+    ranked = top_rows(sizes, [title.isNull(), -F.col("n_posts"), title], len(groups) + 1)
+    theme = F.when(title.isNotNull(), F.col("rank")).alias("theme")
+    return ranked.select(theme, "phrases", "n_posts", *COUNTS, net_polarity().alias("net"))
+
+
+def _set_phrases(texts: DataFrame, limit: int) -> list[str]:
+    """The word pairs that are both frequent and far from chance, the strongest first."""
+    pairs = collocations(texts, _MIN_USES)
+    readable = pairs.where(F.col("phrase").rlike(r"\A[a-z]{2}\w* [a-z]{2}") & (F.col("lift") > 1))
+    strongest = readable.orderBy(F.desc(F.col("n") * F.log("lift")), "phrase").limit(limit)
+    return [row.phrase for row in strongest.collect()]
+
+
+def _surroundings(texts: DataFrame, phrases: Sequence[str]) -> np.ndarray:
+    """For each phrase, how often each of the phrases' words stands in or near it."""
+    words = sorted({word for phrase in phrases for word in phrase.split()})
+
+    def position_in(items: Sequence[str], item: Column) -> Column:
+        return dictionary({known: at for at, known in enumerate(items)}, "int")(item)
+
+    padded = F.concat(F.array_repeat(F.lit(""), _REACH), "words")
+    positions, window = word_positions(texts, padded, 2 * _REACH + 2)
+    phrase = position_in(phrases, join_words(window[_REACH : _REACH + 2]))
+    uses = positions.withColumn("phrase", phrase).dropna(subset="phrase")
+    near = uses.select("phrase", F.explode(F.array(*window)).alias("word"))
+    cells = near.withColumn("word", position_in(words, F.col("word"))).dropna()
+
+    counts = np.zeros((len(phrases), len(words)))
+    for row, column, count in cells.groupBy("phrase", "word").count().collect():
+        counts[row, column] = count
+    return counts
+
+
+def _link(surroundings: np.ndarray, similarity: float) -> list[list[int]]:
+    """Join the two closest groups of phrases for as long as their mean cosine is high enough."""
+    groups = [[at] for at in range(len(surroundings))]
+    directions = surroundings / np.linalg.norm(surroundings, axis=1, keepdims=True)
+    closeness = directions @ directions.T
+    np.fill_diagonal(closeness, -np.inf)
+    while closeness.max(initial=-np.inf) >= similarity:
+        kept, joined = pair = list(np.unravel_index(closeness.argmax(), closeness.shape))
+        merged = np.average(closeness[pair], axis=0, weights=[len(groups[at]) for at in pair])
+        closeness[kept] = closeness[:, kept] = merged
+        closeness[joined] = closeness[:, joined] = -np.inf
+        groups[kept], groups[joined] = groups[kept] + groups[joined], []
+    return [sorted(group) for group in groups if group]
