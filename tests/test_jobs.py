@@ -192,6 +192,16 @@ def test_model_versions_from_batches_and_streams_reach_the_scorer(spark, tonemil
     assert rows(archived.select("model_version", "label")) == [(2, 2.0)] * 3
 
 
+def test_a_trained_model_can_be_published_and_then_updated(spark, tonemill, folder):
+    labeled = arrow_table([(1, 2, None, None, None, None, "box")], schemas.LABELED_POSTS)
+    pq.write_table(labeled, folder / "new.parquet")
+    with pytest.raises(SystemExit, match="is a single model"):
+        tonemill("update-model --examples @new.parquet --model @saved --change more")
+    tonemill("publish-model --model @saved --output @models --change first")
+    tonemill("update-model --examples @new.parquet --model @models --change more")
+    assert NaiveBayes.load(spark, str(folder / "models")).totals.examples == [2, 2, 2]
+
+
 def test_a_ready_made_query_keeps_its_result_and_its_model(spark, tonemill, tables, tmp_path):
     tonemill(f"query --name tune_ngram_smoothing --tables {tables} --output @out")
     [best] = spark.read.parquet(str(tmp_path / "out/result")).where("is_best").collect()

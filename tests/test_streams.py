@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_matches_sql, assert_rows, at, rows
+from tests.support import arrow_table, assert_matches_sql, assert_rows, at, rows, settings
 from tonemill import schemas
 from tonemill.models.features import Featurizer
 from tonemill.models.naive_bayes import NaiveBayes
 from tonemill.models.store import ModelStore
 from tonemill.operators.examples import rejected_examples
+from tonemill.operators.lookups import INLINE_ENTRIES
 from tonemill.plans import jobs_sql, streams_sql
 from tonemill.plans.inputs import Inputs
 from tonemill.sources.archive import read_archive
@@ -122,10 +123,13 @@ def test_sessions(spark, inputs, saved, deliver_roughly, run, out):
     assert_matches_sql(sessions, streams_sql.STREAM_AUTHOR_SESSIONS, inputs.folder)
 
 
-def test_opinions(spark, inputs, saved, deliver_roughly, run, out):
-    deliver_roughly(
-        "posts", opinions.track_opinions, inputs.topics, inputs.lemmatizer, saved, out, run
-    )
+@pytest.mark.parametrize("inline_entries", [1000, 200], ids=["state store", "joined dictionary"])
+def test_opinions(spark, inputs, saved, deliver_roughly, run, out, inline_entries):
+    with settings(spark, {INLINE_ENTRIES: inline_entries}):
+        lemmatizer = Inputs(spark, inputs.folder).lemmatizer
+        deliver_roughly(
+            "posts", opinions.track_opinions, inputs.topics, lemmatizer, saved, out, run
+        )
     leaders = opinions.read_opinions(spark, out)
     assert_matches_sql(leaders, streams_sql.STREAM_OPINION_SUMMARY, inputs.folder)
     assert len(list(Path(out).glob("version=*"))) == 3

@@ -158,6 +158,12 @@ def _train(o: _Options) -> None:
     print(json.dumps(summary._asdict()))
 
 
+@_command("publish-model", "model output change")
+def _publish_model(o: _Options) -> None:
+    """Make a saved model the latest in a folder of model versions."""
+    ModelStore(o.spark, o.output).publish_saved(o.model, Change(o.change))
+
+
 @_command("update-model", "examples model change", _TEXT)
 def _update_model(o: _Options) -> None:
     """Add newly labelled posts to a folder of model versions."""

@@ -15,7 +15,7 @@ from tonemill.operators.lookups import join_lookup
 from tonemill.operators.posts import first_deliveries
 from tonemill.operators.topics import Topics
 from tonemill.sources.archive import full_records, read_archive
-from tonemill.sources.files import Location, publishing
+from tonemill.sources.files import Location, publishing, write_by_day
 from tonemill.sources.parquet import spread
 
 
@@ -64,12 +64,10 @@ def rescore_archive(spark: SparkSession, model_path: str, source: str, target: s
 def compact_archive(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rewrite an archive with one row per post and one folder per day, and return it.
 
-    A post's row with a time beats one without. Spark sizes the files: it splits a heavy day over
-    several tasks and gives a light one a single file.
+    A post's row with a time beats one without. Posts without any time keep a folder of their own.
     """
     order = [F.asc_nulls_last(name) for name in ("dtm", "label", "text", "loc")]
     posts = first_row_by(read_archive(spark, source), ["post_id"], order)
     with publishing(Location(spark, target)) as draft:
-        by_day = posts.withColumn("day", utc_day(F.col("dtm"))).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(draft.path)
+        write_by_day(posts, utc_day(F.col("dtm")), draft)
     return spark.read.schema(f"{schemas.ARCHIVE}, day date").parquet(target)

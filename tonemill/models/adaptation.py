@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tonemill.functions.labels import COUNTS, PROBABILITIES, sum_counts
 from tonemill.models.naive_bayes import NaiveBayes, occurrences
 from tonemill.operators.posts import with_text
-from tonemill.sources.scratch import materialize
+from tonemill.sources.scratch import temporary
 
 
 def adapt(model: NaiveBayes, unlabeled: DataFrame, passes: int = 5) -> NaiveBayes:
@@ -21,20 +21,19 @@ def adapt(model: NaiveBayes, unlabeled: DataFrame, passes: int = 5) -> NaiveBaye
     """
     if not model.rule.labels:
         return model
-    rows = materialize(model.featurizer.apply(with_text(unlabeled).select("text")))
-    labeled = model.counts.withColumn("known", F.lit(True))
-    # A hashed model has no unknown terms: every bucket belongs to its vocabulary.
-    always_known = F.lit(bool(model.featurizer.buckets))
-
     current = model
-    for _ in range(passes):
-        scored = current.predict(rows, F.col("features"))
-        soft = occurrences(scored, PROBABILITIES).toDF(*COUNTS, "feature")
-        merged = (
-            labeled.unionByName(soft.withColumn("known", always_known))
-            .groupBy("feature")
-            .agg(*sum_counts(), F.bool_or("known").alias("known"))
-        )
-        counts = merged.where("known").drop("known")
-        current = NaiveBayes.from_counts(counts, model.featurizer, model.totals.smoothing)
+    with temporary(model.featurizer.apply(with_text(unlabeled).select("text"))) as rows:
+        for _ in range(passes):
+            current = _refit(model, current.predict(rows, F.col("features")))
     return current
+
+
+def _refit(model: NaiveBayes, scored: DataFrame) -> NaiveBayes:
+    """The model with the probabilities of scored rows added to the counts that it has."""
+    soft = occurrences(scored, PROBABILITIES).toDF(*COUNTS, "feature")
+    # A hashed model has no unknown terms: every bucket belongs to its vocabulary.
+    soft = soft.withColumn("known", F.lit(bool(model.featurizer.buckets)))
+    both = model.counts.withColumn("known", F.lit(True)).unionByName(soft)
+    merged = both.groupBy("feature").agg(*sum_counts(), F.bool_or("known").alias("known"))
+    counts = merged.where("known").drop("known")
+    return NaiveBayes.from_counts(counts, model.featurizer, model.totals.smoothing)

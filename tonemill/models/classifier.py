@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,7 +105,7 @@ class Classifier:
         (folder / _SETTINGS_FILE).write_json(settings)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str):
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """Restore a model from its folder, or the latest one from a folder of versions."""
         folder = _model_folder(spark, path)
         try:
@@ -135,13 +135,18 @@ class Classifier:
         return ScoreRule(**settings["rule"])
 
 
+def is_model_folder(folder: Location) -> bool:
+    """Whether the folder itself holds a saved model."""
+    return (folder / _SETTINGS_FILE).exists()
+
+
 def _model_folder(spark: SparkSession, path: str) -> Location:
     folder = Location(spark, path)
-    if (folder / _SETTINGS_FILE).exists():
+    if is_model_folder(folder):
         return folder
     versions = Versions(spark, path)
     latest = versions.folder(versions.latest().number)
-    if (latest / _SETTINGS_FILE).exists():
+    if is_model_folder(latest):
         return latest
     problem = f"has no {_SETTINGS_FILE}" if folder.exists() else "does not exist"
     raise ModelFolderError(f"No model was found: {path} {problem}")

@@ -13,7 +13,7 @@ from tonemill.functions.vectors import sparse_vector
 from tonemill.models.classifier import Classifier, ScoreRule
 from tonemill.models.features import Featurizer
 from tonemill.models.weights import TableSize
-from tonemill.sources.scratch import materialize
+from tonemill.sources.scratch import temporary
 
 # Every step of the optimizer moves all coefficients to and from each task, so the feature space is
 # narrower than that of naive Bayes.
@@ -31,23 +31,8 @@ def fit_logistic(
     featurizer = replace(featurizer, buckets=featurizer.buckets or _DEFAULT_BUCKETS, binary=True)
     present = examples.select("label", F.sort_array(featurizer.features(F.col("text"))).alias("at"))
     vector = sparse_vector(featurizer.buckets, F.col("at"), F.array_repeat(F.lit(1), F.size("at")))
-    vectors = materialize(present.select("label", vector.alias("features")))
-    class_sizes = dict(sorted(vectors.groupBy("label").count().collect()))
-    labels = list(class_sizes)
-
-    weights = np.zeros((featurizer.buckets, len(LABELS)))
-    bias = dict.fromkeys(labels, 0.0)
-    if len(labels) > 1:
-        # Spark numbers the classes without gaps, whichever labels occur.
-        position = decode_label(F.col("label"), {label: at for at, label in enumerate(labels)})
-        fitted = LogisticRegression(
-            family="multinomial",
-            regParam=penalty / sum(class_sizes.values()),
-            standardization=False,
-            maxIter=max_steps,
-        ).fit(vectors.withColumn("label", position))
-        weights[:, labels] = fitted.coefficientMatrix.toArray().T
-        bias = dict(zip(labels, fitted.interceptVector.toArray().tolist()))
+    with temporary(present.select("label", vector.alias("features"))) as vectors:
+        weights, bias = _optimize(vectors, featurizer.buckets, penalty, max_steps)
 
     used = np.flatnonzero(weights.any(axis=1)).astype("int32")
     columns = {"feature": used} | {f"w{label}": weights[used, label] for label in LABELS}
@@ -58,3 +43,25 @@ def fit_logistic(
     )
     rule = ScoreRule([bias.get(label) for label in LABELS])
     return Classifier(featurizer, table, TableSize(len(used), used.nbytes), rule)
+
+
+def _optimize(
+    vectors: DataFrame, width: int, penalty: float, max_steps: int
+) -> tuple[np.ndarray, dict[int, float]]:
+    """Each feature's weight for every label, and the bias of each label that has examples."""
+    class_sizes = dict(sorted(vectors.groupBy("label").count().collect()))
+    labels = list(class_sizes)
+    weights = np.zeros((width, len(LABELS)))
+    if len(labels) < 2:
+        return weights, dict.fromkeys(labels, 0.0)
+
+    # Spark numbers the classes without gaps, whichever labels occur.
+    position = decode_label(F.col("label"), {label: at for at, label in enumerate(labels)})
+    fitted = LogisticRegression(
+        family="multinomial",
+        regParam=penalty / sum(class_sizes.values()),
+        standardization=False,
+        maxIter=max_steps,
+    ).fit(vectors.withColumn("label", position))
+    weights[:, labels] = fitted.coefficientMatrix.toArray().T
+    return weights, dict(zip(labels, fitted.interceptVector.toArray().tolist()))

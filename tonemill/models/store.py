@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonemill.models.classifier import Classifier
+from tonemill.models.classifier import Classifier, ModelFolderError, is_model_folder
 from tonemill.models.features import Featurizer
 from tonemill.models.naive_bayes import NaiveBayes
+from tonemill.sources.scratch import scratch_scope
 from tonemill.sources.versions import Change, Versions
 
 
@@ -14,18 +15,19 @@ class ModelStore:
     def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
         self._spark = spark
         self._versions = Versions(spark, root, keep)
+        if is_model_folder(self._versions.root):
+            raise ModelFolderError(f"{root} is a single model; publish it to a folder of versions")
         self._loaded: tuple[int, Classifier] | None = None
 
     def path(self, version: int) -> str:
         """The model folder of one version."""
-        return self._versions.folder(version).path
+        return (self._versions.folder(version) if version else self._versions.root).path
 
     def latest(self) -> tuple[int, Classifier]:
         """The newest version's number and model. It is loaded only when it has changed."""
         number = self._versions.latest().number
         if self._loaded is None or self._loaded[0] != number:
-            path = self.path(number) if number else self._versions.root.path
-            self._loaded = number, Classifier.load(self._spark, path)
+            self._loaded = number, Classifier.load(self._spark, self.path(number))
         return self._loaded
 
     def publish(self, model: Classifier, change: Change) -> None:
@@ -35,6 +37,14 @@ class ModelStore:
             with self._versions.publishing(latest, change) as draft:
                 model.write(draft)
 
+    def publish_saved(self, path: str, change: Change) -> None:
+        """Like ``publish``, for a model folder. Naive Bayes keeps its ability to learn."""
+        try:
+            model = NaiveBayes.load(self._spark, path)
+        except ModelFolderError:
+            model = Classifier.load(self._spark, path)
+        self.publish(model, change)
+
     def learn(self, examples: DataFrame, change: Change, start: Featurizer | None = None) -> None:
         """Publish the latest naive Bayes model plus new examples. A repeated change is skipped.
 
@@ -44,10 +54,9 @@ class ModelStore:
         latest = self._versions.latest()
         if latest.contains(change):
             return
-        if latest.number or start is None:
-            path = self.path(latest.number) if latest.number else self._versions.root.path
-            model = NaiveBayes.load(self._spark, path).updated(examples)
-        else:
-            model = NaiveBayes.fit(examples, start)
-        with self._versions.publishing(latest, change) as draft:
+        with scratch_scope(self._spark), self._versions.publishing(latest, change) as draft:
+            if latest.number or start is None:
+                model = NaiveBayes.load(self._spark, self.path(latest.number)).updated(examples)
+            else:
+                model = NaiveBayes.fit(examples, start)
             model.write(draft)

@@ -21,11 +21,11 @@ class Lemmatizer:
         self._dropped = sorted({"", *stop_words} - {text.BREAK})
 
     @cached_property
-    def _dictionary(self) -> WordMap:
+    def dictionary(self) -> WordMap:
         return WordMap(self._forms.toDF("word", "value"))
 
     def _replace_tokens(self, rows: DataFrame, tokens: Column) -> DataFrame:
-        replaced = self._dictionary.translate(
+        replaced = self.dictionary.translate(
             rows, tokens, "lemmas", lambda word, lemma: F.coalesce(lemma, word)
         )
         kept = text.remove_stop_words(F.col("lemmas"), self._dropped)

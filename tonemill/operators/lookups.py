@@ -103,6 +103,11 @@ class WordMap:
         value_type = dict(self._table.dtypes)["value"]
         self._look_up = None if entries is None else dictionary(dict(entries), value_type)
 
+    @property
+    def is_inline(self) -> bool:
+        """Whether the table is small enough to be applied to a stream directly."""
+        return self._look_up is not None
+
     def translate(
         self,
         rows: DataFrame,
@@ -111,7 +116,7 @@ class WordMap:
         result: Callable[[Column, Column], Column] = lambda word, value: value,
     ) -> DataFrame:
         """Add the array of ``result(word, value)``, where an unknown word's value is null."""
-        if self._look_up is not None:
+        if self.is_inline:
             translated = F.transform(words, lambda word: result(word, self._look_up(word)))
             return rows.withColumn(output, F.coalesce(translated, F.array()))
 

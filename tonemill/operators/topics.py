@@ -20,12 +20,12 @@ class Topics:
 
     def __init__(self, keywords: DataFrame):
         by_word = keywords.groupBy(text.lower(F.trim("keyword")).alias("word"))
-        self._topics = WordMap(by_word.agg(F.collect_set("topic").alias("value")))
+        self.keywords = WordMap(by_word.agg(F.collect_set("topic").alias("value")))
 
     def mentioning(self, rows: DataFrame) -> DataFrame:
         """The rows that mention any topic, with the sorted list of those in ``topics``."""
         words = text.matches(text.lower(F.col("text")), text.WORD)
-        per_word = self._topics.translate(rows, words, "topics")
+        per_word = self.keywords.translate(rows, words, "topics")
         topics = F.sort_array(F.array_distinct(F.flatten(F.array_compact("topics"))))
         return compute_once(per_word, "topics", topics).where(F.size("topics") > 0)
 

@@ -9,7 +9,14 @@ from tonemill import schemas
 from tonemill.functions.places import format_place
 from tonemill.functions.times import utc_day
 from tonemill.operators.frames import small_table
-from tonemill.sources.files import Location, draft_folder, read_batches
+from tonemill.sources.files import (
+    DAY_PREFIX,
+    Location,
+    day_folders,
+    draft_folder,
+    read_batches,
+    write_by_day,
+)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -44,9 +51,9 @@ class DailyArchive:
 
     def read_days_of(self, rows: DataFrame, time: str) -> DataFrame:
         """The archived rows of those days on which the given rows' times fall."""
-        stored = set(self._root.names("day="))
-        days = rows.select(utc_day(F.col(time))).distinct().collect() if stored else []
-        paths = [(self._root / name).path for name in stored & {f"day={day}" for (day,) in days}]
+        stored = set(self._root.names(DAY_PREFIX))
+        wanted = day_folders(rows, utc_day(F.col(time))) if stored else set()
+        paths = [(self._root / name).path for name in stored & wanted]
         if not paths:
             return small_table(self._spark, [], schemas.ARCHIVE)
         return self._spark.read.schema(schemas.ARCHIVE).parquet(*paths, recursiveFileLookup=True)
@@ -54,8 +61,7 @@ class DailyArchive:
     def append(self, records: DataFrame) -> None:
         """Add records. Each day's share appears whole, but a stop may come between two days."""
         with draft_folder(self._root) as draft:
-            by_day = records.withColumn("day", utc_day(F.col("dtm"))).hint("rebalance", "day")
-            by_day.write.partitionBy("day").parquet(draft.path)
+            write_by_day(records, utc_day(F.col("dtm")), draft)
             batch = f"batch=run-{uuid.uuid4().hex}"
-            for day in draft.names("day="):
+            for day in draft.names(DAY_PREFIX):
                 (draft / day).move_to(self._root / day / batch)

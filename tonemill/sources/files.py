@@ -13,7 +13,9 @@ from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+DAY_PREFIX = "day="
 
 
 class Location:
@@ -126,3 +128,18 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None) ->
     """All Parquet files in and below a folder as one table."""
     reader = spark.read.option("recursiveFileLookup", True)
     return (reader.schema(schema) if schema else reader).parquet(folder)
+
+
+def write_by_day(rows: DataFrame, day: Column, folder: Location) -> None:
+    """Write Parquet with one subfolder per day.
+
+    Spark sizes the files: it splits a heavy day over several tasks and gives a light one one file.
+    """
+    by_day = rows.withColumn("day", day).hint("rebalance", "day")
+    by_day.write.partitionBy("day").parquet(folder.path)
+
+
+def day_folders(rows: DataFrame, day: Column) -> set[str]:
+    """The names of the subfolders that ``write_by_day`` would give these rows."""
+    days = rows.select(day.alias("day")).distinct().selectExpr("string(day)").collect()
+    return {f"{DAY_PREFIX}{name}" for (name,) in days}

@@ -45,20 +45,37 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the block's intermediate results at its end, so that no stream piles them up."""
-    folder = Location(spark, scratch_path(spark, "scope"))
-    token = _scope.set(folder.path)
+def _own_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    folder = Location(spark, scratch_path(spark, purpose))
     try:
-        yield
+        yield folder.path
     finally:
-        _scope.reset(token)
         folder.file_system.delete(folder.hadoop_path, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's intermediate results at its end, so that no long run piles them up."""
+    with _own_folder(spark, "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and return them as a written table, for reuse and to cut their lineage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a large table that is needed only within a block."""
+    with _own_folder(rows.sparkSession, "table") as path:
+        yield _written(rows, path)

@@ -12,12 +12,11 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tonemill.sources.files import Location, publishing
+from tonemill.sources.files import DAY_PREFIX, Location, day_folders, publishing, write_by_day
 from tonemill.sources.scratch import materialize
 
 _PREFIX = "version="
 _RECORD = "_version.json"
-_DAY = "day="
 
 
 @dataclass(frozen=True)
@@ -77,7 +76,7 @@ class Versions:
             version = Version(
                 number,
                 previous.applied | {change.sender: change.number},
-                previous.days | dict.fromkeys(draft.names(_DAY), number),
+                previous.days | dict.fromkeys(draft.names(DAY_PREFIX), number),
             )
             (draft / _RECORD).write_json(asdict(version))
         if self._keep:
@@ -138,13 +137,12 @@ class RunningTable:
         stored = []
         if latest.days:
             rows = materialize(rows)
-            touched = {f"{_DAY}{date}" for (date,) in rows.select(day).distinct().collect()}
+            touched = day_folders(rows, day)
             stored = [self._day_path(latest, name) for name in touched & latest.days.keys()]
         merged = combine(self._with_stored(rows, stored))
         with self._versions.publishing(latest, change) as draft:
-            by_day = merged.withColumn("day", day).hint("rebalance", "day")
-            by_day.write.partitionBy("day").parquet(draft.path)
-            if not latest.days and not draft.names(_DAY):
+            write_by_day(merged, day, draft)
+            if not latest.days and not draft.names(DAY_PREFIX):
                 # A table without any day still needs one file to tell its columns.
                 merged.limit(0).write.mode("append").parquet(draft.path)
 

@@ -77,7 +77,8 @@ def read_word_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def collect_stop_words(table: DataFrame) -> tuple[str, ...]:
     """The distinct values of ``word``, sorted. They become a setting that models are saved with."""
-    rows = collect_if_small(table.select("word"))
+    words = table.select("word")
+    rows = collect_if_small(words) or collect_if_small(words.distinct())
     if rows is None:
         raise ValueError(f"The stop list has more entries than {INLINE_ENTRIES} allows")
     return tuple(sorted({row.word for row in rows if row.word}))

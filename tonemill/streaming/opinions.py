@@ -61,9 +61,27 @@ def track_opinions(
         challengers = materialize(leading_phrases(changed, limit).drop("rank"))
         report.merge(change, challengers, choose)
 
-    words = lemmatizer.with_words(topics.tracked_posts(posts))
-    with _state_on_disk(spark):
-        return run.start(count_phrases(words, order=model.featurizer.order), refresh, mode="update")
+    def count(rows: DataFrame) -> DataFrame:
+        words = lemmatizer.with_words(topics.tracked_posts(rows))
+        return count_phrases(words, order=model.featurizer.order)
+
+    if topics.keywords.is_inline and lemmatizer.dictionary.is_inline:
+        with _state_on_disk(spark):
+            return run.start(count(posts), refresh, mode="update")
+
+    # Word lists that must be joined can be applied only within a batch, where there is no state
+    # store. The counts are then a stored table, at the price of rewriting it for each batch.
+    totals = RunningTable(spark, f"{run.checkpoint}/phrase-counts", keep=2)
+
+    def recount(batch: DataFrame, change: Change) -> None:
+        totals.merge(change, count(batch), _add_up)
+        refresh(totals.read(), change)
+
+    return run.start(posts.select("lang", "text"), recount)
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("phrase", "n_words").agg(F.sum("n").alias("n"))
 
 
 def read_opinions(spark: SparkSession, report_path: str) -> DataFrame:
