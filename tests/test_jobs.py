@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, at, rows
+from tests.support import arrow_table, at, rows, stored
 from tonemill import schemas
 from tonemill.cli import main
 from tonemill.jobs.opinions import summarize_archive
@@ -209,6 +209,15 @@ def test_a_ready_made_query_keeps_its_result_and_its_model(spark, tonemill, tabl
     assert (saved.featurizer.order, saved.totals.smoothing, saved.totals.n_features) == best[:3]
 
 
+def test_labeled_features_report_their_rejected_rows(spark, tonemill, tables, tmp_path):
+    tonemill(f"query --name labeled_features --tables {tables} --output @out")
+    kept = spark.read.parquet(str(tmp_path / "out/result")).select("source", "row_id").distinct()
+    reasons = rows(read_batches(spark, str(tmp_path / "out/rejected")).select("status"))
+    assert set(reasons) == {("bad_label",), ("empty_text",)}
+    n_rows = sum(len(stored(tables, name)) for name in ("train_posts", "test_posts"))
+    assert kept.count() + len(reasons) == n_rows
+
+
 @pytest.mark.parametrize(
     ("line", "complaint"),
     [

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tests.support import assert_rows, at, rows
 from tonemill.operators.posts import in_language
 from tonemill.sources.corpus import parse_corpus, read_corpus_lines, screen_corpus
@@ -134,3 +136,10 @@ def test_a_table_with_a_file_per_core_is_not_shuffled(spark, tmp_path):
     spark.range(500_000).selectExpr("md5(string(id))").write.parquet(path)
     stored = spark.read.parquet(path)
     assert spread(stored, path) is stored
+    assert spread(stored, f"{path}/part-*") is stored
+
+
+def test_a_single_file_is_spread_over_the_cores(spark, data_dir):
+    documents = Tables(spark, str(data_dir / "sf0.1")).texts("documents")
+    busy_tasks = documents.select(F.spark_partition_id()).distinct().count()
+    assert busy_tasks >= min(spark.sparkContext.defaultParallelism, 8)

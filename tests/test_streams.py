@@ -133,6 +133,8 @@ def test_opinions(spark, inputs, saved, deliver_roughly, run, out, inline_entrie
     leaders = opinions.read_opinions(spark, out)
     assert_matches_sql(leaders, streams_sql.STREAM_OPINION_SUMMARY, inputs.folder)
     assert len(list(Path(out).glob("version=*"))) == 3
+    assert any(Path(run.checkpoint).glob("state/**/*.zip")) == lemmatizer.dictionary.is_inline
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_learning(spark, inputs, deliver_roughly, run, out):

@@ -107,17 +107,28 @@ class WeightTable:
         return function, self.table.where(~is_common).drop("seen")
 
 
+def _collect(table: DataFrame, width: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The keys, each key's row of weights, and those rows. Most keys are rare and share a few."""
+    collected = table.select("feature", "weights").toArrow()
+    values = collected["weights"].combine_chunks().flatten().to_numpy()
+    packed = pa.Array.from_buffers(
+        pa.binary(8 * width), len(collected), [None, pa.py_buffer(values)]
+    )
+    shared = packed.dictionary_encode()
+    row_of = shared.indices.to_numpy()
+    weights = np.zeros((len(shared.dictionary), width))
+    weights[row_of] = values.reshape(-1, width)
+    return collected["feature"].combine_chunks(), row_of, weights
+
+
 def _summing_function(table: DataFrame, width: int, is_whole: bool):
     """Broadcast a table of checked size, and return a function that applies it to feature lists."""
-    collected = table.select("feature", "weights").toArrow()
-    matrix = collected["weights"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    context = table.sparkSession.sparkContext
-    broadcast = context.broadcast((collected["feature"].combine_chunks(), matrix))
+    broadcast = table.sparkSession.sparkContext.broadcast(_collect(table, width))
 
     # These refer to nothing in the package, so executors need not have it installed.
     def sum_weights(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Gather batches until their features outweigh the cost of one pass over the keys."""
-        keys, _ = broadcast.value
+        keys, _, _ = broadcast.value
         pending, n_features = [], 0
         for lists in batches:
             pending.append(lists)
@@ -129,7 +140,7 @@ def _summing_function(table: DataFrame, width: int, is_whole: bool):
             yield sum_batch(pa.concat_arrays(pending))
 
     def sum_batch(lists: pa.Array) -> pa.Array:
-        keys, weights = broadcast.value
+        keys, row_of, weights = broadcast.value
         features = lists.flatten()
         encoded = features.dictionary_encode()
         # The keys are searched for in the batch, not the reverse, so a worker keeps no index.
@@ -141,7 +152,7 @@ def _summing_function(table: DataFrame, width: int, is_whole: bool):
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         owners = np.repeat(np.arange(len(lists)), lengths)
         known = positions >= 0
-        rows, found = owners[known], weights[positions[known]]
+        rows, found = owners[known], weights[row_of[positions[known]]]
         sums = [np.bincount(rows, column, len(lists)) for column in found.T]
         values = np.column_stack([*sums, lengths]).astype("float64")
 

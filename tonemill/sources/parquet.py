@@ -1,6 +1,8 @@
 """Reading Parquet as a table or a stream, with enough tasks for heavy work on each row."""
 
 import math
+import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +33,18 @@ def read_parquet_stream(
     return reader.parquet(source.path)
 
 
+def _data_files(source: Location) -> Iterator:
+    """Hadoop's status of each file at or below a path that Spark would read; none for a pattern."""
+    if not source.exists():
+        return
+    root = source.file_system.makeQualified(source.hadoop_path).toString()
+    files = source.file_system.listFiles(source.hadoop_path, True)
+    while files.hasNext():
+        status = files.next()
+        if not re.search("/[_.]", status.getPath().toString().removeprefix(root)):
+            yield status
+
+
 def _row_groups(source: Location, status) -> int:
     jvm, configuration = source.spark._jvm, source.file_system.getConf()
     file = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromStatus(status, configuration)
@@ -49,12 +63,11 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
     source = Location(rows.sparkSession, path)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = scan_tasks = 0
-    files = source.file_system.listFiles(source.hadoop_path, True)
-    while 2 * scan_tasks <= cores and files.hasNext():
-        status = files.next()
-        if status.getPath().getName().endswith(".parquet"):
-            size += status.getLen()
-            splits = math.ceil(status.getLen() / _SMALLEST_SPLIT)
-            scan_tasks += splits if splits <= 2 else min(splits, _row_groups(source, status))
+    for status in _data_files(source):
+        size += status.getLen()
+        splits = math.ceil(status.getLen() / _SMALLEST_SPLIT)
+        scan_tasks += splits if splits <= 2 else min(splits, _row_groups(source, status))
+        if 2 * scan_tasks > cores:
+            return rows
     tasks = min(cores, size // _BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks >= 2 * max(scan_tasks, 1) else rows
