@@ -24,9 +24,9 @@ TEXTS = [
 
 
 def _posts() -> list[tuple]:
-    places = [(None, None), (0.0, 0.0), (1.5, None), (-0.25, 179.5)]
+    places = [(None, None), (0.0, 0.0), (1.5, None), (-0.25, 179.5), (0.00098, -1e-5)]
     plain = [
-        (n, 1, at(100 * n), at(100 * n + 1), "en", *places[n % 4], text)
+        (n, 1, at(100 * n), at(100 * n + 1), "en", *places[n % 5], text)
         for n, text in enumerate([None, *TEXTS])
     ]
     return plain + [

@@ -12,8 +12,6 @@ BLANKS = "' ' || chr(9) || chr(10) || chr(13)"
 PROBABILITIES = "p_negative, p_positive, p_neutral"
 SHOWN_PROBABILITIES = ", ".join(f"round({p}, 2) AS {p}" for p in PROBABILITIES.split(", "))
 NET = "(n_positive - n_negative) / (n_negative + n_positive + n_neutral) AS net"
-ARCHIVE_ROW = """post_id, prediction::DOUBLE AS label, text, created_at AS dtm,
-    coalesce(lat::VARCHAR || ',' || lon::VARCHAR, '') AS loc"""
 LEADING_ORDER = "n_words DESC, n DESC, phrase"
 
 
@@ -64,6 +62,12 @@ def counts_by(label: str) -> str:
     return ", ".join(f"count(*) FILTER ({label} = {at}) AS {name}" for at, name in enumerate(names))
 
 
+def spelled(degrees: str) -> str:
+    """A coordinate as Spark writes it, which is like 9.8E-4 below a thousandth."""
+    tiny = rf"regexp_replace(printf('%.14e', {degrees}), '(\.\d+?)0*e-0*', '\1E-')"
+    return f"if({degrees} <> 0 AND abs({degrees}) < 0.001, {tiny}, {degrees}::VARCHAR)"
+
+
 def utc_day(moment: str) -> str:
     return f"make_timestamp(epoch_us({moment}))::DATE"
 
@@ -178,6 +182,8 @@ def scores(table: str, source: str, weights: str = "model", part: str = "0") ->
             FROM {table}_gaps GROUP BY row_no) USING (row_no))"""
 
 
+ARCHIVE_ROW = f"""post_id, prediction::DOUBLE AS label, text, created_at AS dtm,
+    coalesce({spelled("lat")} || ',' || {spelled("lon")}, '') AS loc"""
 ACCURACY = "100 * count(*) FILTER (label = prediction) / nullif(count(*), 0)"
 OPINIONS = f"{heading('prediction')} AS polarity, string_agg(phrase, ', ' ORDER BY rank) AS phrases"
 
