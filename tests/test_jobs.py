@@ -116,6 +116,15 @@ def test_one_report_per_topic(tonemill, folder):
     assert report_lines(folder / "out/topic=parts") == ["Positive", "good"]
 
 
+def test_the_summary_follows_the_models_ngram_settings(table, tonemill, tmp_path):
+    (tmp_path / "a.csv").write_text('"4","1","date","q","user","good"')
+    tonemill("train --train @a.csv --test @a.csv --model @model --last-start 1 --buckets 0")
+    archived = [(key, 0.0, text, None, None) for key, text in enumerate(["p q r s", "x q r s"])]
+    table(archived, schemas.ARCHIVE).write.parquet(str(tmp_path / "archive"))
+    tonemill("summarize --archive @archive --model @model --report @out --min-count 2")
+    assert report_lines(tmp_path / "out") == ["Positive", "q r, q, r, s"]
+
+
 def test_a_second_backfill_changes_nothing(spark, tonemill, folder):
     for source, target in (("old", "once"), ("once", "twice")):
         tonemill(

@@ -68,6 +68,13 @@ def test_a_hot_key_is_not_sent_to_one_task(spark, many_partitions):
     assert max(n for _, n, _ in tasks) < 25_000
 
 
+@pytest.mark.parametrize("n_facts", [0, 5000, 5001, 7000])
+def test_no_fact_is_lost_where_all_keys_stop_being_hot(spark, n_facts):
+    with settings(spark, NO_BROADCAST):
+        joined = join_lookup(spark.range(n_facts), spark.range(10_000), ["id"])
+        assert rows(joined) == [(key,) for key in range(n_facts)]
+
+
 def test_frequent_items_keep_their_promises_when_the_sketch_overflows(spark):
     """Of a million values, 100 fill one in 200 rows each, 100 one in 401, and the rest are rare."""
     value = "CASE WHEN id % 2 = 0 THEN id % 200 WHEN id < 498000 THEN id % 200 ELSE id END"

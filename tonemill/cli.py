@@ -69,13 +69,15 @@ _OPTIONS = {
     "dictionary-only": {"help": "ignore context and spelling rules", "action": "store_true"},
     "by-topic": {"help": "write one report per topic", "action": "store_true"},
     "ngram": {"help": "longest n-gram", "type": int, "default": 2},
+    "last-start": {"help": "let n-grams begin only up to this position", "type": int},
     "buckets": {"help": "hash width, or 0 for no hashing", "type": int, "default": DEFAULT_BUCKETS},
     "threshold": {"help": "refit below this accuracy", "type": float, "default": DEFAULT_THRESHOLD},
     "limit": {"help": "number of phrases", "type": int, "default": DEFAULT_LIMIT},
+    "min-count": {"help": "fewest occurrences of a phrase", "type": int, "default": 1},
     "every": {"help": "time between batches", "default": DEFAULT_INTERVAL},
     "until-done": {"help": "stop when the present input is processed", "action": "store_true"},
 }
-_TEXT = "stop-words keywords ngram buckets"
+_TEXT = "stop-words keywords ngram last-start buckets"
 _TOPICS = "keywords keyword-table"
 _CAPTURES = "captures author start seconds"
 _PACE = "every until-done"
@@ -98,7 +100,7 @@ class _Options(argparse.Namespace):
         return tuple(sorted({*listed, *tracked} - {""}))
 
     def featurizer(self) -> Featurizer:
-        return Featurizer(self.stop_list, self.ngram, self.buckets or None)
+        return Featurizer(self.stop_list, self.ngram, self.buckets or None, self.last_start)
 
     def lemmatizer(self, kind: type[Lemmatizer] = Lemmatizer) -> Lemmatizer:
         if self.lemmas:
@@ -180,14 +182,14 @@ def _score_authors(o: _Options) -> DataFrame:
 @_command(
     "summarize",
     "archive model report",
-    f"stop-words lemmas dictionary-only limit by-topic {_TOPICS}",
+    f"stop-words lemmas dictionary-only limit min-count by-topic {_TOPICS}",
 )
 def _summarize(o: _Options) -> DataFrame:
     """Write the archive's leading phrases by polarity as text."""
     lemmatizer = o.lemmatizer(Lemmatizer if o.dictionary_only else ContextLemmatizer)
     topics = o.topics() if o.by_topic else None
     return opinions.summarize_archive(
-        o.spark, o.archive, o.model, o.report, lemmatizer, topics, o.limit
+        o.spark, o.archive, o.model, o.report, lemmatizer, topics, o.limit, o.min_count
     )
 
 

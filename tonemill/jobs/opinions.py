@@ -23,6 +23,7 @@ def summarize_archive(
     lemmatizer: Lemmatizer,
     topics: Topics | None = None,
     limit: int = DEFAULT_LIMIT,
+    min_count: int = 1,
 ) -> DataFrame:
     """Write and return the archive's leading phrases by polarity; with ``topics``, for each topic.
 
@@ -32,10 +33,10 @@ def summarize_archive(
     model = Classifier.load(spark, model_path)
     rows = spread(read_archive(spark, archive_path).select("text"), archive_path)
     if topics is None:
-        summary = summarize_opinions(lemmatizer.with_words(rows), model, limit)
+        summary = summarize_opinions(lemmatizer.with_words(rows), model, limit, min_count)
     else:
         words = per_topic(lemmatizer.with_words(topics.mentioning(rows)))
-        summary = summarize_opinions(words, model, limit, by=["topic"])
+        summary = summarize_opinions(words, model, limit, min_count, by=["topic"])
     summary = materialize(summary)
     write_opinion_report(summary, report_path, by=None if topics is None else "topic")
     return summary

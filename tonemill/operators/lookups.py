@@ -63,7 +63,8 @@ def join_lookup(
     ``size`` in bytes if it is known.
     """
     spark, keys = facts.sparkSession, list(keys)
-    size, limit = measure(table) if size is None else size, broadcast_limit(spark)
+    size = measure(table) if size is None else size
+    limit = broadcast_limit(spark)
     if size <= limit:
         return facts.join(F.broadcast(table), keys, how)
     # Hashing spares the sort of the facts, but only a sort can spill.
@@ -77,6 +78,8 @@ def join_lookup(
         return facts.join(shuffled, keys, how)
     is_hot = F.expr(f"{route} IN ({', '.join(f'{row.route}L' for row in frequent)})")
     hot = facts.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
+    if frequent[0].total <= _HOT_ONE_IN:
+        return hot  # Among so few facts every key is hot, and the table need not be shuffled.
     return hot.unionByName(facts.where(~is_hot).join(shuffled, keys, how))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.labels import confidence, label_heading
 from tonemill.models.classifier import Classifier
-from tonemill.operators.phrases import DEFAULT_LIMIT, count_phrases, leading_phrases
+from tonemill.operators.phrases import DEFAULT_LIMIT, count_phrases, filter_phrases, leading_phrases
 
 
 def classify_phrases(phrases: DataFrame, model: Classifier) -> DataFrame:
@@ -26,12 +26,22 @@ def group_opinions(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return classified.groupBy(*by, "polarity").agg(phrases, F.sum("n").alias("n"))
 
 
+def count_phrases_for(model: Classifier, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count the phrases of the rows' ``words``, formed the way the model forms its n-grams."""
+    settings = model.featurizer
+    return count_phrases(rows, by, settings.order, last_start=settings.last_start)
+
+
 def summarize_opinions(
-    rows: DataFrame, model: Classifier, limit: int = DEFAULT_LIMIT, by: Sequence[str] = ()
+    rows: DataFrame,
+    model: Classifier,
+    limit: int = DEFAULT_LIMIT,
+    min_count: int = 1,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The leading phrases of the rows' ``words``, grouped by polarity; overall or per group.
 
-    Phrases are as long as the model's n-grams.
+    Longer phrases lead, so ``min_count`` is what keeps a chance pair from beating a common word.
     """
-    counts = count_phrases(rows, by, model.featurizer.order)
+    counts = filter_phrases(count_phrases_for(model, rows, by), min_count)
     return group_opinions(classify_phrases(leading_phrases(counts, limit, by), model), by)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tonemill.functions.arrays import join_words, ngrams, tally
 from tonemill.functions.text import count_words
 from tonemill.operators.frames import (
+    explode_items,
     small_table,
     top_rows,
     top_rows_by,
@@ -24,9 +25,16 @@ DEFAULT_LIMIT = 20
 
 
 def phrase_occurrences(
-    rows: DataFrame, keep: Sequence[str] = (), order: int = 2, shortest: int = 1
+    rows: DataFrame,
+    keep: Sequence[str] = (),
+    order: int = 2,
+    shortest: int = 1,
+    last_start: int | None = None,
 ) -> DataFrame:
-    """One row for each occurrence of a ``phrase`` of ``shortest`` to ``order`` words."""
+    """One row for each occurrence of a ``phrase``. The settings are those of ``ngrams``."""
+    if last_start is not None:
+        leading = ngrams(F.col("words"), order, shortest, last_start)
+        return explode_items(rows, leading, "phrase", keep)
     positions, words = word_positions(rows, F.col("words"), order, keep)
     return phrases_at(positions, words, range(shortest, order + 1), keep)
 
@@ -44,10 +52,14 @@ def _n_words() -> Column:
 
 
 def count_phrases(
-    rows: DataFrame, by: Sequence[str] = (), order: int = 2, shortest: int = 1
+    rows: DataFrame,
+    by: Sequence[str] = (),
+    order: int = 2,
+    shortest: int = 1,
+    last_start: int | None = None,
 ) -> DataFrame:
     """Each ``phrase`` with ``n_words`` and its occurrences ``n``, overall or per group."""
-    found = phrase_occurrences(rows, by, order, shortest)
+    found = phrase_occurrences(rows, by, order, shortest, last_start)
     return found.groupBy(*by, "phrase").agg(_n_words(), F.count("*").alias("n"))
 
 

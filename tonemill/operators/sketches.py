@@ -26,10 +26,12 @@ def frequent_items(rows: DataFrame, column: str, one_in: int) -> DataFrame:
     # The sketch errs by less than 3 * total / counters, here under e / 2. Cutting halfway between
     # the two thresholds then keeps both promises.
     counters = F.lit(12 * one_in)
-    partial = _in_merge_groups(rows.select(column).dropna()).groupBy("_group").agg(
+    values = _in_merge_groups(rows.select(column).dropna())
+    partial = values.groupBy("_group").agg(
         F.call_function("approx_top_k_accumulate", F.col(column), counters).alias("sketch"),
         F.count("*").alias("total"),
     )
+    # Grouping by a constant gives no row for no input, where an empty sketch could not be read.
     merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("total").alias("total"),

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonemill.models.classifier import Classifier
 from tonemill.operators.lemmas import Lemmatizer
-from tonemill.operators.opinions import classify_phrases
-from tonemill.operators.phrases import DEFAULT_LIMIT, count_phrases, leading_phrases
+from tonemill.operators.opinions import classify_phrases, count_phrases_for
+from tonemill.operators.phrases import DEFAULT_LIMIT, leading_phrases
 from tonemill.operators.topics import Topics
 from tonemill.sources.scratch import materialize
 from tonemill.sources.versions import Change, RunningTable
@@ -62,8 +62,7 @@ def track_opinions(
         report.merge(change, challengers, choose)
 
     def count(rows: DataFrame) -> DataFrame:
-        words = lemmatizer.with_words(topics.tracked_posts(rows))
-        return count_phrases(words, order=model.featurizer.order)
+        return count_phrases_for(model, lemmatizer.with_words(topics.tracked_posts(rows)))
 
     if topics.keywords.is_inline and lemmatizer.dictionary.is_inline:
         with _state_on_disk(spark):
