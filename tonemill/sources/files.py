@@ -65,14 +65,17 @@ class Location:
         finally:
             stream.close()
 
-    def write_json(self, value: Any) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Write a new small file; an existing one is an error."""
         stream = self.file_system.create(self.hadoop_path, False)
         try:
-            stream.write(json.dumps(value, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, value: Any) -> None:
+        self.write_bytes(json.dumps(value, indent=1).encode())
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that must not exist yet."""
         if target.exists():
