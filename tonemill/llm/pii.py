@@ -35,7 +35,7 @@ def fit_annotated(
 
 
 def fit_unannotated(
-    docs: DataFrame, n_examples: int = 1_000, passage_characters: int = 300, text: str = "text"
+    docs: DataFrame, n_examples: int = 1_500, passage_characters: int = 300, text: str = "text"
 ) -> SkipChainModel:
     """Train on invented entities, written into ``n_examples`` passages from anywhere in the corpus.
 

@@ -73,10 +73,14 @@ def _mentions(random: Random) -> Iterator[tuple[str, str, str | None]]:
         yield "{}", _number(random, _TELLING_NUMBERS), "number"
     if random.random() < 0.5:
         yield "{}", _number(random, _RARELY_PERSONAL_NUMBERS), None
+    if random.random() < 0.2:
+        words = random.choices([_word(random) for _ in range(random.choice((1, 9, 9)))], k=5)
+        heading = random.choice((" ", " ", ", ", ". ", "! ")).join(words)
+        yield "{}", random.choice((heading.title(), heading.upper())), None
 
 
-def _annotate(random: Random, passage: str) -> tuple[str, list[Span]]:
-    parts: list[tuple[str, str, str | None]] = [("{}", word, None) for word in passage.split(" ")]
+def _annotate(random: Random, words: list[str]) -> tuple[str, list[Span]]:
+    parts: list[tuple[str, str, str | None]] = [("{}", word, None) for word in words]
     for phrase, value, kind in _mentions(random):
         parts.insert(random.randint(0, len(parts)), (phrase, value, kind))
     text, spans = "", []
@@ -92,10 +96,13 @@ def _annotate(random: Random, passage: str) -> tuple[str, list[Span]]:
 
 
 def planted_examples(passages: Sequence[str], count: int) -> list[tuple[str, list[Span]]]:
-    """``count`` annotated texts, always the same for the same passages. Short ones are padded."""
+    """``count`` annotated texts, always the same for the same passages.
+
+    Words with a digit may be real personal data and are left out. Short passages are padded.
+    """
     random = Random(0)
     examples = []
     for passage in islice(cycle(sorted(passages) or [""]), count):
-        padding = [_word(random) for _ in range(40 - passage.count(" "))]
-        examples.append(_annotate(random, " ".join([passage, *padding]).strip()))
+        words = [word for word in passage.split(" ") if word and not any(map(str.isdigit, word))]
+        examples.append(_annotate(random, words + [_word(random) for _ in range(40 - len(words))]))
     return examples

@@ -111,7 +111,7 @@ class QualityModel:
         trusted: DataFrame,
         order: int = 2,
         buckets: int = 1 << 16,
-        smoothing: float = 2.0,
+        smoothing: float = 10.0,
         key: str = "doc_id",
         text: str = "text",
     ) -> QualityModel:

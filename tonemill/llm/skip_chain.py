@@ -4,6 +4,9 @@ Each word that is capitalized or has a digit is a variable; all other words are
 and serve as context. Chain edges join neighbouring variables. Skip edges join each later mention of
 a word, in any ASCII casing, to its first one in the document, however far away that is. Loopy belief
 propagation then carries what one mention's context reveals to all the others.
+
+Edges only charge for disagreement, and mentions share the potential of a feature that they have in
+common. So no number of bare mentions can outvote a telling one, or add up to an entity.
 """
 
 from __future__ import annotations
@@ -18,11 +21,13 @@ from tonemill.llm.optimizer import minimize
 from tonemill.llm.pii_patterns import Span
 from tonemill.llm.tokens import WORDS, HashIndex, Tokens, combine
 
-# The kinds of edges: within one mention, between other neighbours, and between distant mentions.
-_JOINED, _ADJACENT, _SKIP = range(3)
+_CHAIN, _SKIP = _EDGE_KINDS = range(2)
+# What may stand between two words of one mention.
 _JOINERS = [int.from_bytes(gap.encode(), "little") for gap in (" ", "-", "'", "’", ") ")]
 _SWEEPS = 6
 _SHORTEST_SKIP = 3
+# The first features of a variable, a constant and its shape, are in every model.
+_GENERAL_VIEWS = 2
 
 _UPPER, _LOWER, _DIGIT, _INITIAL = 1, 2, 4, 8
 _BYTE_FLAGS = bytes(
@@ -45,20 +50,19 @@ class Graph:
         self.size = len(at)
 
         spelling = words.hash_spans(self._start, self._end)
-        _, firsts, same, counts = np.unique(
-            combine(spelling, self.owner), return_index=True, return_inverse=True, return_counts=True
-        )
+        in_text = combine(spelling, self.owner)
+        _, firsts, same = np.unique(in_text, return_index=True, return_inverse=True)
         may_skip = self._end - self._start >= _SHORTEST_SKIP
         is_later = may_skip & (firsts[same] != np.arange(self.size))
         chained = np.flatnonzero((np.diff(at) == 1) & (np.diff(self.owner) == 0))
         gaps = words.leading_bytes(self._end[chained], self._start[chained + 1] - self._end[chained])
-        is_joined = np.isin(gaps, _JOINERS)
-        joined, adjacent, later = chained[is_joined], chained[~is_joined], np.flatnonzero(is_later)
-        # For each kind of edge, the earlier and the later variables.
-        self.edges = [(joined, joined + 1), (adjacent, adjacent + 1), (firsts[same[later]], later)]
-
-        mentions = np.minimum(np.log2(counts[same]).astype(int), 3) * may_skip
-        self.features = self._features(at, classes, spelling, combine(mentions, is_later))
+        chained = chained[np.isin(gaps, _JOINERS) & (same[chained] != same[chained + 1])]
+        later = np.flatnonzero(is_later)
+        # Each edge's earlier variable is in the first row, and its later one in the second.
+        self.edges = np.c_[[chained, chained + 1], [firsts[same[later]], later]]
+        self.edge_kinds = np.repeat([_CHAIN, _SKIP], [len(chained), len(later)])
+        self._first_mention = np.where(is_later, firsts[same], np.arange(self.size))
+        self.features = self._features(at, classes, spelling)
 
     def _classes(self) -> np.ndarray:
         """For every word, which sorts of characters it has and whether it begins with a capital."""
@@ -70,9 +74,7 @@ class Graph:
         point[wide] = np.where(point[wide] < 0xE0, two_bytes, 0)
         return np.bitwise_or.reduceat(flags, start) | _INITIAL * _IS_CAPITAL[point].view(np.uint8)
 
-    def _features(
-        self, at: np.ndarray, classes: np.ndarray, spelling: np.ndarray, repetition: np.ndarray
-    ) -> np.ndarray:
+    def _features(self, at: np.ndarray, classes: np.ndarray, spelling: np.ndarray) -> np.ndarray:
         """One row of hashes for each way of looking at the variables and their surroundings."""
         words = self._words
 
@@ -89,8 +91,8 @@ class Graph:
         second_last, last, following = (words.hash_spans(*word[:2]) for word in (far, left, right))
         before, after = words.hash_spans(left[1], start), words.hash_spans(end, right[0])
         views = [
+            (np.zeros_like(shape),),
             (shape,),
-            (repetition,),
             (spelling,),
             (last,),
             (last, before),
@@ -115,10 +117,13 @@ class Graph:
         )
         return start - origin, end - origin
 
-    def cells(self, index: HashIndex) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a variable and a listed feature that it has."""
+    def cells(self, index: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each variable's listed features, with its share of each among its word's mentions."""
         found, feature = index.find(self.features.ravel())
-        return found % max(self.size, 1), feature
+        variable = found % max(self.size, 1)
+        shared = self._first_mention[variable] << 32 | feature
+        _, group, holders = np.unique(shared, return_inverse=True, return_counts=True)
+        return variable, feature, 1 / holders[group]
 
 
 def _sum_by(keys: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -127,40 +132,56 @@ def _sum_by(keys: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    shares = np.exp(np.maximum(logits - logits.max(axis=0), -200))
+    shares = np.exp(logits - logits.max(axis=0))
     return shares / shares.sum(axis=0)
 
 
 def propagate(
-    unary: np.ndarray, edges: Sequence[tuple[np.ndarray, np.ndarray]], potentials: np.ndarray
-) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Sum-product message passing, on arrays with one row per label.
+    unary: np.ndarray, edges: np.ndarray, penalties: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sum-product message passing, where each edge charges its penalty if its ends disagree.
 
-    Returns each variable's marginal, and for each kind of edge what its two ends believe without
-    it. The number of sweeps is fixed, so a text's result does not depend on the others in its chunk.
+    Arrays have one row per label. Returns each variable's belief as logits, and what the two ends of
+    each edge believe without it. The number of sweeps is fixed, so that a text's result does not
+    depend on the others in its chunk.
     """
-    size, factors = unary.shape[1], np.exp(potentials)
-    messages = [(np.zeros((len(unary), len(ends))),) * 2 for ends, _ in edges]
-    beliefs = unary
-    for sweep in range(_SWEEPS + 1):
-        cavities = [
-            (_softmax(beliefs[:, earlier] - backward), _softmax(beliefs[:, later] - forward))
-            for (earlier, later), (backward, forward) in zip(edges, messages, strict=True)
-        ]
-        if sweep < _SWEEPS:
-            messages = [
-                (np.log(factor @ of_later), np.log(factor.T @ of_earlier))
-                for factor, (of_earlier, of_later) in zip(factors, cavities, strict=True)
-            ]
-            targets = np.concatenate([ends for pair in edges for ends in pair])
-            arriving = np.concatenate([sent for pair in messages for sent in pair], axis=1)
-            beliefs = unary + _sum_by(targets, arriving, size)
-    return _softmax(beliefs), cavities
+    leak = np.exp(-np.minimum(penalties, 200))
+    beliefs, messages = unary, np.zeros((len(unary), *edges.shape))
+    for _ in range(_SWEEPS):
+        cavities = _softmax(beliefs[:, edges] - messages)
+        messages = np.log(leak + (1 - leak) * cavities[:, ::-1])
+        beliefs = unary + _sum_by(edges.ravel(), messages.reshape(len(unary), -1), unary.shape[1])
+    return beliefs, cavities
+
+
+def _spanning_forest(edges: np.ndarray, size: int) -> np.ndarray:
+    """Which edges to keep so that no loop remains. Later edges are preferred."""
+    parent, kept = list(range(size)), np.zeros(edges.shape[1], bool)
+
+    def root(node: int) -> int:
+        while parent[node] != node:
+            parent[node] = node = parent[parent[node]]
+        return node
+
+    for at in reversed(range(len(kept))):
+        earlier, later = map(root, edges[:, at].tolist())
+        parent[later], kept[at] = earlier, earlier != later
+    return kept
+
+
+def _telling_features(graph: Graph, is_entity: np.ndarray, min_evidence: float) -> np.ndarray:
+    """The features whose share of entities differs from the usual by this log-likelihood ratio."""
+    features = np.unique(graph.features)
+    variable, feature, share = graph.cells(HashIndex(features))
+    seen = _sum_by(feature, np.stack([~is_entity, is_entity])[:, variable] * share, len(features))
+    expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / max(seen.sum(), 1)
+    evidence = (seen * np.log((seen + 1e-9) / (expected + 1e-9))).sum(axis=0)
+    return np.union1d(features[evidence >= min_evidence], graph.features[:_GENERAL_VIEWS])
 
 
 @dataclass(frozen=True)
 class SkipChainModel:
-    """The ``weights`` of each label for each feature, and a table of ``potentials`` per edge kind.
+    """The ``weights`` of each label for each feature, and the ``penalties`` of the two edge kinds.
 
     Label 0 is a plain word, and the others are the ``kinds`` in their order.
     """
@@ -168,15 +189,19 @@ class SkipChainModel:
     kinds: tuple[str, ...]
     features: np.ndarray
     weights: np.ndarray
-    potentials: np.ndarray
+    penalties: np.ndarray
 
     @staticmethod
     def fit(
-        examples: Sequence[tuple[str, Sequence[Span]]], min_count: int = 4, ridge: float = 0.1
+        examples: Sequence[tuple[str, Sequence[Span]]], min_evidence: float = 7, ridge: float = 0.1
     ) -> SkipChainModel:
-        """Maximize the likelihood of annotated texts, in the Bethe approximation.
+        """Maximize the likelihood of annotated texts.
 
-        Features seen fewer than ``min_count`` times are dropped, and ``ridge`` is the L2 penalty.
+        Training uses a spanning forest of each text's graph, on which message passing is exact and
+        the loss convex; labelling uses all edges.
+
+        ``ridge`` is the L2 penalty. Features of the context need ``min_evidence`` in nats, or their
+        chance weights would add up over the many contexts of a common word.
         """
         kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
         graph, n_labels = Graph([text.encode() for text, _ in examples]), len(kinds) + 1
@@ -186,32 +211,36 @@ class SkipChainModel:
             for text, at in zip(graph.owner.tolist(), starts.tolist(), strict=True)
         ]
         truth = np.eye(n_labels)[:, labels]
-        features, counts = np.unique(graph.features, return_counts=True)
-        features = features[counts >= min_count]
-        variable, feature = graph.cells(HashIndex(features))
-        degree = np.bincount(np.concatenate(graph.edges, axis=1).ravel(), minlength=graph.size)
+        in_forest = _spanning_forest(graph.edges, graph.size)
+        edges, edge_kinds = graph.edges[:, in_forest], graph.edge_kinds[in_forest]
+        truly_differ = 1 - truth[:, edges].prod(axis=1).sum(axis=0)
+        features = _telling_features(graph, truth[0] == 0, min_evidence)
+        variable, feature, share = graph.cells(HashIndex(features))
 
         def unpack(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            weights, potentials = np.split(parameters, [n_labels * len(features)])
-            return weights.reshape(n_labels, -1), potentials.reshape(-1, n_labels, n_labels)
+            weights, penalties = np.split(parameters, [n_labels * len(features)])
+            return weights.reshape(n_labels, -1), penalties
 
         def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            weights, potentials = unpack(parameters)
-            unary = _sum_by(variable, weights[:, feature], graph.size)
-            marginals, cavities = propagate(unary, graph.edges, potentials)
-            excess = [_sum_by(feature, (marginals - truth)[:, variable], len(features))]
-            entropy = ((degree - 1) * marginals * np.log(marginals)).sum()
-            for (earlier, later), (left, right), table in zip(graph.edges, cavities, potentials):
-                joint = left[:, None] * np.exp(table)[:, :, None] * right
-                joint /= joint.sum(axis=(0, 1))
-                entropy -= (joint * np.log(joint)).sum()
-                excess.append(joint.sum(axis=2) - truth[:, earlier] @ truth[:, later].T)
-            gradient = np.concatenate([part.ravel() for part in excess])
-            loss = parameters @ gradient + entropy + ridge * parameters @ parameters / 2
-            return loss, gradient + ridge * parameters
-
-        start = np.zeros(n_labels * (len(features) + len(graph.edges) * n_labels))
-        return SkipChainModel(kinds, features, *unpack(minimize(objective, start, tolerance=0.02)))
+            weights, penalties = unpack(parameters)
+            unary = _sum_by(variable, weights[:, feature] * share, graph.size)
+            charges = penalties[edge_kinds]
+            beliefs, cavities = propagate(unary, edges, charges)
+            agreeing = cavities.prod(axis=1).sum(axis=0)
+            differing = np.maximum(1 - agreeing, 0) * np.exp(-charges) + 1e-100
+            log_partition = np.logaddexp.reduce(beliefs).sum() - np.log(agreeing + differing).sum()
+            loss = log_partition - (unary * truth).sum() + charges @ truly_differ
+            excess = (_softmax(beliefs) - truth)[:, variable] * share
+            unforeseen = truly_differ - differing / (agreeing + differing)
+            gradient = np.r_[
+                _sum_by(feature, excess, len(features)).ravel(),
+                np.bincount(edge_kinds, unforeseen, len(_EDGE_KINDS)),
+            ]
+            return loss + ridge * parameters @ parameters / 2, gradient + ridge * parameters
+
+        lowest = np.r_[np.full(n_labels * len(features), -np.inf), np.zeros(len(_EDGE_KINDS))]
+        fitted = minimize(objective, np.zeros(len(lowest)), lowest, tolerance=0.01)
+        return SkipChainModel(kinds, features, *unpack(fitted))
 
     @cached_property
     def _index(self) -> HashIndex:
@@ -220,12 +249,12 @@ class SkipChainModel:
     def spans(self, texts: list[bytes], confidence: float) -> list[list[Span]]:
         """For each text, the runs of words whose likeliest kind has at least this probability."""
         graph = Graph(texts)
-        variable, feature = graph.cells(self._index)
-        unary = _sum_by(variable, self.weights[:, feature], graph.size)
-        marginals, _ = propagate(unary, graph.edges, self.potentials)
+        variable, feature, share = graph.cells(self._index)
+        unary = _sum_by(variable, self.weights[:, feature] * share, graph.size)
+        marginals = _softmax(propagate(unary, graph.edges, self.penalties[graph.edge_kinds])[0])
         labels = marginals.argmax(axis=0) * (marginals.max(axis=0) >= confidence)
 
-        earlier, later = graph.edges[_JOINED]
+        earlier, later = graph.edges[:, graph.edge_kinds == _CHAIN]
         inside = (labels[earlier] > 0) & (labels[earlier] == labels[later])
         firsts, lasts = (np.setdiff1d(labels.nonzero(), end[inside]) for end in (later, earlier))
         found: list[list[Span]] = [[] for _ in texts]

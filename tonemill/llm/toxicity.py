@@ -22,12 +22,14 @@ from tonemill.llm.batches import as_bytes, chunks, map_batches, run_starts, with
 from tonemill.llm.frames import bounded_sample
 from tonemill.llm.optimizer import minimize
 from tonemill.llm.tokens import WORDS, HashIndex, Tokens, combine
+from tonemill.operators.frames import first_row_by
 from tonemill.sources.scratch import materialize
 
 _SENTENCE_ENDS = ".!?\n"
 _IS_END = bytes(chr(byte) in _SENTENCE_ENDS for byte in range(256))
 # Words also count by their first bytes, so that what is learnt carries over to other endings.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = range(4, 8)
+_SIGNATURE_WORDS = 6
 _RESULTS = "toxicity double, offending array<struct<start: int, end: int, score: double>>"
 
 
@@ -75,6 +77,16 @@ def _sigmoid(logits: np.ndarray | float) -> np.ndarray:
     return -np.expm1(-_softplus(logits))
 
 
+def _signatures(texts: list[bytes]) -> list[np.ndarray]:
+    """Each text's least hash of six words in a row, which its near copies mostly share."""
+    words = Tokens(texts, WORDS)
+    starts = words.window_starts(_SIGNATURE_WORDS)
+    runs = combine(*(words.hashes[starts + offset] for offset in range(_SIGNATURE_WORDS)))
+    least = words.hash_spans(words.text_start[:-1], words.text_start[1:])
+    np.minimum.at(least, words.owner[starts], runs)
+    return [least.view(np.int64)]
+
+
 def _examples(docs: DataFrame, labels: DataFrame, key: str, text: str, limit: int) -> DataFrame:
     """At most ``limit`` labelled texts, one per key. Only the chosen keys are broadcast."""
     texts = docs.select(F.col(key).alias("id"), as_bytes(text).alias("text"))
@@ -82,7 +94,10 @@ def _examples(docs: DataFrame, labels: DataFrame, key: str, text: str, limit: in
     known = marks.where(F.col("toxic").isin(0, 1)).groupBy("id").agg(F.max("toxic").alias("toxic"))
     present = materialize(known.join(texts.select("id").distinct(), "id"))
     chosen = texts.join(F.broadcast(bounded_sample(present, ["id"], limit)), "id")
-    return materialize(chosen.groupBy("id", "toxic").agg(F.max("text").alias("text")))
+    signed = with_kernel_columns(chosen, "text", _signatures, "signature long")
+    # Were all copies of a toxic text to count, its harmless words would look like the best clues.
+    varied = first_row_by(signed, ["signature", "toxic"], ["id", "text"])
+    return materialize(first_row_by(varied, ["id"], ["signature"]).drop("signature"))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,8 +119,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def _suspect_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features that lean to toxic documents most significantly, by their likelihood ratio."""
+def _suspect_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that lean to toxic documents most surely, and the log-likelihood ratio of that."""
     rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
     partial = map_batches(examples, _count_features, "feature long, n long, n_toxic long")
     counts = partial.groupBy("feature").sum("n", "n_toxic").toDF("feature", "n", "n_toxic")
@@ -114,8 +129,10 @@ def _suspect_features(examples: DataFrame, limit: int) -> np.ndarray:
         F.zeroifnull(seen * F.log(F.try_divide(seen, n * share)))
         for seen, share in ((toxic, rate), (n - toxic, 1 - rate))
     )
-    best = counts.where(toxic > n * rate).orderBy(evidence.desc(), "feature").limit(limit)
-    return best.toArrow()["feature"].to_numpy().view(np.uint64)
+    leaning = counts.where(toxic > n * rate).select("feature", evidence.alias("evidence"))
+    best = leaning.where("evidence > 0").orderBy(F.desc("evidence"), "feature").limit(limit)
+    features, ratios = (column.to_numpy() for column in best.toArrow().columns)
+    return features.view(np.uint64), ratios
 
 
 def _bags(examples: DataFrame, features: np.ndarray, max_cells: int) -> pa.Table:
@@ -138,8 +155,8 @@ def _bags(examples: DataFrame, features: np.ndarray, max_cells: int) -> pa.Table
     return chosen.toArrow().sort_by("id")
 
 
-def _fit_noisy_or(bags: pa.Table, n_features: int, sparsity: float) -> np.ndarray:
-    """The leak, the bias and the feature weights that make the documents' labels most likely."""
+def _fit_noisy_or(bags: pa.Table, prices: np.ndarray) -> np.ndarray:
+    """The likeliest leak, bias and weights, where a unit of weight costs its feature's price."""
     is_toxic = bags["toxic"].to_numpy() == 1
     sizes = pc.list_value_length(bags["feature"]).to_numpy()
     feature, number = (pc.list_flatten(bags[name]).to_numpy() for name in ("feature", "sentence"))
@@ -148,8 +165,9 @@ def _fit_noisy_or(bags: pa.Table, n_features: int, sparsity: float) -> np.ndarra
     sentence = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(bag)))
     owner = bag[firsts]
     n_plain = bags["n_sentences"].to_numpy() - np.bincount(owner, minlength=len(bags))
-    # A weak pull towards these keeps the leak and the bias finite when the labels are separable.
-    usual, pull = np.array([-6.0, -8.0]), 0.05
+    # A Gaussian prior keeps the leak and the bias finite. That on the bias is the firmer one, so
+    # that labels which no feature explains raise the leak rather than the score of long texts.
+    usual, pull = np.array([-6.0, -11.0]), np.array([0.05, 2.0])
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         (leak, bias), weights = parameters[:2], parameters[2:]
@@ -162,13 +180,14 @@ def _fit_noisy_or(bags: pa.Table, n_features: int, sparsity: float) -> np.ndarra
         by_logit = by_risk[owner] * -np.expm1(-risks)
         by_leak = by_risk.sum() * _sigmoid(leak)
         by_bias = by_logit.sum() + by_risk @ n_plain * _sigmoid(bias)
-        by_weight = np.bincount(feature, by_logit[sentence], n_features)
+        by_weight = np.bincount(feature, by_logit[sentence], len(prices))
         away = parameters[:2] - usual
-        penalty = sparsity * weights.sum() + pull * away @ away / 2
-        return loss + penalty, np.r_[[by_leak, by_bias] + pull * away, by_weight + sparsity]
+        penalty = prices @ weights + pull * away @ away / 2
+        return loss + penalty, np.r_[[by_leak, by_bias] + pull * away, by_weight + prices]
 
-    zeros = np.zeros(n_features)
-    return minimize(objective, np.r_[usual, zeros], lowest=np.r_[-np.inf, -np.inf, zeros])
+    # Around zero the likelihood is flat, so well-attested features start with some weight.
+    start = np.r_[usual, np.minimum(1 / prices, 5)]
+    return minimize(objective, start, lowest=np.r_[-np.inf, -np.inf, np.zeros(len(prices))])
 
 
 @dataclass(frozen=True)
@@ -191,7 +210,7 @@ class ToxicityModel:
         max_examples: int = 20_000,
         max_features: int = 2_000,
         max_cells: int = 4_000_000,
-        sparsity: float = 0.2,
+        sparsity: float = 15.0,
         key: str = "doc_id",
         text: str = "text",
     ) -> ToxicityModel:
@@ -199,18 +218,18 @@ class ToxicityModel:
 
         The sample is bounded twice, both times by a hash of the key: to ``max_examples`` whole
         documents, and to ``max_cells`` occurrences of the ``max_features`` features that Spark
-        finds most suspect. Only those occurrences are collected for the fit. ``sparsity`` is the
-        L1 penalty on the weights.
+        finds most suspect. Only those occurrences are collected for the fit. ``sparsity`` scales an
+        adaptive L1 penalty, which falls with the square of a feature's evidence.
 
         Null keys and labels are skipped. A key counts once, and as toxic if any of its labels says
-        so. Without toxic examples the model gives ordinary texts a score near 0.
+        so; copies of a text count once too. Without toxic examples every score is 0.
         """
         examples = _examples(docs, labels, key, text, max_examples)
-        features = _suspect_features(examples, max_features)
+        features, evidence = _suspect_features(examples, max_features)
         bags = _bags(examples, features, max_cells)
         if not pc.any(pc.equal(bags["toxic"], 1)).as_py():
             return ToxicityModel(features[:0], np.zeros(0), -np.inf, -np.inf)
-        parameters = _fit_noisy_or(bags, len(features), sparsity)
+        parameters = _fit_noisy_or(bags, sparsity / evidence**2)
         (leak, bias), weights = parameters[:2].tolist(), parameters[2:]
         return ToxicityModel(features[weights > 0], weights[weights > 0], bias, leak)
 
