@@ -72,7 +72,8 @@ class Graph:
         wide = np.flatnonzero(point >= 0x80)
         two_bytes = (point[wide] & 0x1F) << 6 | data[start[wide] + 1] & 0x3F
         point[wide] = np.where(point[wide] < 0xE0, two_bytes, 0)
-        return np.bitwise_or.reduceat(flags, start) | _INITIAL * _IS_CAPITAL[point].view(np.uint8)
+        initials = (_INITIAL | _UPPER) * _IS_CAPITAL[point].view(np.uint8)
+        return np.bitwise_or.reduceat(flags, start) | initials
 
     def _features(self, at: np.ndarray, classes: np.ndarray, spelling: np.ndarray) -> np.ndarray:
         """One row of hashes for each way of looking at the variables and their surroundings."""

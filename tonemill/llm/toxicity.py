@@ -3,6 +3,7 @@
 A logistic model gives each sentence a probability, and a document is toxic if any of its sentences
 is: ``1 - prod(1 - p)``, the noisy-or. Only documents have labels. Fitting the noisy-or to them makes
 the model work out which sentences are to blame, and one such sentence is not diluted by a long text.
+A sentence counts only by what it has over one without any clue, so length alone is never toxic.
 """
 
 from __future__ import annotations
@@ -136,17 +137,16 @@ def _suspect_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.n
 
 
 def _bags(examples: DataFrame, features: np.ndarray, max_cells: int) -> pa.Table:
-    """Each example as its number of sentences, and the cells of those with a suspect feature."""
+    """Each example as the pairs of a sentence and a suspect feature that it has."""
     index = HashIndex(features)
 
     def describe(texts: list[bytes]) -> list:
         sentences = _Sentences(texts)
         sentence, feature = sentences.cells(index)
         cuts = np.searchsorted(sentences.owner[sentence], np.arange(1, len(texts)))
-        sizes = np.bincount(sentences.owner, minlength=len(texts))
-        return [sizes, np.split(sentences.number[sentence], cuts), np.split(feature, cuts)]
+        return [np.split(sentences.number[sentence], cuts), np.split(feature, cuts)]
 
-    schema = "n_sentences long, sentence array<long>, feature array<long>"
+    schema = "sentence array<long>, feature array<long>"
     bags = materialize(with_kernel_columns(examples, "text", describe, schema).drop("text"))
     sizes = bags.select("id", F.size("feature").alias("cells"))
     so_far = F.sum("cells").over(Window.orderBy(F.xxhash64("id"), "id"))
@@ -164,29 +164,27 @@ def _fit_noisy_or(bags: pa.Table, prices: np.ndarray) -> np.ndarray:
     firsts = run_starts(bag, number)
     sentence = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(bag)))
     owner = bag[firsts]
-    n_plain = bags["n_sentences"].to_numpy() - np.bincount(owner, minlength=len(bags))
-    # A Gaussian prior keeps the leak and the bias finite. That on the bias is the firmer one, so
-    # that labels which no feature explains raise the leak rather than the score of long texts.
-    usual, pull = np.array([-6.0, -11.0]), np.array([0.05, 2.0])
+    # A Gaussian prior keeps the leak and the bias finite when the labels are separable.
+    usual, pull = np.array([-6.0, -6.0]), np.array([0.05, 2.0])
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         (leak, bias), weights = parameters[:2], parameters[2:]
         logits = bias + np.bincount(sentence, weights[feature], len(owner))
         risks = _softplus(logits)
-        risk = _softplus(leak) + n_plain * _softplus(bias) + np.bincount(owner, risks, len(bags))
+        risk = _softplus(leak) + np.bincount(owner, risks - _softplus(bias), len(bags))
         chance = np.maximum(-np.expm1(-risk), 1e-100)
         loss = np.where(is_toxic, -np.log(chance), risk).sum()
         by_risk = np.where(is_toxic, 1 - 1 / chance, 1)
         by_logit = by_risk[owner] * -np.expm1(-risks)
         by_leak = by_risk.sum() * _sigmoid(leak)
-        by_bias = by_logit.sum() + by_risk @ n_plain * _sigmoid(bias)
+        by_bias = by_logit.sum() - by_risk[owner].sum() * _sigmoid(bias)
         by_weight = np.bincount(feature, by_logit[sentence], len(prices))
         away = parameters[:2] - usual
         penalty = prices @ weights + pull * away @ away / 2
         return loss + penalty, np.r_[[by_leak, by_bias] + pull * away, by_weight + prices]
 
     # Around zero the likelihood is flat, so well-attested features start with some weight.
-    start = np.r_[usual, np.minimum(1 / prices, 5)]
+    start = np.r_[usual, np.minimum(1 / prices, 1)]
     return minimize(objective, start, lowest=np.r_[-np.inf, -np.inf, np.zeros(len(prices))])
 
 
@@ -242,14 +240,14 @@ class ToxicityModel:
         sentences = _Sentences(texts)
         sentence, feature = sentences.cells(self._index)
         logits = self.bias + np.bincount(sentence, self.weights[feature], len(sentences.owner))
-        risk = _softplus(self.leak) + np.bincount(sentences.owner, _softplus(logits), len(texts))
-        scores = -np.expm1(-risk)
+        risks = _softplus(logits) - _softplus(self.bias)
+        scores = 1 - np.exp(-_softplus(self.leak) - np.bincount(sentences.owner, risks, len(texts)))
 
         offending: list[list[tuple]] = [[] for _ in texts]
         bounds = np.searchsorted(sentences.owner, np.arange(len(texts) + 1))
         for at in np.flatnonzero((scores >= threshold) & (np.diff(bounds) > 0)):
             own = slice(bounds[at], bounds[at + 1])
-            chances = _sigmoid(logits[own])
+            chances = 1 - np.exp(-risks[own])
             blamed = chances >= min(threshold, chances.max())
             spans = _locate(texts[at].decode(errors="replace"), sentences.number[own][blamed])
             offending[at] = [(*span, p) for span, p in zip(spans, chances[blamed], strict=True)]
