@@ -15,6 +15,7 @@ from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
@@ -122,18 +123,17 @@ class Vocabulary:
         lengths = np.array([len(token) for token in tokens])
         return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(lengths) - lengths, lengths
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: list[bytes]) -> pa.Array:
         split = regex.compile(self.pattern).findall
         pieces = [split(text.decode(errors="replace"), concurrent=False) for text in texts]
-        return self._memo.join(pieces, self._encode_pieces)
+        return self._memo.join(pa.array(pieces, pa.list_(pa.binary())), self._encode_pieces)
 
     def decode(self, sequences: list[bytes]) -> list[bytes]:
         data, starts, lengths = self._spellings
         known = (np.minimum(np.frombuffer(ids, ID_TYPE), len(starts) - 1) for ids in sequences)
         return [data[expand_ranges(starts[ids], lengths[ids])[1]].tobytes() for ids in known]
 
-    def _encode_pieces(self, texts: list[str]) -> list[bytes]:
-        pieces = [text.encode() for text in texts]
+    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         encoded: dict[bytes, bytes] = {}
         buckets: dict[int, list[bytes]] = {}
         for piece in pieces:

@@ -7,6 +7,7 @@ underfull ones up a tree, where they are packed again as single items, until one
 from __future__ import annotations
 
 import math
+import re
 from bisect import bisect_left, insort
 from collections.abc import Sequence
 from functools import cached_property
@@ -14,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,18 +28,20 @@ from tonemill.sources.scratch import materialize
 
 _PLACES = "row long, length long, sequence_id long, offset long, group long, underfull boolean"
 _WORDS_PER_CALL = 256
+_CHUNK_BYTES = 1 << 22
+_STOP_AFTER_LETTER = re.compile(r"[.,](?<=[a-zß-öø-ÿ][.,])")
 
 
 class TextEncoder:
     """A tokenizer of the ``tokenizers`` library that never truncates, pads or adds special ids.
 
-    Set ``by_word`` for a tokenizer that splits at white space and drops it. Its words are then
-    encoded apart and remembered, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that drops white space and splits there and before punctuation.
+    Words are then encoded apart and remembered, which gives the same ids several times faster.
     """
 
     def __init__(self, definition: str, by_word: bool = False):
         self.definition, self.by_word = definition, by_word
-        self._memo = WordMemo()
+        self._memo = WordMemo(800_000)
 
     @staticmethod
     def read(path: str, by_word: bool = False) -> TextEncoder:
@@ -58,9 +62,11 @@ class TextEncoder:
         return tokenizer
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        if self.by_word:
-            return self._memo.join([text.split() for text in texts], self._encode_words)
-        return self._encode_texts(texts)
+        if not self.by_word:
+            return self._encode_texts(texts)
+        spaced = [_STOP_AFTER_LETTER.sub(r" \g<0>", text.decode(errors="replace")) for text in texts]
+        words = pc.ascii_split_whitespace(pa.array(spaced, pa.string()))
+        return self._memo.join(words, self._encode_words).to_pylist()
 
     def _encode_texts(self, texts: list[bytes]) -> list[bytes]:
         decoded = (text.decode(errors="replace") for text in texts)
@@ -96,7 +102,7 @@ def cut_pieces(
 
     listed = spare_name(docs, "pieces")
     return (
-        with_kernel_columns(docs, text, cut, f"{listed} array<binary>")
+        with_kernel_columns(docs, text, cut, f"{listed} array<binary>", _CHUNK_BYTES)
         .drop(text, "piece", "ids")
         .select("*", F.posexplode_outer(listed).alias("piece", "ids"))
         .drop(listed)

@@ -5,11 +5,13 @@ that without parsing, and Spark moves and digests it without touching each id.
 """
 
 import os
-from collections.abc import Callable, Hashable, Sequence
-from itertools import chain, filterfalse, pairwise
+from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,20 +41,21 @@ def split_ids(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
 class WordMemo:
     """The ids of up to ``capacity`` words, so that a worker encodes a common word only once."""
 
-    def __init__(self, capacity: int = 600_000):
+    def __init__(self, capacity: int):
         self._capacity = capacity
-        self._ids: dict[Hashable, bytes] = {}
-
-    def join(
-        self, texts: Sequence[Sequence[Hashable]], encode: Callable[[list], list[bytes]]
-    ) -> list[bytes]:
-        """The ids of texts that are given as words. ``encode`` gets all unknown words at once."""
-        known = self._ids
-        unknown = list(dict.fromkeys(filterfalse(known.__contains__, chain.from_iterable(texts))))
-        if unknown:
-            known.update(zip(unknown, encode(unknown), strict=True))
-        joined = [b"".join(map(known.__getitem__, words)) for words in texts]
+        self._ids: dict[bytes, bytes] = {}
+
+    def join(self, texts: pa.ListArray, encode: Callable[[list[bytes]], list[bytes]]) -> pa.Array:
+        """The ids of texts that are lists of words. ``encode`` gets all unknown words at once."""
+        coded = texts.values.cast(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._ids.get, distinct), object, len(distinct))
+        is_unknown = np.equal(ids, None)
+        if unknown := distinct[is_unknown].tolist():
+            ids[is_unknown] = np.array(encode(unknown), object)
+            self._ids.update(zip(unknown, ids[is_unknown], strict=True))
         # The later a word first turns up, the rarer it is likely to be, so the newest go first.
-        for _ in range(len(known) - self._capacity):
-            known.popitem()
-        return joined
+        for _ in range(len(self._ids) - self._capacity):
+            self._ids.popitem()
+        by_word = pa.array(ids, pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, by_word), b"")
