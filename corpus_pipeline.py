@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
-Toxic and poor documents go, one of each group of near duplicates stays, personal data is masked, and
-what is left is tokenized and packed. Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is
-the folder of tables that also holds ``labels``, and fits its model on the documents it is given.
+Toxic and poor documents go, one of each group of near duplicates stays, personal data is masked,
+and what is left is tokenized and packed. Each stage takes ``(spark, docs, sf_dir)``, where
+``sf_dir`` is the folder of tables that also holds ``labels``, and fits its model on the documents
+it is given.
 
 All stages but the last return the columns that they were given, whatever their names. Each takes
 texts of any length, nulls in any column and empty tables.
@@ -18,7 +19,7 @@ from tonemill.sources.scratch import materialize
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """The text, and the whole row as ``doc``, where no column of an operator can replace its own."""
+    """The text, and the whole row as ``doc``, where no operator can replace its columns."""
     return docs.select("text", F.struct("*").withField("text", F.lit("")).alias("doc"))
 
 

@@ -97,7 +97,8 @@ def test_a_tree_of_groups_is_nearly_as_good_as_one_and_ignores_partitioning(tabl
     sizes = sorted(min(int(chance.lognormvariate(5, 1)) + 1, 1_000) for _ in range(3_000))
     items = table(list(enumerate(sizes)), ITEMS)
     one, other = (
-        packing.pack(items.repartition(n), 1_000, ["item"], group_rows=200, fan_in=4) for n in (1, 5)
+        packing.pack(items.repartition(n), 1_000, ["item"], group_rows=200, fan_in=4)
+        for n in (1, 5)
     )
     assert rows(one) == rows(other)
     assert rows(one.select("item", "length")) == list(enumerate(sizes))

@@ -23,7 +23,7 @@ def groups() -> dict[str, list[tuple]]:
     clean.append(row(200, prose(chance, 20_000)))
     return {
         "clean": clean,
-        "toxic": [row(key, f"{prose(chance)} You grob. {prose(chance)}") for key in range(300, 340)],
+        "toxic": [row(n, f"{prose(chance)} You grob. {prose(chance)}") for n in range(300, 340)],
         "junk": [row(key, prose(chance, 12).replace(" ", " | ")) for key in range(400, 430)],
         "short": [row(key, text) for key, text in enumerate(ODD_TEXTS, 500)],
         "copies": [clean[7], row(600, clean[8][1]), row(601, f"{clean[-1][1]} The end.")],
@@ -77,4 +77,5 @@ def test_each_stage_takes_empty_tables_and_rows_of_nulls(spark, table, folder, n
     stage = dict(corpus_pipeline.STAGES)[name]
     assert rows(stage(spark, table([], DOCUMENTS), folder)) == []
     blanks = table([(None,) * 5, (None,) * 5, row(1, "")], DOCUMENTS)
-    assert len(rows(stage(spark, blanks, folder))) == {"quality": 0, "near_duplicates": 1}.get(name, 3)
+    n_left = {"quality": 0, "near_duplicates": 1}.get(name, 3)
+    assert len(rows(stage(spark, blanks, folder))) == n_left

@@ -94,8 +94,8 @@ def test_a_long_chain_and_a_hub_are_one_component_each(table):
 def test_exactly_one_row_of_each_group_stays(spark, table, broadcast_bytes):
     chance = random.Random(7)
     long, other, third = prose(chance, 600), prose(chance), prose(chance)
-    docs = [(5, long), (3, f"{long} more"), (None, long.upper()), (3, other), (3, other), (8, other)]
-    docs += [(None, third), (None, third), (10, None), (9, " ")]
+    docs = [(5, long), (3, f"{long} more"), (None, long.upper()), (3, other), (3, other)]
+    docs += [(8, other), (None, third), (None, third), (10, None), (9, " ")]
     with settings(spark, {BROADCAST_BYTES: broadcast_bytes}):
         kept = simhash.drop_near_duplicates(with_clashing_columns(table(docs, DOCS), "fingerprint"))
     expected = [(3, f"{long} more"), (3, other), (None, third), (9, " ")]

@@ -47,7 +47,8 @@ def test_many_pages_ties_and_uneven_norms(table, monkeypatch, directory_entries)
 
 def test_clustered_vectors_leave_most_pages_unvisited(table, monkeypatch):
     chance = np.random.default_rng(3)
-    matrix = 1_000 * np.eye(12, dtype=int)[np.arange(1_200) % 12] + chance.integers(-9, 9, (1_200, 12))
+    matrix = 1_000 * np.eye(12, dtype=int)[np.arange(1_200) % 12]
+    matrix += chance.integers(-9, 9, matrix.shape)
     indexed = list(enumerate(matrix.tolist()))
     search, n_visits = PivotIndex._search, []
 

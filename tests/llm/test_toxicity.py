@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import DOCS, assert_passed_through, prose, sentence, with_clashing_columns
+from tests.llm.corpus import DOCS, assert_passed_through, sentence, with_clashing_columns
 from tests.support import rows
 from tonemill.llm import queries
 from tonemill.llm.optimizer import minimize

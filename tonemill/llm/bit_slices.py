@@ -27,7 +27,7 @@ def _bit_planes(fingerprints: np.ndarray) -> np.ndarray:
 def _lanes_within(
     planes: np.ndarray, probes: np.ndarray, blocks: np.ndarray, alive: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Compare each probe with the ``alive`` lanes of its block; return the near (probe, lane) pairs.
+    """The pairs of a probe and one of the ``alive`` lanes of its block that is near to it.
 
     The distances are vertical counters, one word for each binary digit. They start so high that a
     lane overflows exactly when it exceeds the radius. A block with no lane left is abandoned.

@@ -8,7 +8,7 @@ from tonemill.sources.scratch import materialize
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
-    """Each ``node`` with its ``component`` for now: itself or a neighbour, whichever draws least."""
+    """Each ``node`` with its ``component`` for now: whichever draws least in its vicinity."""
     ends = F.array("left", "right")
     offers = links.withColumn("node", F.explode(ends)).withColumn("offer", F.explode(ends))
     leader = F.min_by("offer", F.xxhash64(F.lit(step), "offer"))
@@ -25,7 +25,7 @@ def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of the links ``left`` and ``right``, with one node that names its ``component``.
+    """Each ``node`` of the links ``left`` and ``right``, with the name of its ``component``.
 
     This is randomised contraction: all nodes that choose the same leader become one, under a fresh
     hash in each step. A constant share of nodes is expected to vanish each time, so even a long

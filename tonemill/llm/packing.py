@@ -64,7 +64,8 @@ class TextEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:
             return self._encode_texts(texts)
-        spaced = [_STOP_AFTER_LETTER.sub(r" \g<0>", text.decode(errors="replace")) for text in texts]
+        decoded = (text.decode(errors="replace") for text in texts)
+        spaced = [_STOP_AFTER_LETTER.sub(r" \g<0>", text) for text in decoded]
         words = pc.ascii_split_whitespace(pa.array(spaced, pa.string()))
         return self._memo.join(words, self._encode_words).to_pylist()
 

@@ -67,11 +67,12 @@ def _all_spans(
 def find_personal_data(
     docs: DataFrame, model: SkipChainModel, confidence: float = 0.7, text: str = "text"
 ) -> DataFrame:
-    """Add the ``spans`` of each whole text: ``kind``, ``start`` and exclusive ``end`` in code points.
+    """Add the ``spans`` of each whole text: their ``kind``, ``start`` and exclusive ``end``.
 
-    Every match of the patterns (email, ip, card, phone) is there. The model adds its own kinds where
-    their probability is ``confidence`` or more, unless a match already covers them. Spans are
-    ordered by start; on a tie, matches come first, in the order above.
+    Positions count code points. Every match of the patterns (email, ip, card, phone) is there. The
+    model adds its own kinds where their probability is ``confidence`` or more, unless a match
+    already covers them. Spans are ordered by start; on a tie, matches come first, in the order
+    above.
 
     A null or empty text has no spans. Rows are searched one by one, so repeated rows stay and an
     empty table stays empty. A column named ``spans`` is replaced.

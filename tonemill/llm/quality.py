@@ -76,7 +76,7 @@ def hashed_ngrams(texts: list[bytes], order: int, buckets: int) -> tuple[np.ndar
 
 
 def count_ngrams(texts: DataFrame, order: int, buckets: int) -> DataFrame:
-    """Per ``bucket``, the n-grams of the rows that are ``trusted`` (``target``) and of all (``raw``).
+    """Per ``bucket``, the n-grams of the ``trusted`` rows (``target``) and of all (``raw``).
 
     Each task adds up its own rows first, so it passes on at most one row per bucket.
     """

@@ -1,8 +1,8 @@
 """Ready-made queries ``(spark, folder) -> DataFrame`` that apply each operator to a whole table.
 
 The folder holds the Parquet tables ``documents`` (doc_id, text), ``labels`` (doc_id, quality,
-toxic), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding). Bulky results, such as texts
-and token ids, are reported by their sizes and digests.
+toxic), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding). Bulky results, such as
+texts and token ids, are reported by their sizes and digests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,8 +59,8 @@ def fit_quality(docs: DataFrame, folder: str) -> QualityModel:
 
 def document_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """The documents as pieces of token ids that fit a sequence, each with a checksum."""
-    encoder = packing.TextEncoder.read(tokenizer_file("word_bpe_49k.json", tokenizers), by_word=True)
-    texts = docs.select("doc_id", "text")
+    path = tokenizer_file("word_bpe_49k.json", tokenizers)
+    texts, encoder = docs.select("doc_id", "text"), packing.TextEncoder.read(path, by_word=True)
     return packing.cut_pieces(texts, encoder, SEQUENCE_LENGTH, END_OF_DOCUMENT).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids"
     )
@@ -97,7 +97,7 @@ def byte_bpe_round_trip(
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's measures of length and repetition, its likeness to good ones, and its fate."""
+    """Each document's length, repetition and likeness to good ones, and whether it is kept."""
     docs = read_documents(spark, folder).select("doc_id", "text")
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(docs, fit_quality(docs, folder))

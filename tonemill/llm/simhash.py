@@ -31,7 +31,7 @@ _TILE_PAIR = ("table", "bucket", "low", "high")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
-    """The bits that are set in over half the XXH64 hashes of a text's shingles, as a signed long."""
+    """The bits that are set in over half the XXH64 hashes of a text's shingles, as a long."""
     words = text.lower().split()
     runs = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, runs), repeat(_SEED)), "<u8")
@@ -130,7 +130,7 @@ def link_fingerprints(nodes: DataFrame, max_distance: int = 4, tile_size: int =
 
 
 def _with_first_of_group(members: DataFrame, max_distance: int) -> DataFrame:
-    """To rows of ``fingerprint`` and ``member``, add the least member of their group as ``first``."""
+    """To rows of ``fingerprint`` and ``member``, add their group's least member as ``first``."""
     nodes = materialize(
         members.groupBy("fingerprint").agg(F.min("member").alias("first"), F.count("*").alias("n"))
     )

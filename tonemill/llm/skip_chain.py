@@ -2,8 +2,8 @@
 
 Each word that is capitalized or has a digit is a variable; all other words are taken to be plain
 and serve as context. Chain edges join neighbouring variables. Skip edges join each later mention of
-a word, in any ASCII casing, to its first one in the document, however far away that is. Loopy belief
-propagation then carries what one mention's context reveals to all the others.
+a word, in any ASCII casing, to its first one in the document, however far away that is. Loopy
+belief propagation then carries what one mention's context reveals to all the others.
 
 Edges only charge for disagreement, and mentions share the potential of a feature that they have in
 common. So no number of bare mentions can outvote a telling one, or add up to an entity.
@@ -55,7 +55,8 @@ class Graph:
         may_skip = self._end - self._start >= _SHORTEST_SKIP
         is_later = may_skip & (firsts[same] != np.arange(self.size))
         chained = np.flatnonzero((np.diff(at) == 1) & (np.diff(self.owner) == 0))
-        gaps = words.leading_bytes(self._end[chained], self._start[chained + 1] - self._end[chained])
+        gap_starts = self._end[chained]
+        gaps = words.leading_bytes(gap_starts, self._start[chained + 1] - gap_starts)
         chained = chained[np.isin(gaps, _JOINERS) & (same[chained] != same[chained + 1])]
         later = np.flatnonzero(is_later)
         # Each edge's earlier variable is in the first row, and its later one in the second.
@@ -142,8 +143,8 @@ def propagate(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sum-product message passing, where each edge charges its penalty if its ends disagree.
 
-    Arrays have one row per label. Returns each variable's belief as logits, and what the two ends of
-    each edge believe without it. The number of sweeps is fixed, so that a text's result does not
+    Arrays have one row per label. Returns each variable's belief as logits, and what the two ends
+    of each edge believe without it. The number of sweeps is fixed, so that a text's result does not
     depend on the others in its chunk.
     """
     leak = np.exp(-np.minimum(penalties, 200))

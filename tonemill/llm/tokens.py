@@ -82,7 +82,8 @@ class Tokens:
         longer = np.flatnonzero(length > 8)
         for done in range(8, _SHORT_SPAN, 8):
             rest = length[longer] - done
-            hashes[longer] = combine(hashes[longer] ^ self.leading_bytes(start[longer] + done, rest))
+            more = self.leading_bytes(start[longer] + done, rest)
+            hashes[longer] = combine(hashes[longer] ^ more)
             longer = longer[rest > 8]
         for at in longer.tolist():
             hashes[at] = xxh64_intdigest(self._hashed[start[at] : end[at]])

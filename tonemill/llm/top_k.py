@@ -54,7 +54,7 @@ class _Annuli(NamedTuple):
     norm: np.ndarray
 
     def gaps(self, queries: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-        """The least distance that the triangle inequality allows from each query to each annulus."""
+        """The least distance from each query to each annulus, by the triangle inequality."""
         to_pivot = _distances(queries, pivots)[:, self.pivot]
         return np.maximum(np.maximum(to_pivot - self.outer, self.inner - to_pivot), 0)
 
@@ -108,7 +108,7 @@ def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 class _Best:
-    """The ``k`` best candidates of each query so far, and the score and id that others must beat."""
+    """The ``k`` best candidates of each query so far, and the score and id to beat."""
 
     def __init__(self, k: int, bar: np.ndarray, bar_id: np.ndarray):
         self.k, self.bar, self.bar_id = k, bar.copy(), bar_id.copy()
@@ -208,9 +208,8 @@ class PivotIndex:
                 names = [*batch.column_names, "pivot", "distance", "norm"]
                 yield pa.record_batch([*batch.columns, *keys], names)
 
-        keyed = map_batches(
-            vectors, add_keys, "id long, vector array<long>, pivot long, distance double, norm double"
-        )
+        schema = "id long, vector array<long>, pivot long, distance double, norm double"
+        keyed = map_batches(vectors, add_keys, schema)
         pages = with_positions(keyed, "position", ["pivot", "distance", "id"]).withColumn(
             "page", F.floor(F.col("position") / page_rows)
         )
@@ -225,7 +224,7 @@ class PivotIndex:
         return PivotIndex(pages, pivots, directory.toArrow())
 
     def _visits(self, queries: DataFrame, at_home: bool) -> DataFrame:
-        """Each query with the ``page`` of its own key, or with each other one that reaches its bar."""
+        """Each query with the ``page`` of its own key, or each other one that reaches its bar."""
         shared = queries.sparkSession.sparkContext.broadcast((self.pivots, self.directory))
         step = max(1, _CELLS_AT_ONCE // (len(self.directory) + self.n_pages))
 

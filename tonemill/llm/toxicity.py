@@ -1,9 +1,10 @@
 """Finding toxic documents and their offending sentences, by multiple-instance learning.
 
 A logistic model gives each sentence a probability, and a document is toxic if any of its sentences
-is: ``1 - prod(1 - p)``, the noisy-or. Only documents have labels. Fitting the noisy-or to them makes
-the model work out which sentences are to blame, and one such sentence is not diluted by a long text.
-A sentence counts only by what it has over one without any clue, so length alone is never toxic.
+is: ``1 - prod(1 - p)``, the noisy-or. Only documents have labels. Fitting the noisy-or to them
+makes the model work out which sentences are to blame, and one such sentence is not diluted by a
+long text. A sentence counts only by what it has over one without any clue, so length alone is never
+toxic.
 """
 
 from __future__ import annotations
@@ -121,7 +122,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _suspect_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that lean to toxic documents most surely, and the log-likelihood ratio of that."""
+    """The features that lean to toxic documents most, and their log-likelihood ratios."""
     rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
     partial = map_batches(examples, _count_features, "feature long, n long, n_toxic long")
     counts = partial.groupBy("feature").sum("n", "n_toxic").toDF("feature", "n", "n_toxic")
@@ -267,10 +268,10 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``toxicity`` from 0 to 1, ``is_toxic``, and the ``offending`` sentences of toxic texts.
 
-    Only the text is an input, and all of it. Sentences end at ``.``, ``!``, ``?`` and line feeds.
-    A score of exactly ``threshold`` is toxic. The offending sentences are those that reach the
-    threshold alone, or else the likeliest, ties included; each has its ``start`` and ``end`` in code
-    points and its ``score``.
+    Only the text is an input, and all of it. Sentences end at ``.``, ``!``, ``?`` and line feeds. A
+    score of exactly ``threshold`` is toxic. The offending sentences are those that reach the
+    threshold alone, or else the likeliest, ties included; each has its ``start`` and ``end`` in
+    code points and its ``score``.
 
     A null or empty text has no sentence and gets the model's lowest score. Repeated rows stay, an
     empty table stays empty, and columns with the result's names are replaced.
