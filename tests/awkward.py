@@ -82,6 +82,15 @@ ROWS = {
     "train_posts": _labeled(),
     "test_posts": _labeled()[3:],
     "scored_archive": _archive(),
+    "archive_authors": [(key, key % 2) for key in range(12)],
+    "feed_notices": [
+        (-1, at(0), "delete", None, 3),
+        (-2, at(0), "delete", 1, None),
+        (-3, at(0), "DELETE", 1, 5),
+        (-4, at(0), "scrub_geo", 0, 6),
+        (-5, at(0), "scrub_geo", 0, 2),
+        (-6, at(0), "scrub_geo", None, 99),
+    ],
     "documents": [(-n - 1, text, "en") for n, text in enumerate([None, *TEXTS, *TEXTS])],
     "corpus_lines": [
         (1, "other.csv", '" 4 ","x","","","","\t "'),
@@ -91,6 +100,10 @@ ROWS = {
     "feed_lines": [
         (1, at(0), '{"id":1,"user":{"id":-2},"created_at":"2024-02-29T23:59:59Z"}'),
         (2, at(0), '{"id":1,"user":{"id":2},"created_at":"2024-03-04T10:00:00Z"} trailing'),
+        (-3, at(-1), '{"delete":{"id":7},"scrub_geo":{"user_id":1,"up_to_id":9},"warning":null}'),
+        (-4, at(-1), '{"delete":{"id":"8"},"scrub_geo":{"user_id":0,"up_to_id":1e3},"warning":0}'),
+        (-5, at(-1), '{"limit":{"missed":2147483647},"delete":{"id":9223372036854775808}}'),
+        (-6, at(hours=-2), '{"limit":{"missed":2147483648},"delete":null}'),
     ],
     "tracked_keywords": [
         (" ZORB", "Zörb / 1"),

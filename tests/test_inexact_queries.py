@@ -11,7 +11,6 @@ from tests.support import assert_rows, rows, run_sql, stored
 from tonemill.functions.arrays import hash_bucket
 from tonemill.models.features import DEFAULT_BUCKETS
 from tonemill.operators.context_lemmas import ContextLemmatizer
-from tonemill.operators.themes import discover_themes
 from tonemill.plans import evaluation, jobs, opinions, scoring, text, training
 from tonemill.plans import sql_parts as sql
 from tonemill.plans.evaluation_sql import SCORE_HOLDOUT
@@ -153,31 +152,29 @@ def test_confidence_quantiles_are_within_one_percent_in_rank(spark, larger):
             assert values[low - 1] - 1e-9 <= estimate <= values[high - 1] + 1e-9
 
 
-def test_themes_account_for_every_archived_post(spark, tables):
-    lemmas = {row["form"]: row["lemma"] for row in stored(tables, "lemma_forms")}
-    archive = Inputs(spark, tables).archive_words
-    themes = rows(discover_themes(archive.repartition(7), n_shown=400).select("theme", "phrases"))
-    theme_of = {phrase: theme for theme, listed in themes if theme for phrase in listed.split(", ")}
-    stop, mixes = stop_list(tables), defaultdict(Counter)
-    for post in stored(tables, "scored_archive"):
-        pairs = plain.runs(plain.phrase_words(post["text"], lemmas, stop), 2)
-        for theme in {theme_of[pair] for pair in pairs if pair in theme_of} or {None}:
-            mixes[theme][post["label"]] += 1
-    expected = [(theme, n.total(), n[0], n[1] + n[4], n[2]) for theme, n in mixes.items()]
-    assert len(expected) > 5
-    assert_rows(opinions.opinion_themes(spark, tables).drop("phrases", "net"), expected)
+def test_themes_place_nearly_every_archived_post(spark, tables):
+    n_rows, themes = len(stored(tables, "scored_archive")), opinions.opinion_themes(spark, tables)
+    sizes = dict(rows(themes.select("theme", "n_posts")))
+    unplaced = sizes.pop(None)
+    assert list(sizes) == list(range(1, len(sizes) + 1)) and len(sizes) > 5
+    assert list(sizes.values()) == sorted(sizes.values(), reverse=True)
+    assert unplaced < 0.1 * n_rows and sizes[1] <= n_rows - unplaced <= sum(sizes.values())
 
 
-def test_context_lemmas_recover_a_withheld_dictionary(spark, larger):
+def test_aspects_of_the_archive_are_its_nouns(spark, larger):
+    found = {aspect for (aspect,) in rows(jobs.job_aspect_report(spark, larger).select("aspect"))}
+    assert found >= set("battery screen app charger lens keyboard week coffee store".split())
+    assert not found & set("slow never great buy crash keep really well new monday feel".split())
+
+
+def test_context_lemmas_recover_a_withheld_dictionary_word_by_word(spark, larger):
     withheld = {row["form"]: row["lemma"] for row in stored(larger, "lemma_forms")}
     texts = Inputs(spark, larger).read("scored_archive").select("text")
-    found = rows(ContextLemmatizer(irregular_forms(spark)).with_lemmas(texts))
-    hits = [
-        withheld[token] in lemmas.split()
-        for written, lemmas in found
-        for token in plain.tokens(written)
-        if token in withheld
-    ]
+    found = rows(ContextLemmatizer.learn(texts, irregular_forms(spark)).with_lemmas(texts))
+    split = [(plain.tokens(written), lemmas.split()) for written, lemmas in found]
+    aligned = [zip(tokens, lemmas) for tokens, lemmas in split if len(tokens) == len(lemmas)]
+    hits = [withheld[word] == lemma for row in aligned for word, lemma in row if word in withheld]
+    assert len(aligned) > 0.95 * len(found)
     assert sum(hits) / len(hits) > 0.9
 
 

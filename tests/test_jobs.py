@@ -9,11 +9,12 @@ import pytest
 from tests.support import arrow_table, at, rows, stored
 from tonemill import schemas
 from tonemill.cli import main
-from tonemill.jobs.opinions import summarize_archive
+from tonemill.jobs.opinions import read_phrase_counts, summarize_archive
 from tonemill.models.naive_bayes import NaiveBayes
 from tonemill.sources.archive import read_archive
 from tonemill.sources.files import read_batches
 from tonemill.sources.versions import RunningTable
+from tonemill.streaming.opinions import read_opinions
 
 POSTS = [
     (1, 7, at(0), at(9), "en", 1.5, -2.0, "Zorb is good"),
@@ -146,7 +147,7 @@ def test_rescoring_changes_only_labels(spark, tonemill, folder):
         (key, new_label, *unchanged, old_label)
         for (key, old_label, *unchanged), new_label in zip(ARCHIVED, (1.0, 1.0, 1.0, 0.0))
     ]
-    assert rows(spark.read.parquet(str(folder / "new"))) == expected
+    assert rows(read_batches(spark, str(folder / "new"))) == expected
     assert rows(read_archive(spark, str(folder / "old"))) == ARCHIVED
 
 
@@ -154,7 +155,7 @@ def test_compacting_again_changes_nothing(spark, tonemill, folder):
     for source, target in (("old", "once"), ("once", "twice")):
         tonemill(f"compact --archive @{source} --output @{target}")
         assert rows(read_archive(spark, str(folder / target))) == ARCHIVED[1:]
-        assert len(list((folder / target).glob("day=*/part-*"))) == 3
+        assert len(list((folder / target).glob("batch=*/day=*/part-*"))) == 3
 
 
 def test_phrase_counts_grow_by_instalment(spark, tonemill, folder):
@@ -162,7 +163,7 @@ def test_phrase_counts_grow_by_instalment(spark, tonemill, folder):
         tonemill(
             f"count-phrases --archive @old/{part}.parquet --output @counts --change part{part}"
         )
-    counts = RunningTable(spark, str(folder / "counts")).read().where("n_words = 2")
+    counts = read_phrase_counts(RunningTable(spark, str(folder / "counts"))).where("n_words = 2")
     assert rows(counts) == [
         ("bad batteries", 2, 1, at(days=1), at(days=1)),
         ("good screens", 2, 2, at(0), at(0)),
@@ -170,6 +171,81 @@ def test_phrase_counts_grow_by_instalment(spark, tonemill, folder):
     ]
 
 
+def test_one_lemmatizer_and_order_serve_all_opinion_commands(spark, table, tonemill, tmp_path):
+    texts = ["Zorb batteries drained", "This zorb battery drains", "zorb, it keeps draining"]
+    posts = [(key, 1, at(0), at(0), "en", None, None, text) for key, text in enumerate(texts)]
+    table(posts, schemas.POSTS).write.parquet(str(tmp_path / "posts"))
+    (tmp_path / "a.csv").write_text('"0","1","date","q","user","bad"')
+    stream = "--source @posts --model @model --keywords zorb --until-done"
+    tonemill("train --train @a.csv --test @a.csv --model @model --ngram 3")
+    tonemill(f"score-stream {stream} --archive @archive --checkpoint @scoring")
+    tonemill("learn-lemmas --archive @archive --output @lemmas")
+
+    counting = "count-phrases --archive @archive --output @counts --lemmatizer @lemmas"
+    tonemill(f"{counting} --change all --ngram 3")
+    tonemill("summarize-counts --counts @counts --model @model --report @stored --limit 1")
+    alike = "--lemmatizer @lemmas --limit 1"
+    tonemill(f"summarize --archive @archive --model @model --report @whole {alike}")
+    tonemill(f"track-opinions {stream} --report @live --checkpoint @tracking {alike}")
+    for report in ("stored", "whole"):
+        assert report_lines(tmp_path / report) == ["Negative", "zorb battery drain"]
+    live = read_opinions(spark, str(tmp_path / "live"))
+    assert rows(live) == [(1, "zorb battery drain", 2, "Negative")]
+    with pytest.raises(SystemExit, match="was made with"):
+        tonemill(f"{counting} --change more --ngram 2")
+
+
+def test_notices_leave_no_trace_and_can_be_applied_again(spark, table, tonemill, folder):
+    requests = [("delete", None, 1), ("scrub_geo", 7, 6), ("scrub_geo", None, 6), ("other", 7, 5)]
+    notices = table([(n, at(0), *row) for n, row in enumerate(requests)], schemas.FEED_NOTICES)
+    notices.write.parquet(str(folder / "notices"))
+    table([(5, 7), (6, 7)], schemas.ARCHIVE_AUTHORS).write.parquet(str(folder / "authors"))
+    for source, target in (("old", "once"), ("once", "twice")):
+        tonemill(
+            f"apply-notices --notices @notices --authors @authors --archive @{source}"
+            f" --output @{target} --quarantine @{target}-aside"
+        )
+        left = [ARCHIVED[2], (*ARCHIVED[3][:4], "")]
+        assert rows(read_batches(spark, str(folder / target))) == left
+        aside = read_batches(spark, str(folder / f"{target}-aside"))
+        assert rows(aside) == [(2, at(0), *requests[2])]
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        None,
+        "backfill --posts @posts --model @saved --keywords zorb",
+        "rescore --model @saved",
+        "compact",
+    ],
+)
+def test_scoring_once_knows_the_posts_of_every_writer(spark, tonemill, folder, line):
+    pq.write_table(arrow_table(POSTS[1:], schemas.POSTS), folder / "posts" / "0.parquet")
+    stream = "--source @posts --model @saved --keywords zorb --until-done"
+    tonemill(f"score-stream {stream} --archive @first --checkpoint @a")
+    archive = "second" if line else "first"
+    if line:
+        tonemill(f"{line} --archive @first --output @second")
+    edited = (*POSTS[2][:-1], "Zorb box, edited")
+    pq.write_table(arrow_table([edited], schemas.POSTS), folder / "posts" / "1.parquet")
+    tonemill(f"score-once {stream} --archive @{archive} --checkpoint @b")
+    texts = rows(spark.read.parquet(str(folder / archive)).select("text"))
+    assert texts == [("Zorb box",), ("Zorb box, edited",), ("Zorb is bad",)]
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "aspects --archive @old --model @saved --keywords zorb --report @out",
+        "incidents --archive @old --keywords zorb --report @out",
+    ],
+)
+def test_reports_without_findings_are_empty_tables(spark, tonemill, folder, line):
+    tonemill(line)
+    assert rows(spark.read.parquet(str(folder / "out")).select("topic")) == []
+
+
 @pytest.mark.parametrize(
     "line",
     [

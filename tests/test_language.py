@@ -1,14 +1,18 @@
-"""Lemmas in context and themes, on sentences that are made up for the tests."""
+"""Lemmas in context, aspects and themes, on sentences that are made up for the tests."""
 
 import random
 
-from tests.support import rows
+from tests.support import assert_rows, rows, settings
+from tonemill.operators.aspects import aspect_polarity
 from tonemill.operators.context_lemmas import ContextLemmatizer
+from tonemill.operators.lemmas import Lemmatizer
+from tonemill.operators.lookups import INLINE_ENTRIES
 from tonemill.operators.themes import discover_themes
-from tonemill.sources.word_lists import irregular_forms
+from tonemill.operators.topics import Topics
+from tonemill.sources.word_lists import FUNCTION_WORDS, irregular_forms, keyword_table
 
 
-def test_a_words_role_picks_its_lemma(spark, table):
+def test_a_words_role_picks_its_lemma(spark, table, tmp_path):
     cases = {
         "I saw the saw": "i see the saw",
         "We left on the left": "we leave on the left",
@@ -22,6 +26,18 @@ def test_a_words_role_picks_its_lemma(spark, table):
         "They stopped charging": "they stop charge",
         "He tried, it rattled": "he try it rattle",
         "Comparing prices. Update announced for May": "compare price update announce for may",
+        "What a price": "what a price",
+        "This crashed again": "this crash again",
+        "The update that failed": "the update that fail",
+        "This stopped working": "this stop work",
+        "Those vanished overnight": "those vanish overnight",
+        "Version 2 rebooted": "version 2 reboot",
+        "On this cracked lid": "on this cracked lid",
+        "tired of waiting": "tired of wait",
+        "thanks for fixing it": "thank for fix it",
+        "Sold without asking": "sell without ask",
+        "a &quot;word&quot; he 'quoted'": "a word he quote",
+        "The bias in Texas is chaos for James": "the bias in texas be chaos for james",
         "We hoped for hope": "we hope for hope",
         "A larger charger got bigger": "a large charger get big",
         "The news always has nothing on the status": "the news always have nothing on the status",
@@ -31,14 +47,21 @@ def test_a_words_role_picks_its_lemma(spark, table):
         "": "",
         None: "",
     }
-    lemmatizer = ContextLemmatizer(irregular_forms(spark))
-    found = lemmatizer.with_lemmas(table([(text,) for text in cases], "text string"))
-    assert dict(rows(found)) == cases
+    texts = table([(text,) for text in cases], "text string")
+    lemmatizer = ContextLemmatizer.learn(texts, irregular_forms(spark))
+    assert dict(rows(lemmatizer.with_lemmas(texts))) == cases
+
+    lemmatizer.save(str(tmp_path / "saved"))
+    with settings(spark, {INLINE_ENTRIES: 0}):
+        restored = ContextLemmatizer.load(spark, str(tmp_path / "saved"))
+        alone = rows(restored.with_lemmas(texts.where("text LIKE 'Comparing%'")))
+    assert len(alone) == 1 and set(alone) <= cases.items()
 
 
 def test_stop_words_are_tested_on_the_lemma(spark, table):
-    lemmatizer = ContextLemmatizer(irregular_forms(spark), ["be", "the", "phone", "let's"])
     texts = table([("Let's see: the phones were the best",)], "text string")
+    stop_words = ["be", "the", "phone", "let's"]
+    lemmatizer = ContextLemmatizer.learn(texts, irregular_forms(spark), stop_words)
     assert rows(lemmatizer.with_words(texts).select("words")) == [(["see", "good"],)]
 
 
@@ -65,6 +88,38 @@ def test_themes_recover_planted_subjects_despite_a_mass_repost(table):
         assert all(subject in phrase for phrase in phrases.split(", "))
 
 
+def test_themes_tell_apart_large_subjects_that_share_words_and_posts(table):
+    chance = random.Random(6)
+    subjects = ["battery", "camera", "parcel", "screen"]
+
+    def sentence(subject: str) -> list[str | None]:
+        return ["not", *(f"{subject}{n}" for n in chance.sample(range(40), 6)), "thing", None]
+
+    chosen = [chance.sample(subjects, chance.randint(1, 2)) for _ in range(1_500)]
+    posts = [(0, [word for subject in some for word in sentence(subject)]) for some in chosen]
+    assert len({pair for _, words in posts for pair in zip(words, words[1:])}) > 4_000
+    themes = rows(discover_themes(table(posts, "label int, words array<string>")))
+    found = [([s for s in subjects if s in phrases], n) for _, phrases, n, *_ in themes]
+    assert sorted(found) == [([s], sum(s in some for some in chosen)) for s in subjects]
+
+
+def test_aspects_are_nouns_and_are_compared_across_topics(spark, table, model):
+    texts = ["Zorb: the new screen is so bad. It never starts."] * 2
+    texts += ["The screen on my quix is good! The screen of a zorb is good", "The screen is bad"]
+    texts += ["Quix or zorb? A box for the screen", "My quix lid is very slow", "quix: the lid"]
+    topics = Topics(keyword_table(spark, ["zorb", "quix"]))
+    lemmatizer = Lemmatizer(irregular_forms(spark), [*FUNCTION_WORDS, "zorb", "quix"])
+    archive = table([(text,) for text in texts], "text string")
+    assert_rows(
+        aspect_polarity(archive, topics, lemmatizer, model, min_sentences=2),
+        [
+            ("quix", "lid", 2, 0, 0, -1.0, None),
+            ("quix", "screen", 0, 1, 1, 0.5, -1 / 3),
+            ("zorb", "screen", 2, 1, 1, -0.25, 1.0),
+        ],
+    )
+
+
 def test_texts_without_shared_words_have_no_theme(table):
     themes = discover_themes(table([(0, ["alone"])], "label int, words array<string>"))
     assert rows(themes.select("theme", "n_posts")) == [(None, 1)]

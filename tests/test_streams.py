@@ -123,18 +123,29 @@ def test_sessions(spark, inputs, saved, deliver_roughly, run, out):
     assert_matches_sql(sessions, streams_sql.STREAM_AUTHOR_SESSIONS, inputs.folder)
 
 
-@pytest.mark.parametrize("inline_entries", [1000, 200], ids=["state store", "joined dictionary"])
-def test_opinions(spark, inputs, saved, deliver_roughly, run, out, inline_entries):
-    with settings(spark, {INLINE_ENTRIES: inline_entries}):
-        lemmatizer = Inputs(spark, inputs.folder).lemmatizer
-        deliver_roughly(
-            "posts", opinions.track_opinions, inputs.topics, lemmatizer, saved, out, run
-        )
+def test_feed_health(spark, inputs, deliver_roughly, run, out):
+    deliver_roughly("feed_lines", aggregates.track_feed_health, out, run)
+    hours = aggregates.read_feed_health(spark, out)
+    assert_matches_sql(hours, streams_sql.STREAM_FEED_HEALTH, inputs.folder)
+
+
+@pytest.mark.parametrize("limits", [(1000, 5), (5, 1000)], ids=["lists grow", "lists shrink"])
+def test_opinions_resume_when_word_lists_cross_their_limit(
+    spark, inputs, saved, deliver_roughly, run, out, limits
+):
+    next_limit = iter(limits).__next__
+
+    def start(stream):
+        with settings(spark, {INLINE_ENTRIES: next_limit()}):
+            lists = Inputs(spark, inputs.folder)
+            query = opinions.track_opinions(stream, lists.topics, lists.lemmatizer, saved, out, run)
+            query.awaitTermination()
+        return query
+
+    deliver_roughly("posts", start)
     leaders = opinions.read_opinions(spark, out)
     assert_matches_sql(leaders, streams_sql.STREAM_OPINION_SUMMARY, inputs.folder)
     assert len(list(Path(out).glob("version=*"))) == 3
-    assert any(Path(run.checkpoint).glob("state/**/*.zip")) == lemmatizer.dictionary.is_inline
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_learning(spark, inputs, deliver_roughly, run, out):

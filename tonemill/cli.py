@@ -29,7 +29,7 @@ from tonemill.sources import word_lists
 from tonemill.sources.archive import read_archive
 from tonemill.sources.feed import read_feed_stream
 from tonemill.sources.files import read_batches
-from tonemill.sources.parquet import read_parquet_stream
+from tonemill.sources.parquet import read_parquet_stream, spread
 from tonemill.sources.versions import Change, RunningTable
 from tonemill.streaming import aggregates
 from tonemill.streaming import scoring as stream_scoring
@@ -66,6 +66,10 @@ _OPTIONS = {
     "keyword-table": {"help": "Parquet or CSV table of keyword and topic, instead of --keywords"},
     "stop-words": {"help": "Parquet or text list, instead of the English function words"},
     "lemmas": {"help": "Parquet or CSV table of form and lemma, instead of the irregular forms"},
+    "lemmatizer": {"help": "folder written by learn-lemmas, instead of --lemmas and --stop-words"},
+    "notices": {"help": "Parquet table of the feed's decoded notices"},
+    "authors": {"help": "Parquet table of each archived post's author"},
+    "counts": {"help": "folder written by count-phrases"},
     "dictionary-only": {"help": "ignore context and spelling rules", "action": "store_true"},
     "by-topic": {"help": "write one report per topic", "action": "store_true"},
     "ngram": {"help": "longest n-gram", "type": int, "default": 2},
@@ -80,6 +84,7 @@ _OPTIONS = {
 _TEXT = "stop-words keywords ngram last-start buckets"
 _TOPICS = "keywords keyword-table"
 _CAPTURES = "captures author start seconds"
+_LEMMAS = "lemmatizer stop-words lemmas"
 _PACE = "every until-done"
 
 
@@ -102,11 +107,20 @@ class _Options(argparse.Namespace):
     def featurizer(self) -> Featurizer:
         return Featurizer(self.stop_list, self.ngram, self.buckets or None, self.last_start)
 
-    def lemmatizer(self, kind: type[Lemmatizer] = Lemmatizer) -> Lemmatizer:
+    def forms(self) -> DataFrame:
         if self.lemmas:
-            forms = word_lists.read_word_table(self.spark, self.lemmas, schemas.LEMMA_FORMS)
-            return kind(forms, self.stop_list)
-        return kind(word_lists.irregular_forms(self.spark), self.stop_list)
+            return word_lists.read_word_table(self.spark, self.lemmas, schemas.LEMMA_FORMS)
+        return word_lists.irregular_forms(self.spark)
+
+    def base_forms(self) -> Lemmatizer:
+        """The saved lemmatizer if there is one, and else the dictionary."""
+        if self.lemmatizer:
+            return ContextLemmatizer.load(self.spark, self.lemmatizer)
+        return Lemmatizer(self.forms(), self.stop_list)
+
+    def learned_base_forms(self) -> ContextLemmatizer:
+        archive = spread(read_archive(self.spark, self.archive), self.archive)
+        return ContextLemmatizer.learn(archive, self.forms(), self.stop_list)
 
     def topics(self) -> Topics:
         if self.keyword_table:
@@ -179,25 +193,59 @@ def _score_authors(o: _Options) -> DataFrame:
     return scoring.score_authors(o.stored_posts(), o.followed(), o.model, o.archive, o.report)
 
 
+@_command("learn-lemmas", "archive output", "stop-words keywords lemmas")
+def _learn_lemmas(o: _Options) -> None:
+    """Learn role-aware base forms from the archive, for all commands that take --lemmatizer."""
+    o.learned_base_forms().save(o.output)
+
+
 @_command(
     "summarize",
     "archive model report",
-    f"stop-words lemmas dictionary-only limit min-count by-topic {_TOPICS}",
+    f"{_LEMMAS} dictionary-only limit min-count by-topic {_TOPICS}",
 )
 def _summarize(o: _Options) -> DataFrame:
     """Write the archive's leading phrases by polarity as text."""
-    lemmatizer = o.lemmatizer(Lemmatizer if o.dictionary_only else ContextLemmatizer)
+    lemmatizer = o.base_forms() if o.lemmatizer or o.dictionary_only else o.learned_base_forms()
     topics = o.topics() if o.by_topic else None
     return opinions.summarize_archive(
         o.spark, o.archive, o.model, o.report, lemmatizer, topics, o.limit, o.min_count
     )
 
 
-@_command("count-phrases", "archive output change", "stop-words keywords lemmas")
+@_command("count-phrases", "archive output change", f"{_LEMMAS} keywords ngram")
 def _count_phrases(o: _Options) -> None:
     """Add the phrases of a new part of the archive to a stored table of counts."""
     table, instalment = RunningTable(o.spark, o.output), read_archive(o.spark, o.archive)
-    opinions.add_phrase_counts(table, instalment, Change(o.change), o.lemmatizer())
+    opinions.add_phrase_counts(table, instalment, Change(o.change), o.base_forms(), o.ngram)
+
+
+@_command("summarize-counts", "counts model report", "limit")
+def _summarize_counts(o: _Options) -> DataFrame:
+    """Like summarize, but from stored phrase counts instead of the whole archive."""
+    return opinions.summarize_counts(RunningTable(o.spark, o.counts), o.model, o.report, o.limit)
+
+
+@_command("aspects", "archive model report", f"{_LEMMAS} {_TOPICS}")
+def _aspects(o: _Options) -> DataFrame:
+    """Write a table of the things that people praise or blame for each topic."""
+    return opinions.report_aspects(
+        o.spark, o.archive, o.model, o.report, o.base_forms(), o.topics()
+    )
+
+
+@_command("incidents", "archive report", f"{_LEMMAS} {_TOPICS}")
+def _incidents(o: _Options) -> DataFrame:
+    """Write a table of the surges of complaints about each topic, with their telling phrases."""
+    return opinions.report_incidents(o.spark, o.archive, o.report, o.base_forms(), o.topics())
+
+
+@_command("apply-notices", "notices authors archive output quarantine")
+def _apply_notices(o: _Options) -> None:
+    """Write a copy of the archive without deleted posts and withdrawn places."""
+    notices = read_batches(o.spark, o.notices, schemas.FEED_NOTICES)
+    authors = read_batches(o.spark, o.authors, schemas.ARCHIVE_AUTHORS)
+    upkeep.honour_notices(notices, authors, o.archive, o.output, o.quarantine)
 
 
 @_command("backfill", "posts model archive output", _TOPICS)
@@ -268,13 +316,17 @@ def _track_sessions(o: _Options) -> StreamingQuery:
     return aggregates.track_sessions(o.stream(), o.model, o.output, o.run())
 
 
-@_command(
-    "track-opinions", "source model report checkpoint", f"{_TOPICS} stop-words lemmas limit {_PACE}"
-)
+@_command("track-health", "source output checkpoint", _PACE)
+def _track_health(o: _Options) -> StreamingQuery:
+    """Keep hourly counts of the raw feed's posts, broken lines, warnings and missed posts."""
+    return aggregates.track_feed_health(read_feed_stream(o.spark, o.source), o.output, o.run())
+
+
+@_command("track-opinions", "source model report checkpoint", f"{_TOPICS} {_LEMMAS} limit {_PACE}")
 def _track_opinions(o: _Options) -> StreamingQuery:
     """Keep the stream's leading phrases and their polarity current."""
     return track_opinions(
-        o.stream(), o.topics(), o.lemmatizer(), o.model, o.report, o.run(), o.limit
+        o.stream(), o.topics(), o.base_forms(), o.model, o.report, o.run(), o.limit
     )
 
 
@@ -302,7 +354,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser.parse_args(arguments, _Options())
     try:
         result = options.action(options)
-    except (ValueError, FileExistsError, AnalysisException) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         sys.exit(f"tonemill: {error}")
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

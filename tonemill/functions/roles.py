@@ -1,71 +1,122 @@
 """Guessing the role of each English word from its neighbours."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tonemill.functions.arrays import bind, dictionary
-from tonemill.functions.text import BREAK
+from tonemill.functions.text import BREAK, tokens_with_breaks
 
 # A word is OPEN where its neighbours do not tell, and LEADING where it starts a clause before
 # another content word, as verbs and adjectives do.
 OPEN, LEADING, NOUN, VERB, ADJECTIVE = ROLES = range(5)
 
 # The marks that end a clause, as part of a character class. No cue reaches across one.
-CLAUSE_MARKS = r".!?,;:…\-"
+_CLAUSE_MARKS = r".!?,;:…\-"
+_QUOTATION_MARK_OR_ENTITY = r"'(?:(?<!\w')|(?!\w))|&[a-z]{2,6};"
 
-_CONTENT, _BREAK, _DETERMINER, _PREPOSITION, _BEFORE_VERB, _DEGREE, _OTHER = range(7)
+# Content words are told apart by their ending, and function words by their class.
+_PLAIN, _ENDS_S, _ENDS_ED, _ENDS_ING = _CONTENT = range(4)
+_BREAK, _ARTICLE, _POINTER, _PREPOSITION, _BEFORE_VERB, _DEGREE, _COPULA, _OTHER = range(4, 12)
+_ENDINGS = {"ed": _ENDS_ED, "ing": _ENDS_ING, "ss": _PLAIN, "s": _ENDS_S}
 
-# Closed word classes, by what they say about the word that follows.
+# Closed word classes, by what they say about the word that follows. A pointer may introduce a noun
+# like an article, but may also be the subject of a verb.
 _CUES = {
     _BREAK: BREAK,
-    _DETERMINER: "a an the my your his her its our their this that these those every each some no",
-    _PREPOSITION: "of in on at for from with by about near into",
+    _ARTICLE: "a an the my your his her its our their every no",
+    _POINTER: "this that these those each some any both which what",
+    _PREPOSITION: "of in on at for from with without by about near into since after before",
     _BEFORE_VERB: """
-        i we you they he she it who people to just never already
+        i we you they he she it who people to just never already always still finally
         keep keeps kept stop stops stopped start starts started
-        will would can could should must can't won't don't doesn't didn't
+        will would can could should must can't couldn't won't don't doesn't didn't
         i've we've you've they've i'm we're you're they're""",
     _DEGREE: """
-        so very too quite pretty rather super kinda fairly extremely more most less
+        so very too quite pretty rather super kinda fairly extremely totally more most less
         feel feels look looks seem seems got gets""",
+    _COPULA: "is are was were be been not it's that's",
     _OTHER: """
-        and or but not when since after before again
-        is are was were be been has have had it's that's there's""",
+        and or but if when while how why again has have had do does did there's
+        all well now here there next me him us them nothing something really""",
 }
 
+Cue = Callable[[int], Column]
+
+
+def clause_tokens(text: Column) -> Column:
+    """The tokens of a text without quotation marks, with a ``BREAK`` after each clause."""
+    plain = F.regexp_replace(F.coalesce(text, F.lit("")), _QUOTATION_MARK_OR_ENTITY, " ")
+    return tokens_with_breaks(plain, _CLAUSE_MARKS)
+
 
 def roles(tokens: Column) -> Column:
-    """The role of each token of ``tokens_with_breaks``."""
+    """The role of each of ``clause_tokens``. Whatever follows an article counts as a noun."""
+    return _by_cues(tokens, _role)
+
+
+def head_roles(tokens: Column) -> Column:
+    """Like ``roles``, but only the head of a noun phrase counts as a noun."""
+    return _by_cues(tokens, _head_role)
+
+
+def _by_cues(tokens: Column, rule: Callable[[Cue], Column]) -> Column:
+    """Apply a rule to each token. It asks for the class of the token so many steps further on."""
     cue_of = dictionary({word: cue for cue, text in _CUES.items() for word in text.split()}, "int")
 
-    def cue(token: Column) -> Column:
-        # A number or a possessive introduces a noun just as a determiner does.
-        introduces = token.endswith("'s") | token.between("0", ":")
-        return F.coalesce(cue_of(token), F.when(introduces, _DETERMINER).otherwise(_CONTENT))
+    def classify(token: Column) -> Column:
+        unlisted = F.when(token.endswith("'s") | token.between("0", ":"), _POINTER)
+        for ending, cue in _ENDINGS.items():
+            unlisted = unlisted.when(token.endswith(ending), cue)
+        return F.coalesce(cue_of(token), unlisted.otherwise(_PLAIN))
 
-    return bind(
-        F.transform(tokens, cue),
-        lambda cues: F.transform(cues, lambda own, at: _role(own, cues, at)),
-    )
+    def apply(cues: Column) -> Column:
+        return F.transform(
+            cues, lambda _, at: rule(lambda step: F.ifnull(F.get(cues, at + step), F.lit(_BREAK)))
+        )
+
+    return bind(F.transform(tokens, classify), apply)
 
 
-def _role(own: Column, cues: Column, at: Column) -> Column:
-    def cue(step: int) -> Column:
-        return F.get(cues, at + step)
+def _is_content(cue: Column) -> Column:
+    return cue < _BREAK
 
+
+def _role(cue: Cue) -> Column:
+    own, before, after = cue(0), cue(-1), cue(1)
     # As 'meeting' does in 'at the team meeting.'
     ends_noun_phrase = (
-        (cue(1) == _BREAK)
-        & (cue(-1) == _CONTENT)
-        & (cue(-2) == _DETERMINER)
-        & (cue(-3) == _PREPOSITION)
+        (after == _BREAK) & _is_content(before) & (cue(-2) == _ARTICLE) & (cue(-3) == _PREPOSITION)
+    )
+    # No subject stands after a preposition, and no verb of a subject ends in -ing.
+    is_pointed_at = (cue(-2) == _PREPOSITION) | (own == _ENDS_ING)
+    return (
+        F.when(own.isin(_BREAK, _ARTICLE, _POINTER, _PREPOSITION, _COPULA, _OTHER), OPEN)
+        .when(before == _ARTICLE, NOUN)
+        .when((before == _BEFORE_VERB) | (after == _ARTICLE), VERB)
+        .when(before == _DEGREE, ADJECTIVE)
+        .when((before == _POINTER) & is_pointed_at, NOUN)
+        .when((before == _PREPOSITION) & (own == _ENDS_ING), VERB)
+        .when((own == _ENDS_ED) & ((before == _POINTER) | _is_content(before)), VERB)
+        .when((before == _PREPOSITION) | ends_noun_phrase, NOUN)
+        .when((before == _BREAK) & _is_content(after), LEADING)
+        .otherwise(OPEN)
     )
+
+
+def _head_role(cue: Cue) -> Column:
+    own, before, after = cue(0), cue(-1), cue(1)
+    opens_phrase = before.isin(_ARTICLE, _POINTER, _PREPOSITION)
+    # As 'battery' does in 'the new battery', but not 'dies' in 'the battery dies'.
+    ends_phrase = _is_content(before) & cue(-2).isin(_ARTICLE, _POINTER) & (own == _PLAIN)
     return (
-        F.when(own.isin(_BREAK, _DETERMINER, _PREPOSITION, _OTHER), OPEN)
-        .when(cue(-1) == _DETERMINER, NOUN)
-        .when((cue(-1) == _BEFORE_VERB) | (cue(1) == _DETERMINER), VERB)
-        .when(cue(-1) == _DEGREE, ADJECTIVE)
-        .when((cue(-1) == _PREPOSITION) | ends_noun_phrase, NOUN)
-        .when(((at == 0) | (cue(-1) == _BREAK)) & (cue(1) == _CONTENT), LEADING)
+        F.when(~_is_content(own), OPEN)
+        .when((own == _ENDS_ED) | (before == _BEFORE_VERB), VERB)
+        .when(before.isin(_DEGREE, _COPULA), ADJECTIVE)
+        .when(~opens_phrase & ((own == _ENDS_ING) | (after == _ARTICLE)), VERB)
+        .when(after.isin(_ENDS_ED, _COPULA), NOUN)
+        .when(~_is_content(after) & (opens_phrase | ends_phrase), NOUN)
+        .when((own == _PLAIN) & after.isin(_PLAIN, _ENDS_S) & ~_is_content(cue(2)), ADJECTIVE)
         .otherwise(OPEN)
     )

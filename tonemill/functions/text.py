@@ -5,6 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tonemill.functions.arrays import dictionary
+
 BLANKS = " \t\r\n"
 
 # What cleaning deletes from lower-cased text, in this order. Word boundaries are spelled as
@@ -26,6 +28,9 @@ SENTENCE_MARKS = ".!?"
 # Stands between the tokens of two sentences. No text can produce it as a token.
 BREAK = "¶"
 
+# Spark plans each item of a list as an expression of its own, which is slow for very many.
+_LONGEST_SQL_LIST = 2_000
+
 
 def lower(text: Column) -> Column:
     """Lower-case by Unicode rules. Spark's plain ``lower`` follows the locale of each machine."""
@@ -94,6 +99,9 @@ def remove_stop_words(words: Column, stop_words: Collection[str]) -> Column:
     """Drop the listed words, keeping the order and the repeats of all others."""
     if not stop_words:
         return words
+    if len(stop_words) > _LONGEST_SQL_LIST:
+        is_listed = dictionary(dict.fromkeys(stop_words, True), "boolean")
+        return F.filter(words, lambda word: word.isNotNull() & is_listed(word).isNull())
     # As SQL, the list reaches Spark in one call instead of several for each word.
     listed = ", ".join(map(_sql_string, stop_words))
     return F.call_function("filter", words, F.expr(f"word -> word NOT IN ({listed})"))

@@ -1,16 +1,23 @@
-"""The opinion jobs: an archive in, a text report or stored phrase counts out."""
+"""The opinion jobs: an archive in, a report or stored phrase counts out."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.models.classifier import Classifier
+from tonemill.operators.aspects import aspect_polarity
+from tonemill.operators.incidents import find_incidents
 from tonemill.operators.lemmas import Lemmatizer
-from tonemill.operators.opinions import summarize_opinions
-from tonemill.operators.phrases import DEFAULT_LIMIT, combine_dated_phrases, count_dated_phrases
+from tonemill.operators.opinions import classify_phrases, group_opinions, summarize_opinions
+from tonemill.operators.phrases import (
+    DEFAULT_LIMIT,
+    combine_dated_phrases,
+    count_dated_phrases,
+    leading_phrases,
+)
 from tonemill.operators.topics import Topics, per_topic
 from tonemill.sources.archive import read_archive
 from tonemill.sources.files import require_paths
 from tonemill.sources.parquet import spread
-from tonemill.sources.reports import write_opinion_report
+from tonemill.sources.reports import write_opinion_report, write_table
 from tonemill.sources.scratch import materialize
 from tonemill.sources.versions import Change, RunningTable
 
@@ -43,8 +50,56 @@ def summarize_archive(
 
 
 def add_phrase_counts(
-    table: RunningTable, instalment: DataFrame, change: Change, lemmatizer: Lemmatizer
+    table: RunningTable,
+    instalment: DataFrame,
+    change: Change,
+    lemmatizer: Lemmatizer,
+    order: int = 2,
 ) -> None:
-    """Add the phrases of new archive rows to stored counts. A repeated change is skipped."""
-    counts = count_dated_phrases(lemmatizer.with_words(instalment.select("text", "dtm")))
-    table.merge(change, counts, combine_dated_phrases)
+    """Add the phrases of new archive rows, of up to ``order`` words, to stored counts.
+
+    A repeated change is skipped, and counts of another order are refused.
+    """
+    counts = count_dated_phrases(lemmatizer.with_words(instalment.select("text", "dtm")), order)
+    table.append(change, counts, combine_dated_phrases, ngram=order)
+
+
+def read_phrase_counts(table: RunningTable) -> DataFrame:
+    """The current result of ``add_phrase_counts``."""
+    return table.read(combine_dated_phrases)
+
+
+def summarize_counts(
+    table: RunningTable, model_path: str, report_path: str, limit: int = DEFAULT_LIMIT
+) -> DataFrame:
+    """Write the opinion report of stored phrase counts, and return its classified phrases."""
+    require_paths(report=report_path)
+    counts = read_phrase_counts(table).select("phrase", "n_words", "n")
+    model = Classifier.load(counts.sparkSession, model_path)
+    classified = materialize(classify_phrases(leading_phrases(counts, limit), model))
+    write_opinion_report(group_opinions(classified), report_path)
+    return classified
+
+
+def report_aspects(
+    spark: SparkSession,
+    archive_path: str,
+    model_path: str,
+    report_path: str,
+    lemmatizer: Lemmatizer,
+    topics: Topics,
+) -> DataFrame:
+    """Write and return how the things that people name fare for each topic; see ``aspects``."""
+    require_paths(report=report_path)
+    model = Classifier.load(spark, model_path)
+    rows = spread(read_archive(spark, archive_path).select("text"), archive_path)
+    return write_table(aspect_polarity(rows, topics, lemmatizer, model), report_path)
+
+
+def report_incidents(
+    spark: SparkSession, archive_path: str, report_path: str, lemmatizer: Lemmatizer, topics: Topics
+) -> DataFrame:
+    """Write and return the archive's surges of complaints; see ``incidents``."""
+    require_paths(report=report_path)
+    rows = spread(read_archive(spark, archive_path), archive_path)
+    return write_table(find_incidents(rows, topics, lemmatizer), report_path)

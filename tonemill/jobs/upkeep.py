@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from tonemill import schemas
 from tonemill.functions.text import is_filled
-from tonemill.functions.times import utc_day
 from tonemill.models.classifier import Classifier
 from tonemill.operators.frames import first_row_by
 from tonemill.operators.lookups import join_lookup
+from tonemill.operators.notices import apply_notices, is_usable, withdrawals
 from tonemill.operators.posts import first_deliveries
 from tonemill.operators.topics import Topics
-from tonemill.sources.archive import full_records, read_archive
-from tonemill.sources.files import Location, publishing, write_by_day
+from tonemill.sources.archive import append_records, full_records, read_archive
+from tonemill.sources.files import Location, append_batch, publishing, read_batches, require_paths
 from tonemill.sources.parquet import spread
+from tonemill.sources.scratch import materialize, scratch_scope
 
 
 def backfill_archive(
@@ -35,11 +36,11 @@ def backfill_archive(
     incoming = first_deliveries(topics.tracked_posts(posts)).join(archived_ids, "post_id", "left")
     with publishing(Location(spark, target)) as draft:
         added = full_records(model.score(incoming.fillna({"outcome": "inserted"})), "outcome")
-        added.write.parquet(draft.path)
-        added_ids = spark.read.schema("post_id bigint").parquet(draft.path)
+        append_records(added, draft.path)
+        added_ids = read_archive(spark, draft.path).select("post_id")
         kept = join_lookup(stored, added_ids, ["post_id"], "left_anti")
-        kept.withColumn("outcome", F.lit("kept")).write.mode("append").parquet(draft.path)
-    return spark.read.schema(added.schema).parquet(target)
+        append_records(kept.withColumn("outcome", F.lit("kept")), draft.path)
+    return read_batches(spark, target, f"{schemas.ARCHIVE}, outcome string")
 
 
 def rescore_archive(spark: SparkSession, model_path: str, source: str, target: str) -> DataFrame:
@@ -54,9 +55,9 @@ def rescore_archive(spark: SparkSession, model_path: str, source: str, target: s
         new_label = F.coalesce(F.when(is_filled(text), F.col("prediction").cast("double")), "label")
         scored = model.predict(stored, model.featurizer.features(text))
         relabeled = scored.withColumns({"old_label": F.col("label"), "label": new_label})
-        relabeled.select(*stored.columns, "old_label").write.parquet(draft.path)
+        append_records(relabeled.select(*stored.columns, "old_label"), draft.path)
 
-    labels = spark.read.schema("old_label double, label double").parquet(target)
+    labels = read_batches(spark, target, "old_label double, label double")
     moves = labels.groupBy("old_label", "label").count().toDF("old_label", "new_label", "n")
     return moves.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("old_label")))
 
@@ -69,5 +70,22 @@ def compact_archive(spark: SparkSession, source: str, target: str) -> DataFrame:
     order = [F.asc_nulls_last(name) for name in ("dtm", "label", "text", "loc")]
     posts = first_row_by(read_archive(spark, source), ["post_id"], order)
     with publishing(Location(spark, target)) as draft:
-        write_by_day(posts, utc_day(F.col("dtm")), draft)
-    return spark.read.schema(f"{schemas.ARCHIVE}, day date").parquet(target)
+        append_records(posts, draft.path)
+    return spark.read.schema(f"{schemas.ARCHIVE}, day date").parquet(target).drop("batch")
+
+
+def honour_notices(
+    notices: DataFrame, authors: DataFrame, source: str, target: str, unusable_path: str
+) -> DataFrame:
+    """Rewrite an archive without the deleted posts and the withdrawn places, and return it.
+
+    No file of the new archive holds any of them. The source still does, until its owner removes it.
+    Notices that lack an id which they need are kept in ``unusable_path``.
+    """
+    spark = notices.sparkSession
+    require_paths(quarantine=unusable_path)
+    with scratch_scope(spark), publishing(Location(spark, target)) as draft:
+        requests = materialize(withdrawals(notices))
+        append_records(apply_notices(read_archive(spark, source), requests, authors), draft.path)
+        append_batch(requests.where(~is_usable()), unusable_path)
+    return read_archive(spark, target)

@@ -7,33 +7,51 @@ Unlabeled Documents using EM", Machine Learning 39 (2000).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.functions.labels import COUNTS, PROBABILITIES, sum_counts
-from tonemill.models.naive_bayes import NaiveBayes, occurrences
+from tonemill.functions.labels import COUNTS, PROBABILITIES
+from tonemill.models.naive_bayes import NaiveBayes, add_counts, occurrences
+from tonemill.operators.lookups import ROW_OVERHEAD_BYTES, join_lookup
 from tonemill.operators.posts import with_text
-from tonemill.sources.scratch import temporary
+from tonemill.sources.scratch import Workspace, temporary
 
 
 def adapt(model: NaiveBayes, unlabeled: DataFrame, passes: int = 5) -> NaiveBayes:
     """Refit repeatedly on the model's own examples plus its soft labels for unlabelled rows.
 
     A row counts for each class by the probability that the previous pass gives it. The classes and
-    the vocabulary stay those of ``model``. The texts are split into terms only once.
+    the vocabulary stay those of ``model``. The texts are split and written down once, and each
+    pass's model is removed when the next is fitted.
     """
-    if not model.rule.labels:
+    if not model.rule.labels or passes < 1:
         return model
-    current = model
-    with temporary(model.featurizer.apply(with_text(unlabeled).select("text"))) as rows:
-        for _ in range(passes):
-            current = _refit(model, current.predict(rows, F.col("features")))
+    current, workspace = model, Workspace(unlabeled.sparkSession)
+    with temporary(_known_features(model, unlabeled)) as texts:
+        for _ in range(passes - 1):
+            spent, workspace = workspace, Workspace(unlabeled.sparkSession)
+            with workspace.active():
+                current = _refit(model, current, texts)
+            spent.close()
+        current = _refit(model, current, texts)
+        workspace.close()
     return current
 
 
-def _refit(model: NaiveBayes, scored: DataFrame) -> NaiveBayes:
-    """The model with the probabilities of scored rows added to the counts that it has."""
-    soft = occurrences(scored, PROBABILITIES).toDF(*COUNTS, "feature")
-    # A hashed model has no unknown terms: every bucket belongs to its vocabulary.
-    soft = soft.withColumn("known", F.lit(bool(model.featurizer.buckets)))
-    both = model.counts.withColumn("known", F.lit(True)).unionByName(soft)
-    merged = both.groupBy("feature").agg(*sum_counts(), F.bool_or("known").alias("known"))
-    counts = merged.where("known").drop("known")
+def _known_features(model: NaiveBayes, unlabeled: DataFrame) -> DataFrame:
+    """Each distinct text's ``digest``, its ``copies``, and its known ``features``."""
+    distinct = with_text(unlabeled).groupBy("text").agg(F.count("*").alias("copies"))
+    texts = model.featurizer.apply(distinct.withColumn("digest", F.unhex(F.sha2("text", 256))))
+    if model.featurizer.buckets:
+        return texts
+    vocabulary = model.weights.table.select("feature", F.col("feature").alias("known"))
+    size = model.weights.size.bytes_with(ROW_OVERHEAD_BYTES) + model.weights.size.key_bytes
+    uses = occurrences(texts, ["digest", "copies"])
+    found = join_lookup(uses, vocabulary, ["feature"], "left", size)
+    # A group is one text's features, so it is no larger than the row that it came from.
+    return found.groupBy("digest", "copies").agg(F.collect_list("known").alias("features"))
+
+
+def _refit(model: NaiveBayes, labeler: NaiveBayes, texts: DataFrame) -> NaiveBayes:
+    """The model with the labeler's probabilities for the texts added to its own counts."""
+    scored = labeler.predict(texts, F.col("features"), ["copies", "features"], key="digest")
+    shares = {count: F.col("copies") * F.col(p) for count, p in zip(COUNTS, PROBABILITIES)}
+    counts = add_counts(model.counts, occurrences(scored.withColumns(shares), COUNTS))
     return NaiveBayes.from_counts(counts, model.featurizer, model.totals.smoothing)

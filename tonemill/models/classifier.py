@@ -1,12 +1,14 @@
 """A linear text classifier, whichever way it was fitted, and the folder that it is saved in.
 
 A model folder is a Parquet table of ``feature`` and ``weights`` with a file ``_model.json`` that
-holds the labels and the text settings. It needs nothing else to score.
+holds the labels and the text settings. It needs nothing else to score. A version that a store has
+learned holds only its new counts instead, and names the earlier versions that these add to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any, Self
 
@@ -18,7 +20,8 @@ from tonemill.models.features import Featurizer
 from tonemill.models.weights import TableSize, WeightTable
 from tonemill.operators.posts import with_text
 from tonemill.sources.files import Location, publishing
-from tonemill.sources.versions import Versions
+from tonemill.sources.scratch import materialize
+from tonemill.sources.versions import Versions, is_version
 
 _SETTINGS_FILE = "_model.json"
 _DATA_FILES = "part-"
@@ -58,19 +61,32 @@ class Classifier:
         self.featurizer = featurizer
         self.table = table
         self.rule = rule
-        self.weights = WeightTable(table, len(LABELS), size)
+        self.weights = WeightTable(table, len(LABELS), size, featurizer.buckets)
 
-    def score(self, rows: DataFrame, column: str = "text") -> DataFrame:
+    def score(
+        self, rows: DataFrame, column: str = "text", keep: Sequence[str] | None = None
+    ) -> DataFrame:
         """The rows that have a text, with ``prediction`` and the three probabilities.
 
-        A text without known terms gets the priors. A model without classes scores no rows.
+        A text without known terms gets the priors. A model without classes scores no rows. Name the
+        columns to ``keep`` if not all are needed, because a large model writes them down.
         """
-        scored = self.predict(with_text(rows, column), self.featurizer.features(F.col(column)))
+        features = self.featurizer.features(F.col(column))
+        scored = self.predict(with_text(rows, column), features, keep)
         return scored if self.rule.labels else scored.where(F.lit(False))
 
-    def predict(self, rows: DataFrame, features: Column) -> DataFrame:
-        """Like ``score``, but from ready features and keeping all rows; nulls without classes."""
-        summed = self.weights.sum_over(rows, features, "_scores")
+    def predict(
+        self,
+        rows: DataFrame,
+        features: Column,
+        keep: Sequence[str] | None = None,
+        key: str | None = None,
+    ) -> DataFrame:
+        """Like ``score``, but from ready features and keeping all rows; nulls without classes.
+
+        See ``WeightTable.sum_over`` for ``key``.
+        """
+        summed = self.weights.sum_over(rows, features, "_scores", keep, key)
         sums, n_terms = self.weights.unpack("_scores")
         scored = summed.withColumn("_scores", F.array(*self.rule.scores(sums, n_terms)))
         scores = [F.col("_scores")[label] for label in LABELS]
@@ -93,37 +109,32 @@ class Classifier:
     def write_settings(self, folder: Location) -> None:
         """Make a model of a folder that already holds this model's table."""
         settings = {
-            "format": _FORMAT,
             "labels": self.rule.labels,
             "rule": asdict(self.rule),
             "size": asdict(self.weights.size),
             "schema": ", ".join(map(" ".join, self.table.dtypes)),
-            "data_files": len(folder.names(_DATA_FILES)),
-            **self._details(),
-            "featurizer": asdict(self.featurizer),
         }
-        (folder / _SETTINGS_FILE).write_json(settings)
+        save_settings(folder, self.featurizer, settings | self._details())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """Restore a model from its folder, or the latest one from a folder of versions."""
+        """Restore a model from its folder, or the latest one from a folder of versions.
+
+        A version is copied to the scratch folder, so the model outlives its removal from the store.
+        """
         folder = _model_folder(spark, path)
-        try:
-            settings = (folder / _SETTINGS_FILE).read_json()
-            if settings["format"] != _FORMAT:
-                raise ValueError(f"format {settings['format']} is not supported")
-            if len(folder.names(_DATA_FILES)) != settings["data_files"]:
-                raise ValueError(f"it should have {settings['data_files']} files of weights")
-            return cls(
-                Featurizer(**settings["featurizer"]),
-                spark.read.schema(settings["schema"]).parquet(folder.path),
-                TableSize(**settings["size"]),
-                cls._restore(settings),
-            )
-        except (KeyError, TypeError, ValueError) as error:
-            raise ModelFolderError(
-                f"{folder.path} is not a complete {cls.__name__} model: {error!r}"
-            ) from error
+        with saved_settings(folder, cls) as settings:
+            featurizer = Featurizer(**settings["featurizer"])
+            if "adds_to" in settings:
+                # Imported here, because that module builds on this one.
+                from tonemill.models.naive_bayes import NaiveBayes, add_counts
+
+                parts = [*(folder.parent / name for name in settings["adds_to"]), folder]
+                counts = add_counts(*(spark.read.parquet(part.path) for part in parts))
+                return NaiveBayes.from_counts(counts, featurizer, settings["totals"]["smoothing"])
+            table = spark.read.schema(settings["schema"]).parquet(folder.path)
+            size, last = TableSize(**settings["size"]), cls._restore(settings)
+            return cls(featurizer, materialize(table) if is_version(folder) else table, size, last)
 
     def _details(self) -> dict[str, Any]:
         """What a kind of model saves beyond the settings that scoring needs."""
@@ -135,6 +146,28 @@ class Classifier:
         return ScoreRule(**settings["rule"])
 
 
+def save_settings(folder: Location, featurizer: Featurizer, settings: dict[str, Any]) -> None:
+    """Complete a folder of weights or counts with its settings."""
+    checks = {"format": _FORMAT, "data_files": len(folder.names(_DATA_FILES))}
+    (folder / _SETTINGS_FILE).write_json(checks | settings | {"featurizer": asdict(featurizer)})
+
+
+@contextmanager
+def saved_settings(folder: Location, kind: type) -> Iterator[dict[str, Any]]:
+    """A model folder's settings. Any that the block misses is reported as a fault of the folder."""
+    try:
+        settings = (folder / _SETTINGS_FILE).read_json()
+        if settings["format"] != _FORMAT:
+            raise ValueError(f"format {settings['format']} is not supported")
+        if len(folder.names(_DATA_FILES)) != settings["data_files"]:
+            raise ValueError(f"it should have {settings['data_files']} files of weights")
+        yield settings
+    except (KeyError, TypeError, ValueError) as error:
+        raise ModelFolderError(
+            f"{folder.path} is not a complete {kind.__name__} model: {error!r}"
+        ) from error
+
+
 def is_model_folder(folder: Location) -> bool:
     """Whether the folder itself holds a saved model."""
     return (folder / _SETTINGS_FILE).exists()

@@ -13,7 +13,7 @@ def unseen_terms_by_day(model: Classifier, posts: DataFrame) -> DataFrame:
     """Per day: the term occurrences that the model does not know, and the posts it is blind to."""
     # With a weight of 1 for every known feature, a row's sum is its number of known occurrences.
     ones = model.table.withColumn("weights", F.array(F.lit(1.0)))
-    weights = WeightTable(ones, 1, model.weights.size)
+    weights = WeightTable(ones, 1, model.weights.size, model.featurizer.buckets)
     rows = with_text(posts).select("created_at", "text")
     summed = weights.sum_over(rows, model.featurizer.features(F.col("text")), "sums")
     [known], terms = weights.unpack("sums")

@@ -1,5 +1,6 @@
 """Multinomial logistic regression on the same terms, as a rival to naive Bayes."""
 
+import warnings
 from dataclasses import replace
 
 import numpy as np
@@ -20,19 +21,28 @@ from tonemill.sources.scratch import temporary
 _DEFAULT_BUCKETS = 1 << 16
 
 
+class ConvergenceWarning(UserWarning):
+    """A fit was stopped before it had reached its tolerance."""
+
+
 def fit_logistic(
-    examples: DataFrame, featurizer: Featurizer, penalty: float = 2.0, max_steps: int = 12
+    examples: DataFrame,
+    featurizer: Featurizer,
+    penalty: float = 2.0,
+    tolerance: float = 1e-5,
+    max_steps: int = 5_000,
 ) -> Classifier:
     """Fit on the presence of hashed terms. The result scores, saves and loads like any classifier.
 
     ``penalty`` weighs the squared coefficients against the summed loss, so it matters less the more
-    examples there are. Each step is a pass over the examples, and accuracy levels off early.
+    examples there are. The fit runs until the loss changes by less than ``tolerance``; should it
+    take ``max_steps`` passes without getting there, it ends with a ``ConvergenceWarning``.
     """
     featurizer = replace(featurizer, buckets=featurizer.buckets or _DEFAULT_BUCKETS, binary=True)
     present = examples.select("label", F.sort_array(featurizer.features(F.col("text"))).alias("at"))
     vector = sparse_vector(featurizer.buckets, F.col("at"), F.array_repeat(F.lit(1), F.size("at")))
     with temporary(present.select("label", vector.alias("features"))) as vectors:
-        weights, bias = _optimize(vectors, featurizer.buckets, penalty, max_steps)
+        weights, bias = _optimize(vectors, featurizer.buckets, penalty, tolerance, max_steps)
 
     used = np.flatnonzero(weights.any(axis=1)).astype("int32")
     columns = {"feature": used} | {f"w{label}": weights[used, label] for label in LABELS}
@@ -46,7 +56,7 @@ def fit_logistic(
 
 
 def _optimize(
-    vectors: DataFrame, width: int, penalty: float, max_steps: int
+    vectors: DataFrame, width: int, penalty: float, tolerance: float, max_steps: int
 ) -> tuple[np.ndarray, dict[int, float]]:
     """Each feature's weight for every label, and the bias of each label that has examples."""
     class_sizes = dict(sorted(vectors.groupBy("label").count().collect()))
@@ -61,7 +71,11 @@ def _optimize(
         family="multinomial",
         regParam=penalty / sum(class_sizes.values()),
         standardization=False,
+        tol=tolerance,
         maxIter=max_steps,
     ).fit(vectors.withColumn("label", position))
+    if fitted.summary.totalIterations >= max_steps:
+        message = f"The logistic regression had not converged after {max_steps} steps"
+        warnings.warn(message, ConvergenceWarning, stacklevel=3)
     weights[:, labels] = fitted.coefficientMatrix.toArray().T
     return weights, dict(zip(labels, fitted.interceptVector.toArray().tolist()))

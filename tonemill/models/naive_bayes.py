@@ -19,6 +19,7 @@ from tonemill.functions.labels import COUNTS, LABELS, count_by_label, sum_counts
 from tonemill.models.classifier import Classifier, ScoreRule
 from tonemill.models.features import Featurizer
 from tonemill.models.weights import TableSize
+from tonemill.operators.frames import union_all
 from tonemill.sources.scratch import materialize
 
 DEFAULT_SMOOTHING = 1.0
@@ -35,6 +36,11 @@ def count_features(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return found.groupBy(*by, "feature").agg(*count_by_label(F.col("label")))
 
 
+def add_counts(*tables: DataFrame) -> DataFrame:
+    """The count table of the examples of several count tables together."""
+    return union_all(*tables).groupBy("feature").agg(*sum_counts())
+
+
 @dataclass(frozen=True)
 class Totals:
     """The few numbers that turn a count table into a model."""
@@ -90,7 +96,11 @@ class Recipe:
             return F.array(*[F.coalesce(F.sum(F.when(wanted, n)), F.lit(0)) for n in self.counts])
 
         of_examples = F.col("feature").isNull()
-        return F.struct(sums(of_examples), sums(~of_examples), F.count_if(self._is_known()))
+        return F.struct(
+            sums(of_examples).alias("examples"),
+            sums(~of_examples).alias("occurrences"),
+            F.count_if(self._is_known()).alias("n_features"),
+        )
 
     def totals(self, aggregated: Row) -> Totals:
         return Totals(*aggregated, self.smoothing, self.buckets)
@@ -151,8 +161,7 @@ class NaiveBayes(Classifier):
 
     def updated(self, examples: DataFrame) -> NaiveBayes:
         """The model that a fit on this model's examples and the new ones together would give."""
-        both = self.counts.unionByName(count_features(self.featurizer.apply(examples)))
-        merged = both.groupBy("feature").agg(*sum_counts())
+        merged = add_counts(self.counts, count_features(self.featurizer.apply(examples)))
         return self.from_counts(merged, self.featurizer, self.totals.smoothing)
 
     def parameters(self) -> DataFrame:

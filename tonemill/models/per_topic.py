@@ -3,15 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.functions.arrays import dictionary
 from tonemill.functions.labels import LABELS, most_likely
 from tonemill.functions.text import folder_name
 from tonemill.models.classifier import Classifier, ScoreRule
 from tonemill.models.features import Featurizer
 from tonemill.models.naive_bayes import NaiveBayes, Recipe, count_features, with_weights
 from tonemill.models.weights import TableSize, WeightTable
-from tonemill.operators.frames import small_table
-from tonemill.operators.lookups import INLINE_ENTRIES, collect_if_small
+from tonemill.operators.lookups import join_lookup, measure
 from tonemill.operators.topics import per_topic
 from tonemill.sources.files import Location, publishing
 from tonemill.sources.scratch import materialize
@@ -20,30 +18,39 @@ from tonemill.sources.scratch import materialize
 class TopicModels:
     """The models of examples that have ``topics``, each with its own classes and vocabulary.
 
-    Counts are spread by topic and term, so a topic with most of the examples is no bottleneck.
+    Counts are spread by topic and term, so a topic with most of the examples is no bottleneck. The
+    totals of each topic are a table too, so there may be any number of topics.
     """
 
     def __init__(self, examples: DataFrame, featurizer: Featurizer):
         self._featurizer = featurizer
-        recipe = Recipe(buckets=featurizer.buckets)
+        self._recipe = recipe = Recipe(buckets=featurizer.buckets)
         counts = materialize(count_features(per_topic(featurizer.apply(examples)), ["topic"]))
-        summary = counts.groupBy("topic", folder_name(F.col("topic")).alias("folder")).agg(
-            TableSize.aggregate().alias("size"), recipe.aggregate().alias("totals")
+        self._summary = materialize(
+            counts.groupBy("topic").agg(
+                TableSize.aggregate().alias("size"), recipe.aggregate().alias("totals")
+            )
         )
-        rows = collect_if_small(summary)
-        if rows is None:
-            raise ValueError(f"There are more topics than {INLINE_ENTRIES} allows models for")
-        self._folders = {row.topic: row.folder for row in rows}
-        self._sizes = {row.topic: TableSize(*row.size) for row in rows}
-        self._totals = {row.topic: recipe.totals(row.totals) for row in rows}
-        denominators = self._per_class(lambda totals: totals.denominators)
-        self._table = with_weights(counts, recipe.weights(denominators))
+        self._summary_bytes = measure(self._summary)
+        weights = recipe.weights(self._denominators())
+        self._table = with_weights(self._with_totals(counts), weights).drop("totals")
 
-    def _per_class(self, values_of) -> list[Column]:
-        """Three numbers from the totals of each row's topic."""
-        by_topic = {topic: values_of(totals) for topic, totals in self._totals.items()}
-        values = dictionary(by_topic, "array<double>")(F.col("topic"))
-        return [values[label] for label in LABELS]
+    def _with_totals(self, rows: DataFrame) -> DataFrame:
+        totals = self._summary.select("topic", "totals")
+        return join_lookup(rows, totals, ["topic"], "left", self._summary_bytes)
+
+    def _denominators(self) -> list[Column]:
+        """``Totals.denominators`` of each row's ``totals``."""
+        width = self._recipe.buckets or F.col("totals.n_features")
+        return [F.col("totals.occurrences")[at] + self._recipe.smoothing * width for at in LABELS]
+
+    def _rule(self) -> ScoreRule:
+        """``Totals.rule`` of each row's ``totals``, up to a constant that all classes share."""
+        smoothing, sizes = self._recipe.smoothing, F.col("totals.examples")
+        priors = [F.when(sizes[at] > 0, F.log(sizes[at] + smoothing)) for at in LABELS]
+        if not self._recipe.buckets:
+            return ScoreRule(priors)
+        return ScoreRule(priors, [F.log(smoothing / total) for total in self._denominators()])
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the label that the model of each row's ``topic`` gives its ``features``, or null."""
@@ -52,19 +59,12 @@ class TopicModels:
             # No feature contains a tab, so different pairs cannot give the same key.
             return F.concat(F.col("topic"), F.lit("\t"), feature.cast("string"))
 
-        size = TableSize(
-            sum(size.features for size in self._sizes.values()),
-            sum(size.bytes_with(len(topic.encode()) + 1) for topic, size in self._sizes.items()),
-        )
         keyed = self._table.withColumn("feature", within_topic(F.col("feature")))
-        features = F.transform("features", within_topic)
+        size = TableSize(*keyed.agg(TableSize.aggregate()).first()[0])
         weights = WeightTable(keyed, len(LABELS), size)
-        rule = ScoreRule(
-            self._per_class(lambda totals: totals.rule.bias),
-            self._per_class(lambda totals: totals.rule.per_term),
-        )
-        prediction = most_likely(rule.scores(*weights.unpack(output)))
-        return weights.sum_over(rows, features, output).withColumn(output, prediction)
+        summed = weights.sum_over(rows, F.transform("features", within_topic), output)
+        prediction = most_likely(self._rule().scores(*weights.unpack(output)))
+        return self._with_totals(summed).withColumn(output, prediction).drop("totals")
 
     def compare(self, general: Classifier, test_examples: DataFrame) -> DataFrame:
         """For each topic, how many of its test examples its own and a general model get right."""
@@ -77,9 +77,8 @@ class TopicModels:
             F.count_if(F.col("own") == F.col("label")).alias("topic_correct"),
             F.count_if(F.col("prediction") == F.col("label")).alias("general_correct"),
         )
-        fitted = [(topic, own.n_examples, own.n_features) for topic, own in self._totals.items()]
-        schema = "topic string, n_train bigint, n_terms bigint"
-        sizes = small_table(scored.sparkSession, fitted, schema)
+        n_train = sum(F.col("totals.examples")[label] for label in LABELS).alias("n_train")
+        sizes = self._summary.select("topic", n_train, F.col("totals.n_features").alias("n_terms"))
         columns = ("topic", "n_train", "n_test", "n_terms", "topic_correct", "general_correct")
         return sizes.join(results, "topic", "left").fillna(0).select(*columns)
 
@@ -88,7 +87,9 @@ class TopicModels:
         table = self._table.withColumn("topic", folder_name(F.col("topic")))
         with publishing(Location(table.sparkSession, path)) as draft:
             table.hint("rebalance", "topic").write.partitionBy("topic").parquet(draft.path)
-            for topic, totals in self._totals.items():
-                own = self._table.where(F.col("topic") == topic).drop("topic")
-                model = NaiveBayes(self._featurizer, own, self._sizes[topic], totals)
-                model.write_settings(draft / f"topic={self._folders[topic]}")
+            named = self._summary.withColumn("folder", folder_name(F.col("topic")))
+            for row in named.toLocalIterator():
+                own = self._table.where(F.col("topic") == row.topic).drop("topic")
+                totals = self._recipe.totals(row.totals)
+                model = NaiveBayes(self._featurizer, own, TableSize(*row.size), totals)
+                model.write_settings(draft / f"topic={row.folder}")

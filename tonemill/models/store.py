@@ -2,10 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonemill.models.classifier import Classifier, ModelFolderError, is_model_folder
+from tonemill.models.classifier import (
+    Classifier,
+    ModelFolderError,
+    is_model_folder,
+    save_settings,
+    saved_settings,
+)
 from tonemill.models.features import Featurizer
-from tonemill.models.naive_bayes import NaiveBayes
-from tonemill.sources.scratch import scratch_scope
+from tonemill.models.naive_bayes import DEFAULT_SMOOTHING, NaiveBayes, add_counts, count_features
+from tonemill.sources.scratch import Workspace
 from tonemill.sources.versions import Change, Versions
 
 
@@ -18,16 +24,25 @@ class ModelStore:
         if is_model_folder(self._versions.root):
             raise ModelFolderError(f"{root} is a single model; publish it to a folder of versions")
         self._loaded: tuple[int, Classifier] | None = None
+        self._workspace: Workspace | None = None
 
     def path(self, version: int) -> str:
         """The model folder of one version."""
         return (self._versions.folder(version) if version else self._versions.root).path
 
     def latest(self) -> tuple[int, Classifier]:
-        """The newest version's number and model. It is loaded only when it has changed."""
+        """The newest version's number and model, which is loaded only when it has changed.
+
+        The model is usable until a later call returns another.
+        """
         number = self._versions.latest().number
         if self._loaded is None or self._loaded[0] != number:
-            self._loaded = number, Classifier.load(self._spark, self.path(number))
+            workspace = Workspace(self._spark)
+            with workspace.active():
+                self._loaded = number, Classifier.load(self._spark, self.path(number))
+            if self._workspace:
+                self._workspace.close()
+            self._workspace = workspace
         return self._loaded
 
     def publish(self, model: Classifier, change: Change) -> None:
@@ -48,15 +63,22 @@ class ModelStore:
     def learn(self, examples: DataFrame, change: Change, start: Featurizer | None = None) -> None:
         """Publish the latest naive Bayes model plus new examples. A repeated change is skipped.
 
-        Only the stored model and the new examples are read. If the store is empty, a first model is
-        fitted with the text settings ``start``.
+        The new version holds just their counts, which are added to the earlier ones on loading and
+        merged with them now and then. If the store is empty, it begins with the text settings
+        ``start``.
         """
         latest = self._versions.latest()
         if latest.contains(change):
             return
-        with scratch_scope(self._spark), self._versions.publishing(latest, change) as draft:
-            if latest.number or start is None:
-                model = NaiveBayes.load(self._spark, self.path(latest.number)).updated(examples)
-            else:
-                model = NaiveBayes.fit(examples, start)
-            model.write(draft)
+        featurizer, smoothing = start, DEFAULT_SMOOTHING
+        if latest.number:
+            with saved_settings(self._versions.folder(latest.number), NaiveBayes) as settings:
+                featurizer = Featurizer(**settings["featurizer"])
+                smoothing = settings["totals"]["smoothing"]
+        if featurizer is None:
+            raise ModelFolderError(f"No model was found in {self._versions.root.path}")
+        counts = count_features(featurizer.apply(examples))
+        earlier = [self._versions.folder(n).name for n in latest.part_numbers[: latest.n_settled]]
+        with self._versions.appending(latest, change, counts, add_counts) as draft:
+            details = {"adds_to": earlier, "totals": {"smoothing": smoothing}}
+            save_settings(draft, featurizer, details)

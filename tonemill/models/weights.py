@@ -2,12 +2,13 @@
 
 In SQL this takes a join on every term and a shuffle to bring each row together again. A weight
 table that may be broadcast is therefore applied in place, by one small Arrow function. Of a larger
-table only the commonest features are, and just the rare remainder of each row is joined.
+table only the commonest features are, and just the rows with a rare remainder are joined. Hashed
+features index an array, so a hashed model of the default width always fits and needs no search.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,6 +23,7 @@ from tonemill.operators.lookups import (
     ROW_OVERHEAD_BYTES,
     broadcast_limit,
     join_lookup,
+    require_table,
     with_row_numbers,
 )
 
@@ -30,6 +32,7 @@ from tonemill.operators.lookups import (
 _WHOLE_SHARE, _PART_SHARE = 1 / 4, 1 / 16
 # What a feature costs there beside its key and weights: an offset, and its result in a search.
 _FEATURE_OVERHEAD_BYTES = 8
+_BUCKET_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -55,34 +58,53 @@ class TableSize:
 class WeightTable:
     """A table with ``width`` numbers in ``weights`` for each ``feature``.
 
-    Its column ``seen`` tells how common a feature is. That steers the plan, never the result.
+    Its column ``seen`` tells how common a feature is. That steers the plan, never the result. With
+    ``buckets``, the features are the integers below that number.
     """
 
-    def __init__(self, table: DataFrame, width: int, size: TableSize):
+    def __init__(self, table: DataFrame, width: int, size: TableSize, buckets: int | None = None):
         self.table = table.where(F.col("feature").isNotNull()).select("feature", "weights", "seen")
         self.width = width
         self.size = size
-
-    def sum_over(self, rows: DataFrame, features: Column, output: str) -> DataFrame:
-        """Add a column for ``unpack``. A feature that the table lacks adds nothing to the sums.
-
-        The rows may be a stream if the whole table can be broadcast.
+        self._buckets = buckets
+
+    def sum_over(
+        self,
+        rows: DataFrame,
+        features: Column,
+        output: str,
+        keep: Sequence[str] | None = None,
+        key: str | None = None,
+    ) -> DataFrame:
+        """The columns ``keep``, or all, and one for ``unpack``. Unlisted features add nothing.
+
+        For a large table the kept columns are first written down with a number for each row. Rows
+        that are cheap to read again and have a unique ``key`` are spared that.
         """
+        require_table(rows)
         sum_in_place, rare = self._parts
+        kept = [name for name in (rows.columns if keep is None else keep) if name != output]
         # Spark cannot plan a Python function whose argument still has nested lambdas in it.
-        summed = compute_once(rows, output, features).withColumn(output, sum_in_place(output))
+        listed = compute_once(rows, output, features)
         sums, left_over = F.col(output)["sums"], F.col(output)["left_over"]
+        summed = listed.withColumn(output, sum_in_place(output))
         if rare is None:
-            return summed.withColumn(output, sums)
-
-        numbered = with_row_numbers(summed)
-        occurrences = explode_items(numbered, left_over, "feature", ["_row"])
+            return summed.select(*kept, sums.alias(output))
+
+        needed = [*kept, output, (F.size(left_over) > 0).alias("has_rare")]
+        if key:
+            numbered = summed.select(*needed, F.col(key).alias("_row"))
+        else:
+            numbered = with_row_numbers(summed.select(*needed), "has_rare")
+        pending = numbered.where("has_rare")
+        occurrences = explode_items(pending, left_over, "feature", ["_row"])
         size = self.size.bytes_with(8 * self.width + ROW_OVERHEAD_BYTES)
         found = join_lookup(occurrences, rare, ["feature"], size=size)
         more = F.array(*[F.sum(F.col("weights")[at]) for at in range(self.width)])
-        joined = numbered.join(found.groupBy("_row").agg(more.alias("_more")), "_row", "left")
+        joined = pending.join(found.groupBy("_row").agg(more.alias("_more")), "_row", "left")
         totals = F.transform(sums, lambda value, at: value + F.zeroifnull(F.get("_more", at)))
-        return joined.withColumn(output, totals).drop("_row", "_more")
+        complete = numbered.where(~F.col("has_rare")).select(*kept, sums.alias(output))
+        return complete.unionByName(joined.select(*kept, totals.alias(output)))
 
     def unpack(self, output: str) -> tuple[list[Column], Column]:
         """The ``width`` sums and the row's number of features, from the column of ``sum_over``."""
@@ -92,6 +114,10 @@ class WeightTable:
     def _parts(self):
         """The function that sums the broadcast features, and the table of all others, if any."""
         limit = broadcast_limit(self.table.sparkSession)
+        if self._buckets:
+            by_bucket = self._buckets * _BUCKET_BYTES + self.size.features * 8 * self.width
+            if by_bucket <= limit * _WHOLE_SHARE:
+                return _summing_function(self.table, self.width, True, self._buckets), None
         per_feature = 8 * self.width + _FEATURE_OVERHEAD_BYTES
         if self.size.bytes_with(per_feature) <= limit * _WHOLE_SHARE:
             return _summing_function(self.table, self.width, is_whole=True), None
@@ -107,8 +133,13 @@ class WeightTable:
         return function, self.table.where(~is_common).drop("seen")
 
 
-def _collect(table: DataFrame, width: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The keys, each key's row of weights, and those rows. Most keys are rare and share a few."""
+def _collect(
+    table: DataFrame, width: int, buckets: int | None
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The keys, each key's row of weights, and those rows. Most keys are rare and share a few.
+
+    With ``buckets`` no keys are kept: every bucket has its row, or -1 if it is empty.
+    """
     collected = table.select("feature", "weights").toArrow()
     values = collected["weights"].combine_chunks().flatten().to_numpy()
     packed = pa.Array.from_buffers(
@@ -118,12 +149,17 @@ def _collect(table: DataFrame, width: int) -> tuple[pa.Array, np.ndarray, np.nda
     row_of = shared.indices.to_numpy()
     weights = np.zeros((len(shared.dictionary), width))
     weights[row_of] = values.reshape(-1, width)
-    return collected["feature"].combine_chunks(), row_of, weights
+    keys = collected["feature"].combine_chunks()
+    if not buckets:
+        return keys, row_of, weights
+    row_of_bucket = np.full(buckets, -1, np.int32)
+    row_of_bucket[keys.to_numpy()] = row_of
+    return pa.array([], keys.type), row_of_bucket, weights
 
 
-def _summing_function(table: DataFrame, width: int, is_whole: bool):
+def _summing_function(table: DataFrame, width: int, is_whole: bool, buckets: int | None = None):
     """Broadcast a table of checked size, and return a function that applies it to feature lists."""
-    broadcast = table.sparkSession.sparkContext.broadcast(_collect(table, width))
+    broadcast = table.sparkSession.sparkContext.broadcast(_collect(table, width, buckets))
 
     # These refer to nothing in the package, so executors need not have it installed.
     def sum_weights(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -139,20 +175,25 @@ def _summing_function(table: DataFrame, width: int, is_whole: bool):
         if pending:
             yield sum_batch(pa.concat_arrays(pending))
 
-    def sum_batch(lists: pa.Array) -> pa.Array:
-        keys, row_of, weights = broadcast.value
-        features = lists.flatten()
+    def weight_rows(features: pa.Array) -> np.ndarray:
+        keys, row_of, _ = broadcast.value
+        if buckets:
+            return row_of[features.to_numpy()]
         encoded = features.dictionary_encode()
         # The keys are searched for in the batch, not the reverse, so a worker keeps no index.
         in_batch = pc.index_in(keys, value_set=encoded.dictionary)
-        key_of = np.full(len(encoded.dictionary), -1)
-        key_of[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid()).to_numpy()
-        positions = key_of[encoded.indices.to_numpy()]
+        found = np.full(len(encoded.dictionary), -1)
+        found[in_batch.drop_null().to_numpy()] = row_of[pc.indices_nonzero(in_batch.is_valid())]
+        return found[encoded.indices.to_numpy()]
 
+    def sum_batch(lists: pa.Array) -> pa.Array:
+        _, _, weights = broadcast.value
+        features = lists.flatten()
+        positions = weight_rows(features)
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         owners = np.repeat(np.arange(len(lists)), lengths)
         known = positions >= 0
-        rows, found = owners[known], weights[row_of[positions[known]]]
+        rows, found = owners[known], weights[positions[known]]
         sums = [np.bincount(rows, column, len(lists)) for column in found.T]
         values = np.column_stack([*sums, lengths]).astype("float64")
 

@@ -8,7 +8,7 @@ sweep over the distinct instants of one author's slot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions.times import MICROS
@@ -18,6 +18,7 @@ from tonemill.sources.scratch import materialize
 
 DEFAULT_SECONDS = 90
 
+_FEW_CAPTURES = 200
 _SLOT = ["author_id", "_slot"]
 _INSTANT = [*_SLOT, "_at"]
 
@@ -90,14 +91,27 @@ class Captures:
     def _parts(self) -> DataFrame:
         return self._also_in_neighbour(self._captures, "_carried", step=1)
 
+    def _reach(self, time: str) -> tuple[int, Column]:
+        """The number of captures, and a scan filter: their span and, if few, their authors."""
+        start = F.unix_micros("started_at")
+        ends = F.min(start), F.max(start) + self._length
+        count, *span = self._captures.agg(F.count("*"), *ends).first()
+        since, until = (F.timestamp_micros(F.lit(bound)) for bound in span)
+        within = (F.col(time) >= since) & (F.col(time) < until)
+        if count <= _FEW_CAPTURES:
+            authors = {author for (author,) in self._captures.select("author_id").collect()}
+            within &= F.col("author_id").isin(*authors)
+        return count, within
+
     def _caught(self, posts: DataFrame, time: str) -> DataFrame:
         # However many captures touch a slot, together they cover one beginning and one end of it.
         carried, at = F.col("_carried"), F.col("_at")
         until, since = F.max(F.when(carried, at)), F.min(F.when(~carried, at))
         coverage = self._parts().groupBy(*_SLOT).agg(until.alias("_until"), since.alias("_since"))
-        most_rows = 2 * self._captures.count()
-        size = most_rows * (8 * len(coverage.columns) + ROW_OVERHEAD_BYTES)
-        joined = join_lookup(self._timed(posts, time), coverage, _SLOT, size=size)
+        n_captures, within_reach = self._reach(time)
+        size = 2 * n_captures * (8 * len(coverage.columns) + ROW_OVERHEAD_BYTES)
+        nearby = self._timed(posts.where(within_reach), time)
+        joined = join_lookup(nearby, coverage, _SLOT, size=size)
         covered = (at < F.col("_until")) | (at >= F.col("_since"))
         return joined.where(covered).drop("_until", "_since")
 

@@ -5,29 +5,37 @@ No tagger model is needed, because the corpus supplies the evidence:
 1. Neighbouring function words give many occurrences a role: noun, verb or adjective.
 2. Where they do not, a word takes the role that it has most often in the whole corpus.
 3. For an unknown word, spelling rules propose base forms. The one wins that the dictionary or the
-   corpus also contains, or that the most other inflected words point to.
+   corpus also contains, or that the most other inflected words point to. Without such evidence a
+   word stays as it is, unless it stands as a verb, or has a plural ending and is no name.
 4. The role picks the lemma: 'the meeting' keeps its ending, and "we're meeting" becomes 'meet'.
+
+What is learned is a lexicon that can be saved, so that all jobs give a text the same lemmas.
 """
 
+from __future__ import annotations
+
 from collections.abc import Collection
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions import text
 from tonemill.functions.arrays import dictionary
 from tonemill.functions.roles import (
     ADJECTIVE,
-    CLAUSE_MARKS,
     LEADING,
     NOUN,
     OPEN,
     ROLES,
     VERB,
+    clause_tokens,
     roles,
 )
+from tonemill.operators.frames import compute_once, explode_items
 from tonemill.operators.lemmas import Lemmatizer
 from tonemill.operators.lookups import WordMap
+from tonemill.sources.files import Location, publishing
 from tonemill.sources.scratch import materialize
 
 _PLURAL, _PARTICIPLE, _DEGREE = "plural", "participle", "degree"
@@ -37,6 +45,8 @@ _BEFORE_SILENT_E = (
     r"\w[dr]g|\w[bcdfgkptz]l|\w[aeiou][sz]|\w\w[cuv]"
     r"|[^aeiou](?:a[dgkmprt]|i[bdklnpr]|o[dkt]|u[dlmrt])"
 )
+# A stem of one short syllable would have doubled its consonant, so it too has lost an e.
+_SHORT_STEM = r"[^aeiou]*(?:(?<=q)u)?[aeiou][bdgmnpt]"
 
 # English spelling rules as (inflection, pattern, base). Without other evidence the first one wins.
 # The look-aheads demand a vowel before the ending, which spares words like 'bring' and 'shed'.
@@ -48,8 +58,9 @@ _RULES = (
     (_PARTICIPLE, r"(\w{2,})ied", "$1y"),
     (_PARTICIPLE, r"(\w+[aeiou]([bdgmnprt]))\2(?:ed|ing)", "$1"),
     (_PARTICIPLE, rf"(\w*(?:{_BEFORE_SILENT_E}))(?:ed|ing)", "$1e"),
-    (_PARTICIPLE, r"(?=[^aeiouy]*+\w{3})(\w{2,}[^e])ed", "$1"),
-    (_PARTICIPLE, r"(?=[^aeiouy]*+\w{4})(\w{2,})ing", "$1"),
+    (_PARTICIPLE, rf"({_SHORT_STEM})(?:ed|ing)", "$1e"),
+    (_PARTICIPLE, rf"(?!{_SHORT_STEM}ed)(?=[^aeiouy]*+\w{{3}})(\w{{2,}}[^e])ed", "$1"),
+    (_PARTICIPLE, rf"(?!{_SHORT_STEM}ing)(?=[^aeiouy]*+\w{{4}})(\w{{2,}})ing", "$1"),
     (_PARTICIPLE, r"(?=[^aeiouy]*+\w{3})(\w+[^e]e)d", "$1"),
     (_PARTICIPLE, r"(?=[^aeiouy]*+\w{4})(\w{2,})ing", "$1e"),
     (_DEGREE, r"(\w{2,})i(?:er|est)", "$1y"),
@@ -58,7 +69,14 @@ _RULES = (
     (_DEGREE, r"(\w{2,}e)(?:r|st)", "$1"),
 )
 
-_QUOTATION_MARK = r"'(?:(?<!\w')|(?!\w))"
+# Endings that hardly any base form has.
+_SURE_PLURAL = r"(?:ies|xes|ches|shes|sses)\z"
+# These are plurals too, except in names. Many base forms end in -as, -is, -os, -us or -ics.
+_LIKELY_PLURAL = r"(?<![aiou]|ic)s\z"
+# A word is not evidence for a form that is this many times as frequent; it may well be a typo.
+_TYPO_RATIO = 100
+
+_SETTINGS_FILE = "_lemmatizer.json"
 
 # Words that only look inflected.
 _INVARIANT = """
@@ -81,17 +99,47 @@ _HOMOGRAPHS = {"leaves": "leaf", "lives": "life", "shelves": "shelf"} | {
 
 
 class ContextLemmatizer(Lemmatizer):
-    """A lemmatizer that learns from the very rows it is given, which must be a table."""
+    """A dictionary, and a ``lexicon`` with the lemma of each word in each role.
 
-    def with_lemmas(self, rows: DataFrame) -> DataFrame:
-        unquoted = F.regexp_replace(F.coalesce("text", F.lit("")), _QUOTATION_MARK, "")
-        tokens = text.tokens_with_breaks(unquoted, CLAUSE_MARKS)
-        split = rows.withColumn("_tokens", tokens)
-        tagged = materialize(split.withColumn("_roles", roles(F.col("_tokens"))))
+    A text's lemmas depend on nothing but that text and the lexicon. Words that neither the corpus
+    nor the dictionary had stay as they are.
+    """
+
+    def __init__(self, lexicon: DataFrame, forms: DataFrame, stop_words: Collection[str] = ()):
+        super().__init__(forms, stop_words)
+        self._lexicon = lexicon
+
+    @classmethod
+    def learn(
+        cls, corpus: DataFrame, forms: DataFrame, stop_words: Collection[str] = ()
+    ) -> ContextLemmatizer:
+        """Gather the evidence from all rows' ``text``."""
+        forms = forms.select("form", text.lower(F.col("lemma")).alias("lemma"))
+        words = _vocabulary(_tagged(corpus.select("text")), forms)
+        vocabulary = materialize(words.join(_uses_in_lower_case(corpus), "word", "left"))
+        return cls(materialize(_lexicon(vocabulary, stop_words)), forms, stop_words)
+
+    def save(self, path: str) -> None:
+        """Write a new folder from which ``load`` restores this lemmatizer."""
+        with publishing(Location(self._lexicon.sparkSession, path)) as draft:
+            self._lexicon.write.parquet((draft / "lexicon").path)
+            self._forms.write.parquet((draft / "forms").path)
+            (draft / _SETTINGS_FILE).write_json({"stop_words": self._dropped})
 
-        vocabulary = materialize(_vocabulary(tagged, self._forms))
-        lexicon = WordMap(materialize(_lexicon(vocabulary, self._dropped)))
-        choices = lexicon.translate(tagged, F.col("_tokens"), "lemmas")
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ContextLemmatizer:
+        folder = Location(spark, path)
+        if not (folder / _SETTINGS_FILE).exists():
+            raise ValueError(f"No lemmatizer was found in {path}")
+        lexicon, forms = (spark.read.parquet((folder / name).path) for name in ("lexicon", "forms"))
+        return cls(lexicon, forms, (folder / _SETTINGS_FILE).read_json()["stop_words"])
+
+    @cached_property
+    def _choices(self) -> WordMap:
+        return WordMap(self._lexicon)
+
+    def with_lemmas(self, rows: DataFrame) -> DataFrame:
+        choices = self._choices.translate(_tagged(rows), F.col("_tokens"), "lemmas")
 
         def choose(by_role: Column, at: Column) -> Column:
             return F.coalesce(by_role[F.col("_roles")[at]], F.col("_tokens")[at])
@@ -100,8 +148,13 @@ class ContextLemmatizer(Lemmatizer):
         return choices.withColumn("lemmas", F.array_join(kept, " ")).drop("_tokens", "_roles")
 
 
+def _tagged(rows: DataFrame) -> DataFrame:
+    split = compute_once(rows, "_tokens", clause_tokens(F.col("text")))
+    return compute_once(split, "_roles", roles(F.col("_tokens")))
+
+
 def _vocabulary(tagged: DataFrame, forms: DataFrame) -> DataFrame:
-    """Each known ``word`` with its ``usual`` role, its ``listed`` lemma and ``is_base``."""
+    """Each known ``word`` with ``n`` uses, its ``usual`` role, ``listed`` lemma and ``is_base``."""
     uses = tagged.select(F.inline(F.arrays_zip("_tokens", "_roles")).alias("word", "role"))
     noun, verb, adjective = (F.count_if(F.col("role") == role) for role in (NOUN, VERB, ADJECTIVE))
     usual = (
@@ -116,12 +169,18 @@ def _vocabulary(tagged: DataFrame, forms: DataFrame) -> DataFrame:
     bases = forms.select(F.col("lemma").alias("word"), F.lit(True).alias("is_base")).distinct()
     return (
         uses.groupBy("word")
-        .agg(usual.alias("usual"))
+        .agg(usual.alias("usual"), F.count("*").alias("n"))
         .join(listings.join(bases, "word", "full"), "word", "full")
         .fillna({"usual": OPEN, "is_base": False})
     )
 
 
+def _uses_in_lower_case(corpus: DataFrame) -> DataFrame:
+    """How often each ``word`` that ends in s is written without a capital, as names seldom are."""
+    uses = explode_items(corpus, text.matches(F.col("text"), r"(?<!\w)[a-z]++(?<=s)(?!\w)"), "word")
+    return uses.groupBy("word").agg(F.count("*").alias("n_lower"))
+
+
 def _proposals(word: Column) -> Column:
     """The base forms that the spelling rules allow, as structs of ``base`` and ``inflection``."""
     proposals = [
@@ -137,7 +196,7 @@ def _proposals(word: Column) -> Column:
     return F.array_distinct(F.array_compact(F.array(*proposals)))
 
 
-def _guesses(vocabulary: DataFrame) -> DataFrame:
+def _guesses(vocabulary: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Each unlisted inflected word's best ``base``, and whether it is ``backed`` by evidence."""
     word = F.col("word")
     unknown = vocabulary.where(
@@ -146,15 +205,16 @@ def _guesses(vocabulary: DataFrame) -> DataFrame:
     # A word with a plural of its own, like 'lens' beside 'lenses', is a base form itself.
     singulars = vocabulary.where(word.endswith("ses")).select(F.left(word, F.length(word) - 2))
     unknown = unknown.join(singulars.toDF("word"), "word", "left_anti")
-    proposed = unknown.select("word", F.posexplode(_proposals(word))).select("word", "pos", "col.*")
+    proposed = unknown.select("word", "n", F.posexplode(_proposals(word))).select("*", "col.*")
     # A base has only as many proposers as there are spelling rules, so these groups are tiny.
     proposed = proposed.withColumn("relatives", F.count("*").over(Window.partitionBy("base")) - 1)
-    bases = vocabulary.select(word.alias("base"), "is_base", F.col("usual").alias("base_role"))
+    bases = vocabulary.selectExpr("word AS base", "is_base", "usual AS base_role", "n AS base_n")
     gradable = (F.col("base_role") == ADJECTIVE) | F.col("base").isin(_GRADABLE)
     is_degree = F.col("inflection") == _DEGREE
     rated = proposed.join(bases, "base", "left").where(~is_degree | gradable)
-    attested = is_degree | F.col("base_role").isNotNull()
-    merit = F.struct(F.coalesce("is_base", F.lit(False)), attested, "relatives", -F.col("pos"))
+    is_listed = F.col("is_base").eqNullSafe(True) | F.col("base").isin(*stop_words)
+    attested = is_degree | is_listed | (_TYPO_RATIO * F.zeroifnull("base_n") > F.col("n"))
+    merit = F.struct(is_listed, attested, "relatives", -F.col("pos"))
     guess = F.struct("base", "inflection", (attested | (F.col("relatives") > 0)).alias("backed"))
     best = rated.groupBy("word").agg(F.max_by(guess, merit).alias("guess"))
     return best.select("word", "guess.*")
@@ -163,8 +223,9 @@ def _guesses(vocabulary: DataFrame) -> DataFrame:
 def _lexicon(vocabulary: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Each ``word`` that some role changes, with its lemma for every role in ``value``."""
     word, listed, backed, inflection = map(F.col, ("word", "listed", "backed", "inflection"))
-    # 'status' and 'analysis' end like plurals, so these endings need evidence.
-    plural = (inflection == _PLURAL) & (backed | ~word.rlike(r"[iu]s\z"))
+    is_common = 4 * F.zeroifnull("n_lower") > F.zeroifnull("n")
+    looks_plural = word.rlike(_SURE_PLURAL) | (is_common & word.rlike(_LIKELY_PLURAL))
+    plural = (inflection == _PLURAL) & (backed | looks_plural)
     owner = F.when(word.endswith("'s"), F.left(word, F.length(word) - 2))
     unchanged = F.when(word.isin(*stop_words), word)
 
@@ -177,7 +238,7 @@ def _lexicon(vocabulary: DataFrame, stop_words: Collection[str]) -> DataFrame:
     graded = inflection == _DEGREE
     noun, verb, adjective, usual = map(F.col, ("noun", "verb", "adjective", "usual"))
     entries = (
-        vocabulary.join(_guesses(vocabulary), "word", "left")
+        vocabulary.join(_guesses(vocabulary, stop_words), "word", "left")
         .withColumn("fixed", F.coalesce(unchanged, owner))
         .withColumn("noun", F.coalesce(own_lemma, reduced(plural | graded)))
         .withColumn("verb", reduced(plural | graded | (inflection == _PARTICIPLE)))
@@ -193,7 +254,7 @@ def _lexicon(vocabulary: DataFrame, stop_words: Collection[str]) -> DataFrame:
         OPEN: F.when(usual == ADJECTIVE, adjective)
         .when(usual == VERB, verb)
         .when(usual == NOUN, noun)
-        .otherwise(reduced(plural | backed | word.endswith("ed"))),
+        .otherwise(reduced(plural | backed)),
     }
     lemmas = entries.select("word", F.array(*[by_role[role] for role in ROLES]).alias("value"))
     return lemmas.where(F.exists("value", lambda lemma: lemma != word))

@@ -26,10 +26,13 @@ _HOT_ONE_IN = 5_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The bytes that a broadcast may take: by default 1/16 of the smallest heap, at most 1 GiB."""
+    """The bytes that a broadcast may take, by default ``heap_share``."""
     configured = spark.conf.get(BROADCAST_BYTES, None)
-    if configured is not None:
-        return int(configured)
+    return heap_share(spark) if configured is None else int(configured)
+
+
+def heap_share(spark: SparkSession) -> int:
+    """A sixteenth of the smallest heap, and at most 1 GiB."""
     heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
     context = spark._jsc.sc()
     if not context.isLocal():
@@ -83,21 +86,24 @@ def join_lookup(
     return hot.unionByName(facts.where(~is_hot).join(shuffled, keys, how))
 
 
-def with_row_numbers(rows: DataFrame) -> DataFrame:
-    """Add a unique ``_row`` and write the rows down, so that no retry can renumber them."""
+def require_table(rows: DataFrame) -> None:
+    """Refuse a stream whatever the size of a lookup, so that its growth cannot break a job."""
     if rows.isStreaming:
         raise ValueError(
-            "A lookup table of this size can be applied to a stream only batch by batch; "
-            f"do that, or raise {INLINE_ENTRIES} or {BROADCAST_BYTES}"
+            "Models and word lists are applied to a stream batch by batch, "
+            "as in run.start(stream, through(model.score, output))"
         )
-    return materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def with_row_numbers(rows: DataFrame, *divided_by: str) -> DataFrame:
+    """Add a unique ``_row`` and write the rows down, so that no retry can renumber them."""
+    return materialize(rows.withColumn("_row", F.monotonically_increasing_id()), *divided_by)
 
 
 class WordMap:
     """A table of unique ``word`` and its ``value``, to be applied to every element of arrays.
 
-    A small table becomes part of the expression, which needs no shuffle and works on streams. A
-    large one is joined.
+    A small table becomes part of the expression, which needs no shuffle. A large one is joined.
     """
 
     def __init__(self, table: DataFrame):
@@ -106,11 +112,6 @@ class WordMap:
         value_type = dict(self._table.dtypes)["value"]
         self._look_up = None if entries is None else dictionary(dict(entries), value_type)
 
-    @property
-    def is_inline(self) -> bool:
-        """Whether the table is small enough to be applied to a stream directly."""
-        return self._look_up is not None
-
     def translate(
         self,
         rows: DataFrame,
@@ -119,7 +120,8 @@ class WordMap:
         result: Callable[[Column, Column], Column] = lambda word, value: value,
     ) -> DataFrame:
         """Add the array of ``result(word, value)``, where an unknown word's value is null."""
-        if self.is_inline:
+        require_table(rows)
+        if self._look_up:
             translated = F.transform(words, lambda word: result(word, self._look_up(word)))
             return rows.withColumn(output, F.coalesce(translated, F.array()))
 

@@ -63,9 +63,9 @@ def count_phrases(
     return found.groupBy(*by, "phrase").agg(_n_words(), F.count("*").alias("n"))
 
 
-def count_dated_phrases(rows: DataFrame) -> DataFrame:
+def count_dated_phrases(rows: DataFrame, order: int = 2) -> DataFrame:
     """``count_phrases`` with the earliest and latest ``dtm`` as ``first_at`` and ``last_at``."""
-    found = phrase_occurrences(rows, ["dtm"])
+    found = phrase_occurrences(rows, ["dtm"], order)
     return found.groupBy("phrase").agg(
         _n_words(),
         F.count("*").alias("n"),

@@ -1,96 +1,111 @@
 """Discovering what posts talk about, without any keyword list.
 
-A short post often touches several subjects, so clusters of whole posts come out blurred. A theme is
-a group of set phrases instead that are used in similar surroundings, such as 'keep die' and 'keep
-crash'. A post counts for every theme of which it has a phrase.
+A post often touches several subjects, but a sentence seldom does. All distinct sentences are
+therefore clustered, by Spark's k-means on their TF-IDF vectors, in which a word that all subjects
+share weighs little. Only the cluster centres leave the executors. A post counts for the theme of
+each of its sentences.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonemill.functions.arrays import dictionary, join_words, ngrams
+from tonemill.functions.arrays import ngrams
 from tonemill.functions.labels import COUNTS, count_by_label, net_polarity, sum_counts
-from tonemill.operators.frames import top_rows, word_positions
-from tonemill.operators.mining import collocations
+from tonemill.functions.text import BREAK, WORD, matches, remove_stop_words
+from tonemill.operators.frames import explode_items, top_rows, top_rows_by
+from tonemill.operators.lookups import join_lookup
 from tonemill.sources.scratch import materialize
 
-# A phrase's surroundings reach this many words to either side.
-_REACH = 2
+_BUCKETS = 1 << 14
 _MIN_USES = 3
+# These tell a sentence's polarity, and nothing about its subject.
+_NEGATIONS = ("not", "no", "never", "nothing", "cannot")
+_TOLERANCE, _MAX_STEPS = 1e-3, 1_000
 
 
 def discover_themes(
-    rows: DataFrame, n_phrases: int = 400, similarity: float = 0.2, n_shown: int = 8
+    rows: DataFrame, n_clusters: int = 32, similarity: float = 0.3, n_shown: int = 8
 ) -> DataFrame:
     """The themes in rows of ``words`` and ``label``, numbered from 1 by their ``n_posts``.
 
-    Themes are formed from the ``n_phrases`` strongest set phrases; a higher ``similarity`` gives
-    more and narrower ones. Each lists its ``n_shown`` leading phrases and its polarity mix. Copies
-    of a text shape the themes once, so a mass repost cannot bend them, but they all count in the
-    mix. The rows that touch no theme are reported under a null one.
+    A null among the words ends a sentence. Clusters whose centres have this ``similarity`` form one
+    theme, so there are at most ``n_clusters``. Each theme lists its ``n_shown`` most typical word
+    pairs and its polarity mix. Copies of a sentence shape the themes once, so a mass repost cannot
+    bend them, but they all count in the mix. The rows whose words are all too rare to place them
+    are reported under a null theme.
     """
+    whole = F.array_join("words", " ", BREAK).alias("text")
     texts = materialize(
-        rows.groupBy("words").agg(F.count("*").alias("n_posts"), *count_by_label(F.col("label")))
+        rows.groupBy(whole).agg(F.count("*").alias("n_posts"), *count_by_label(F.col("label")))
     )
-    phrases = _set_phrases(texts, n_phrases)
-    groups = _link(_surroundings(texts, phrases), similarity)
-    titles = {
-        phrases[member]: ", ".join(phrases[leader] for leader in group[:n_shown])
-        for group in groups
-        for member in group
-    }
-
-    per_pair = F.transform(ngrams(F.col("words"), 2, 2), dictionary(titles, "string"))
-    touched = F.array_distinct(F.array_compact(per_pair))
-    members = texts.withColumn("phrases", F.explode_outer(touched))
-    sizes = members.groupBy("phrases").agg(F.sum("n_posts").alias("n_posts"), *sum_counts())
-    title = F.col("phrases")
-    ranked = top_rows(sizes, [title.isNull(), -F.col("n_posts"), title], len(groups) + 1)
-    theme = F.when(title.isNotNull(), F.col("rank")).alias("theme")
-    return ranked.select(theme, "phrases", "n_posts", *COUNTS, net_polarity().alias("net"))
-
-
-def _set_phrases(texts: DataFrame, limit: int) -> list[str]:
-    """The word pairs that are both frequent and far from chance, the strongest first."""
-    pairs = collocations(texts, _MIN_USES)
-    readable = pairs.where(F.col("phrase").rlike(r"\A[a-z]{2}\w* [a-z]{2}") & (F.col("lift") > 1))
-    strongest = readable.orderBy(F.desc(F.col("n") * F.log("lift")), "phrase").limit(limit)
-    return [row.phrase for row in strongest.collect()]
-
-
-def _surroundings(texts: DataFrame, phrases: Sequence[str]) -> np.ndarray:
-    """For each phrase, how often each of the phrases' words stands in or near it."""
-    words = sorted({word for phrase in phrases for word in phrase.split()})
-
-    def position_in(items: Sequence[str], item: Column) -> Column:
-        return dictionary({known: at for at, known in enumerate(items)}, "int")(item)
-
-    padded = F.concat(F.array_repeat(F.lit(""), _REACH), "words")
-    positions, window = word_positions(texts, padded, 2 * _REACH + 2)
-    phrase = position_in(phrases, join_words(window[_REACH : _REACH + 2]))
-    uses = positions.withColumn("phrase", phrase).dropna(subset="phrase")
-    near = uses.select("phrase", F.explode(F.array(*window)).alias("word"))
-    cells = near.withColumn("word", position_in(words, F.col("word"))).dropna()
-
-    counts = np.zeros((len(phrases), len(words)))
-    for row, column, count in cells.groupBy("phrase", "word").count().collect():
-        counts[row, column] = count
-    return counts
-
-
-def _link(surroundings: np.ndarray, similarity: float) -> list[list[int]]:
-    """Join the two closest groups of phrases for as long as their mean cosine is high enough."""
-    groups = [[at] for at in range(len(surroundings))]
-    directions = surroundings / np.linalg.norm(surroundings, axis=1, keepdims=True)
-    closeness = directions @ directions.T
-    np.fill_diagonal(closeness, -np.inf)
-    while closeness.max(initial=-np.inf) >= similarity:
-        kept, joined = pair = list(np.unravel_index(closeness.argmax(), closeness.shape))
-        merged = np.average(closeness[pair], axis=0, weights=[len(groups[at]) for at in pair])
-        closeness[kept] = closeness[:, kept] = merged
-        closeness[joined] = closeness[:, joined] = -np.inf
-        groups[kept], groups[joined] = groups[kept] + groups[joined], []
-    return [sorted(group) for group in groups if group]
+    pieces = F.transform(F.split("text", BREAK), lambda piece: F.trim(piece))
+    members = texts.withColumn("text_id", F.unhex(F.sha2("text", 256))).withColumn(
+        "text", F.explode_outer(F.array_distinct(F.array_remove(pieces, "")))
+    )
+    sentences = _with_themes(members.select("text").dropna().distinct(), n_clusters, similarity)
+
+    placed = join_lookup(members, sentences, ["text"], "left")
+    per_text = placed.groupBy("text_id", "n_posts", *COUNTS)
+    touched = per_text.agg(F.collect_set("theme").alias("theme"))
+    sizes = (
+        touched.withColumn("theme", F.explode_outer("theme"))
+        .groupBy("theme")
+        .agg(F.sum("n_posts").alias("n_posts"), *sum_counts())
+        .join(_titles(sentences, n_shown), "theme", "left")
+    )
+    theme = F.col("theme")
+    ranked = top_rows(sizes, [theme.isNull(), -F.col("n_posts"), F.col("phrases")], n_clusters + 1)
+    number = F.when(theme.isNotNull(), F.col("rank")).alias("theme")
+    return ranked.select(number, "phrases", "n_posts", *COUNTS, net_polarity().alias("net"))
+
+
+def _with_themes(sentences: DataFrame, n_clusters: int, similarity: float) -> DataFrame:
+    """The ``theme`` of each sentence that has a word which enough others have, but not all."""
+    hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=_BUCKETS, binary=True)
+    words = remove_stop_words(matches("text", WORD), _NEGATIONS)
+    present = hashing.transform(materialize(sentences).withColumn("words", words))
+    if present.isEmpty():
+        return sentences.withColumn("theme", F.lit(0))
+    rarity = IDF(inputCol="present", outputCol="features", minDocFreq=_MIN_USES).fit(present)
+    has_weight = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
+    vectors = rarity.transform(present).where(has_weight).select("text", "features")
+    if vectors.isEmpty():
+        return vectors.select("text", F.lit(0).alias("theme"))
+
+    # The first centres are drawn by position, so the order of the rows is fixed.
+    tasks = int(sentences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clusters = KMeans(
+        k=n_clusters, distanceMeasure="cosine", seed=1, tol=_TOLERANCE, maxIter=_MAX_STEPS
+    ).fit(vectors.repartition(tasks, "text").sortWithinPartitions("text"))
+    theme_of = F.lit(_join_similar(np.array(clusters.clusterCenters()), similarity))
+    theme = theme_of[F.col("prediction")].alias("theme")
+    return materialize(clusters.transform(vectors).select("text", theme))
+
+
+def _join_similar(centres: np.ndarray, similarity: float) -> list[int]:
+    """Each centre's theme, after joining the two closest themes while they are similar."""
+    theme_of = np.arange(len(centres))
+    while True:
+        themes = np.unique(theme_of)
+        directions = np.array([centres[theme_of == theme].sum(axis=0) for theme in themes])
+        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+        cosines = np.triu(directions @ directions.T, 1)
+        if cosines.max() <= similarity:
+            return theme_of.tolist()
+        kept, joined = np.unravel_index(cosines.argmax(), cosines.shape)
+        theme_of[theme_of == themes[joined]] = themes[kept]
+
+
+def _titles(sentences: DataFrame, n_shown: int) -> DataFrame:
+    """Each theme's ``phrases``: the word pairs that are frequent in it and rare in the others."""
+    pairs = F.array_distinct(ngrams(matches("text", WORD), 2, 2))
+    uses = explode_items(sentences, pairs, "phrase", ["theme"]).groupBy("theme", "phrase").count()
+    # A phrase has at most one row per theme here.
+    overall = F.sum("count").over(Window.partitionBy("phrase"))
+    rated = uses.withColumn("merit", F.col("count") / overall * F.col("count"))
+    leading = top_rows_by(rated, ["theme"], [F.desc("merit"), "phrase"], n_shown)
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "phrase")))["phrase"]
+    return leading.groupBy("theme").agg(F.array_join(ranked, ", ").alias("phrases"))

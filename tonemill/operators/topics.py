@@ -22,12 +22,16 @@ class Topics:
         by_word = keywords.groupBy(text.lower(F.trim("keyword")).alias("word"))
         self.keywords = WordMap(by_word.agg(F.collect_set("topic").alias("value")))
 
-    def mentioning(self, rows: DataFrame) -> DataFrame:
-        """The rows that mention any topic, with the sorted list of those in ``topics``."""
+    def with_topics(self, rows: DataFrame) -> DataFrame:
+        """Add ``topics``, the sorted list of those that the text mentions."""
         words = text.matches(text.lower(F.col("text")), text.WORD)
         per_word = self.keywords.translate(rows, words, "topics")
         topics = F.sort_array(F.array_distinct(F.flatten(F.array_compact("topics"))))
-        return compute_once(per_word, "topics", topics).where(F.size("topics") > 0)
+        return compute_once(per_word, "topics", topics)
+
+    def mentioning(self, rows: DataFrame) -> DataFrame:
+        """The rows that mention any topic, with their ``topics``."""
+        return self.with_topics(rows).where(F.size("topics") > 0)
 
     def by_topic(self, rows: DataFrame) -> DataFrame:
         """Each row once for every ``topic`` that it mentions."""

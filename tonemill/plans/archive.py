@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tonemill.functions.labels import decode_label, label_heading
 from tonemill.jobs import upkeep
 from tonemill.operators import polarity
+from tonemill.operators.frames import union_all
+from tonemill.operators.notices import notices_in
 from tonemill.plans.inputs import Inputs
 
 
@@ -31,6 +33,16 @@ def archive_compact(spark: SparkSession, folder: str, output: str | None = None)
     return upkeep.compact_archive(spark, inputs.path("scored_archive"), inputs.output("archive"))
 
 
+def archive_apply_notices(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """A copy of the archive without the posts and places that notices of either feed withdrew."""
+    inputs = Inputs(spark, folder, output)
+    notices = union_all(inputs.read("feed_notices"), notices_in(inputs.texts("feed_lines")))
+    source, target = inputs.path("scored_archive"), inputs.output("archive")
+    return upkeep.honour_notices(
+        notices, inputs.read("archive_authors"), source, target, inputs.output("unusable")
+    )
+
+
 def label_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every archived label with its name, which is null for an unknown label."""
     name = label_heading(decode_label(F.col("label"))).alias("polarity")

@@ -1,6 +1,7 @@
 """The results of ``plans.archive``, stated in DuckDB SQL."""
 
 from tonemill.plans import sql_parts as sql
+from tonemill.plans.streams_sql import DECODED_LINES
 
 ARCHIVE_UPSERT = sql.query(
     sql.TRACKED_SCORES,
@@ -29,6 +30,20 @@ LABEL_NAMES = """
                 WHEN label = 2 THEN 'Neutral' END AS polarity
     FROM scored_archive"""
 
+ARCHIVE_APPLY_NOTICES = f"""
+    WITH notices AS (
+        SELECT kind, author_id, post_id FROM feed_notices
+        UNION ALL SELECT 'delete', NULL, {sql.integer_at("delete.id")}
+        FROM {DECODED_LINES} WHERE kind = 'ignored'
+        UNION ALL SELECT 'scrub_geo', {sql.integer_at("scrub_geo.user_id")},
+                         {sql.integer_at("scrub_geo.up_to_id")}
+        FROM {DECODED_LINES} WHERE kind = 'ignored')
+    SELECT * REPLACE (CASE WHEN loc IS NOT NULL AND post_id IN (
+        SELECT w.post_id FROM archive_authors w JOIN notices n USING (author_id)
+        WHERE kind = 'scrub_geo' AND w.post_id <= n.post_id) THEN '' ELSE loc END AS loc)
+    FROM scored_archive a
+    WHERE NOT EXISTS (FROM notices n WHERE kind = 'delete' AND n.post_id = a.post_id)"""
+
 TOPIC_POLARITY_HOURLY = f"""
     SELECT topic, to_timestamp(floor(epoch(dtm) / 3600) * 3600) AS hour_start,
            {sql.counts_by("label")}, {sql.NET}

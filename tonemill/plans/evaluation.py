@@ -19,6 +19,13 @@ def _holdout(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.model.score(inputs.test_examples)
 
 
+def _labels_and_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every test example, even if there were no training examples to predict it from."""
+    inputs = Inputs(spark, folder)
+    features = inputs.model.featurizer.features(F.col("text"))
+    return inputs.model.predict(inputs.test_examples, features, keep=["label"])
+
+
 def score_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Each test example's actual and predicted label, normalized text and probabilities."""
     text = normalize(F.col("text")).alias("text")
@@ -52,7 +59,7 @@ def accuracy_by_search_term(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_class_report(spark: SparkSession, folder: str) -> DataFrame:
     """The test set's confusion matrix, with precision, recall and F1 for each class."""
-    return evaluation.class_report(_holdout(spark, folder))
+    return evaluation.class_report(_labels_and_predictions(spark, folder))
 
 
 def calibration_bins(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +69,7 @@ def calibration_bins(spark: SparkSession, folder: str) -> DataFrame:
 
 def roc_auc_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """How well each class's probability separates it from the others on the test set."""
-    return evaluation.roc_auc(_holdout(spark, folder))
+    return evaluation.roc_auc(_labels_and_predictions(spark, folder))
 
 
 def explain_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonemill.models.features import Featurizer
 from tonemill.models.naive_bayes import NaiveBayes
 from tonemill.operators.captures import Captures
+from tonemill.operators.context_lemmas import ContextLemmatizer
 from tonemill.operators.examples import examples
 from tonemill.operators.lemmas import Lemmatizer
 from tonemill.operators.posts import in_language
@@ -35,6 +36,12 @@ class Inputs(Tables):
     def lemmatizer(self) -> Lemmatizer:
         return Lemmatizer(self.read("lemma_forms"), self.stop_words)
 
+    @cached_property
+    def context_lemmatizer(self) -> ContextLemmatizer:
+        """The role-aware lemmatizer, as learned from the archive."""
+        archive, forms = self.texts("scored_archive"), self.read("lemma_forms")
+        return ContextLemmatizer.learn(archive, forms, self.stop_words)
+
     @cached_property
     def captures(self) -> Captures:
         return Captures(self.read("author_captures"))

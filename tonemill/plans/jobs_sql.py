@@ -1,6 +1,7 @@
 """The results of ``plans.jobs``, stated in DuckDB SQL where no hash decides them."""
 
 from tonemill.plans import sql_parts as sql
+from tonemill.plans.archive_sql import NEGATIVE_SPIKES
 from tonemill.plans.opinions_sql import GROUP_OPINIONS
 from tonemill.plans.selection_sql import SCAN_LABELED_CSV
 from tonemill.plans.streams_sql import SCAN_FEED_STREAM
@@ -35,3 +36,30 @@ JOB_TRAIN_SCORE_SUMMARIZE = sql.query(
               FROM archived GROUP BY polarity)
         FULL JOIN (SELECT {sql.OPINIONS} FROM opinions GROUP BY polarity) USING (polarity)""",
 )
+
+_COMPLAINTS = sql.by_topic(sql.mentions("(FROM scored_archive WHERE label = 0)"))
+
+JOB_INCIDENT_REPORT = sql.query(
+    sql.phrases_of("complaints", _COMPLAINTS),
+    f"spikes AS MATERIALIZED (SELECT topic, hour_start FROM ({NEGATIVE_SPIKES}) WHERE is_spike)",
+    "later AS (SELECT topic, hour_start + INTERVAL 1 HOUR AS hour_start FROM spikes)",
+    """incidents AS (
+        SELECT topic, s.hour_start AS started_at, min(e.hour_start) AS ended_at
+        FROM (FROM spikes EXCEPT FROM later) s JOIN (FROM later EXCEPT FROM spikes) e USING (topic)
+        WHERE e.hour_start > s.hour_start GROUP BY ALL)""",
+    """members AS MATERIALIZED (
+        SELECT topic, started_at, ended_at, terms, dtm >= started_at AS during,
+               count(*) FILTER (during) OVER incident AS n_negative,
+               count(*) FILTER (NOT during) OVER incident AS n_before
+        FROM incidents JOIN complaints USING (topic)
+        WHERE dtm >= started_at - INTERVAL 24 HOURS AND dtm < ended_at
+        WINDOW incident AS (PARTITION BY topic, started_at))""",
+    """rated AS (
+        SELECT topic, started_at, phrase,
+               sum(if(during, greatest(n_before, 1), -n_negative)) AS excess
+        FROM (SELECT *, unnest(list_distinct(terms)) AS phrase FROM members)
+        WHERE phrase LIKE '% %' GROUP BY ALL)""",
+    """SELECT *, (SELECT coalesce(list(phrase ORDER BY excess DESC, phrase)[:5], []) FROM rated r
+                  WHERE r.topic = m.topic AND r.started_at = m.started_at AND excess > 0) AS phrases
+       FROM (SELECT DISTINCT * EXCLUDE (terms, during) FROM members) m""",
+)

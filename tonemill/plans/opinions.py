@@ -129,5 +129,6 @@ def approx_frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
 
 def opinion_themes(spark: SparkSession, folder: str) -> DataFrame:
     """The themes that archived posts talk about, with their typical phrases and polarity mix."""
-    rows = Inputs(spark, folder).archive_words
+    inputs = Inputs(spark, folder)
+    rows = inputs.lemmatizer.with_sentence_words(inputs.texts("scored_archive"))
     return discover_themes(rows.withColumn("label", decode_label(F.col("label"))))

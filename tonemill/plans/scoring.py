@@ -15,22 +15,21 @@ from tonemill.operators.posts import ENGLISH, first_deliveries, in_language, spl
 from tonemill.operators.topics import per_topic
 from tonemill.plans.inputs import Inputs
 from tonemill.sources import reports
-from tonemill.sources.archive import full_records, read_archive, short_records
-from tonemill.sources.files import append_batch
+from tonemill.sources.archive import append_records, full_records, read_archive, short_records
 
 
-def _scored_posts(inputs: Inputs) -> DataFrame:
-    return inputs.model.score(inputs.texts("posts"))
+def _scored_posts(inputs: Inputs, *keep: str) -> DataFrame:
+    return inputs.model.score(inputs.texts("posts"), keep=["post_id", *keep])
 
 
 def score_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Every post's most likely polarity and the probability of each class."""
-    return _scored_posts(Inputs(spark, folder)).select("post_id", "prediction", *PROBABILITIES)
+    return _scored_posts(Inputs(spark, folder))
 
 
 def predict_label(spark: SparkSession, folder: str) -> DataFrame:
     """Every post's text with its most likely class."""
-    return _scored_posts(Inputs(spark, folder)).select("post_id", "text", "prediction")
+    return _scored_posts(Inputs(spark, folder), "text").select("post_id", "text", "prediction")
 
 
 def predict_probabilities(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,19 +40,19 @@ def predict_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 def prediction_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every post with the name of its polarity and probabilities to two decimals."""
-    return reports.prediction_report(_scored_posts(Inputs(spark, folder)))
+    return reports.prediction_report(_scored_posts(Inputs(spark, folder), "text"))
 
 
 def project_scored_record(spark: SparkSession, folder: str) -> DataFrame:
     """Every post as an archive row with time and place."""
-    return full_records(_scored_posts(Inputs(spark, folder)))
+    return full_records(_scored_posts(Inputs(spark, folder), "text", "created_at", "lat", "lon"))
 
 
 def sink_scored_batch(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Append all scored posts to a new archive, and read it back."""
     inputs = Inputs(spark, folder, output)
     archive = inputs.output("archive")
-    append_batch(short_records(_scored_posts(inputs)), archive)
+    append_records(short_records(_scored_posts(inputs, "text")), archive)
     return read_archive(spark, archive).select("post_id", "label", "text")
 
 
@@ -61,7 +60,7 @@ def score_posts_hashed(spark: SparkSession, folder: str, output: str | None = No
     """Score the English posts with a saved model on hashed terms, whose size is fixed."""
     inputs = Inputs(spark, folder, output)
     model = Classifier.load(spark, inputs.saved_model(buckets=DEFAULT_BUCKETS))
-    return model.score(inputs.english_posts).select("post_id", "text", "prediction", *PROBABILITIES)
+    return model.score(inputs.english_posts, keep=["post_id", "text"])
 
 
 def author_polarity(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +69,9 @@ def author_polarity(spark: SparkSession, folder: str) -> DataFrame:
     counts = F.col("lang").isin(*ENGLISH) & is_filled(F.col("text"))
     features = inputs.model.featurizer.features(F.when(counts, F.col("text")))
     # Scoring before the first deliveries are chosen keeps the texts out of that shuffle.
-    scored = inputs.model.predict(inputs.texts("posts"), features).withColumn("counts", counts)
+    keep = ["post_id", "author_id", "created_at", "received_at", "counts"]
+    posts = inputs.texts("posts").withColumn("counts", counts)
+    scored = inputs.model.predict(posts, features, keep)
     return author_profiles(first_deliveries(scored).where("counts"))
 
 
@@ -91,7 +92,8 @@ def unseen_terms_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def approx_topic_reach(spark: SparkSession, folder: str) -> DataFrame:
     """About how many different authors voice each polarity on each topic, per day and overall."""
     inputs = Inputs(spark, folder)
-    scored = per_topic(inputs.model.score(inputs.topics.tracked_posts(inputs.texts("posts"))))
+    tracked = inputs.topics.tracked_posts(inputs.texts("posts"))
+    scored = per_topic(inputs.model.score(tracked, keep=["topics", "author_id", "created_at"]))
     day = utc_day(F.col("created_at"))
     reach = sketches.distinct_by_day(scored, ["topic", "prediction"], day, "author_id")
     return reach.withColumnRenamed("n_distinct", "n_authors")
@@ -101,5 +103,5 @@ def approx_confidence_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Quantiles of the model's confidence on English posts, per day and predicted class."""
     inputs = Inputs(spark, folder)
     groups = [utc_day(F.col("created_at")).alias("day"), "prediction"]
-    scored = inputs.model.score(inputs.english_posts)
+    scored = inputs.model.score(inputs.english_posts, keep=["created_at"])
     return sketches.quantiles(scored, groups, confidence(), (10, 50, 90))

@@ -210,3 +210,9 @@ TRACKED_SCORES = ", ".join(
 def scored(source: str, text: str = "text") -> str:
     """The table ``scored``: the source as the model of the training posts scores it."""
     return f"{MODEL}, {terms_of('unscored', source, text)}, {scores('scored', 'unscored')}"
+
+
+def integer_at(path: str) -> str:
+    """The field of ``message`` if it is a JSON integer of 64 bits, or else null."""
+    value = f"TRY_CAST(message ->> '$.{path}' AS BIGINT)"
+    return f"CASE WHEN json_type(message, '$.{path}') LIKE '%BIGINT' THEN {value} END"

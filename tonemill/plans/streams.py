@@ -10,7 +10,7 @@ from tonemill.plans.inputs import Inputs
 from tonemill.sources.archive import full_records, read_archive
 from tonemill.sources.files import read_batches
 from tonemill.streaming import aggregates, ingest, opinions, scoring, training
-from tonemill.streaming.runs import append_to, through
+from tonemill.streaming.runs import append_to, archive_to, through
 
 
 def scan_post_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -30,6 +30,14 @@ def scan_feed_stream(spark: SparkSession, folder: str, output: str | None = None
     return read_batches(spark, table, f"line_id bigint, {schemas.POSTS}")
 
 
+def stream_feed_health(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Hour by hour, the raw feed's posts, late posts, broken lines, warnings and missed posts."""
+    inputs = Inputs(spark, folder, output)
+    table, lines = inputs.output("health"), inputs.stream("feed_lines")
+    aggregates.track_feed_health(lines, table, inputs.run_to_end()).awaitTermination()
+    return aggregates.read_feed_health(spark, table)
+
+
 def stream_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The term counts of the English posts, with time and place, for any model downstream."""
     inputs = Inputs(spark, folder, output)
@@ -53,7 +61,7 @@ def sink_scored_stream(spark: SparkSession, folder: str, output: str | None = No
     """Append every streamed post to a new archive, whatever its language and topic."""
     inputs = Inputs(spark, folder, output)
     archive = inputs.output("archive")
-    output = through(inputs.model.score, append_to(archive, full_records))
+    output = through(inputs.model.score, archive_to(archive, full_records))
     inputs.run_to_end().start(inputs.stream("posts"), output).awaitTermination()
     return read_archive(spark, archive)
 

@@ -18,6 +18,28 @@ SCAN_FEED_STREAM = r"""
       AND regexp_full_match(message ->> '$.created_at', '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ')
       AND post_id IS NOT NULL AND author_id IS NOT NULL AND created_at IS NOT NULL"""
 
+DECODED_LINES = rf"""(
+    SELECT line.*, post.created_at,
+           CASE WHEN post.line_id IS NOT NULL THEN 'post'
+                WHEN line IS NULL OR regexp_full_match(line, '\s*') OR list_has_any(
+                    json_keys(message), ['delete', 'scrub_geo', 'limit', 'warning']) THEN 'ignored'
+                ELSE 'broken' END AS kind
+    FROM (SELECT *, CASE WHEN json_valid(line) THEN line END AS message FROM feed_lines) line
+    LEFT JOIN ({SCAN_FEED_STREAM}) post ON line.line_id = post.line_id)"""
+
+STREAM_FEED_HEALTH = f"""
+    SELECT to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS hour_start, count(*) AS n_lines,
+           count(*) FILTER (kind = 'post') AS n_posts,
+           count(*) FILTER (kind = 'broken') AS n_quarantined,
+           count(*) FILTER (received_at > created_at + INTERVAL 30 SECONDS) AS n_late,
+           count(*) FILTER (kind = 'ignored' AND json_type(message, '$.warning') <> 'NULL')
+               AS n_warnings,
+           coalesce(sum(missed) FILTER (kind = 'ignored' AND missed BETWEEN 0 AND 2147483647),
+                    0)::BIGINT AS n_missed,
+           n_posts / nullif(n_posts + n_missed, 0) AS coverage
+    FROM (SELECT *, {sql.integer_at("limit.missed")} AS missed FROM {DECODED_LINES})
+    GROUP BY hour_start"""
+
 STREAM_FEATURES = sql.query(
     sql.terms_of("split", sql.ENGLISH),
     """SELECT post_id, created_at, lat, lon, map_keys(tally) AS terms,

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tonemill.functions import arrays, text
 from tonemill.operators import posts
-from tonemill.operators.context_lemmas import ContextLemmatizer
 from tonemill.plans.inputs import Inputs
 
 
@@ -86,5 +85,4 @@ def lemmatize_in_context(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``lemmatize``, but by each word's role, and also for words the dictionary lacks."""
     inputs = Inputs(spark, folder)
     rows = inputs.texts("scored_archive").select("post_id", "text")
-    lemmatizer = ContextLemmatizer(inputs.read("lemma_forms"), inputs.stop_words)
-    return lemmatizer.with_lemmas(rows).select("post_id", "lemmas")
+    return inputs.context_lemmatizer.with_lemmas(rows).select("post_id", "lemmas")

@@ -67,14 +67,14 @@ def model_load(spark: SparkSession, folder: str, output: str | None = None) -> D
     """Restore a model from nothing but its folder, and label the archived texts with it."""
     inputs = Inputs(spark, folder, output)
     model = Classifier.load(spark, inputs.saved_model())
-    return model.score(inputs.texts("scored_archive")).select("post_id", "prediction")
+    return model.score(inputs.texts("scored_archive"), keep=["post_id"]).drop(*PROBABILITIES)
 
 
 def model_save_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score the test posts with a restored trigram model, whose text settings came with it."""
     inputs = Inputs(spark, folder, output)
     model = Classifier.load(spark, inputs.saved_model(order=3))
-    scored = model.score(inputs.texts("test_posts"))
+    scored = model.score(inputs.texts("test_posts"), keep=["row_id"])
     return scored.select("row_id", "prediction", confidence().alias("confidence"))
 
 
@@ -124,7 +124,7 @@ def adapt_model_unlabeled(spark: SparkSession, folder: str, output: str | None =
     inputs = Inputs(spark, folder, output)
     model = adapt(inputs.model, inputs.english_posts)
     model.save(inputs.output("adapted-model"))
-    return model.score(inputs.texts("test_posts")).select("row_id", "prediction", *PROBABILITIES)
+    return model.score(inputs.texts("test_posts"), keep=["row_id"])
 
 
 def train_challenger(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

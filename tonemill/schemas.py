@@ -23,3 +23,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string"
 KEYWORDS = "keyword string, topic string"
 STOP_WORDS = "word string"
 LEMMA_FORMS = "form string, lemma string"
+FEED_NOTICES = (
+    "notice_id bigint, received_at timestamp, kind string, author_id bigint, post_id bigint"
+)
+ARCHIVE_AUTHORS = "post_id bigint, author_id bigint"

@@ -1,27 +1,67 @@
-"""The Parquet archive of scored posts, which scoring jobs append to and opinion mining reads."""
+"""The Parquet archive of scored posts, which scoring jobs append to and opinion mining reads.
 
-import uuid
+Every job writes the same layout, ``batch=<name>/day=<date>/``. A batch appears whole or not at all,
+and the files of other days need not be opened. Files from elsewhere may lie anywhere in the folder.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from datetime import date
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill import schemas
 from tonemill.functions.places import format_place
 from tonemill.functions.times import utc_day
-from tonemill.operators.frames import small_table
+from tonemill.operators.lookups import join_lookup
 from tonemill.sources.files import (
     DAY_PREFIX,
     Location,
-    day_folders,
-    draft_folder,
+    batch_folder,
+    publishing,
     read_batches,
     write_by_day,
 )
+from tonemill.sources.scratch import materialize
+
+# The columns of a post that its full record is made from.
+RECORDED = ("post_id", "text", "created_at", "lat", "lon")
+
+# Spark's name for the folder of a null value.
+_NO_DAY = f"{DAY_PREFIX}__HIVE_DEFAULT_PARTITION__"
+# Up to this many days of a batch each get their own bounds in a scan.
+_BOUNDED_DAYS = 32
+
+
+def _in_files_of(days: Collection[date]) -> Column:
+    """Whether a file may hold any of the days. Spark decides this from the listing alone."""
+    folder = F.regexp_extract("_metadata.file_path", rf"/{DAY_PREFIX}(\d{{4}}-\d\d-\d\d)/[^/]*$", 1)
+    return folder.isin("", *map(date.isoformat, days))
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """An archive as one table. Files without time and place give nulls for them."""
-    return read_batches(spark, path, schemas.ARCHIVE)
+def read_archive(spark: SparkSession, path: str, days: Collection[date] | None = None) -> DataFrame:
+    """An archive, or some UTC days of it, as one table. Time and place are null if not stored."""
+    rows = read_batches(spark, path, schemas.ARCHIVE)
+    if days is None:
+        return rows
+    return rows.where(_in_files_of(days) & utc_day(F.col("dtm")).isin(*days))
+
+
+def append_records(records: DataFrame, path: str, name: str | None = None) -> None:
+    """Add records to an archive as one batch. A name that it already has is skipped."""
+    target = batch_folder(records.sparkSession, path, name)
+    if target.exists():
+        return
+    is_dated = "dtm" in records.columns
+    with publishing(target) as draft:
+        if is_dated:
+            write_by_day(records, utc_day(F.col("dtm")), draft, "post_id")
+        if not draft.names(DAY_PREFIX):
+            # Even a batch without rows leaves a file, which tells its columns.
+            (records.limit(0) if is_dated else records).write.parquet((draft / _NO_DAY).path)
 
 
 def short_records(scored: DataFrame, *extra: str) -> DataFrame:
@@ -42,26 +82,34 @@ def full_records(scored: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-class DailyArchive:
-    """An archive with one folder per day of ``dtm``, so that single days are cheap to read."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._root = Location(spark, path)
-
-    def read_days_of(self, rows: DataFrame, time: str) -> DataFrame:
-        """The archived rows of those days on which the given rows' times fall."""
-        stored = set(self._root.names(DAY_PREFIX))
-        wanted = day_folders(rows, utc_day(F.col(time))) if stored else set()
-        paths = [(self._root / name).path for name in stored & wanted]
-        if not paths:
-            return small_table(self._spark, [], schemas.ARCHIVE)
-        return self._spark.read.schema(schemas.ARCHIVE).parquet(*paths, recursiveFileLookup=True)
-
-    def append(self, records: DataFrame) -> None:
-        """Add records. Each day's share appears whole, but a stop may come between two days."""
-        with draft_folder(self._root) as draft:
-            write_by_day(records, utc_day(F.col("dtm")), draft)
-            batch = f"batch=run-{uuid.uuid4().hex}"
-            for day in draft.names(DAY_PREFIX):
-                (draft / day).move_to(self._root / day / batch)
+def not_archived(posts: DataFrame, path: str) -> DataFrame:
+    """The posts whose ``post_id``, ``created_at`` and ``text`` the archive does not have together.
+
+    Only ids and times are scanned, on the posts' own days and within their own bounds. Texts are
+    then read from just the files in which an id and its time turned up.
+    """
+    spark = posts.sparkSession
+    if not Location(spark, path).exists():
+        return posts
+    posts = materialize(posts)
+    keys = posts.select("post_id", F.col("created_at").alias("dtm")).dropna()
+    micros = F.unix_micros("dtm")
+    bounds = F.min("post_id"), F.max("post_id"), F.min(micros), F.max(micros)
+    days = keys.groupBy(utc_day(F.col("dtm"))).agg(*bounds).collect()
+    spans = [
+        F.col("post_id").between(lowest, highest)
+        & F.col("dtm").between(*(F.timestamp_micros(F.lit(time)) for time in times))
+        for _, lowest, highest, *times in days
+    ]
+    nearby = reduce(or_, spans, F.lit(False)) if len(days) <= _BOUNDED_DAYS else F.lit(True)
+
+    stored = read_archive(spark, path, [day for day, *_ in days]).where(nearby)
+    sightings = stored.select(*keys.columns, "_metadata.file_path")
+    files = join_lookup(sightings, keys.distinct(), keys.columns).select("file_path").distinct()
+    paths = [unquote(file) for (file,) in files.collect()]
+    if not paths:
+        return posts
+    candidates = spark.read.schema(schemas.ARCHIVE).parquet(*paths).where(nearby)
+    known = join_lookup(candidates, keys.distinct(), keys.columns).select(*keys.columns, "text")
+    identity = ["post_id", "created_at", "text"]
+    return posts.join(known.toDF(*identity).distinct(), identity, "left_anti")

@@ -48,8 +48,23 @@ def _is_integer(path: str) -> Column:
     return F.schema_of_variant(_part(path)) == "BIGINT"
 
 
-def decode_feed(lines: DataFrame) -> DataFrame:
-    """Add each ``line``'s ``kind`` and the fields of a post.
+def has_field(path: str) -> Column:
+    """For ``decode_feed``: whether the message has a field such as '.limit', be it null."""
+    return _part(path).isNotNull()
+
+
+def has_value(path: str) -> Column:
+    """For ``decode_feed``: whether the message has the field, and it is not null."""
+    return has_field(path) & ~F.is_variant_null(_part(path))
+
+
+def integer_at(path: str) -> Column:
+    """For ``decode_feed``: the field's value if that is a JSON integer of 64 bits, or else null."""
+    return F.when(_is_integer(path), _part(path).try_cast("bigint"))
+
+
+def decode_feed(lines: DataFrame, **details: Column) -> DataFrame:
+    """Add each ``line``'s ``kind``, the fields of a post, and any ``details`` of the message.
 
     A 'post' has integer ids for itself and its user and a real creation time. Blank lines and
     service notices are 'ignored'. Everything else is 'broken'.
@@ -70,9 +85,9 @@ def decode_feed(lines: DataFrame) -> DataFrame:
     )
     is_post = F.col("created_at").isNotNull() & _is_integer(".id") & _is_integer(".user.id")
     is_blank = F.col("line").isNull() | ~F.col("line").rlike(r"\S")
-    is_notice = reduce(or_, [_part(f".{name}").isNotNull() for name in NOTICE_FIELDS])
+    is_notice = reduce(or_, [has_field(f".{name}") for name in NOTICE_FIELDS])
     kind = F.when(is_post, POST).when(is_blank | is_notice, IGNORED).otherwise(BROKEN)
-    return fields.withColumn("kind", kind).drop("_message", "_typed")
+    return fields.withColumns({"kind": kind, **details}).drop("_message", "_typed")
 
 
 def feed_posts(decoded: DataFrame) -> DataFrame:

@@ -58,13 +58,16 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name.startswith(prefix))
 
-    def read_json(self) -> Any:
+    def read_bytes(self) -> bytes:
         stream = self.file_system.open(self.hadoop_path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        return json.loads(self.read_bytes())
+
     def write_bytes(self, content: bytes) -> None:
         """Write a new small file; an existing one is an error."""
         stream = self.file_system.create(self.hadoop_path, False)
@@ -115,13 +118,18 @@ def publishing(target: Location) -> Iterator[Location]:
         draft.move_to(target)
 
 
+def batch_folder(spark: SparkSession, table: str, name: str | None) -> Location:
+    """The subfolder of a table for the batch of this name, or for a new one."""
+    return Location(spark, table) / f"batch={name or 'run-' + uuid.uuid4().hex}"
+
+
 def append_batch(rows: DataFrame, folder: str, name: str | None = None) -> None:
     """Add rows to a Parquet table as its subfolder ``batch=<name>``, all of them or none.
 
     A name that the table already has is skipped, which makes replays harmless. Without a name,
     every call appends.
     """
-    target = Location(rows.sparkSession, folder) / f"batch={name or 'run-' + uuid.uuid4().hex}"
+    target = batch_folder(rows.sparkSession, folder, name)
     if not target.exists():
         with publishing(target) as draft:
             rows.write.parquet(draft.path)
@@ -133,13 +141,13 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None) ->
     return (reader.schema(schema) if schema else reader).parquet(folder)
 
 
-def write_by_day(rows: DataFrame, day: Column, folder: Location) -> None:
-    """Write Parquet with one subfolder per day.
+def write_by_day(rows: DataFrame, day: Column, folder: Location, *order: str) -> None:
+    """Write Parquet with one subfolder per day, and each file in ``order``.
 
     Spark sizes the files: it splits a heavy day over several tasks and gives a light one one file.
     """
     by_day = rows.withColumn("day", day).hint("rebalance", "day")
-    by_day.write.partitionBy("day").parquet(folder.path)
+    by_day.sortWithinPartitions("day", *order).write.partitionBy("day").parquet(folder.path)
 
 
 def day_folders(rows: DataFrame, day: Column) -> set[str]:

@@ -32,3 +32,10 @@ def write_opinion_report(summary: DataFrame, folder: str, by: str | None = None)
         else:
             reports = summary.select(folder_name(F.col(by)).alias(by), entries).repartition(by)
             reports.sortWithinPartitions(by, "entry").write.partitionBy(by).text(draft.path)
+
+
+def write_table(report: DataFrame, folder: str) -> DataFrame:
+    """Write a report as a new Parquet table, and return that table."""
+    with publishing(Location(report.sparkSession, folder)) as draft:
+        report.write.parquet(draft.path)
+    return report.sparkSession.read.schema(report.schema).parquet(folder)

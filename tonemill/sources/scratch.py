@@ -7,7 +7,7 @@ which is removed when the application exits.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,38 +44,44 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scope.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def _own_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    folder = Location(spark, scratch_path(spark, purpose))
-    try:
-        yield folder.path
-    finally:
-        folder.file_system.delete(folder.hadoop_path, True)
+class Workspace:
+    """A new scratch folder that lasts until it is removed, whatever scope it was made in."""
 
+    def __init__(self, spark: SparkSession):
+        self._folder = Location(spark, f"{_run_folder(spark)}/scope-{uuid.uuid4().hex}")
 
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the block's intermediate results at its end, so that no long run piles them up."""
-    with _own_folder(spark, "scope") as folder:
-        token = _scope.set(folder)
+    @contextmanager
+    def active(self) -> Iterator[None]:
+        """Put the block's intermediate results here."""
+        token = _scope.set(self._folder.path)
         try:
             yield
         finally:
             _scope.reset(token)
 
+    def close(self) -> None:
+        """Remove the folder with all results in it."""
+        self._folder.file_system.delete(self._folder.hadoop_path, True)
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's intermediate results at its end, so that no long run piles them up."""
+    with closing(Workspace(spark)) as workspace, workspace.active():
+        yield
 
-def materialize(rows: DataFrame) -> DataFrame:
+
+def materialize(rows: DataFrame, *divided_by: str) -> DataFrame:
     """Compute rows now and return them as a written table, for reuse and to cut their lineage."""
-    return _written(rows, scratch_path(rows.sparkSession, "table"))
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path, partitionBy=list(divided_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def temporary(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for a large table that is needed only within a block."""
-    with _own_folder(rows.sparkSession, "table") as path:
-        yield _written(rows, path)
+    with closing(Workspace(rows.sparkSession)) as workspace:
+        with workspace.active():
+            table = materialize(rows)
+        yield table

@@ -16,6 +16,8 @@ SCHEMAS = {
     "test_posts": schemas.LABELED_POSTS,
     "corpus_lines": schemas.CORPUS_LINES,
     "scored_archive": schemas.ARCHIVE,
+    "archive_authors": schemas.ARCHIVE_AUTHORS,
+    "feed_notices": schemas.FEED_NOTICES,
     "documents": schemas.DOCUMENTS,
     "tracked_keywords": schemas.KEYWORDS,
     "stop_words": schemas.STOP_WORDS,

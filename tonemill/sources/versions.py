@@ -6,17 +6,22 @@ therefore recognized and skipped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tonemill.operators.frames import union_all
 from tonemill.sources.files import DAY_PREFIX, Location, day_folders, publishing, write_by_day
 from tonemill.sources.scratch import materialize
 
 _PREFIX = "version="
 _RECORD = "_version.json"
+_FEWEST_PARTS_MERGED = 4
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -33,15 +38,43 @@ class Change:
 
 @dataclass(frozen=True)
 class Version:
-    """A version's number, each sender's last change in it, and the version that holds each day."""
+    """A version's number, each sender's last change in it, and where its rows are.
+
+    ``days`` names the version that holds each day. ``parts`` lists the number and the bytes of the
+    versions whose rows add up to this one, oldest first. ``settings`` are those that shaped the
+    rows.
+    """
 
     number: int = 0
     applied: dict[str, int] = field(default_factory=dict)
     days: dict[str, int] = field(default_factory=dict)
+    parts: list[list[int]] = field(default_factory=list)
+    settings: dict[str, Any] = field(default_factory=dict)
 
     def contains(self, change: Change) -> bool:
         return self.applied.get(change.sender, -1) >= change.number
 
+    @property
+    def part_numbers(self) -> list[int]:
+        """A version that lists no parts is whole."""
+        return [number for number, _ in self.parts] or [self.number] * (self.number > 0)
+
+    @property
+    def n_settled(self) -> int:
+        """How many of the oldest parts the next update leaves alone.
+
+        A part is rewritten only once those after it are as large together. Its rows then land in a
+        part about twice the size, so each is rewritten a logarithmic number of times.
+        """
+        sizes = [size for _, size in self.parts]
+        starts = range(len(sizes) - _FEWEST_PARTS_MERGED + 1)
+        return next((at for at in starts if sizes[at] <= sum(sizes[at + 1 :])), len(sizes))
+
+
+def is_version(folder: Location) -> bool:
+    """Whether the folder is one of several versions, which its writer may remove in time."""
+    return (folder / _RECORD).exists()
+
 
 class Versions:
     """The folders ``version=1``, ``version=2``, ... below one root, for one writer at a time.
@@ -67,16 +100,32 @@ class Versions:
             return Version()
         return Version(**(self.folder(max(numbers)) / _RECORD).read_json())
 
+    def read(self, numbers: Iterable[int]) -> list[DataFrame]:
+        return [self.root.spark.read.parquet(self.folder(number).path) for number in numbers]
+
+    @contextmanager
+    def appending(
+        self, previous: Version, change: Change, rows: DataFrame, combine: Combine
+    ) -> Iterator[Location]:
+        """Like ``publishing``, with the new rows and any parts that are due in the draft."""
+        due = self.read(previous.part_numbers[previous.n_settled :])
+        with self.publishing(previous, change, previous.n_settled) as draft:
+            (combine(union_all(rows, *due)) if due else rows).write.parquet(draft.path)
+            yield draft
+
     @contextmanager
-    def publishing(self, previous: Version, change: Change) -> Iterator[Location]:
-        """A draft folder that becomes the version after ``previous``."""
+    def publishing(self, previous: Version, change: Change, n_parts: int = 0) -> Iterator[Location]:
+        """A draft folder that becomes the next version, adding to the first ``n_parts`` parts."""
         number = previous.number + 1
         with publishing(self.folder(number)) as draft:
             yield draft
+            size = draft.file_system.getContentSummary(draft.hadoop_path).getLength()
             version = Version(
                 number,
                 previous.applied | {change.sender: change.number},
                 previous.days | dict.fromkeys(draft.names(DAY_PREFIX), number),
+                [*previous.parts[:n_parts], [number, size]],
+                previous.settings,
             )
             (draft / _RECORD).write_json(asdict(version))
         if self._keep:
@@ -85,7 +134,7 @@ class Versions:
 
     def _retire(self) -> None:
         kept = self._published[-self._keep :]
-        needed = {number for version in kept for number in (version.number, *version.days.values())}
+        needed = {n for version in kept for n in (*version.part_numbers, *version.days.values())}
         for version in self._published:
             if version.number not in needed:
                 folder = self.folder(version.number)
@@ -100,17 +149,43 @@ class RunningTable:
         self._spark = spark
         self._versions = Versions(spark, root, keep)
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
+    def read(self, combine: Combine | None = None) -> DataFrame:
+        """The table's current rows. One that ``append`` has filled needs its ``combine``."""
         latest = self._versions.latest()
         if not latest.number:
             raise FileNotFoundError(f"Nothing has been stored in {self._versions.root.path} yet")
-        paths = [self._day_path(latest, day) for day in latest.days]
-        return self._spark.read.parquet(*paths or [self._versions.folder(latest.number).path])
+        if latest.days:
+            return self._spark.read.parquet(*(self._day_path(latest, day) for day in latest.days))
+        first, *later = self._versions.read(latest.part_numbers)
+        if later and combine is None:
+            raise ValueError(f"{self._versions.root.path} is stored in parts that must be combined")
+        return combine(union_all(first, *later)) if later else first
+
+    def append(self, change: Change, rows: DataFrame, combine: Combine, **settings: Any) -> None:
+        """Store already combined rows as a new part, at a cost that follows their own size.
+
+        Now and then ``combine`` merges the newest parts. ``settings`` are stored with the table,
+        and rows that were made with other ones are refused.
+        """
+        latest = self._versions.latest()
+        path = self._versions.root.path
+        if latest.days:
+            raise ValueError(f"{path} is stored by day, so parts cannot be added to it")
+        if latest.settings and latest.settings != settings:
+            raise ValueError(f"{path} was made with {latest.settings}, and not with {settings}")
+        if not latest.contains(change):
+            previous = replace(latest, settings=settings)
+            with self._versions.appending(previous, change, rows, combine):
+                pass
+
+    def replace(self, change: Change, rows: DataFrame) -> None:
+        """Make these rows the table."""
+        latest = self._versions.latest()
+        if not latest.contains(change):
+            with self._versions.publishing(latest, change) as draft:
+                rows.write.parquet(draft.path)
 
-    def merge(
-        self, change: Change, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, change: Change, rows: DataFrame, combine: Combine) -> None:
         """Replace the table by ``combine`` of its rows and the new ones."""
         latest = self._versions.latest()
         if latest.contains(change):
@@ -119,13 +194,7 @@ class RunningTable:
         with self._versions.publishing(latest, change) as draft:
             combine(self._with_stored(rows, stored)).write.parquet(draft.path)
 
-    def merge_days(
-        self,
-        change: Change,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        day: Column,
-    ) -> None:
+    def merge_days(self, change: Change, rows: DataFrame, combine: Combine, day: Column) -> None:
         """Like ``merge``, but read and rewrite only the days that the new rows fall on.
 
         The cost of an update then does not grow with the table's history. ``combine`` must not
@@ -152,4 +221,4 @@ class RunningTable:
     def _with_stored(self, rows: DataFrame, paths: list[str]) -> DataFrame:
         if not paths:
             return rows
-        return rows.unionByName(self._spark.read.schema(rows.schema).parquet(*paths))
+        return union_all(rows, self._spark.read.parquet(*paths))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonemill import schemas
 from tonemill.operators.frames import small_table
-from tonemill.operators.lookups import INLINE_ENTRIES, collect_if_small
+from tonemill.operators.lookups import collect_if_small, heap_share, measure
 
 # The default stop list: English function words. Negations are left out, as they turn a polarity.
 FUNCTION_WORDS = tuple(
@@ -76,11 +76,17 @@ def read_word_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def collect_stop_words(table: DataFrame) -> tuple[str, ...]:
-    """The distinct values of ``word``, sorted. They become a setting that models are saved with."""
+    """The distinct values of ``word``, sorted.
+
+    They become a setting that models are saved with and every task holds, so they must fit in
+    ``heap_share``: nearly a million words for each GiB of heap.
+    """
     words = table.select("word")
-    rows = collect_if_small(words) or collect_if_small(words.distinct())
+    rows = collect_if_small(words)
     if rows is None:
-        raise ValueError(f"The stop list has more entries than {INLINE_ENTRIES} allows")
+        if measure(words.distinct()) > heap_share(table.sparkSession):
+            raise ValueError("The stop list is too large for the memory of this cluster")
+        rows = words.distinct().collect()
     return tuple(sorted({row.word for row in rows if row.word}))
 
 

@@ -1,7 +1,8 @@
 """Streams that keep a stored table of aggregates current.
 
 No row is dropped for being late, which rules out a watermark. The stored table is the state
-instead: each batch is condensed, and merged into just the days that it touches.
+instead. Each batch is condensed, and merged into just the days that it touches; sessions, of which
+a day has as many as it has authors, are appended and merged only now and then.
 """
 
 from functools import partial
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tonemill.functions.labels import sum_counts
 from tonemill.functions.times import HOUR, MINUTE, utc_day
 from tonemill.models.classifier import Classifier
-from tonemill.operators import sessions
+from tonemill.operators import feed_health, sessions
 from tonemill.operators.polarity import sliding_polarity
 from tonemill.operators.posts import in_language
 from tonemill.operators.topics import Topics, per_topic
@@ -38,7 +39,7 @@ def track_topic_windows(
         return windows.groupBy("topic", "window_start").agg(*sum_counts())
 
     def merge(batch: DataFrame, change: Change) -> None:
-        scored = model.score(topics.tracked_posts(batch))
+        scored = model.score(topics.tracked_posts(batch), keep=["topics", "created_at"])
         windows = sliding_polarity(per_topic(scored), length, step)
         table.merge_days(change, windows, add_up, utc_day(F.col("window_start")))
 
@@ -59,8 +60,8 @@ def track_sessions(
     combine = partial(sessions.merge_within_days, gap=gap)
 
     def merge(batch: DataFrame, change: Change) -> None:
-        stretches = sessions.stretches(model.score(batch), gap)
-        table.merge_days(change, stretches, combine, utc_day(F.col("first_at")))
+        scored = model.score(batch, keep=["author_id", "created_at"])
+        table.append(change, combine(sessions.stretches(scored, gap)), combine, gap=gap)
 
     return run.start(in_language(posts).select("author_id", "created_at", "text"), merge)
 
@@ -69,4 +70,21 @@ def read_sessions(
     spark: SparkSession, table_path: str, gap: int = sessions.DEFAULT_GAP
 ) -> DataFrame:
     """The current result of ``track_sessions``, open sessions included."""
-    return sessions.merge_across_days(RunningTable(spark, table_path).read(), gap)
+    by_day = RunningTable(spark, table_path).read(partial(sessions.merge_within_days, gap=gap))
+    return sessions.merge_across_days(by_day, gap)
+
+
+def track_feed_health(lines: DataFrame, table_path: str, run: Run) -> StreamingQuery:
+    """Keep hourly counts of what the raw feed delivered, broke, delayed and held back."""
+    table = RunningTable(lines.sparkSession, table_path, KEPT_VERSIONS)
+
+    def merge(batch: DataFrame, change: Change) -> None:
+        hours = feed_health.count_by_hour(batch)
+        table.merge_days(change, hours, feed_health.add_up, utc_day(F.col("hour_start")))
+
+    return run.start(lines.select("received_at", "line"), merge)
+
+
+def read_feed_health(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current result of ``track_feed_health``."""
+    return RunningTable(spark, table_path).read()

@@ -1,9 +1,12 @@
-"""A stream that keeps the opinion summary current."""
+"""A stream that keeps the opinion summary current.
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+Each batch appends its own phrase counts to a stored table, and updates a short watch list of the
+leading phrases with their exact counts. The list also has a ``ceiling`` that no unwatched phrase
+can have passed. While the leaders stand above that, the list settles the report; only otherwise is
+it drawn afresh from all counts. The lead grows with the history, so that happens ever more rarely.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,26 +14,56 @@ from tonemill.models.classifier import Classifier
 from tonemill.operators.lemmas import Lemmatizer
 from tonemill.operators.opinions import classify_phrases, count_phrases_for
 from tonemill.operators.phrases import DEFAULT_LIMIT, leading_phrases
+from tonemill.operators.posts import in_language
 from tonemill.operators.topics import Topics
 from tonemill.sources.scratch import materialize
 from tonemill.sources.versions import Change, RunningTable
 from tonemill.streaming.runs import KEPT_VERSIONS, Run
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_WATCHED_PER_LEADER = 100
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB unless the session names a store. Phrases outgrow any heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("phrase", "n_words").agg(F.sum("n").alias("n"))
+
+
+class PhraseLeaders:
+    """The ``limit`` leading phrases of growing counts, whose longest have ``order`` words."""
+
+    def __init__(self, spark: SparkSession, path: str, limit: int, order: int, watched: int):
+        self._counts = RunningTable(spark, f"{path}/counts", keep=2)
+        self._watch_list = RunningTable(spark, f"{path}/watched", keep=2)
+        self._limit, self._order, self._watched = limit, order, max(watched, limit)
+
+    def add(self, change: Change, counts: DataFrame) -> None:
+        """Take in the result of ``count_phrases``. A repeated change is skipped."""
+        counts = materialize(counts)
+        self._counts.append(change, counts, _add_up, ngram=self._order)
+        unwatched = counts.withColumn("ceiling", F.lit(None).cast("bigint"))
+        self._watch_list.merge(change, unwatched, self._update)
+
+    def read(self) -> DataFrame:
+        return leading_phrases(self._watch_list.read().drop("ceiling"), self._limit)
+
+    def _update(self, rows: DataFrame) -> DataFrame:
+        """The next watch list, from the last one and a batch's counts, which have no ceiling."""
+        sums = F.sum("n").alias("n"), F.max("ceiling").alias("ceiling")
+        merged = rows.groupBy("phrase", "n_words").agg(*sums)
+        is_watched, is_longest = F.col("ceiling").isNotNull(), F.col("n_words") == self._order
+        gain = F.zeroifnull(F.max(F.when(~is_watched & is_longest, F.col("n"))))
+        (ceiling,) = merged.agg(F.max("ceiling") + gain).first()
+        if ceiling is not None:
+            watched = materialize(merged.where(is_watched).withColumn("ceiling", _long(ceiling)))
+            if watched.where(is_longest & (F.col("n") > ceiling)).count() >= self._limit:
+                return watched
+        fresh = materialize(leading_phrases(self._counts.read(_add_up), self._watched + 1))
+        runner_up = fresh.where(is_longest & (F.col("rank") > self._watched)).first()
+        watched = fresh.where(F.col("rank") <= self._watched).drop("rank")
+        return watched.withColumn("ceiling", _long(runner_up.n if runner_up else 0))
+
+
+def _long(value: int) -> Column:
+    return F.lit(value).cast("bigint")
 
 
 def track_opinions(
@@ -44,43 +77,21 @@ def track_opinions(
 ) -> StreamingQuery:
     """Keep a stored report of the keyword stream's leading phrases and their polarity.
 
-    Exact counts live in Spark's state store, which yields the phrases that a batch has changed.
-    Counts only grow, so the new leaders are among those and the previous leaders. A refresh thus
-    costs as much as its batch, not as much as all phrases ever seen.
+    The counts are exact. They are kept with the checkpoint, in the same form whatever the size of
+    the model and the word lists.
     """
     spark = posts.sparkSession
     model = Classifier.load(spark, model_path)
     report = RunningTable(spark, report_path, KEPT_VERSIONS)
+    order, watched = model.featurizer.order, limit * _WATCHED_PER_LEADER
+    leaders = PhraseLeaders(spark, f"{run.checkpoint}/phrases", limit, order, watched)
 
-    def choose(candidates: DataFrame) -> DataFrame:
-        current = candidates.groupBy("phrase", "n_words").agg(F.max("n").alias("n"))
-        return classify_phrases(leading_phrases(current, limit), model)
+    def refresh(batch: DataFrame, change: Change) -> None:
+        words = lemmatizer.with_words(topics.tracked_posts(batch))
+        leaders.add(change, count_phrases_for(model, words))
+        report.replace(change, classify_phrases(leaders.read(), model))
 
-    def refresh(changed: DataFrame, change: Change) -> None:
-        # Computed even for a repeated batch, because the state store commits as it is read.
-        challengers = materialize(leading_phrases(changed, limit).drop("rank"))
-        report.merge(change, challengers, choose)
-
-    def count(rows: DataFrame) -> DataFrame:
-        return count_phrases_for(model, lemmatizer.with_words(topics.tracked_posts(rows)))
-
-    if topics.keywords.is_inline and lemmatizer.dictionary.is_inline:
-        with _state_on_disk(spark):
-            return run.start(count(posts), refresh, mode="update")
-
-    # Word lists that must be joined can be applied only within a batch, where there is no state
-    # store. The counts are then a stored table, at the price of rewriting it for each batch.
-    totals = RunningTable(spark, f"{run.checkpoint}/phrase-counts", keep=2)
-
-    def recount(batch: DataFrame, change: Change) -> None:
-        totals.merge(change, count(batch), _add_up)
-        refresh(totals.read(), change)
-
-    return run.start(posts.select("lang", "text"), recount)
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("phrase", "n_words").agg(F.sum("n").alias("n"))
+    return run.start(in_language(posts).select("lang", "text"), refresh)
 
 
 def read_opinions(spark: SparkSession, report_path: str) -> DataFrame:

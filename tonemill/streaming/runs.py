@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tonemill.sources.archive import append_records
 from tonemill.sources.files import Location, append_batch, publishing, require_paths
 from tonemill.sources.scratch import scratch_scope
 from tonemill.sources.versions import Change
@@ -66,6 +67,12 @@ def append_to(path: str, shape: Callable[[DataFrame], DataFrame] = lambda rows:
     return lambda batch, change: append_batch(shape(batch), path, change.name)
 
 
+def archive_to(path: str, shape: Callable[[DataFrame], DataFrame]) -> Output:
+    """An output that appends the records ``shape(batch)`` to an archive."""
+    require_paths(archive=path)
+    return lambda batch, change: append_records(shape(batch), path, change.name)
+
+
 def fan_out(outputs: Sequence[Output]) -> Output:
     """An output that computes each batch once and passes it to all the given ones."""
     if len(outputs) == 1:

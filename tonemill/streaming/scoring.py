@@ -14,21 +14,20 @@ from tonemill.operators.captures import Captures
 from tonemill.operators.frames import first_row_by
 from tonemill.operators.posts import in_language
 from tonemill.operators.topics import Topics
-from tonemill.sources.archive import DailyArchive, full_records, short_records
+from tonemill.sources.archive import RECORDED, full_records, not_archived, short_records
 from tonemill.sources.reports import prediction_report
-from tonemill.sources.versions import Change
 from tonemill.streaming.ingest import from_feed
-from tonemill.streaming.runs import Output, Run, append_to, through
+from tonemill.streaming.runs import Output, Run, append_to, archive_to, through
 
 
 def keyword_scorer(topics: Topics, model: Classifier, *outputs: Output) -> Output:
     """An output for posts, which scores the tracked ones and passes them on."""
-    return through(lambda posts: model.score(topics.tracked_posts(posts)), *outputs)
+    return through(lambda posts: model.score(topics.tracked_posts(posts), keep=RECORDED), *outputs)
 
 
 def archive_and_report(archive_path: str, report_path: str | None) -> list[Output]:
     """The outputs for scored posts: the archive and, if it has a path, the readable report."""
-    outputs = [append_to(archive_path, full_records)]
+    outputs = [archive_to(archive_path, full_records)]
     if report_path:
         outputs.append(append_to(report_path, prediction_report))
     return outputs
@@ -74,10 +73,10 @@ def score_with_latest_model(
 
     def score(batch: DataFrame) -> DataFrame:
         version, model = models.latest()
-        scored = model.score(topics.tracked_posts(batch))
+        scored = model.score(topics.tracked_posts(batch), keep=[*RECORDED, "received_at"])
         return full_records(scored, "received_at").withColumn("model_version", F.lit(version))
 
-    return run.start(in_language(posts), append_to(archive_path, score))
+    return run.start(in_language(posts), archive_to(archive_path, score))
 
 
 def score_captured_stream(
@@ -91,7 +90,7 @@ def score_captured_stream(
         return short_records(model.score(heard), "capture_id")
 
     needed = posts.select("post_id", "author_id", "received_at", "text")
-    return run.start(needed, append_to(archive_path, score))
+    return run.start(needed, archive_to(archive_path, score))
 
 
 def score_each_post_once(
@@ -100,16 +99,14 @@ def score_each_post_once(
     """Like ``score_keyword_stream``, but archive a post only once, however often it is delivered.
 
     Deliveries may be any time apart, so no watermark could bound a state store. The archive itself
-    is the memory instead, and a batch reads only the days on which its posts were written.
+    is the memory instead, whichever jobs have filled it; see ``not_archived``.
     """
     model = Classifier.load(posts.sparkSession, model_path)
-    archive = DailyArchive(posts.sparkSession, archive_path)
     identity = ["post_id", "created_at", "text"]
 
-    def append_new(batch: DataFrame, _: Change) -> None:
-        tracked = topics.tracked_posts(batch).select(*identity, "received_at", "lat", "lon")
-        distinct = first_row_by(tracked, identity, ["received_at"])
-        known = archive.read_days_of(batch, "created_at").withColumnRenamed("dtm", "created_at")
-        archive.append(full_records(model.score(distinct.join(known, identity, "left_anti"))))
+    def score_new(batch: DataFrame) -> DataFrame:
+        tracked = topics.tracked_posts(batch).select(*RECORDED, "received_at")
+        distinct = first_row_by(tracked, identity, ["received_at"]).drop("received_at")
+        return full_records(model.score(not_archived(distinct, archive_path)))
 
-    return run.start(in_language(posts), append_new)
+    return run.start(in_language(posts), archive_to(archive_path, score_new))
