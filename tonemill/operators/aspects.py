@@ -31,7 +31,8 @@ def common_nouns(rows: DataFrame, lemmatizer: Lemmatizer) -> DataFrame:
     split = compute_once(rows.select("text"), "tokens", roles.clause_tokens(F.col("text")))
     tagged = split.select(F.arrays_zip("tokens", roles.head_roles(F.col("tokens"))).alias("uses"))
     uses = tagged.select(F.inline_outer("uses").alias("text", "role"))
-    by_lemma = lemmatizer.with_words(uses.groupBy("text", "role").count()).where(F.size("words") == 1)
+    tallied = uses.groupBy("text", "role").count()
+    by_lemma = lemmatizer.with_words(tallied).where(F.size("words") == 1)
 
     def as_role(*wanted: int) -> Column:
         return F.sum(F.when(F.col("role").isin(*wanted), F.col("count")).otherwise(0))
