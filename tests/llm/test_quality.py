@@ -56,7 +56,7 @@ def test_the_limits_of_length_and_repetition(table):
 
 
 def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(table):
-    texts = ["red fox runs", "red fox sleeps", "buy !! now !!", "buy red", "red fox runs"]
+    texts = ["red fox runs", "red fox sleeps", "buy !! now !!", "buy red", "fox runs"]
     grams = [[*words, *zip(words, words[1:])] for words in map(str.split, texts)]
     raw, target = Counter(sum(grams, [])), Counter(grams[0] + grams[1])
     scale = target.total() / raw.total()
@@ -70,17 +70,18 @@ def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(table):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
-def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark, table, broadcast_bytes):
+def test_junk_goes_and_unlabelled_prose_stays_even_in_mass_copies(spark, table, broadcast_bytes):
     chance = random.Random(3)
     clean = [prose(chance) for _ in range(600)]
     # Deliberately corrupted copies of prose.
     junk = [text.replace(" ", mark) for mark in (" | ", "!! ", "$$$ ") for text in clean[:15]]
     junk += [" ".join(word for word in text.split() for _ in range(4)) for text in clean[:15]]
+    clean += [f"{clean[-1]} {'ba' * (n % 2)}" for n in range(400)]
     docs = table(list(enumerate(clean + junk)), DOCS)
     with settings(spark, {BROADCAST_BYTES: broadcast_bytes}):
         judged = judge_quality(docs, QualityModel.fit(docs, docs.where("doc_id < 300")))
     assert judged.where("base_failed").count() == 0
-    assert rows(judged.where("kept").select("doc_id")) == [(key,) for key in range(600)]
+    assert rows(judged.where("kept").select("doc_id")) == [(key,) for key in range(1_000)]
 
 
 def test_verdicts_match_labels_that_were_held_out(spark, sample):

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tonemill.llm.frames import spare_name
 from tonemill.sources.files import Location
-from tonemill.sources.scratch import scratch_path
+from tonemill.sources.scratch import Workspace, scratch_path
 
 # A kernel sees about this much text at once, or one whole text if that is longer.
 CHUNK_BYTES = 1 << 19
@@ -46,7 +46,9 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(resources.files("tonemill"), "tonemill"):
             archive.writestr(name, source)
-    target = Location(spark, scratch_path(spark, "package") + ".zip")
+    # Executors that join later fetch the archive too, so it must outlast the caller's scope.
+    with Workspace(spark).active():
+        target = Location(spark, scratch_path(spark, "package") + ".zip")
     target.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(target.file_system.makeQualified(target.hadoop_path).toString())
     _supplied.add(spark.sparkContext)

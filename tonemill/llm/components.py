@@ -1,10 +1,14 @@
 """Connected components of a graph that stays spread over the cluster."""
 
+from collections.abc import Iterator
+from contextlib import closing
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.operators.lookups import join_lookup, measure
-from tonemill.sources.scratch import materialize
+from tonemill.sources.scratch import Workspace, materialize
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
@@ -19,11 +23,24 @@ def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in some columns by their components, where they have one."""
     size = measure(leaders)
     for column in columns:
-        rows = join_lookup(rows, leaders.toDF(column, "leader"), [column], "left", size)
+        by_node = leaders.select(F.col("node").alias(column), F.col("component").alias("leader"))
+        rows = join_lookup(rows, by_node, [column], "left", size)
         rows = rows.withColumn(column, F.coalesce("leader", column)).drop("leader")
     return rows
 
 
+def _contract(links: DataFrame) -> Iterator[DataFrame]:
+    """The leaders of each step, until no link is left between two of them."""
+    for step in count():
+        leaders = _leaders(links, step)
+        yield leaders
+        between = _follow(links, leaders, "left", "right").where(F.col("left") != F.col("right"))
+        ordered = between.select(F.least("left", "right"), F.greatest("left", "right"))
+        links = materialize(ordered.toDF("left", "right").distinct())
+        if links.isEmpty():
+            return
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links ``left`` and ``right``, with the name of its ``component``.
 
@@ -32,15 +49,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     chain takes few steps. A hub's links are combined before the shuffle and never meet in one task.
     Every step is written down, which cuts the lineage.
     """
-    links = materialize(links.select("left", "right"))
-    steps = []
-    while not steps or not links.isEmpty():
-        steps.append(_leaders(links, len(steps)))
-        between = _follow(links, steps[-1], "left", "right").where(F.col("left") != F.col("right"))
-        ordered = between.select(F.least("left", "right"), F.greatest("left", "right"))
-        links = materialize(ordered.toDF("left", "right").distinct())
-    components = steps.pop()
-    for earlier in reversed(steps):
-        followed = _follow(earlier, components, "component")
-        components = materialize(followed.select("node", "component"))
-    return components
+    with closing(Workspace(links.sparkSession)) as workspace:
+        with workspace.active():
+            *steps, components = _contract(materialize(links.select("left", "right")))
+            for earlier in reversed(steps):
+                components = materialize(_follow(earlier, components, "component"))
+        return materialize(components.select("node", "component"))

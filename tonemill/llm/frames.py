@@ -51,13 +51,14 @@ def with_positions(
 
 
 def bounded_sample(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """At most ``size`` rows, chosen by a hash of ``keys`` and so the same in every run.
+    """At most ``size`` rows with distinct ``keys``, chosen by a hash and so the same in every run.
 
     The table is thinned first, so that its tasks pass on a few times ``size`` rows in all.
     """
     draw = F.xxhash64(*keys)
     one_in = max(1, rows.count() // (2 * size + 100))
-    return rows.where(F.pmod(draw, F.lit(one_in)) == 0).orderBy(draw).limit(size)
+    thinned = rows.where(F.pmod(draw, F.lit(one_in)) == 0).dropDuplicates(list(keys))
+    return thinned.orderBy(draw).limit(size)
 
 
 def ascii_lower(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """Judging the quality of texts by how much they resemble a trusted part of the corpus.
 
-Two multinomials over hashed n-grams are counted in one pass: one over the trusted documents and one
+Two multinomials over hashed n-grams are counted together: one over the trusted documents and one
 over all. A text's score is its log-likelihood ratio between the two, per n-gram. Plain measures of
 length and repetition go with it, as they catch what a ratio of frequencies cannot.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.llm.batches import as_bytes, chunks, map_batches, with_kernel_columns
+from tonemill.llm.copies import CopyWeights
 from tonemill.llm.tokens import NON_SPACE, WHITE_SPACE, WORDS_AND_MARKS, Tokens, combine
 from tonemill.operators.lookups import join_lookup
 
@@ -75,10 +76,11 @@ def hashed_ngrams(texts: list[bytes], order: int, buckets: int) -> tuple[np.ndar
     return np.concatenate(owners), scaled.view(np.int64)
 
 
-def count_ngrams(texts: DataFrame, order: int, buckets: int) -> DataFrame:
+def count_ngrams(texts: DataFrame, weights: CopyWeights, order: int, buckets: int) -> DataFrame:
     """Per ``bucket``, the n-grams of the ``trusted`` rows (``target``) and of all (``raw``).
 
-    Each task adds up its own rows first, so it passes on at most one row per bucket.
+    Each task adds up its own rows first, so it passes on at most one row per bucket. The weights
+    are whole numbers, so the sums do not depend on the partitioning.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,8 +88,9 @@ def count_ngrams(texts: DataFrame, order: int, buckets: int) -> DataFrame:
         for batch in batches:
             trusted = batch["trusted"].to_numpy(zero_copy_only=False)
             for chunk in chunks(batch["text"]):
-                owner, bucket = hashed_ngrams(batch["text"][chunk].to_pylist(), order, buckets)
-                counts += np.bincount(2 * bucket + trusted[chunk][owner], minlength=len(counts))
+                some = batch["text"][chunk].to_pylist()
+                owner, bucket = hashed_ngrams(some, order, buckets)
+                np.add.at(counts, 2 * bucket + trusted[chunk][owner], weights.of(some)[owner])
         others, target = counts.reshape(-1, 2).T
         used = np.flatnonzero(others + target)
         yield pa.record_batch(
@@ -119,14 +122,17 @@ class QualityModel:
 
         ``smoothing`` is added to each target count, and the same share to the corpus, so that a
         bucket with little evidence has a ratio near 1. Without trusted text all ratios are 1.
-        Repeated documents count each time, repeated trusted keys once, and null keys never match.
+        Mass copies share their weight (see ``CopyWeights``), or they would condemn their own text.
+        Repeated trusted keys count once, and null keys never match.
         """
         ids = trusted.select(F.col(key).alias("id"), F.lit(True).alias("trusted")).distinct()
         texts = docs.select(F.col(key).alias("id"), as_bytes(text).alias("text"))
         marked = join_lookup(texts, ids, ["id"], "left").fillna({"trusted": False})
-        counts = count_ngrams(marked.select("text", "trusted"), order, buckets).toArrow()
+        weights = CopyWeights.measure(texts)
+        counts = count_ngrams(marked.select("text", "trusted"), weights, order, buckets).toArrow()
+        bucket = counts["bucket"].to_numpy()
         target, raw = (
-            np.bincount(counts["bucket"].to_numpy(), counts[name].to_numpy(), buckets)
+            np.bincount(bucket, counts[name].to_numpy() / weights.UNIT, buckets)
             for name in ("target", "raw")
         )
         expected = raw * (target.sum() / max(raw.sum(), 1))

@@ -21,17 +21,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.llm.batches import as_bytes, chunks, map_batches, run_starts, with_kernel_columns
+from tonemill.llm.copies import with_signatures
 from tonemill.llm.frames import bounded_sample
 from tonemill.llm.optimizer import minimize
 from tonemill.llm.tokens import WORDS, HashIndex, Tokens, combine
 from tonemill.operators.frames import first_row_by
-from tonemill.sources.scratch import materialize
+from tonemill.sources.scratch import materialize, scratch_scope
 
 _SENTENCE_ENDS = ".!?\n"
 _IS_END = bytes(chr(byte) in _SENTENCE_ENDS for byte in range(256))
 # Words also count by their first bytes, so that what is learnt carries over to other endings.
 _STEM_BYTES = range(4, 8)
-_SIGNATURE_WORDS = 6
 _RESULTS = "toxicity double, offending array<struct<start: int, end: int, score: double>>"
 
 
@@ -79,16 +79,6 @@ def _sigmoid(logits: np.ndarray | float) -> np.ndarray:
     return -np.expm1(-_softplus(logits))
 
 
-def _signatures(texts: list[bytes]) -> list[np.ndarray]:
-    """Each text's least hash of six words in a row, which its near copies mostly share."""
-    words = Tokens(texts, WORDS)
-    starts = words.window_starts(_SIGNATURE_WORDS)
-    runs = combine(*(words.hashes[starts + offset] for offset in range(_SIGNATURE_WORDS)))
-    least = words.hash_spans(words.text_start[:-1], words.text_start[1:])
-    np.minimum.at(least, words.owner[starts], runs)
-    return [least.view(np.int64)]
-
-
 def _examples(docs: DataFrame, labels: DataFrame, key: str, text: str, limit: int) -> DataFrame:
     """At most ``limit`` labelled texts, one per key. Only the chosen keys are broadcast."""
     texts = docs.select(F.col(key).alias("id"), as_bytes(text).alias("text"))
@@ -96,7 +86,7 @@ def _examples(docs: DataFrame, labels: DataFrame, key: str, text: str, limit: in
     known = marks.where(F.col("toxic").isin(0, 1)).groupBy("id").agg(F.max("toxic").alias("toxic"))
     present = materialize(known.join(texts.select("id").distinct(), "id"))
     chosen = texts.join(F.broadcast(bounded_sample(present, ["id"], limit)), "id")
-    signed = with_kernel_columns(chosen, "text", _signatures, "signature long")
+    signed = with_signatures(chosen)
     # Were all copies of a toxic text to count, its harmless words would look like the best clues.
     varied = first_row_by(signed, ["signature", "toxic"], ["id", "text"])
     return materialize(first_row_by(varied, ["id"], ["signature"]).drop("signature"))
@@ -223,9 +213,10 @@ class ToxicityModel:
         Null keys and labels are skipped. A key counts once, and as toxic if any of its labels says
         so; copies of a text count once too. Without toxic examples every score is 0.
         """
-        examples = _examples(docs, labels, key, text, max_examples)
-        features, evidence = _suspect_features(examples, max_features)
-        bags = _bags(examples, features, max_cells)
+        with scratch_scope(docs.sparkSession):
+            examples = _examples(docs, labels, key, text, max_examples)
+            features, evidence = _suspect_features(examples, max_features)
+            bags = _bags(examples, features, max_cells)
         if not pc.any(pc.equal(bags["toxic"], 1)).as_py():
             return ToxicityModel(features[:0], np.zeros(0), -np.inf, -np.inf)
         parameters = _fit_noisy_or(bags, sparsity / evidence**2)
