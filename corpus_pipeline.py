@@ -9,6 +9,8 @@ All stages but the last return the columns that they were given, whatever their
 texts of any length, nulls in any column and empty tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,12 +47,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with placeholders for personal data and ``n_chars`` to match the new text."""
-    masked = pii.redact(docs, pii.fit_unannotated(docs))
-    if "n_chars" not in docs.columns:
-        return masked
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return masked.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    """Keep every row, with placeholders for personal data. ``n_chars`` follows a changed text."""
+    model = pii.fit_unannotated(docs)
+    return pii.redact(docs, model, length="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +76,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--tables", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    options = parser.parse_args()
+    session = SparkSession.builder.appName("tonemill").getOrCreate()
+    packing.assemble_sequences(run(session, options.tables)).write.parquet(options.output)

@@ -42,7 +42,7 @@ def fit_unannotated(
     The passages show the model what plain text looks like here. Without any it learns from the
     invented text alone.
     """
-    texts = docs.select(F.make_valid_utf8(text).alias("text")).where(F.octet_length("text") > 0)
+    texts = docs.select(F.make_valid_utf8(text).alias("text")).fillna("")
     choices = F.greatest(F.length("text") - passage_characters + 1, F.lit(1))
     passage = F.substring("text", F.pmod(F.hash("text"), choices) + 1, passage_characters)
     sample = bounded_sample(texts, ["text"], n_examples).select(passage)
@@ -97,13 +97,18 @@ def _masked(text: str, spans: list[Span]) -> str:
 
 
 def redact(
-    docs: DataFrame, model: SkipChainModel, confidence: float = 0.7, text: str = "text"
+    docs: DataFrame,
+    model: SkipChainModel,
+    confidence: float = 0.7,
+    text: str = "text",
+    length: str | None = None,
 ) -> DataFrame:
     """Replace each span of ``find_personal_data`` by a placeholder such as ``[EMAIL]``.
 
     Overlapping spans become one placeholder, of the first one's kind. No pattern matches what is
     left. Texts without personal data, null and empty ones among them, and all other columns stay as
-    they are, and so does the number of rows.
+    they are, and so does the number of rows. Only a column named as ``length`` follows a changed
+    text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -113,4 +118,6 @@ def redact(
 
     changed = spare_name(docs, "changed")
     masked = with_kernel_columns(docs, text, mask, f"{changed} string")
+    if length:
+        masked = masked.withColumn(length, F.coalesce(F.length(changed), length))
     return masked.withColumn(text, F.coalesce(changed, text)).drop(changed)

@@ -180,3 +180,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.col("is_toxic").cast("int").alias("predicted"),
         F.array_join(places, ",").alias("offending"),
     )
+
+
+QUERIES = (
+    rendezvous_shards,
+    byte_bpe_round_trip,
+    quality_verdicts,
+    url_verdicts,
+    simhash_components,
+    license_labels,
+    top_inner_products,
+    personal_data_spans,
+    best_fit_sequences,
+    toxicity_scores,
+)
