@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tonemill.llm.batches import ship_package, with_kernel_columns
+from tonemill.llm.batches import chunks, ship_package, with_kernel_columns
 from tonemill.llm.frames import spare_name, with_positions, with_row_ids
 from tonemill.llm.token_ids import ID_TYPE, WordMemo, count_ids, split_ids
 from tonemill.operators.frames import union_all
 from tonemill.sources.scratch import materialize
 
 _PLACES = "row long, length long, sequence_id long, offset long, group long, underfull boolean"
-_WORDS_PER_CALL = 256
+_BYTES_PER_CALL = 1 << 12
 _CHUNK_BYTES = 1 << 22
 _STOP_AFTER_LETTER = re.compile(r"[.,](?<=[a-zß-öø-ÿ][.,])")
 
@@ -76,8 +76,8 @@ class TextEncoder:
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         encoded = []
-        for at in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[at : at + _WORDS_PER_CALL]]
+        for chunk in chunks(pa.array(words), _BYTES_PER_CALL):
+            some = [word.decode(errors="replace") for word in words[chunk]]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             counts = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
             encoded += split_ids(np.array(encoding.ids), counts)

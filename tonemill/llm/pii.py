@@ -6,6 +6,7 @@ within its row, so nothing is shuffled.
 """
 
 from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -49,6 +50,29 @@ def fit_unannotated(
     return SkipChainModel.fit(planted_examples([row[0] for row in sample.collect()], n_examples))
 
 
+def _replaced(text: str, spans: list[Span], filler: Callable[[str, int], str]) -> str:
+    """The text with ``filler(kind, length)`` for each run of overlapping spans."""
+    runs: list[Span] = []
+    for span in sorted(spans, key=lambda span: span.start):
+        if runs and span.start < runs[-1].end:
+            runs[-1] = runs[-1]._replace(end=max(span.end, runs[-1].end))
+        else:
+            runs.append(span)
+    parts, done = [], 0
+    for kind, start, end in runs:
+        parts += [text[done:start], filler(kind, end - start)]
+        done = end
+    return "".join([*parts, text[done:]])
+
+
+def _hidden_numbers(text: str, spans: list[Span]) -> Iterator[Span]:
+    """The numbers that had run into a span, and pass their check only once that is blanked out."""
+    while spans:
+        text = _replaced(text, spans, lambda kind, length: "\0" * length)
+        spans = [span._replace(kind="number") for span in pattern_spans(text)]
+        yield from spans
+
+
 def _all_spans(
     texts: list[bytes], model: SkipChainModel, confidence: float
 ) -> tuple[list[str], list[list[Span]]]:
@@ -60,6 +84,7 @@ def _all_spans(
         starts = [span.start for span in matches]
         reach = [0, *accumulate((span.end for span in matches), max)]
         added = [span for span in learnt if span.end > reach[bisect_right(starts, span.start)]]
+        added += _hidden_numbers(text, matches + added)
         results.append(sorted(matches + added, key=lambda span: span.start))
     return decoded, results
 
@@ -71,8 +96,8 @@ def find_personal_data(
 
     Positions count code points. Every match of the patterns (email, ip, card, phone) is there. The
     model adds its own kinds where their probability is ``confidence`` or more, unless a match
-    already covers them. Spans are ordered by start; on a tie, matches come first, in the order
-    above.
+    already covers them. A match that only a neighbouring span had spoilt is added as a ``number``.
+    Spans are ordered by start; on a tie, matches come first, in the order above.
 
     A null or empty text has no spans. Rows are searched one by one, so repeated rows stay and an
     empty table stays empty. A column named ``spans`` is replaced.
@@ -83,17 +108,8 @@ def find_personal_data(
     )
 
 
-def _masked(text: str, spans: list[Span]) -> str:
-    """The text with placeholders. Numbers that had run into a masked one may match only now."""
-    while spans:
-        parts, done = [], 0
-        for span in spans:
-            if span.start >= done:
-                parts += [text[done : span.start], f"[{span.kind.upper()}]"]
-            done = max(done, span.end)
-        text = "".join([*parts, text[done:]])
-        spans = pattern_spans(text)
-    return text
+def _placeholder(kind: str, length: int) -> str:
+    return f"[{kind.upper()}]"
 
 
 def redact(
@@ -114,7 +130,7 @@ def redact(
 
     def mask(texts: list[bytes]) -> list[list[str | None]]:
         found = zip(*_all_spans(texts, shared.value, confidence), strict=True)
-        return [[_masked(whole, spans) if spans else None for whole, spans in found]]
+        return [[_replaced(one, spans, _placeholder) if spans else None for one, spans in found]]
 
     changed = spare_name(docs, "changed")
     masked = with_kernel_columns(docs, text, mask, f"{changed} string")

@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ID_TYPE = np.dtype("<u4")
+# Longer words seldom recur, and would leave a memo's size unbounded.
+_LONGEST_REMEMBERED = 32
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -53,7 +55,8 @@ class WordMemo:
         is_unknown = np.equal(ids, None)
         if unknown := distinct[is_unknown].tolist():
             ids[is_unknown] = np.array(encode(unknown), object)
-            self._ids.update(zip(unknown, ids[is_unknown], strict=True))
+            entries = zip(unknown, ids[is_unknown], strict=True)
+            self._ids.update(entry for entry in entries if len(entry[0]) <= _LONGEST_REMEMBERED)
         # The later a word first turns up, the rarer it is likely to be, so the newest go first.
         for _ in range(len(self._ids) - self._capacity):
             self._ids.popitem()
