@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tonemill.llm import packing, pii, queries, simhash
 from tonemill.llm.quality import judge_quality
 from tonemill.llm.toxicity import score_toxicity
-from tonemill.sources.scratch import materialize
+from tonemill.sources.scratch import Workspace, materialize
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
@@ -71,10 +71,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = queries.read_documents(spark, sf_dir)
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet to the shared scratch folder and read again. What a stage has
+    written is removed as soon as the next one is complete.
+    """
+    docs, workspace = queries.read_documents(spark, sf_dir), Workspace(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        spent, workspace = workspace, Workspace(spark)
+        with workspace.active():
+            docs = materialize(stage(spark, docs, sf_dir))
+        spent.close()
     return docs
 
 
