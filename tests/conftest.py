@@ -16,6 +16,7 @@ from tonemill.operators.frames import small_table
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tonemill.models.classifier import Classifier
 from tonemill.operators.captures import Captures
-from tonemill.sources.archive import short_records
+from tonemill.sources.archive import append_records, short_records
 from tonemill.sources.files import append_batch, require_paths
 from tonemill.sources.reports import prediction_report
 from tonemill.sources.scratch import materialize
@@ -28,5 +28,5 @@ def score_authors(
     report = prediction_report(scored)
     if report_path:
         append_batch(report, report_path)
-    append_batch(short_records(scored), archive_path)
+    append_records(short_records(scored), archive_path)
     return report

@@ -14,9 +14,9 @@ from tonemill.sources.reports import shown_probabilities
 _NO_SEARCH_TERM = "no_query"
 
 
-def _holdout(spark: SparkSession, folder: str) -> DataFrame:
+def _holdout(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return inputs.model.score(inputs.test_examples)
+    return inputs.model.score(inputs.test_examples, keep=["label", *keep])
 
 
 def _labels_and_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +29,8 @@ def _labels_and_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def score_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Each test example's actual and predicted label, normalized text and probabilities."""
     text = normalize(F.col("text")).alias("text")
-    return _holdout(spark, folder).select("row_id", "label", "prediction", text, *PROBABILITIES)
+    scored = _holdout(spark, folder, "row_id", "text")
+    return scored.select("row_id", "label", "prediction", text, *PROBABILITIES)
 
 
 def sample_predictions(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
@@ -54,7 +55,7 @@ def accuracy_by_search_term(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout accuracy for each search term, which shows the subjects the model is weak on."""
     term = F.nullif(normalize(F.col("search_term"), " "), F.lit(""))
     group = F.coalesce(term, F.lit(_NO_SEARCH_TERM)).alias("search_term")
-    return evaluation.accuracy_by(_holdout(spark, folder), group)
+    return evaluation.accuracy_by(_holdout(spark, folder, "search_term"), group)
 
 
 def holdout_class_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """The streaming jobs, each run to the end of its table. They return what the stream has stored."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill import schemas
-from tonemill.functions.labels import PROBABILITIES
 from tonemill.models.naive_bayes import NaiveBayes
 from tonemill.plans.inputs import Inputs
-from tonemill.sources.archive import full_records, read_archive
+from tonemill.sources.archive import RECORDED, full_records, read_archive
 from tonemill.sources.files import read_batches
 from tonemill.streaming import aggregates, ingest, opinions, scoring, training
 from tonemill.streaming.runs import append_to, archive_to, through
@@ -51,8 +52,8 @@ def stream_score(spark: SparkSession, folder: str, output: str | None = None) ->
     """Every streamed post's prediction and probabilities, with its time and place."""
     inputs = Inputs(spark, folder, output)
     table = inputs.output("scores")
-    columns = ("post_id", "created_at", "lat", "lon", "prediction", *PROBABILITIES)
-    output = through(inputs.model.score, append_to(table, lambda scored: scored.select(*columns)))
+    score = partial(inputs.model.score, keep=["post_id", "created_at", "lat", "lon"])
+    output = through(score, append_to(table))
     inputs.run_to_end().start(inputs.stream("posts"), output).awaitTermination()
     return read_batches(spark, table)
 
@@ -61,7 +62,7 @@ def sink_scored_stream(spark: SparkSession, folder: str, output: str | None = No
     """Append every streamed post to a new archive, whatever its language and topic."""
     inputs = Inputs(spark, folder, output)
     archive = inputs.output("archive")
-    output = through(inputs.model.score, archive_to(archive, full_records))
+    output = through(partial(inputs.model.score, keep=RECORDED), archive_to(archive, full_records))
     inputs.run_to_end().start(inputs.stream("posts"), output).awaitTermination()
     return read_archive(spark, archive)
 
