@@ -14,8 +14,8 @@ def unseen_terms_by_day(model: Classifier, posts: DataFrame) -> DataFrame:
     # With a weight of 1 for every known feature, a row's sum is its number of known occurrences.
     ones = model.table.withColumn("weights", F.array(F.lit(1.0)))
     weights = WeightTable(ones, 1, model.weights.size, model.featurizer.buckets)
-    rows = with_text(posts).select("created_at", "text")
-    summed = weights.sum_over(rows, model.featurizer.features(F.col("text")), "sums")
+    features = model.featurizer.features(F.col("text"))
+    summed = weights.sum_over(with_text(posts), features, "sums", keep=["created_at"])
     [known], terms = weights.unpack("sums")
     n_known, n_terms = known.cast("bigint"), terms.cast("bigint")
     n_unseen = F.sum(n_terms - n_known)
