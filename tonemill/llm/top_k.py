@@ -192,8 +192,9 @@ class PivotIndex:
         """Index every row that has an integer key and a vector of integers without nulls.
 
         Pivots are fitted on at most ``sample_size`` rows, which affects only the speed. A page has
-        at most ``page_rows`` rows, however many vectors are equal. Shorter vectors, empty ones too,
-        count as padded with zeros. The table may be empty, and its other columns are ignored.
+        at most ``page_rows`` rows, however many vectors are equal, and fewer if tasks would else
+        idle. Shorter vectors, empty ones too, count as padded with zeros. The table may be empty,
+        and its other columns are ignored.
         """
         vectors = materialize(_usable(rows, key, vector))
         count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -210,6 +211,8 @@ class PivotIndex:
 
         schema = "id long, vector array<long>, pivot long, distance double, norm double"
         keyed = map_batches(vectors, add_keys, schema)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        page_rows = min(page_rows, max(math.ceil(count / tasks), _ANNULUS_ROWS))
         pages = with_positions(keyed, "position", ["pivot", "distance", "id"]).withColumn(
             "page", F.floor(F.col("position") / page_rows)
         )
@@ -250,7 +253,7 @@ class PivotIndex:
 
         routed = map_batches(queries, route, f"{queries.schema.toDDL()}, pages array<long>")
         pages = F.col("pages") if at_home else F.array_except("pages", F.array("page"))
-        return materialize(routed.withColumn("page", F.explode(pages)).drop("pages"))
+        return materialize(routed).withColumn("page", F.explode(pages)).drop("pages")
 
     @property
     def n_pages(self) -> int:
