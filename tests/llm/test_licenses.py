@@ -36,6 +36,7 @@ def test_declarations_agree_with_brute_force(spark, table, odd, sample, tmp_path
     parts = ["under the", "MIT", "license", "Apache_License", "version", "2", "CC", "by", "nc", "é"]
     texts = [chance.choice(" -\n").join(chance.choices(parts, k=400)) for _ in range(40)]
     texts += ["cc by nc", "by nc", "the mit license", "CC BY NCé", "cc by nc " * 20_000]
+    texts += ["UNDER THE MİT LİCENSE", "under the mit licenſe", "cc🙂by nc", "cc\u00a0by\x7fnc"]
     table([*odd, *enumerate(texts)], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
     for folder in (str(tmp_path), sample):
         found = queries.license_labels(spark, folder)

@@ -59,8 +59,3 @@ def bounded_sample(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame
     one_in = max(1, rows.count() // (2 * size + 100))
     thinned = rows.where(F.pmod(draw, F.lit(one_in)) == 0).dropDuplicates(list(keys))
     return thinned.orderBy(draw).limit(size)
-
-
-def ascii_lower(text: Column) -> Column:
-    """The text with A to Z in lower case and all other characters as they are."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

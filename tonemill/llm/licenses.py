@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.arrays import bind, dictionary, tally
-from tonemill.llm.frames import ascii_lower, spare_name
+from tonemill.functions.text import lower
+from tonemill.llm.frames import spare_name
 from tonemill.llm.license_notices import DECLARATIONS, NOTICES, Template
 from tonemill.operators.frames import compute_once, explode_items
 
 # Runs of digits, lower-case letters and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = "[a-z0-9\x80-\U0010ffff]+"
 # Offsets count words from the beginning of a template's first key phrase.
 _ENTRY = (
     "struct<label: string, n_postings: int, first: int, last: int,"
@@ -33,14 +34,18 @@ _ENTRY = (
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text, with A to Z in lower case. A null text has none."""
-    return F.regexp_extract_all(ascii_lower(F.ifnull(text, F.lit(""))), F.lit(_WORD), 0)
+    """The words of a text in lower case. A null text has none.
+
+    Lowering letters beyond A to Z as well is much faster in Spark than leaving them, and moves no
+    word boundary. Only the Kelvin sign becomes an ASCII letter by it.
+    """
+    return F.regexp_extract_all(lower(F.ifnull(text, F.lit(""))), F.lit(_WORD), 0)
 
 
 def _parse(template: Template) -> tuple[list[str], list[range]]:
     """A template's words, and the positions of each key phrase among them."""
     words, phrases = [], []
-    for at, part in enumerate(re.split("[{}]", template.text.encode().lower().decode())):
+    for at, part in enumerate(re.split("[{}]", template.text.lower())):
         found = re.findall(_WORD, part)
         if at % 2 and found:
             phrases.append(range(len(words), len(words) + len(found)))

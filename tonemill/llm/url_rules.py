@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.llm.batches import map_batches, with_kernel_columns
-from tonemill.llm.frames import ascii_lower, bounded_sample
+from tonemill.llm.frames import bounded_sample
 from tonemill.operators.frames import union_all
 from tonemill.operators.lookups import join_lookup
 from tonemill.sources.scratch import materialize
@@ -27,13 +27,18 @@ _SAMPLES_PER_RANGE = 20
 _BOUNDARY_BYTES = 512
 
 
+def _ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case and all other characters as they are."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def host_and_path(url: Column) -> dict[str, Column]:
     """What follows the first ``://`` up to the path, with A to Z in lower case, and the path.
 
     A port or user name is part of the host. Both are empty if the URL is null or has no ``://``.
     """
     host, path = (F.regexp_extract(F.ifnull(url, F.lit("")), _ADDRESS, part) for part in (1, 2))
-    return {"host": ascii_lower(host), "path": path}
+    return {"host": _ascii_lower(host), "path": path}
 
 
 def _labels() -> Column:
@@ -48,7 +53,7 @@ def _key(labels: Column, *rest: str) -> Column:
 def _rule_entries(rules: DataFrame) -> DataFrame:
     """Each distinct usable rule's ``key``, its ``depth`` in labels, and its ``fit`` for ranking."""
     usable = rules.select(
-        ascii_lower(F.col("host")).alias("host"),
+        _ascii_lower(F.col("host")).alias("host"),
         F.ifnull("path", F.lit("")).alias("path"),
         "verdict",
     ).where(
