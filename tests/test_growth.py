@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_rows, at, rows, settings
 from tonemill import schemas
 from tonemill.models.adaptation import adapt
-from tonemill.models.classifier import Classifier, ScoreRule
+from tonemill.models.classifier import Classifier, ModelFolderError, ScoreRule
 from tonemill.models.features import DEFAULT_BUCKETS, Featurizer
 from tonemill.models.logistic import ConvergenceWarning, fit_logistic
 from tonemill.models.naive_bayes import NaiveBayes
@@ -124,6 +124,10 @@ def test_learning_writes_only_the_new_counts(spark, table, tmp_path):
     totals = NaiveBayes.load(spark, str(tmp_path)).totals
     assert (totals.examples, totals.n_features) == ([20_000, 6, 0], 20_006)
 
+    next(tmp_path.glob("version=1/part-*")).unlink()
+    with pytest.raises(ModelFolderError, match="version=1 is not a complete"):
+        NaiveBayes.load(spark, str(tmp_path))
+
 
 def test_a_late_post_joins_two_sessions_and_writes_one_row(spark, table, model_path, tmp_path):
     inbox, out = str(tmp_path / "inbox"), tmp_path / "out"

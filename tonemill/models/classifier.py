@@ -130,7 +130,7 @@ class Classifier:
                 from tonemill.models.naive_bayes import NaiveBayes, add_counts
 
                 parts = [*(folder.parent / name for name in settings["adds_to"]), folder]
-                counts = add_counts(*(spark.read.parquet(part.path) for part in parts))
+                counts = add_counts(*(_read_complete(part, cls) for part in parts))
                 return NaiveBayes.from_counts(counts, featurizer, settings["totals"]["smoothing"])
             table = spark.read.schema(settings["schema"]).parquet(folder.path)
             size, last = TableSize(**settings["size"]), cls._restore(settings)
@@ -156,6 +156,8 @@ def save_settings(folder: Location, featurizer: Featurizer, settings: dict[str,
 def saved_settings(folder: Location, kind: type) -> Iterator[dict[str, Any]]:
     """A model folder's settings. Any that the block misses is reported as a fault of the folder."""
     try:
+        if not is_model_folder(folder):
+            raise ValueError(f"it has no {_SETTINGS_FILE}")
         settings = (folder / _SETTINGS_FILE).read_json()
         if settings["format"] != _FORMAT:
             raise ValueError(f"format {settings['format']} is not supported")
@@ -168,6 +170,11 @@ def saved_settings(folder: Location, kind: type) -> Iterator[dict[str, Any]]:
         ) from error
 
 
+def _read_complete(folder: Location, kind: type) -> DataFrame:
+    with saved_settings(folder, kind):
+        return folder.spark.read.parquet(folder.path)
+
+
 def is_model_folder(folder: Location) -> bool:
     """Whether the folder itself holds a saved model."""
     return (folder / _SETTINGS_FILE).exists()

@@ -23,6 +23,9 @@ from tonemill.sources.scratch import materialize
 
 DEFAULT_LIMIT = 20
 
+# The bits in which monotonically_increasing_id counts the rows of one partition.
+_WITHIN_PARTITION = (1 << 33) - 1
+
 
 def phrase_occurrences(
     rows: DataFrame,
@@ -129,29 +132,32 @@ def rank_phrases(counts: DataFrame) -> DataFrame:
     Phrases of one length are in the same order under both rankings. So both ranks are a position
     within a slice of that order, plus the number of phrases that the ranking puts before the slice.
     """
-    sliced = materialize(with_slices(counts, by_count()))
-    offsets = _slice_offsets(sliced)
-
-    def position(*within: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*within).orderBy(*by_count()))
-
-    return sliced.join(F.broadcast(offsets), ["slice", "n_words"]).select(
+    position = F.monotonically_increasing_id().bitwiseAND(_WITHIN_PARTITION)
+    sliced = materialize(
+        with_slices(counts, by_count())
+        .sortWithinPartitions(*by_count())
+        .withColumn("at_by_count", position)
+        .sortWithinPartitions("n_words", "at_by_count")
+        .withColumn("at_by_length", position)
+    )
+    return sliced.join(F.broadcast(_slice_offsets(sliced)), ["slice", "n_words"]).select(
         *counts.columns,
-        (F.col("before_slice") + position("slice")).alias("rank_by_count"),
-        (F.col("before_length") + position("slice", "n_words")).alias("rank_by_length"),
+        (F.col("before_slice") + F.col("at_by_count") + 1).alias("rank_by_count"),
+        (F.col("length_shift") + F.col("at_by_length") + 1).alias("rank_by_length"),
     )
 
 
 def _slice_offsets(sliced: DataFrame) -> DataFrame:
-    """How many phrases precede each slice, and each length in it. It has a few rows per slice."""
-    sizes = sliced.groupBy("slice", "n_words").agg(F.count("*").alias("n")).collect()
+    """What turns positions into ranks, for each slice and length. It has a few rows per slice."""
+    extent = F.count("*").alias("n"), F.min("at_by_length").alias("first")
+    sizes = sliced.groupBy("slice", "n_words").agg(*extent).collect()
     before_slice, total = {}, 0
     for size in sorted(sizes):
         before_slice.setdefault(size.slice, total)
         total += size.n
     offsets, total = [], 0
     for size in sorted(sizes, key=lambda size: (-size.n_words, size.slice)):
-        offsets.append((size.slice, size.n_words, before_slice[size.slice], total))
+        offsets.append((size.slice, size.n_words, before_slice[size.slice], total - size.first))
         total += size.n
-    schema = "slice int, n_words int, before_slice bigint, before_length bigint"
+    schema = "slice int, n_words int, before_slice bigint, length_shift bigint"
     return small_table(sliced.sparkSession, offsets, schema)

@@ -9,7 +9,7 @@ each of its sentences.
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions.arrays import ngrams
@@ -27,7 +27,7 @@ _TOLERANCE, _MAX_STEPS = 1e-3, 1_000
 
 
 def discover_themes(
-    rows: DataFrame, n_clusters: int = 32, similarity: float = 0.3, n_shown: int = 8
+    rows: DataFrame, n_clusters: int = 64, similarity: float = 0.3, n_shown: int = 8
 ) -> DataFrame:
     """The themes in rows of ``words`` and ``label``, numbered from 1 by their ``n_posts``.
 
@@ -62,11 +62,14 @@ def discover_themes(
     return ranked.select(number, "phrases", "n_posts", *COUNTS, net_polarity().alias("net"))
 
 
+def _subject_words() -> Column:
+    return remove_stop_words(matches(F.col("text"), WORD), _NEGATIONS)
+
+
 def _with_themes(sentences: DataFrame, n_clusters: int, similarity: float) -> DataFrame:
     """The ``theme`` of each sentence that has a word which enough others have, but not all."""
     hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=_BUCKETS, binary=True)
-    words = remove_stop_words(matches("text", WORD), _NEGATIONS)
-    present = hashing.transform(materialize(sentences).withColumn("words", words))
+    present = hashing.transform(materialize(sentences).withColumn("words", _subject_words()))
     if present.isEmpty():
         return sentences.withColumn("theme", F.lit(0))
     rarity = IDF(inputCol="present", outputCol="features", minDocFreq=_MIN_USES).fit(present)
@@ -101,7 +104,7 @@ def _join_similar(centres: np.ndarray, similarity: float) -> list[int]:
 
 def _titles(sentences: DataFrame, n_shown: int) -> DataFrame:
     """Each theme's ``phrases``: the word pairs that are frequent in it and rare in the others."""
-    pairs = F.array_distinct(ngrams(matches("text", WORD), 2, 2))
+    pairs = F.array_distinct(ngrams(_subject_words(), 2, 2))
     uses = explode_items(sentences, pairs, "phrase", ["theme"]).groupBy("theme", "phrase").count()
     # A phrase has at most one row per theme here.
     overall = F.sum("count").over(Window.partitionBy("phrase"))
