@@ -6,7 +6,7 @@ a word, in any ASCII casing, to its first one in the document, however far away
 belief propagation then carries what one mention's context reveals to all the others.
 
 Edges only charge for disagreement, and mentions share the potential of a feature that they have in
-common. So no number of bare mentions can outvote a telling one, or add up to an entity.
+common. So repeating a bare mention neither outvotes a telling one nor adds up to an entity.
 """
 
 from __future__ import annotations
