@@ -18,12 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 from tokenizers import Tokenizer
 
 from tonemill.llm.batches import chunks, ship_package, with_kernel_columns
 from tonemill.llm.frames import spare_name, with_positions, with_row_ids
 from tonemill.llm.token_ids import ID_TYPE, WordMemo, count_ids, split_ids
 from tonemill.operators.frames import union_all
+from tonemill.operators.lookups import join_lookup
 from tonemill.sources.scratch import materialize
 
 _PLACES = "row long, length long, sequence_id long, offset long, group long, underfull boolean"
@@ -197,7 +199,10 @@ def pack(
         groups = math.ceil(groups / fan_in)
         places = places.where("underfull").withColumn("group", F.col("group") % groups)
     placed = union_all(*finished, places).select(F.col("row").alias(row), "sequence_id", "offset")
-    return stored.join(placed, row).drop(row)
+    # Rows of plain numbers shuffle as cheaply as their places. Others are worth a size check.
+    if all(isinstance(field.dataType, NumericType) for field in stored.schema):
+        return stored.join(placed, row).drop(row)
+    return join_lookup(stored, placed, [row]).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
