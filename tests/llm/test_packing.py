@@ -68,17 +68,18 @@ def test_encoding_by_word_changes_no_id(encoder, library, texts):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == list(map(library, texts))
 
 
-def test_a_full_memo_forgets_the_newest_words():
-    memo, asked = WordMemo(capacity=2), []
+def test_a_memo_keeps_neither_long_words_nor_any_beyond_its_size():
+    memo, asked = WordMemo(max_bytes=10), []
 
     def encode(words: list[bytes]) -> list[bytes]:
         asked.append(words)
         return [word.upper() for word in words]
 
-    for _ in range(2):
-        joined = memo.join(pa.array([["a", "b", "a"], [], ["c"]]), encode)
-        assert joined.to_pylist() == [b"ABA", b"", b"C"]
-    assert asked == [[b"a", b"b", b"c"], [b"c"]]
+    long = b"x" * 40
+    for last in (b"b", b"c", b"c"):
+        joined = memo.join(pa.array([[last, b"a", long, b"a"], []]), encode)
+        assert joined.to_pylist() == [(last + b"a" + long + b"a").upper(), b""]
+    assert asked == [[b"b", b"a", long], [b"c", long], [b"c", long]]
 
 
 def test_a_tokenizer_that_keeps_white_space_is_not_applied_by_word():

@@ -24,6 +24,9 @@ from tonemill.sources.scratch import Workspace, scratch_path
 # A kernel sees about this much text at once, or one whole text if that is longer.
 CHUNK_BYTES = 1 << 19
 
+# Spark's default batch is 16 times as large, and both the JVM and Python hold several copies of it.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 TextKernel = Callable[[list[bytes]], Sequence[Sequence]]
 BatchKernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -38,8 +41,10 @@ def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
             yield f"{path}/{entry.name}", entry.read_bytes()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this library, through an archive in the shared folder."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this library, and small batches unless the session sets their size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     content = io.BytesIO()
@@ -56,7 +61,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, kernel: BatchKernel, schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(kernel, schema)
 
 
@@ -79,7 +84,7 @@ def with_kernel_columns(
 
     Only that column travels to Python, and nothing is shuffled.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
@@ -89,6 +94,7 @@ def with_kernel_columns(
                 results = zip(kernel(batch[chunk].to_pylist()), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            pa.default_memory_pool().release_unused()
 
     # Unless it is marked like this, Spark runs the function once more for a filter on its result.
     function = F.arrow_udf(apply_kernel, struct).asNondeterministic()

@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NONE = np.iinfo(np.int32).max
 # A matrix row costs the square of its length, so longer pieces make the same merges from a heap.
 _WIDEST_MATRIX = 256
-_ENCODE_CHUNK_BYTES = 1 << 20
+_ENCODE_CHUNK_BYTES, _MEMO_BYTES = 1 << 20, 8 << 20
 
 
 class PairTable:
@@ -100,7 +100,7 @@ class Vocabulary:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self.ranks, self.pattern = dict(ranks), pattern
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._memo = WordMemo(300_000)
+        self._memo = WordMemo(_MEMO_BYTES)
 
     @staticmethod
     def read(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 from tokenizers import Tokenizer
 
-from tonemill.llm.batches import chunks, ship_package, with_kernel_columns
+from tonemill.llm.batches import chunks, prepare_workers, with_kernel_columns
 from tonemill.llm.frames import spare_name, with_positions, with_row_ids
 from tonemill.llm.token_ids import ID_TYPE, WordMemo, count_ids, split_ids
 from tonemill.operators.frames import union_all
@@ -30,7 +30,7 @@ from tonemill.sources.scratch import materialize
 
 _PLACES = "row long, length long, sequence_id long, offset long, group long, underfull boolean"
 _BYTES_PER_CALL = 1 << 12
-_CHUNK_BYTES = 1 << 22
+_CHUNK_BYTES, _MEMO_BYTES = 4 << 20, 32 << 20
 _STOP_AFTER_LETTER = re.compile(r"[.,](?<=[a-zß-öø-ÿ][.,])")
 
 
@@ -43,7 +43,7 @@ class TextEncoder:
 
     def __init__(self, definition: str, by_word: bool = False):
         self.definition, self.by_word = definition, by_word
-        self._memo = WordMemo(800_000)
+        self._memo = WordMemo(_MEMO_BYTES)
 
     @staticmethod
     def read(path: str, by_word: bool = False) -> TextEncoder:
@@ -148,7 +148,7 @@ def _repack(places: DataFrame, capacity: int, nearly_full: float, quota: int) ->
         moved = {"sequence_id": names[bin_of], "offset": columns["offset"] + offsets[item_of]}
         return pa.table(columns | moved | {"underfull": underfull[bin_of]})
 
-    ship_package(places.sparkSession)
+    prepare_workers(places.sparkSession)
     return materialize(places.groupBy("group").applyInArrow(pack_group, _PLACES))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ID_TYPE = np.dtype("<u4")
-# Longer words seldom recur, and would leave a memo's size unbounded.
+# Longer words seldom recur, and would only fill a memo.
 _LONGEST_REMEMBERED = 32
 
 
@@ -41,24 +41,30 @@ def split_ids(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
 
 
 class WordMemo:
-    """The ids of up to ``capacity`` words, so that a worker encodes a common word only once."""
+    """The ids of words seen before, so that a worker encodes a common word only once.
 
-    def __init__(self, capacity: int):
-        self._capacity = capacity
-        self._ids: dict[bytes, bytes] = {}
+    It stops growing at about ``max_bytes``; the later a word first turns up, the rarer it is likely
+    to be. Words and ids are two flat arrays, which take a fifth of the memory of a dictionary.
+    """
+
+    def __init__(self, max_bytes: int):
+        self._max_bytes = max_bytes
+        self._words = self._ids = pa.array([], pa.binary())
 
     def join(self, texts: pa.ListArray, encode: Callable[[list[bytes]], list[bytes]]) -> pa.Array:
         """The ids of texts that are lists of words. ``encode`` gets all unknown words at once."""
         coded = texts.values.cast(pa.binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._ids.get, distinct), object, len(distinct))
-        is_unknown = np.equal(ids, None)
-        if unknown := distinct[is_unknown].tolist():
-            ids[is_unknown] = np.array(encode(unknown), object)
-            entries = zip(unknown, ids[is_unknown], strict=True)
-            self._ids.update(entry for entry in entries if len(entry[0]) <= _LONGEST_REMEMBERED)
-        # The later a word first turns up, the rarer it is likely to be, so the newest go first.
-        for _ in range(len(self._ids) - self._capacity):
-            self._ids.popitem()
-        by_word = pa.array(ids, pa.binary()).take(coded.indices)
+        # The memo is searched for in the texts, not the reverse, so it needs no index.
+        places = pc.index_in(self._words, value_set=coded.dictionary)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(coded.dictionary)), known)
+        words = coded.dictionary.take(unknown)
+        ids = pa.array(encode(words.to_pylist()) if len(words) else [], pa.binary())
+
+        at_hand = pa.concat_arrays([self._ids.filter(places.is_valid()), ids])
+        by_word = at_hand.take(np.argsort(np.r_[known, unknown])).take(coded.indices)
+        if self._words.nbytes + self._ids.nbytes < self._max_bytes:
+            is_short = pc.less_equal(pc.binary_length(words), _LONGEST_REMEMBERED)
+            self._words = pa.concat_arrays([self._words, words.filter(is_short)])
+            self._ids = pa.concat_arrays([self._ids, ids.filter(is_short)])
         return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, by_word), b"")
