@@ -30,7 +30,7 @@ from tonemill.sources.scratch import materialize
 
 _PLACES = "row long, length long, sequence_id long, offset long, group long, underfull boolean"
 _BYTES_PER_CALL = 1 << 12
-_CHUNK_BYTES, _MEMO_BYTES = 4 << 20, 32 << 20
+_CHUNK_BYTES, _MEMO_BYTES = 2 << 20, 32 << 20
 _STOP_AFTER_LETTER = re.compile(r"[.,](?<=[a-zß-öø-ÿ][.,])")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 ID_TYPE = np.dtype("<u4")
 # Longer words seldom recur, and would only fill a memo.
 _LONGEST_REMEMBERED = 32
+_CHUNK_WORDS = 1 << 16
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,16 +41,23 @@ def split_ids(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
     return [packed[start:end] for start, end in pairwise([0, *ends])]
 
 
+def _extended(values: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    """The values followed by more. Only a small last chunk is copied, never the whole."""
+    *full, last = values.chunks
+    tail = [last, more] if len(last) >= _CHUNK_WORDS else [pa.concat_arrays([last, more])]
+    return pa.chunked_array(full + tail)
+
+
 class WordMemo:
     """The ids of words seen before, so that a worker encodes a common word only once.
 
     It stops growing at about ``max_bytes``; the later a word first turns up, the rarer it is likely
-    to be. Words and ids are two flat arrays, which take a fifth of the memory of a dictionary.
+    to be. Words and ids are two Arrow arrays, which take a fifth of the memory of a dictionary.
     """
 
     def __init__(self, max_bytes: int):
         self._max_bytes = max_bytes
-        self._words = self._ids = pa.array([], pa.binary())
+        self._words = self._ids = pa.chunked_array([[]], pa.binary())
 
     def join(self, texts: pa.ListArray, encode: Callable[[list[bytes]], list[bytes]]) -> pa.Array:
         """The ids of texts that are lists of words. ``encode`` gets all unknown words at once."""
@@ -61,10 +69,10 @@ class WordMemo:
         words = coded.dictionary.take(unknown)
         ids = pa.array(encode(words.to_pylist()) if len(words) else [], pa.binary())
 
-        at_hand = pa.concat_arrays([self._ids.filter(places.is_valid()), ids])
+        at_hand = pa.concat_arrays([*self._ids.filter(places.is_valid()).chunks, ids])
         by_word = at_hand.take(np.argsort(np.r_[known, unknown])).take(coded.indices)
         if self._words.nbytes + self._ids.nbytes < self._max_bytes:
             is_short = pc.less_equal(pc.binary_length(words), _LONGEST_REMEMBERED)
-            self._words = pa.concat_arrays([self._words, words.filter(is_short)])
-            self._ids = pa.concat_arrays([self._ids, ids.filter(is_short)])
+            self._words = _extended(self._words, words.filter(is_short))
+            self._ids = _extended(self._ids, ids.filter(is_short))
         return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, by_word), b"")
