@@ -1,8 +1,10 @@
 import random
+import sys
 from hashlib import sha256
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +12,8 @@ from hypothesis import strategies as st
 from tests.llm.corpus import assert_passed_through, with_clashing_columns
 from tests.support import assert_rows, rows, stored
 from tonemill.llm import byte_bpe, queries
-from tonemill.llm.byte_bpe import SPLIT_PATTERN, Vocabulary
+from tonemill.llm.byte_bpe import Vocabulary
+from tonemill.llm.splitting import SPLIT_PATTERN
 from tonemill.llm.token_ids import tokenizer_file
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -52,6 +55,19 @@ def test_any_text_is_encoded_like_tiktoken_and_comes_back(vocabulary, library, t
     assert vocabulary.decode(ids) == raw
 
 
+def test_every_assigned_character_is_split_like_tiktoken():
+    # Any byte merges with a letter, a digit or a sign before it, so the ids show each cut.
+    pairs = [bytes([first, second]) for first in b"a1!" for second in range(256)]
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, len(BYTES))}
+    telling, library = Vocabulary(ranks), library_encoder(ranks)
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    characters = regex.sub(r"[\p{Cn}\p{Cs}\p{Co}]+", "\uffff", everything)
+    for at in range(0, len(characters), 20_000):
+        text = "".join(f"a{one}1{one}!{one}" for one in characters[at : at + 20_000])
+        is_equal = telling.encode([text.encode()]).to_pylist() == [library(text)]
+        assert is_equal, f"from U+{ord(characters[at]):04X} on"
+
+
 @pytest.mark.parametrize("length", [2, 3, 16, 17, 255, 256, 257, 20_000])
 def test_pieces_of_every_length_merge_alike(vocabulary, library, length):
     chance = random.Random(length)

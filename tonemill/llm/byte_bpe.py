@@ -16,15 +16,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from tonemill.llm.batches import expand_ranges, with_kernel_columns
+from tonemill.llm.splitting import SPLIT_PATTERN, Splitter
 from tonemill.llm.token_ids import ID_TYPE, WordMemo, split_ids
 
-# Contractions, words, numbers, other signs and white space, as byte-level vocabularies split them.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # Pads the rows of a matrix, and is the rank of a pair that does not merge.
 _NONE = np.iinfo(np.int32).max
 # A matrix row costs the square of its length, so longer pieces make the same merges from a heap.
@@ -93,12 +90,12 @@ def merge_rows(tokens: np.ndarray, pairs: PairTable) -> np.ndarray:
 
 
 class Vocabulary:
-    """The rank, which is also the id, of every token, and the pattern that splits texts."""
+    """The rank, which is also the id, of every token, and what splits texts into pieces."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int], splitter: Splitter | None = None):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        self.ranks, self.pattern = dict(ranks), pattern
+        self.ranks, self.splitter = dict(ranks), splitter or Splitter()
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._memo = WordMemo(_MEMO_BYTES)
 
@@ -106,10 +103,11 @@ class Vocabulary:
     def read(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
         """Read a rank file, which has a token in base64 and its rank on each line."""
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line)
-        return Vocabulary({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+        return Vocabulary(ranks, Splitter(pattern))
 
     def __reduce__(self):
-        return Vocabulary, (self.ranks, self.pattern)
+        return Vocabulary, (self.ranks, self.splitter)
 
     @cached_property
     def _pairs(self) -> PairTable:
@@ -124,8 +122,7 @@ class Vocabulary:
         return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(lengths) - lengths, lengths
 
     def encode(self, texts: list[bytes]) -> pa.Array:
-        split = regex.compile(self.pattern).findall
-        pieces = [split(text.decode(errors="replace"), concurrent=False) for text in texts]
+        pieces = [self.splitter.split(text.decode(errors="replace")) for text in texts]
         return self._memo.join(pa.array(pieces, pa.list_(pa.binary())), self._encode_pieces)
 
     def decode(self, sequences: list[bytes]) -> list[bytes]:
