@@ -12,12 +12,21 @@ from random import Random
 
 from tonemill.llm.pii_patterns import Span
 
+# How code and settings files give a value to a name.
+_ASSIGNMENTS = ("{}: {{}}", "{}={{}}", '{} = "{{}}"', "{}='{{}}'", '"{}": "{{}}"')
+
+
+def _assigned(names: str) -> str:
+    return "|".join(form.format(name) for name in names.split() for form in _ASSIGNMENTS)
+
+
 # Phrases that introduce each kind of entity, in English, German, French and Spanish.
 _CUES = {
     "name": (
         "Mr. {}|Mr {}|Mrs. {}|Mrs {}|Ms. {}|Ms {}|Dr. {}|Dr {}|Prof. {}|Dear {},|my name is {}|"
-        "My name is {}|Name: {}|signed by {}|written by {}|Sincerely, {}|Regards, {}|Herr {}|"
-        "Frau {}|Monsieur {}|Madame {}|Señor {}|Señora {}|me llamo {}"
+        "My name is {}|Name: {}|signed by {}|written by {}|Sincerely, {}|Sincerely,\n{}|"
+        "Regards, {}|regards,\n{}|Herr {}|Frau {}|mein Name ist {}|Monsieur {}|Madame {}|"
+        "je m'appelle {}|Señor {}|Señora {}|me llamo {}"
     ),
     "number": (
         "account number {}|Account no. {}|passport number {}|Passport: {}|SSN {}|SSN: {}|"
@@ -25,21 +34,43 @@ _CUES = {
         "téléphone {}|teléfono {}"
     ),
     "secret": (
-        'password: {}|password = "{}"|my password is {}|token = "{}"|token: {}|api_key={}|'
-        'API key: {}|secret = "{}"|Bearer {}|Passwort: {}|mot de passe: {}|contraseña: {}'
+        "my password is {}|API key: {}|Bearer {}|Passwort: {}|mot de passe: {}|contraseña: {}|"
+        + _assigned("password pwd token api_key secret")
     ),
 }
 # Phrases in which the same shapes are nobody's personal data.
 _HARMLESS = {
-    "name": "{}|{}|{}|in {}|the {}|near {}|made by {}|this is {}|Title: {}|Well, {}|Done. {}",
+    "name": (
+        "{}|{}|{}|in {}|the {}|near {}|made by {}|Step By {}|this is {}|das ist {}|Title: {}|"
+        "file name: {}|Well, {}|Done. {}"
+    ),
     "number": "{}|{}|version {}|page {}|about {}|Total: {}|model number {}|it is {}|stands at {}",
-    "secret": '{}|{}|commit {}|checksum = "{}"|build: {}|the model is {}|color={}',
+    "secret": "{}|{}|{}|commit {}|the model is {}|" + _assigned("checksum build color"),
+}
+# Written forms of names, and how often each is drawn.
+_NAMES = {
+    "{}": 5,
+    "{} {}": 8,
+    "{} {} {}": 2,
+    "{} {}-{}": 1,
+    "{:.1}'{}": 1,
+    "{} {:.1}. {}": 1,
+    "{:.1}. {}": 1,
+    "{:.1}. {:.1}. {}": 1,
 }
 # Written forms of numbers. Those of the first list are personal even without a telling phrase.
-_TELLING_NUMBERS = ("(###) ###-####", "###-###-####", "###-##-####")
+_TELLING_NUMBERS = ("+# (###) ###-####", "(###) ###-####", "###-###-####", "###-##-####")
 _PLAIN_NUMBERS = ("####", "######", "#########", "############", "### ####", "####-####")
 _RARELY_PERSONAL_NUMBERS = ("#", "##", "###", "#.#", "####-##-##", "###.##.###.#", "#" * 16)
 _SECRET_ALPHABETS = ("0123456789abcdef", string.ascii_letters + string.digits)
+# Access keys of widespread services, which need no telling phrase: prefix, alphabet and length.
+_TELLING_SECRETS = (
+    ("AKIA", string.ascii_uppercase + string.digits, 16),
+    ("ASIA", string.ascii_uppercase + string.digits, 16),
+    ("AIza", string.ascii_letters + string.digits, 35),
+    ("ghp_", string.ascii_letters + string.digits, 36),
+    ("sk_live_", string.ascii_letters + string.digits, 24),
+)
 
 
 def _number(random: Random, forms: Sequence[str]) -> str:
@@ -53,35 +84,46 @@ def _word(random: Random) -> str:
 
 def _invent(random: Random, kind: str) -> str:
     if kind == "name":
-        return " ".join(_word(random).title() for _ in range(random.choice((1, 2, 2))))
+        form = random.choices(list(_NAMES), list(_NAMES.values()))[0]
+        return form.format(*(_word(random).title() for _ in range(3)))
     if kind == "number":
         return _number(random, _PLAIN_NUMBERS)
     letters = random.choices(random.choice(_SECRET_ALPHABETS), k=random.choice((5, 8, 14, 30, 38)))
     return "".join([*letters, random.choice("abcdef"), random.choice(string.digits)])
 
 
-def _mentions(random: Random) -> Iterator[tuple[str, str, str | None]]:
-    """The phrase, value and kind of everything to write into one passage."""
+def _mentions(random: Random, passage: list[str]) -> Iterator[tuple[str, str, str | None]]:
+    """The phrase, value and kind of everything to write between the words of one passage."""
     for is_personal in (True, False, False):
         kind = random.choice(("name", "name", "number", "secret"))
         value, label = _invent(random, kind), kind if is_personal else None
         yield random.choice((_CUES if is_personal else _HARMLESS)[kind].split("|")), value, label
         for _ in range(random.choice((0, 0, 0, 1, 1, 2, 4, 9))):
-            again = random.choice([value, *value.split()]) if kind == "name" else value
+            parts = [part for part in value.split() if not part.endswith(".")]
+            again = random.choice([value, *parts]) if kind == "name" else value
             yield "{}", again.upper() if random.random() < 0.1 else again, label
     if random.random() < 0.2:
-        yield "{}", _number(random, _TELLING_NUMBERS), "number"
+        phrase = random.choice(("{}", "{} " + _number(random, _RARELY_PERSONAL_NUMBERS)))
+        yield phrase, _number(random, _TELLING_NUMBERS), "number"
+    if random.random() < 0.1:
+        prefix, alphabet, length = random.choice(_TELLING_SECRETS)
+        yield "{}", prefix + "".join(random.choices(alphabet, k=length)), "secret"
+        yield "{}", "".join(random.choices(alphabet, k=len(prefix) + length)), None
     if random.random() < 0.5:
         yield "{}", _number(random, _RARELY_PERSONAL_NUMBERS), None
-    if random.random() < 0.2:
-        words = random.choices([_word(random) for _ in range(random.choice((1, 9, 9)))], k=5)
+    if random.random() < 0.6:
+        # Letters that number a list or end a sentence look like initials.
+        letters = random.choices(string.ascii_uppercase, k=random.choice((1, 1, 2)))
+        yield random.choice(("{}", "done. {}")), ". ".join([*letters, _word(random).title()]), None
+    if random.random() < 0.3:
+        words = random.choices(random.sample(passage, random.choice((1, 9))), k=5)
         heading = random.choice((" ", " ", ", ", ". ", "! ")).join(words)
         yield "{}", random.choice((heading.title(), heading.upper())), None
 
 
 def _annotate(random: Random, words: list[str]) -> tuple[str, list[Span]]:
     parts: list[tuple[str, str, str | None]] = [("{}", word, None) for word in words]
-    for phrase, value, kind in _mentions(random):
+    for phrase, value, kind in _mentions(random, words):
         parts.insert(random.randint(0, len(parts)), (phrase, value, kind))
     text, spans = "", []
     for (phrase, value, kind), following in zip(parts, [*parts[1:], ("{}", "", None)], strict=True):

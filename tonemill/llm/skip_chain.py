@@ -17,15 +17,20 @@ from functools import cached_property
 
 import numpy as np
 
+from tonemill.llm.batches import places_in_runs
 from tonemill.llm.optimizer import minimize
 from tonemill.llm.pii_patterns import Span
 from tonemill.llm.tokens import WORDS, HashIndex, Tokens, combine
 
 _CHAIN, _SKIP = _EDGE_KINDS = range(2)
 # What may stand between two words of one mention.
-_JOINERS = [int.from_bytes(gap.encode(), "little") for gap in (" ", "-", "'", "’", ") ")]
+_JOINERS = [int.from_bytes(gap.encode(), "little") for gap in (" ", "-", "'", "’", " (", ") ")]
+_AFTER_INITIAL = int.from_bytes(b". ", "little")
 _SWEEPS = 6
 _SHORTEST_SKIP = 3
+_LONGEST_MENTION = 4
+# An access key is known by how it begins.
+_PREFIX_BYTES, _SHORTEST_KEY = 4, 20
 # The first features of a variable, a constant and its shape, are in every model.
 _GENERAL_VIEWS = 2
 
@@ -50,21 +55,32 @@ class Graph:
         self.size = len(at)
 
         spelling = words.hash_spans(self._start, self._end)
-        in_text = combine(spelling, self.owner)
-        _, firsts, same = np.unique(in_text, return_index=True, return_inverse=True)
-        may_skip = self._end - self._start >= _SHORTEST_SKIP
-        is_later = may_skip & (firsts[same] != np.arange(self.size))
         chained = np.flatnonzero((np.diff(at) == 1) & (np.diff(self.owner) == 0))
         gap_starts = self._end[chained]
         gaps = words.leading_bytes(gap_starts, self._start[chained + 1] - gap_starts)
-        chained = chained[np.isin(gaps, _JOINERS) & (same[chained] != same[chained + 1])]
-        later = np.flatnonzero(is_later)
+        is_initial = (gap_starts - self._start[chained] == 1) & (classes[at[chained]] & _UPPER > 0)
+        is_joined = np.isin(gaps, _JOINERS) | is_initial & (gaps == _AFTER_INITIAL)
+        chained = chained[is_joined & (spelling[chained] != spelling[chained + 1])]
+        self._first_mention = self._first_mentions(spelling, chained)
+        later = np.flatnonzero(self._first_mention != np.arange(self.size))
         # Each edge's earlier variable is in the first row, and its later one in the second.
-        self.edges = np.c_[[chained, chained + 1], [firsts[same[later]], later]]
+        self.edges = np.c_[[chained, chained + 1], [self._first_mention[later], later]]
         self.edge_kinds = np.repeat([_CHAIN, _SKIP], [len(chained), len(later)])
-        self._first_mention = np.where(is_later, firsts[same], np.arange(self.size))
+        self._place_in_chain = places_in_runs(np.cumsum(~np.isin(at - 1, at[chained])))
         self.features = self._features(at, classes, spelling)
 
+    def _first_mentions(self, spelling: np.ndarray, chained: np.ndarray) -> np.ndarray:
+        """For each variable, the first one like it in its text.
+
+        A short word, such as an initial, is like another only together with what is chained to it.
+        """
+        keys, is_short = combine(spelling, self.owner), self._end - self._start < _SHORTEST_SKIP
+        for _ in range(_LONGEST_MENTION - 1):
+            grown = chained[is_short[chained] & ~is_short[chained + 1]]
+            keys[grown], is_short[grown] = combine(keys[grown], keys[grown + 1]), False
+        _, firsts, same = np.unique(keys, return_index=True, return_inverse=True)
+        return np.where(is_short, np.arange(self.size), firsts[same])
+
     def _classes(self) -> np.ndarray:
         """For every word, which sorts of characters it has and whether it begins with a capital."""
         data, start = self._words.data, self._words.start
@@ -74,7 +90,10 @@ class Graph:
         two_bytes = (point[wide] & 0x1F) << 6 | data[start[wide] + 1] & 0x3F
         point[wide] = np.where(point[wide] < 0xE0, two_bytes, 0)
         initials = (_INITIAL | _UPPER) * _IS_CAPITAL[point].view(np.uint8)
-        return np.bitwise_or.reduceat(flags, start) | initials
+        sorts = np.bitwise_or.reduceat(flags, start)
+        # A long run of capitals is a code, even if it happens to have no digit.
+        sorts[(sorts == _UPPER) & (self._words.end - start >= _SHORTEST_KEY)] |= _DIGIT
+        return sorts | initials
 
     def _features(self, at: np.ndarray, classes: np.ndarray, spelling: np.ndarray) -> np.ndarray:
         """One row of hashes for each way of looking at the variables and their surroundings."""
@@ -86,12 +105,20 @@ class Graph:
             exists = (other == at + offset) & (words.owner[other] == self.owner)
             edge = words.text_start[self.owner + (offset > 0)] - (offset > 0)
             start, end = (np.where(exists, side[other], edge) for side in (words.start, words.end))
-            length = np.digitize(end - start, _LENGTH_STEPS) * (classes[other] & _DIGIT > 0)
+            size = end - start
+            length = np.where(classes[other] & _DIGIT, np.digitize(size, _LENGTH_STEPS), size == 1)
             return start, end, exists * (classes[other] + 16 * length)
 
         far, left, (start, end, shape), right = (neighbour(offset) for offset in (-2, -1, 0, 1))
         second_last, last, following = (words.hash_spans(*word[:2]) for word in (far, left, right))
+        # A word that is merely said again does not introduce itself.
+        second_last, last = (np.where(last == spelling, 0, word) for word in (second_last, last))
         before, after = words.hash_spans(left[1], start), words.hash_spans(end, right[0])
+        # The words of a short chain share its introduction, as "Dr." tells of a surname as well.
+        place = self._place_in_chain
+        head = np.arange(self.size) - place * (place < _LONGEST_MENTION)
+        has_digit = classes[at] & _DIGIT
+        head = np.where(has_digit == has_digit[head], head, np.arange(self.size))
         views = [
             (np.zeros_like(shape),),
             (shape,),
@@ -99,12 +126,17 @@ class Graph:
             (last,),
             (last, before),
             (second_last, last),
+            (spelling[head] * (head != np.arange(self.size)),),
+            (last[head],),
+            (second_last[head], last[head]),
             (following,),
             (before,),
             (left[2], before, shape, after, right[2]),
+            (combine(far[2], left[2], before, shape) * (has_digit > 0),),
         ]
-        has_digit = classes[at] & _DIGIT
-        return np.stack([combine(8 * n + has_digit, *view) for n, view in enumerate(views)])
+        hashes = [combine(8 * n + has_digit, *view) for n, view in enumerate(views)]
+        prefix = words.leading_bytes(start, _PREFIX_BYTES * (end - start >= _SHORTEST_KEY))
+        return np.stack([*hashes, combine(prefix)])
 
     def positions(self, variables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where variables start and end in their own texts, in code points."""
@@ -119,6 +151,13 @@ class Graph:
         )
         return start - origin, end - origin
 
+    def has_opening_mark(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """Whether a run of variables begins a character earlier, as "+1 555" and "(030) 12" do."""
+        data, start = self._words.data, self._start[firsts]
+        is_number = (data[start] >= ord("0")) & (data[start] <= ord("9"))
+        is_closed = (data[start - 1] == ord("(")) & (data[self._end[firsts]] == ord(")"))
+        return is_number & (data[start - 1] == ord("+")) | is_closed & (firsts < lasts)
+
     def cells(self, index: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each variable's listed features, with its share of each among its word's mentions."""
         found, feature = index.find(self.features.ravel())
@@ -261,6 +300,7 @@ class SkipChainModel:
         firsts, lasts = (np.setdiff1d(labels.nonzero(), end[inside]) for end in (later, earlier))
         found: list[list[Span]] = [[] for _ in texts]
         (starts, _), (_, ends) = graph.positions(firsts), graph.positions(lasts)
+        starts -= graph.has_opening_mark(firsts, lasts)
         for first, start, end in zip(firsts, starts.tolist(), ends.tolist(), strict=True):
             found[graph.owner[first]].append(Span(self.kinds[labels[first] - 1], start, end))
         return found
