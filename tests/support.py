@@ -34,6 +34,12 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def shuffled(spark: SparkSession, unit: str) -> int:
+    """How many ``Bytes`` or ``Records`` a local session has written to shuffles so far."""
+    executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().counter(f"shuffle{unit}Written").getCount()
+
+
 def arrow_table(records: Iterable[tuple], schema: str) -> pa.Table:
     """Tuples as a table with a Spark schema."""
     struct = StructType.fromDDL(schema)

@@ -2,56 +2,170 @@
 
 The method follows Nigam, McCallum, Thrun and Mitchell, "Text Classification from Labeled and
 Unlabeled Documents using EM", Machine Learning 39 (2000).
+
+Every pass scores the same texts, so they are dealt into blocks of bounded size once and then stay
+where they are. A pass sends each block the weights of the features that it uses and gets their
+counts back: one row each way, however often a feature occurs there. The model is never broadcast,
+so one plan serves every size.
 """
 
+import math
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.functions.labels import COUNTS, PROBABILITIES
-from tonemill.models.naive_bayes import NaiveBayes, add_counts, occurrences
-from tonemill.operators.lookups import ROW_OVERHEAD_BYTES, join_lookup
+from tonemill.functions.arrays import hash_bucket
+from tonemill.functions.labels import COUNTS
+from tonemill.models.features import Featurizer
+from tonemill.models.naive_bayes import NaiveBayes, Recipe, Totals, add_counts, summarize
 from tonemill.operators.posts import with_text
-from tonemill.sources.scratch import Workspace, temporary
+from tonemill.sources.scratch import temporary
+
+# A block's bytes of text, times the n-gram order. One Python worker holds a block at a time.
+_BLOCK_BYTES = 128 << 20
+# A slot is a block's digest and a feature's place in that block, as one number.
+_PLACE_BITS = 32
 
 
 def adapt(model: NaiveBayes, unlabeled: DataFrame, passes: int = 5) -> NaiveBayes:
     """Refit repeatedly on the model's own examples plus its soft labels for unlabelled rows.
 
     A row counts for each class by the probability that the previous pass gives it. The classes and
-    the vocabulary stay those of ``model``. The texts are split and written down once, and each
-    pass's model is removed when the next is fitted.
+    the vocabulary stay those of ``model``. The texts are split and written down once. A pass writes
+    only what it adds to the model, which is removed when the next pass has written its own.
     """
     if not model.rule.labels or passes < 1:
         return model
-    current, workspace = model, Workspace(unlabeled.sparkSession)
-    with temporary(_known_features(model, unlabeled)) as texts:
+    texts = with_text(unlabeled).select("text")
+    n_blocks = _count_blocks(texts, model.featurizer)
+    with (
+        temporary(_number_features(texts, model.featurizer, n_blocks)) as split,
+        _held(_by_block(split.select("digest", "copies", "features.places"), n_blocks)) as blocks,
+        _held(_used_features(model, split)) as used,
+        ExitStack() as latest,
+    ):
+        added = _soft_counts(blocks, n_blocks, used, model.totals)
         for _ in range(passes - 1):
-            spent, workspace = workspace, Workspace(unlabeled.sparkSession)
-            with workspace.active():
-                current = _refit(model, current, texts)
-            spent.close()
-        current = _refit(model, current, texts)
-        workspace.close()
-    return current
-
-
-def _known_features(model: NaiveBayes, unlabeled: DataFrame) -> DataFrame:
-    """Each distinct text's ``digest``, its ``copies``, and its known ``features``."""
-    distinct = with_text(unlabeled).groupBy("text").agg(F.count("*").alias("copies"))
-    texts = model.featurizer.apply(distinct.withColumn("digest", F.unhex(F.sha2("text", 256))))
-    if model.featurizer.buckets:
-        return texts
-    vocabulary = model.weights.table.select("feature", F.col("feature").alias("known"))
-    size = model.weights.size.bytes_with(ROW_OVERHEAD_BYTES) + model.weights.size.key_bytes
-    uses = occurrences(texts, ["digest", "copies"])
-    found = join_lookup(uses, vocabulary, ["feature"], "left", size)
-    # A group is one text's features, so it is no larger than the row that it came from.
-    return found.groupBy("digest", "copies").agg(F.collect_list("known").alias("features"))
-
-
-def _refit(model: NaiveBayes, labeler: NaiveBayes, texts: DataFrame) -> NaiveBayes:
-    """The model with the labeler's probabilities for the texts added to its own counts."""
-    scored = labeler.predict(texts, F.col("features"), ["copies", "features"], key="digest")
-    shares = {count: F.col("copies") * F.col(p) for count, p in zip(COUNTS, PROBABILITIES)}
-    counts = add_counts(model.counts, occurrences(scored.withColumns(shares), COUNTS))
-    return NaiveBayes.from_counts(counts, model.featurizer, model.totals.smoothing)
+            with latest.pop_all():
+                added = latest.enter_context(temporary(added))
+            added = _soft_counts(blocks, n_blocks, *_refit(used, model.totals, added))
+        named = added.join(used.select("feature", "name"), "feature", "left")
+        counts = add_counts(model.counts, named.select(F.col("name").alias("feature"), *COUNTS))
+        return NaiveBayes.from_counts(counts, model.featurizer, model.totals.smoothing)
+
+
+@contextmanager
+def _held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows on the executors' disks. Unlike a written table, they keep their partitioning."""
+    try:
+        rows.persist(StorageLevel.DISK_ONLY).count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _count_blocks(texts: DataFrame, featurizer: Featurizer) -> int:
+    """As few blocks as their size allows, and equally many for each core."""
+    size = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) * featurizer.order
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return cores * math.ceil(size / (cores * _BLOCK_BYTES))
+
+
+def _by_block(rows: DataFrame, n_blocks: int) -> DataFrame:
+    return rows.repartitionById(n_blocks, "digest").sortWithinPartitions("digest")
+
+
+def _number_features(texts: DataFrame, featurizer: Featurizer, n_blocks: int) -> DataFrame:
+    """Each distinct text's short ``digest``, which is its block, its ``copies`` and ``features``.
+
+    The features are ``places`` in a list of the block's distinct ones. Each text also holds the
+    part of that list which it is the first to use: the ``names`` from place ``start`` on.
+    """
+
+    # This refers to nothing in the package, so executors need not have it installed.
+    def number(block: pa.Table) -> pa.Table:
+        encoded = pc.list_flatten(block["features"]).dictionary_encode().combine_chunks()
+        bounds = np.append(0, pc.list_value_length(block["features"]).to_numpy().cumsum())
+        starts = np.insert(np.maximum.accumulate(encoded.indices.to_numpy()) + 1, 0, 0)[bounds]
+        parts = [
+            pa.ListArray.from_arrays(bounds, encoded.indices),
+            pa.array(starts[:-1]),
+            pa.ListArray.from_arrays(starts, encoded.dictionary),
+        ]
+        features = pa.StructArray.from_arrays(parts, ["places", "start", "names"])
+        return block.select(["digest", "copies"]).append_column("features", features)
+
+    digest = hash_bucket(F.col("text"), n_blocks).alias("digest")
+    distinct = texts.groupBy("text").agg(digest, F.count("*").alias("copies"))
+    split = featurizer.apply(_by_block(distinct, n_blocks))
+    parts = f"places array<int>, start int, names {dict(split.dtypes)['features']}"
+    schema = f"digest int, copies bigint, features struct<{parts}>"
+    return split.groupBy("digest").applyInArrow(number, schema)
+
+
+def _used_features(model: NaiveBayes, numbered: DataFrame) -> DataFrame:
+    """The model's counts of the known features that the texts use, with ``name`` and ``slots``.
+
+    A feature has at most one slot per block, and the first stands for it as ``feature``. A hashed
+    model knows every bucket, even an empty one.
+    """
+    start = F.shiftleft(F.col("digest").cast("bigint"), _PLACE_BITS) + F.col("features.start")
+    listed = numbered.select(start.alias("start"), F.posexplode("features.names"))
+    slots = listed.select(F.col("col").alias("name"), (F.col("start") + F.col("pos")).alias("slot"))
+    counts = model.counts.withColumnRenamed("feature", "name").hint("merge")
+    known = slots.join(counts, "name", "left" if model.featurizer.buckets else "inner")
+    used = known.groupBy("name").agg(
+        F.min("slot").alias("feature"),
+        F.collect_list("slot").alias("slots"),
+        *[F.zeroifnull(F.first(count)).alias(count) for count in COUNTS],
+    )
+    return used.repartition("feature").sortWithinPartitions("feature")
+
+
+def _refit(used: DataFrame, totals: Totals, added: DataFrame) -> tuple[DataFrame, Totals]:
+    """The used features and the totals of a model, with a count table added to both."""
+    _, (more,) = summarize(added, [Recipe()])
+    joined = used.alias("own").join(added.alias("added"), "feature", "left")
+    sums = [(F.col(f"own.{count}") + F.col(f"added.{count}")).alias(count) for count in COUNTS]
+    return joined.select("feature", "slots", *sums), replace(
+        totals,
+        examples=np.add(totals.examples, more.examples).tolist(),
+        occurrences=np.add(totals.occurrences, more.occurrences).tolist(),
+    )
+
+
+def _soft_counts(blocks: DataFrame, n_blocks: int, used: DataFrame, totals: Totals) -> DataFrame:
+    """The count table of the texts, each shared among the classes by its probabilities."""
+    priors = [-math.inf if bias is None else bias for bias in totals.rule.bias]
+
+    def count_block(texts: pa.Table, weights: pa.Table) -> pa.Table:
+        places = pc.list_flatten(texts["places"]).to_numpy()
+        owners = pc.list_parent_indices(texts["places"]).to_numpy()
+        known = weights["place"].to_numpy()
+        by_place = np.zeros((len(priors), places.max(initial=0) + 1))
+        by_place[:, known] = [weights[count].to_numpy() for count in COUNTS]
+        sums = [np.bincount(owners, of_class[places], len(texts)) for of_class in by_place]
+        scores = np.array([total + prior for total, prior in zip(sums, priors)])
+        odds = np.exp(scores - scores.max(axis=0))
+        shares = odds / odds.sum(axis=0) * texts["copies"].to_numpy()
+        counts = [np.append(np.bincount(places, p[owners])[known], p.sum()) for p in shares]
+        features = pa.concat_arrays([*weights["feature"].chunks, pa.nulls(1, pa.int64())])
+        return pa.table([features, *counts], ["feature", *COUNTS])
+
+    weights = Recipe(totals.smoothing, totals.buckets).weights(totals.denominators)
+    sent = used.withColumn("slot", F.explode("slots")).select(
+        F.shiftright("slot", _PLACE_BITS).cast("int").alias("digest"),
+        (F.col("slot") % (1 << _PLACE_BITS)).alias("place"),
+        "feature",
+        *[(w + extra).alias(name) for w, extra, name in zip(weights, totals.rule.per_term, COUNTS)],
+    )
+    paired = blocks.groupBy("digest").cogroup(_by_block(sent, n_blocks).groupBy("digest"))
+    schema = ", ".join(["feature bigint", *[f"{count} double" for count in COUNTS]])
+    return add_counts(paired.applyInArrow(count_block, schema))
