@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonemill.functions.arrays import join_words, ngrams, tally
+from tonemill.functions.arrays import join_words, ngrams
 from tonemill.functions.text import count_words
 from tonemill.operators.frames import (
     explode_items,
@@ -19,6 +19,7 @@ from tonemill.operators.frames import (
     with_slices,
     word_positions,
 )
+from tonemill.operators.phrase_tallies import add_tallies, tally_batches
 from tonemill.sources.scratch import materialize
 
 DEFAULT_LIMIT = 20
@@ -89,15 +90,10 @@ def combine_dated_phrases(counts: DataFrame) -> DataFrame:
 def count_document_phrases(documents: DataFrame, order: int, shortest: int = 1) -> DataFrame:
     """``count_phrases`` with the number of rows that have the phrase as ``n_docs``.
 
-    Each document is tallied within its own row, which spares a shuffle of (phrase, document) pairs.
+    Each document is tallied whole in one task, which spares a shuffle of (phrase, document) pairs.
     """
-    tallied = documents.select(tally(ngrams(F.col("words"), order, shortest)).alias("tallied"))
-    found = tallied.select(
-        F.inline(F.arrays_zip("tallied.items", "tallied.counts")).alias("phrase", "n")
-    )
-    return found.groupBy("phrase").agg(
-        _n_words(), F.sum("n").alias("n"), F.count("*").alias("n_docs")
-    )
+    counts = add_tallies(tally_batches(documents, order, shortest))
+    return counts.select("phrase", _n_words(), "n", "n_docs")
 
 
 def filter_phrases(counts: DataFrame, min_count: int = 1, min_words: int = 1) -> DataFrame:
